@@ -1,4 +1,4 @@
-"""The few file operations that jobs need, on any storage that Spark can reach."""
+"""The few file operations that jobs need, on any storage that Spark can reach. None of them deletes."""
 
 from pyspark.sql import SparkSession
 

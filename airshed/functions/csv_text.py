@@ -18,3 +18,9 @@ def field_text(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - F.when(field.endswith('"'), 2).otherwise(1))
     unquoted = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
     return F.when(~field.isin("", '"', '""'), unquoted)
+
+
+def field_number(text: Column) -> Column:
+    """The decimal number that a text spells, otherwise null."""
+    # A cast would also take NaN, Infinity and Java's type suffixes, which all end in a letter.
+    return F.when(F.substring(F.rtrim(text), -1, 1) <= "9", text.try_cast("double"))

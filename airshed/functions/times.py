@@ -1,33 +1,40 @@
 """Local wall-clock times. No expression here depends on the session's time zone."""
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from airshed.periods import Period
 
-_EXACT_START = r"^[0-9]{4}-[0-9][0-9]-[0-9][0-9] (?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
+
+def start_of(date: Column, time: Column) -> Column:
+    """The timestamp of a date and time that pass ``is_valid_start``."""
+    return F.concat(date, F.lit("T"), time, F.lit(":00")).try_cast("timestamp_ntz")
 
 
 def is_valid_start(date: Column, time: Column) -> Column:
-    """Whether the texts are exactly a real ``yyyy-MM-dd`` and an ``HH:mm``. Casts alone are too lenient."""
-    exact = F.concat(date, F.lit(" "), time).rlike(_EXACT_START)
-    return (exact & (date.try_cast("date") >= F.expr("DATE '0001-01-01'"))).eqNullSafe(True)
+    """Whether the texts are exactly a real ``yyyy-MM-dd`` and an ``HH:mm``; false for null.
 
-
-def start_of(date: Column, time: Column) -> Column:
-    """The timestamp of a date and time that passed ``is_valid_start``."""
-    return F.concat(date, F.lit(" "), time).try_cast("timestamp_ntz")
+    A cast alone takes signs, spaces and single digits. Fixing the lengths and the first separators leaves no
+    room for those, at half the cost of a regular expression.
+    """
+    date_fits = (F.octet_length(date) == 10) & (F.instr(date, "-") == 5)
+    time_fits = (F.octet_length(time) == 5) & (F.instr(time, ":") == 3)
+    exists = start_of(date, time) >= F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return (date_fits & time_fits & exists).eqNullSafe(True)
 
 
 def interval_end(start: Column, period: Column) -> Column:
     """The last minute that a reading covers: 59 minutes after its start, or 23:59 for a daily one."""
-    hours = F.when(period == Period.DAILY, 23).otherwise(0)
-    return start + F.make_dt_interval(hours=hours, mins=F.lit(59))
+    day, hour = F.expr("INTERVAL '23:59' HOUR TO MINUTE"), F.expr("INTERVAL '0:59' HOUR TO MINUTE")
+    return start + F.when(period == Period.DAILY, day).otherwise(hour)
 
 
-def calendar_parts(moment: Column) -> dict[str, Column]:
-    """Year, month, day and hour, ready for ``withColumns``."""
-    return {"year": F.year(moment), "month": F.month(moment), "day": F.day(moment), "hour": F.hour(moment)}
+def calendar_parts(date: Column) -> dict[str, Column]:
+    """Year, month and day, ready for ``withColumns``."""
+    return {"year": F.year(date), "month": F.month(date), "day": F.day(date)}
 
 
 def format_month_first(moment: Column) -> Column:
@@ -41,16 +48,22 @@ def hour_number(date: Column, hour: Column | int) -> Column:
     return F.unix_date(date) * 24 + hour
 
 
-def minute_number(moment: Column) -> Column:
-    """Clock minutes since 1970."""
-    return hour_number(moment.cast("date"), F.hour(moment)).cast("bigint") * 60 + F.minute(moment)
+def hour_date(hour_no: Column) -> Column:
+    """The date on which an ``hour_number`` falls."""
+    return F.date_from_unix_date(F.floor(hour_no / 24).cast("int"))
+
+
+def hour_of_day(hour_no: Column) -> Column:
+    """The hour, 0 to 23, of an ``hour_number``."""
+    return F.pmod(hour_no, F.lit(24))
 
 
 def hour_start(hour_no: Column) -> Column:
-    """The inverse of ``hour_number``."""
-    return minute_start(hour_no.cast("bigint") * 60)
+    """The timestamp at which an ``hour_number`` begins."""
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + hour_no.cast("interval hour")
 
 
-def minute_start(minute_no: Column) -> Column:
-    """The inverse of ``minute_number``."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + minute_no.cast("interval minute")
+def is_one_of(date_column: str, dates: Iterable[datetime.date]) -> Column:
+    """Like ``isin``, which takes seconds to build for a few years of dates."""
+    literals = ", ".join(f"DATE '{date.isoformat()}'" for date in dates)
+    return F.expr(f"{date_column} IN ({literals})") if literals else F.lit(False)

@@ -1,6 +1,7 @@
 """Converting each reading from its own unit to a common one."""
 
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,19 +40,16 @@ def convert(
     ``strict`` fails the job that uses its value. ``legacy`` repeats a defect of earlier exports, which
     relabelled ng/m3 without converting it.
     """
-    target = to if isinstance(to, Column) else F.lit(Unit(to))
-    value, problem = concentration(F.col("measurement"), target), conversion_problem(target)
-    if legacy:
-        relabelled = F.col("basis").isNotNull() & (F.col("short_unit") == "ng/m3")
-        value = F.when(relabelled, F.col("measurement")).otherwise(value)
-        problem = F.when(~relabelled, problem)
-    if strict:
-        message = F.format_string(
-            "Cannot convert parameter %s from '%s' to %s: %s", "parameter_code", "unit_label", target, problem
-        )
-        value = F.when(problem.isNull(), value).otherwise(F.raise_error(message))
-    converted = {"value": value, "unit": target, "unit_problem": problem}
-    return with_factors(readings, catalog).withColumns(converted)
+    if isinstance(to, Column):
+        columns = _conversion_columns(to, strict, legacy)
+    else:
+        columns = _fixed_conversion_columns(Unit(to), strict, legacy)
+    return with_factors(readings, catalog).withColumns(columns)
+
+
+def converted_value(to: Unit | str, strict: bool = False) -> Column:
+    """The ``value`` of ``convert`` as an expression on the result of ``with_factors``."""
+    return _fixed_conversion_columns(Unit(to), strict, False)["value"]
 
 
 def accepted(converted: DataFrame) -> DataFrame:
@@ -82,3 +80,22 @@ def require_known_units(readings: DataFrame, catalog: Catalog, parameters: Itera
     labels = with_unknown_unit(filter_parameters(readings, parameters), catalog).select("unit_label")
     if unknown := labels.distinct().orderBy("unit_label").take(_UNITS_NAMED_IN_ERROR):
         raise ValueError(f"Unknown units: {[row.unit_label for row in unknown]}")
+
+
+def _conversion_columns(target: Column, strict: bool, legacy: bool) -> dict[str, Column]:
+    value, problem = concentration(F.col("measurement"), target), conversion_problem(target)
+    if legacy:
+        relabelled = F.col("basis").isNotNull() & (F.col("short_unit") == "ng/m3")
+        value = F.when(relabelled, F.col("measurement")).otherwise(value)
+        problem = F.when(~relabelled, problem)
+    if strict:
+        message = F.format_string(
+            "Cannot convert parameter %s from '%s' to %s: %s", "parameter_code", "unit_label", target, problem
+        )
+        value = F.when(problem.isNull(), value).otherwise(F.raise_error(message))
+    return {"value": value, "unit": target, "unit_problem": problem}
+
+
+@cache
+def _fixed_conversion_columns(target: Unit, strict: bool, legacy: bool) -> dict[str, Column]:
+    return _conversion_columns(F.lit(target), strict, legacy)

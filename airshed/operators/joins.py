@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.scratch import materialize
+from airshed.session import shuffle_partitions
 
 # Measured on compressed Parquet, so the table in memory can be some twenty times larger.
 BROADCAST_BYTES = 8 * 2**20
@@ -23,9 +24,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many ``facts`` per key to few ``lookup`` rows per key; ``how`` is inner or a left join.
+    """Join many ``facts`` per key to few ``lookup`` rows per key; ``how`` is inner or any left join.
 
-    A small lookup is broadcast. Otherwise the facts of each hot key are spread over as many tasks as their
+    A small lookup is broadcast. Otherwise the facts of each hot key are salted over as many tasks as their
     share deserves, and only the lookup rows of those keys are copied. The result is the same either way.
     """
     keys = list(keys)
@@ -33,16 +34,16 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
         return facts.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(_hot_keys(facts, keys))
     ways = F.coalesce("ways", F.lit(1))
-    # Hashing the row, rather than drawing a random salt, sends it to the same task when a stage is retried.
-    spread = facts.join(hot, keys, "left").withColumn("salt", F.pmod(F.hash(*facts.columns), ways))
+    # Unlike a random number the partition is the same when a task is retried, and unlike a hash of the row it
+    # tells copies apart.
+    spread = facts.join(hot, keys, "left").withColumn("salt", F.spark_partition_id() % ways)
     copied = lookup.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.drop("ways").join(copied.drop("ways"), [*keys, "salt"], how).drop("salt")
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that would fill several (``ways``) shuffle partitions; there are fewer than partitions."""
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Keys that would fill several (``ways``) shuffle partitions; there are fewer of them than partitions."""
     counts = facts.select(keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(keys).count()
     share = F.col("count") / counts.select(F.sum("count")).scalar()
-    hot = counts.select(*keys, F.ceil(share * partitions).cast("int").alias("ways")).where("ways > 1")
-    return materialize(hot, "hot-keys")
+    ways = F.ceil(share * shuffle_partitions(facts.sparkSession)).cast("int")
+    return materialize(counts.select(*keys, ways.alias("ways")).where("ways > 1"), "hot-keys")

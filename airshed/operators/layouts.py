@@ -60,7 +60,7 @@ def stok_means(readings: DataFrame, outputs: Sequence[str], legacy: bool = False
     if not legacy:
         located = unify_positions(located, within=outputs)
     means = mean_by(located, outputs, ("site_id", *POSITION, "obs_date", "hour"))
-    return means.withColumns(calendar_parts(F.col("obs_date")) | {"hour": F.col("hour")})
+    return means.withColumns(calendar_parts(F.col("obs_date")))
 
 
 @dataclass(frozen=True)

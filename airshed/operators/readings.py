@@ -1,6 +1,8 @@
 """The common shape of hourly and daily observations, which every other step starts from."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions import codes, times
@@ -18,22 +20,7 @@ def to_readings(observations: DataFrame, period: Period | str) -> DataFrame:
     Readings have ``time_average`` (the period), ``site_id``, the padded ``state_fips`` and ``county_fips``,
     ``measurement`` and ``valid_time``. Daily ones start at 00:00, and NaN has become null.
     """
-    period = Period(period)
-    state, county = F.col("state_code"), F.col("county_code")
-    time = F.col("time_local") if period is Period.HOURLY else F.lit("00:00")
-    return observations.withColumns(
-        {
-            "time_average": F.lit(period),
-            "site_id": codes.site_id(state, county, F.col("site_num")),
-            "state_fips": codes.padded(state, codes.STATE_WIDTH),
-            "county_fips": codes.padded(county, codes.COUNTY_WIDTH),
-            "longitude": nan_to_null(F.col("longitude")),
-            "latitude": nan_to_null(F.col("latitude")),
-            "measurement": nan_to_null(F.col(period.measure)),
-            "time_local": time,
-            "valid_time": times.is_valid_start(F.col("date_local"), time),
-        }
-    ).drop(*(each.measure for each in Period))
+    return observations.withColumns(_reading_columns(Period(period))).drop(*(each.measure for each in Period))
 
 
 def with_times(readings: DataFrame) -> DataFrame:
@@ -41,15 +28,42 @@ def with_times(readings: DataFrame) -> DataFrame:
 
     Adds the interval (``dateon``, ``dateoff``), ``obs_date``, the ``hour`` of the day and ``hour_no``.
     """
+    return readings.where("valid_time").withColumns(_time_columns())
+
+
+def with_invalid_time(readings: DataFrame) -> DataFrame:
+    """The readings that ``with_times`` leaves out, as they are kept in quarantine."""
+    evidence = (*MONITOR, "date_local", "time_local", "measurement", "unit_label", "received_at")
+    return readings.where("NOT valid_time").select(*evidence, F.lit("invalid_time").alias("reason"))
+
+
+# Every job needs these expressions, and building one takes many calls into the JVM, so they are built once.
+@cache
+def _reading_columns(period: Period) -> dict[str, Column]:
+    state, county = F.col("state_code"), F.col("county_code")
+    time = F.col("time_local") if period is Period.HOURLY else F.lit("00:00")
+    return {
+        "time_average": F.lit(period),
+        "site_id": codes.site_id(state, county, F.col("site_num")),
+        "state_fips": codes.padded(state, codes.STATE_WIDTH),
+        "county_fips": codes.padded(county, codes.COUNTY_WIDTH),
+        "longitude": nan_to_null(F.col("longitude")),
+        "latitude": nan_to_null(F.col("latitude")),
+        "measurement": nan_to_null(F.col(period.measure)),
+        "time_local": time,
+        "valid_time": times.is_valid_start(F.col("date_local"), time),
+    }
+
+
+@cache
+def _time_columns() -> dict[str, Column]:
     start = times.start_of(F.col("date_local"), F.col("time_local"))
     date = F.col("date_local").try_cast("date")
     hour = F.substring("time_local", 1, 2).try_cast("int")
-    return readings.where("valid_time").withColumns(
-        {
-            "dateon": start,
-            "dateoff": times.interval_end(start, F.col("time_average")),
-            "obs_date": date,
-            "hour": hour,
-            "hour_no": times.hour_number(date, hour),
-        }
-    )
+    return {
+        "dateon": start,
+        "dateoff": times.interval_end(start, F.col("time_average")),
+        "obs_date": date,
+        "hour": hour,
+        "hour_no": times.hour_number(date, hour),
+    }

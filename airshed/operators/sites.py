@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.functions.sphere import is_on_globe
 from airshed.operators.joins import join_lookup
 from airshed.operators.readings import POSITION
 from airshed.scratch import materialize
@@ -32,3 +33,18 @@ def unify_positions(readings: DataFrame, within: Sequence[str] = ()) -> DataFram
     """Move all readings of a site to its chosen position, which stays null if it has none."""
     chosen = materialize(chosen_positions(readings, within), "positions")
     return join_lookup(readings.drop(*POSITION), chosen, [*within, "site_id"], "left")
+
+
+def yearly_site_levels(concentrations: DataFrame) -> DataFrame:
+    """Each site's mean ``level`` per year, at its greatest position on the globe. Sites without one are left out.
+
+    Readings without a position still count towards the level.
+    """
+    per_position = concentrations.groupBy(F.year("obs_date").alias("year"), "site_id", *POSITION).agg(
+        F.sum("value").alias("total"), F.count("*").alias("n_rows")
+    )
+    per_site = per_position.groupBy("year", "site_id").agg(
+        F.expr("sum(total) / sum(n_rows) AS level"),
+        F.max(F.when(is_on_globe(), F.struct(*POSITION))).alias("position"),
+    )
+    return per_site.where("position IS NOT NULL").select("year", "site_id", "position.*", "level")

@@ -1,9 +1,10 @@
 """The steps that every export shares: convert, quarantine, average and write."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.catalog import Catalog
@@ -11,39 +12,72 @@ from airshed.functions.units import Unit
 from airshed.operators.conversion import accepted, convert, rejected
 from airshed.operators.layouts import Layout
 from airshed.session import run_together
+from airshed.sinks.commits import Commits
 from airshed.sinks.csv_outputs import CsvOutputs, write_csv
 
 
+@dataclass(frozen=True)
+class Export:
+    """One complete run of an export: ``<folder>/<layout>/...`` and ``<folder>/quarantine/<kind>``."""
+
+    spark: SparkSession
+    folder: str
+    outputs: Sequence[CsvOutputs]
+
+    def lines(self, layout: Layout | None = None) -> DataFrame:
+        """The lines read back from the files of a layout, by default the run's first."""
+        return next(each for each in self.outputs if layout in (None, each.layout)).read(self.spark)
+
+    def quarantined(self, kind: str = "readings") -> DataFrame:
+        """What was set aside, each row with its ``reason``."""
+        return self.spark.read.parquet(f"{self.folder}/quarantine/{kind}")
+
+
 def export_readings(
     readings: DataFrame,
     catalog: Catalog,
     layouts: Sequence[Layout],
     out_dir: str,
-    job_name: str,
     *,
     unit: Unit | str | Column = Unit.UG_M3,
     by: Sequence[str] = ("parameter_code",),
     legacy: bool = False,
-) -> list[CsvOutputs]:
+    strict: bool = False,
+    set_aside: Mapping[str, DataFrame] | None = None,
+) -> Export:
     """Write the readings in each layout, with one output per period, value of ``by`` and year.
 
-    Readings may bring their own ``pollutant`` label and ``file_year``; otherwise these are the catalog's
-    name and the year of the reading. Readings with an invalid time or an unconvertible unit go to
-    ``<out_dir>/quarantine/<job_name>``, which always describes the job's latest run. ``legacy`` reproduces
-    the defects of earlier files, for comparison with past studies.
+    Each run fills a new folder under ``out_dir``, which takes the place of the last as ``current_export`` once
+    it is complete. Readings may bring their own ``pollutant`` label and ``file_year``; otherwise these are the
+    catalog's name and the year of the reading.
+
+    Readings with an invalid time or an unconvertible unit are quarantined, next to whatever earlier steps have
+    ``set_aside``; with ``strict`` they fail the run instead. ``legacy`` reproduces the defects of earlier files,
+    for comparison with past studies.
     """
+    spark = readings.sparkSession
     converted = convert(readings, catalog, unit, legacy=legacy)
+    quarantine = {"readings": rejected(converted, *by), **(set_aside or {})}
+    if strict and (example := quarantine["readings"].first()):
+        raise ValueError(f"A reading can't be exported: {example.asDict()}")
     defaults = {"pollutant": F.col("pollutant_name"), "file_year": F.year("obs_date")}
     missing = {name: default for name, default in defaults.items() if name not in readings.columns}
     exportable = accepted(converted).withColumns(missing)
     routing = ["time_average", *by, "file_year"]
     outputs = list(dict.fromkeys([*routing, "pollutant", "unit"]))
 
-    def write_layout(layout: Layout) -> CsvOutputs:
-        return write_csv(layout.lines(exportable, outputs, legacy), layout, out_dir, routing)
+    def write_layout(layout: Layout, folder: str) -> CsvOutputs:
+        return write_csv(layout.lines(exportable, outputs, legacy), layout, folder, routing)
+
+    with Commits(spark, out_dir).new() as folder:
+        written = run_together(
+            spark,
+            *(partial(write_layout, layout, folder) for layout in layouts),
+            *(partial(rows.write.parquet, f"{folder}/quarantine/{kind}") for kind, rows in quarantine.items()),
+        )
+    return Export(spark, folder, written[: len(layouts)])
 
-    def write_quarantine() -> None:
-        rejected(converted, *by).write.parquet(f"{out_dir}/quarantine/{job_name}", mode="overwrite")
 
-    writes = [partial(write_layout, layout) for layout in layouts]
-    return run_together(readings.sparkSession, *writes, write_quarantine)[:-1]
+def current_export(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder of the last complete run, which is the one to pass on; ``None`` if there is none."""
+    return Commits(spark, out_dir).latest()

@@ -26,9 +26,11 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, bytes_per_batch: int = 2**36) -> DataFrame:
-        """The table as a stream that picks up files as they are added."""
-        reader = self.spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", bytes_per_batch)
+    def stream(self, name: str, bytes_per_batch: int | None = 2**36) -> DataFrame:
+        """The table as a stream that picks up files as they are added; with ``None``, all in one batch."""
+        reader = self.spark.readStream.schema(TABLES[name])
+        if bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # A stream refuses the path of a single file, but takes a pattern that matches only that file.
         return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
