@@ -23,6 +23,9 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._storage.listStatus(self._path)]
 
+    def make_folder(self) -> None:
+        self._storage.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty file, failing if it is already there."""
         self._storage.create(self._path, False).close()

@@ -1,26 +1,28 @@
-"""Fields of comma-separated lines, for files whose column order is known only from their own header."""
+"""Fields of comma-separated lines, for files whose column order is known only from their own header.
+
+Outer quotes come off while a line is split, which keeps the expression for each column short. Long ones add up to
+a generated method that the JVM refuses to compile, and parsing is then several times slower.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma, then either a quoted field (inner quotes doubled) or anything up to the next comma.
-_FIELD = r',("(?:[^"]++|"")*+[^,]*+|[^,]*+)'
+# After a comma: what stands between quotes, where inner quotes are doubled, or else all up to the next comma.
+_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes. A quote that never closes runs to the end of the line."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The line's fields without their outer quotes. A quote that never closes runs to the end of the line."""
+    unquoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def field_text(field: Column) -> Column:
     """What a field of ``split_fields`` says; null if it is empty, quoted or not."""
-    inner = field.substr(F.lit(2), F.length(field) - F.when(field.endswith('"'), 2).otherwise(1))
-    unquoted = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.when(~field.isin("", '"', '""'), unquoted)
+    return F.nullif(F.replace(field, F.lit('""'), F.lit('"')), F.lit(""))
 
 
-def field_number(text: Column) -> Column:
-    """The decimal number that a text spells, otherwise null."""
-    # A cast would also take NaN, Infinity and Java's type suffixes, which all end in a letter.
-    return F.when(F.substring(F.rtrim(text), -1, 1) <= "9", text.try_cast("double"))
+def field_number(field: Column) -> Column:
+    """The decimal number that a field spells, otherwise null."""
+    # A cast alone would also take NaN, Infinity and Java's type suffixes. None of them can have a further suffix.
+    return F.concat(F.rtrim(field), F.lit("d")).try_cast("double")

@@ -57,3 +57,11 @@ def filter_neighborhood(readings: DataFrame, members: DataFrame, state: int | st
     region = members.where(code_in(F.col("fips"), parse_fips([state])))
     region = materialize(region.select("graph_name", F.col("member_fips").alias("state_fips")), "region")
     return readings.join(broadcast_if_small(region), "state_fips")
+
+
+def region_codes(members: DataFrame, state: int | str, graph: str = EXTENDED) -> list[str]:
+    """The FIPS codes of a state and then its neighbours, as ``filter_region`` takes them."""
+    region = members.where(code_in(F.col("fips"), parse_fips([state])) & (F.col("graph_name") == graph))
+    if not (found := sorted(region.select("place", "member_fips").collect())):
+        raise ValueError(f"No state has the code {state!r}")
+    return [member.member_fips for member in found]

@@ -1,5 +1,6 @@
 """Batch jobs and reports.
 
-A function of ``(spark, data_dir)`` runs a job on a folder of tables. The function above it does the work on
-any DataFrame. A ``.sql`` file of the job's name states the same result in plain DuckDB SQL, for the tests.
+A function of ``(spark, data_dir)`` runs a job on a folder of tables; the functions above it do the work on any
+DataFrame. Jobs that keep files take an ``out_dir``, and use a new working folder without one. A ``.sql`` file of
+the job's name states the same result in plain DuckDB SQL, for the tests.
 """

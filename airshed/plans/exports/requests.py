@@ -91,9 +91,9 @@ def export_request_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return dry_run(tables.read("export_requests"), tables.all_readings(), tables.catalog())
 
 
-def requested_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def requested_exports_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every valid request, each with its own period, years, region, parameter, label and unit."""
     tables = Tables(spark, data_dir)
-    out_dir = new_folder(spark, "requests")
+    out_dir = out_dir or new_folder(spark, "requests")
     export = run_requests(tables.read("export_requests"), tables.all_readings(), tables.catalog(), out_dir)
     return export.lines().select("request_id", *AMET_VALUES.field_names)

@@ -123,21 +123,21 @@ def export_archives(
     return export_observations(observations, catalog, settings, out_dir, objectives, set_aside)
 
 
-def regional_amet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_amet_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the zipped hourly SO2 files of 2011 to AMET value and location files for two counties."""
     tables = Tables(spark, data_dir)
     settings = ExportSettings(
         {"42401": "SO2"}, Period.HOURLY, groups=["SO2"], years=[2011], states=["45"], counties=["019", "015"]
     )
-    out_dir = new_folder(spark, "regional")
+    out_dir = out_dir or new_folder(spark, "regional")
     export = export_archives(tables.read("source_archives"), tables.catalog(), settings, out_dir)
     return export.lines().select(AMET_VALUES.field_names)
 
 
-def multi_pollutant_amet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_pollutant_amet_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly AMET value and location files of ten parameters, for all years and states, in one pass."""
     tables = Tables(spark, data_dir)
     settings = ExportSettings(STUDY_LABELS, Period.HOURLY)
-    out_dir = new_folder(spark, "study")
+    out_dir = out_dir or new_folder(spark, "study")
     export = export_observations(tables.read("hourly_obs"), tables.catalog(), settings, out_dir)
     return export.lines().select(AMET_VALUES.field_names)

@@ -41,25 +41,26 @@ def ingest(
     )
 
 
-def hourly_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_archive_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the hourly archives of all pollutant groups into one typed table with site keys."""
-    return ingest(_archives(spark, data_dir), _new_store(spark), Period.HOURLY)
+    return ingest(_archives(spark, data_dir), _store(spark, out_dir), Period.HOURLY)
 
 
 def daily_archive_ingest_by_group(
     spark: SparkSession,
     data_dir: str,
+    out_dir: str | None = None,
     groups: Sequence[str] = PARTICLE_AND_TOXIC_GROUPS,
     years: Sequence[int] = (2011, 2012),
 ) -> DataFrame:
     """Load only the daily archives of chosen pollutant groups and years."""
-    return ingest(_archives(spark, data_dir), _new_store(spark), Period.DAILY, groups, years)
+    return ingest(_archives(spark, data_dir), _store(spark, out_dir), Period.DAILY, groups, years)
 
 
-def reissued_archive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def reissued_archive_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the first copy of each hourly file, then let each reissue replace all rows of its earlier copy."""
     archives = select_datasets(tag_archives(_archives(spark, data_dir)), Period.HOURLY)
-    store = _new_store(spark)
+    store = _store(spark, out_dir)
     store.load(archives)
     store.refresh(archives)
     return store.observations().selectExpr(
@@ -67,17 +68,17 @@ def reissued_archive_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the archives of all pollutant groups into CSV files, once each, and report on every archive."""
     archives = _archives(spark, data_dir)
-    files = ExtractedFiles(spark, new_folder(spark, "extracted"))
+    files = ExtractedFiles(spark, out_dir or new_folder(spark, "extracted"))
     files.extract(select_datasets(tag_archives(archives), groups=ALL_GROUPS))
     return files.report(archives)
 
 
-def extracted_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def extracted_csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack the archives, load the plain CSV files, and list what each dataset holds."""
-    files = ExtractedFiles(spark, new_folder(spark, "extracted"))
+    files = ExtractedFiles(spark, out_dir or new_folder(spark, "extracted"))
     files.extract(_archives(spark, data_dir))
     return dataset_contents(read_observations(spark, files.csv_dir))
 
@@ -86,5 +87,5 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).read("source_archives")
 
 
-def _new_store(spark: SparkSession) -> ObservationStore:
-    return ObservationStore(spark, new_folder(spark, "store"))
+def _store(spark: SparkSession, out_dir: str | None) -> ObservationStore:
+    return ObservationStore(spark, out_dir or new_folder(spark, "store"))

@@ -57,11 +57,13 @@ class CurrentReadings:
         self._table.replace_partitions(winners.select("month_start", *_KEY, "winner.*"))
 
 
-def reading_upsert(spark: SparkSession, data_dir: str, first_load: str = "2011-07-15") -> DataFrame:
+def reading_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load: str = "2011-07-15"
+) -> DataFrame:
     """Build the table from what had arrived before the date ``first_load``, then merge in the rest."""
     readings = Tables(spark, data_dir).readings(Period.HOURLY)
     is_early = F.col("received_at") < F.lit(first_load).cast("timestamp_ntz")
-    table = CurrentReadings(spark, new_folder(spark, "current-readings"))
+    table = CurrentReadings(spark, out_dir or new_folder(spark, "current-readings"))
     table.merge(readings.where(is_early))
     table.merge(readings.where(~is_early))
     return table.read()

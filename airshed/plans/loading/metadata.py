@@ -28,6 +28,6 @@ def load_objectives(lines: DataFrame, out_dir: str, reload: bool = False) -> Dat
     return spark.read.schema(objectives.schema).parquet(f"{commits.latest()}/objectives")
 
 
-def monitor_objective_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def monitor_objective_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the mixed-record metadata file into a table with one objective per monitor."""
-    return load_objectives(Tables(spark, data_dir).read("monitor_lines"), new_folder(spark, "objectives"))
+    return load_objectives(Tables(spark, data_dir).read("monitor_lines"), out_dir or new_folder(spark, "objectives"))

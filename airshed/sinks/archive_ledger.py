@@ -13,6 +13,7 @@ from airshed.sources.archives import COPY, inspect_archives
 
 _ENTRIES = """
     file_path string, archive_id bigint, status string, csv_members int, csv_bytes bigint, replaces bigint"""
+_FACTS = (*COPY, "csv_members", "csv_bytes")
 
 
 class Status(StrEnum):
@@ -22,7 +23,10 @@ class Status(StrEnum):
 
 
 class ArchiveLedger:
-    """One entry per copy of a path. ``replaces`` names the copy that a reissue has taken the place of."""
+    """An entry for each copy of a path, and a second one if it was passed over and later taken as a reissue.
+
+    ``replaces`` names the copy that a reissue has taken the place of.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.commits = Commits(spark, folder)
@@ -44,12 +48,19 @@ class ArchiveLedger:
         A path's first complete copy is taken; with ``reissues`` its last, even if an earlier one was taken.
         The entries and whatever ``process`` writes to the folder come into force together.
         """
-        unseen = archives.join(broadcast_if_small(self.entries().select(*COPY)), list(COPY), "left_anti")
+        seen = self.entries()
+        unseen = archives.join(broadcast_if_small(seen.select(*COPY)), list(COPY), "left_anti")
         findings = materialize(inspect_archives(unseen), "archive-findings")
-        if findings.isEmpty():
+        candidates = findings.where("is_complete").select(*_FACTS)
+        if reissues:
+            candidates = candidates.union(seen.where(F.col("status") == Status.ALREADY_PRESENT).select(*_FACTS))
+        winners = _winners(candidates, _current(seen), reissues)
+        if findings.isEmpty() and winners.isEmpty():
             return
+        status = F.when(F.col("is_complete"), Status.ALREADY_PRESENT.value).otherwise(Status.UNREADABLE.value)
+        others = findings.join(winners, list(COPY), "left_anti").select(*_FACTS, status.alias("status"))
         with self.commits.new() as folder:
-            _decide(findings, self.current(), reissues).write.parquet(f"{folder}/table=archives")
+            winners.unionByName(others, allowMissingColumns=True).write.parquet(f"{folder}/table=archives")
             taken = self._read(folder).where(F.col("status") == Status.TAKEN).select(*COPY)
             process(archives.join(broadcast_if_small(taken), list(COPY), "left_semi"), folder)
 
@@ -57,19 +68,18 @@ class ArchiveLedger:
         return self.commits.read([f"{folder}/table=archives" for folder in folders], _ENTRIES).drop("commit")
 
 
-def _decide(findings: DataFrame, current: DataFrame, reissues: bool) -> DataFrame:
+def _current(entries: DataFrame) -> DataFrame:
+    taken = entries.where(F.col("status") == Status.TAKEN)
+    return taken.groupBy("file_path").agg(F.max("archive_id").alias("archive_id"))
+
+
+def _winners(candidates: DataFrame, current: DataFrame, reissues: bool) -> DataFrame:
+    """The entries of the copies to take."""
     choose = F.max if reissues else F.min
-    candidates = findings.where("is_complete").groupBy("file_path").agg(choose("archive_id").alias("chosen"))
-    held = F.col("held")
-    winners = candidates.join(current.withColumnRenamed("archive_id", "held"), "file_path", "left").where(
-        held.isNull() | (F.lit(reissues) & (F.col("chosen") > held))
-    )
-    wins = F.col("chosen").isNotNull()
-    status = (
-        F.when(wins, Status.TAKEN.value)
-        .when(F.col("is_complete"), Status.ALREADY_PRESENT.value)
-        .otherwise(Status.UNREADABLE.value)
-    )
-    return findings.join(winners.withColumn("archive_id", F.col("chosen")), list(COPY), "left").select(
-        *COPY, status.alias("status"), "csv_members", "csv_bytes", held.alias("replaces")
+    return (
+        candidates.groupBy("file_path")
+        .agg(choose(F.struct(*_FACTS[1:])).alias("copy"))
+        .select("file_path", "copy.*", F.lit(Status.TAKEN).alias("status"))
+        .join(current.withColumnRenamed("archive_id", "replaces"), "file_path", "left")
+        .where("replaces IS NULL OR replaces < archive_id" if reissues else "replaces IS NULL")
     )

@@ -12,7 +12,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.datasets import csv_name, tag_archives
+from airshed.datasets import csv_name, select_datasets, tag_archives
 from airshed.files import StoragePath
 from airshed.sinks.archive_ledger import ArchiveLedger, Status
 from airshed.sources.archives import BLOCK_BYTES, COPY, archive_rows, members
@@ -27,13 +27,13 @@ class ExtractedFiles:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.csv_dir = f"{folder}/csv"
-        self._csv_uri = StoragePath(spark, self.csv_dir).uri()
+        self._csv_path = StoragePath(spark, self.csv_dir)
         self._ledger = ArchiveLedger(spark, f"{folder}/ledger")
 
     def extract(self, archives: DataFrame) -> None:
         """Unpack the first complete copy of each path, skipping what earlier runs have unpacked."""
-        named = tag_archives(archives).where("year IS NOT NULL")
-        self._ledger.take(named, self._write_members, reissues=False)
+        self._csv_path.make_folder()
+        self._ledger.take(select_datasets(tag_archives(archives)), self._write_members, reissues=False)
 
     def report(self, archives: DataFrame) -> DataFrame:
         """What became of each archive. One that was never considered has the status ``bad_name``."""
@@ -47,7 +47,7 @@ class ExtractedFiles:
         )
 
     def _write_members(self, archives: DataFrame, commit_folder: str) -> None:
-        uri = self._csv_uri
+        uri = self._csv_path.uri()
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, root = FileSystem.from_uri(uri)

@@ -33,13 +33,15 @@ FIELDS = (
     ("arithmetic_mean", "double", "Arithmetic Mean"),
     ("unit_label", "string", "Units of Measure"),
 )
+_READERS = {"string": field_text, "double": field_number, "int": lambda field: field.try_cast("int")}
 
 
 def with_column_places(files: DataFrame) -> DataFrame:
     """Replace a header (``first_line``) by its ``n_fields`` and the ``places`` of the declared columns."""
-    titled = files.withColumn("titles", F.transform(split_fields(F.col("first_line")), field_text))
-    places = F.array(*(F.array_position("titles", title).cast("int") - 1 for _, _, title in FIELDS))
-    return titled.withColumns({"n_fields": F.size("titles"), "places": places}).drop("first_line", "titles")
+    titled = files.withColumn("titles", split_fields(F.col("first_line")))
+    places = ", ".join(f"int(array_position(titles, '{title}')) - 1 AS {name}" for name, _, title in FIELDS)
+    placed = titled.selectExpr("*", "size(titles) AS n_fields", f"struct({places}) AS places")
+    return placed.drop("first_line", "titles")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -88,7 +90,4 @@ def dataset_contents(observations: DataFrame) -> DataFrame:
 @cache
 def _declared_columns() -> dict[str, Column]:
     columns = {"fits_header": F.size("fields") == F.col("n_fields")}
-    for index, (name, kind, _) in enumerate(FIELDS):
-        text = field_text(F.get("fields", F.col("places")[index]))
-        columns[name] = field_number(text) if kind == "double" else text.try_cast(kind)
-    return columns
+    return columns | {name: _READERS[kind](F.expr(f"get(fields, places.{name})")) for name, kind, _ in FIELDS}

@@ -57,8 +57,8 @@ def collocated_alerts_job(
     return StreamJob(spark, folder, {"alerts": Output(rows.writeStream.foreachBatch(judge), alerts.read)})
 
 
-def stream_collocated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_collocated_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert when a site's instruments disagree about an hour, and withdraw it if later rows settle it."""
     tables = Tables(spark, data_dir)
     readings = tables.arriving_readings(Period.HOURLY)
-    return collocated_alerts_job(readings, tables.catalog(), new_folder(spark, "alerts")).catch_up()
+    return collocated_alerts_job(readings, tables.catalog(), out_dir or new_folder(spark, "alerts")).catch_up()

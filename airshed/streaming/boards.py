@@ -48,15 +48,15 @@ def site_registry_job(readings: DataFrame, folder: str) -> StreamJob:
     return StreamJob(readings.sparkSession, folder, {"registry": replace(positions, read=read)})
 
 
-def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_reading(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a board of each monitor's most recent concentration as readings arrive out of order."""
     tables = Tables(spark, data_dir)
     readings = tables.arriving_readings(Period.HOURLY)
-    return latest_reading_job(readings, tables.catalog(), new_folder(spark, "board")).catch_up()
+    return latest_reading_job(readings, tables.catalog(), out_dir or new_folder(spark, "board")).catch_up()
 
 
-def stream_site_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the list of sites and positions from both feeds, so that new and moved sites show up."""
     tables = Tables(spark, data_dir)
     readings = tables.arriving_readings(Period.HOURLY).unionByName(tables.arriving_readings(Period.DAILY))
-    return site_registry_job(readings, new_folder(spark, "registry")).catch_up()
+    return site_registry_job(readings, out_dir or new_folder(spark, "registry")).catch_up()

@@ -31,8 +31,8 @@ def distinct_readings_job(readings: DataFrame, objectives: DataFrame, folder: st
     return StreamJob(spark, folder, outputs)
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pass each arriving reading on once, dropping copies and re-sent rows, with its monitor's objective."""
     tables = Tables(spark, data_dir)
     readings = tables.arriving_readings(Period.HOURLY)
-    return distinct_readings_job(readings, tables.objectives(), new_folder(spark, "distinct")).catch_up()
+    return distinct_readings_job(readings, tables.objectives(), out_dir or new_folder(spark, "distinct")).catch_up()

@@ -65,8 +65,8 @@ def ozone_episodes_job(
     return StreamJob(spark, folder, {"episodes": Output(pieces.writeStream.foreachBatch(merge), table.read)})
 
 
-def stream_ozone_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ozone_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group arriving high ozone readings into episodes per site, merging them when a late reading bridges two."""
     tables = Tables(spark, data_dir)
     readings = tables.arriving_readings(Period.HOURLY)
-    return ozone_episodes_job(readings, tables.catalog(), new_folder(spark, "episodes")).catch_up()
+    return ozone_episodes_job(readings, tables.catalog(), out_dir or new_folder(spark, "episodes")).catch_up()

@@ -60,15 +60,15 @@ def state_days_job(readings: DataFrame, catalog: Catalog, folder: str, closes_af
     return StreamJob(readings.sparkSession, folder, outputs)
 
 
-def stream_ext_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ext_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep hourly EXT site means current as readings arrive, revising them when late rows come."""
     tables = Tables(spark, data_dir)
     readings = tables.arriving_readings(Period.HOURLY)
-    return site_means_job(readings, tables.catalog(), new_folder(spark, "site-means")).catch_up()
+    return site_means_job(readings, tables.catalog(), out_dir or new_folder(spark, "site-means")).catch_up()
 
 
-def stream_daily_windows_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_windows_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish daily state means that close a day after the date ends, setting later rows aside."""
     tables = Tables(spark, data_dir)
     readings = tables.arriving_readings(Period.HOURLY)
-    return state_days_job(readings, tables.catalog(), new_folder(spark, "state-days")).catch_up()
+    return state_days_job(readings, tables.catalog(), out_dir or new_folder(spark, "state-days")).catch_up()

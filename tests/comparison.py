@@ -1,6 +1,9 @@
 """Comparing results without regard to row order or floating-point noise."""
 
+import contextlib
+import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -44,6 +47,13 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str | Path)
     assert_same_rows(tuples(got), tuples(expected))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan, without the numbers that tell columns of one name apart."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return re.sub(r"#\d+L?", "", printed.getvalue())
+
+
 def _order(row: tuple) -> tuple:
     """Exact columns first, so that noise in a number can't change the order of otherwise different rows."""
     exact = [str(value) for value in row if not isinstance(value, float)]
