@@ -21,7 +21,10 @@ def filter_region(readings: DataFrame, codes: Iterable[int | str] | None, level:
     column = _LEVEL_COLUMNS.get(level.lower())
     if column is None:
         raise ValueError(f"The level is 'state' or 'county', got {level!r}")
-    return readings if codes is None else readings.where(code_in(F.col(column), parse_fips(codes)))
+    if codes is None:
+        return readings
+    numbers = parse_fips(codes)
+    return readings.where(code_in(F.col(column), numbers))
 
 
 def filter_parameters(rows: DataFrame, parameters: Iterable[str]) -> DataFrame:

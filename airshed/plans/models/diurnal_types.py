@@ -12,7 +12,7 @@ from airshed.functions.units import Unit
 from airshed.functions.values import is_finite
 from airshed.periods import Period
 from airshed.scratch import materialize
-from airshed.session import no_rows, run_together
+from airshed.session import run_together
 from airshed.sources.tables import Tables
 
 _HOURS = range(24)
@@ -32,18 +32,12 @@ def daily_shapes(concentrations: DataFrame) -> DataFrame:
 
 
 def shape_clusters(shapes: DataFrame, k: int = 4, starts: int = 4) -> DataFrame:
-    """Each site's k-means ``cluster`` and its ``distance`` from that cluster's mean profile.
-
-    One odd site can capture a centre, so the best of several ``starts`` is kept.
-    """
-    spark = shapes.sparkSession
-    shapes = materialize(shapes, "daily-shapes")
-    if shapes.isEmpty():
-        return no_rows(spark, "site_id string, cluster int, distance double")
-    vectors = shapes.withColumn("features", array_to_vector("profile"))
-    attempts = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster") for seed in range(starts))
-    models = run_together(spark, *(partial(attempt.fit, vectors) for attempt in attempts))
-    clustered = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+    """Each site's k-means ``cluster`` and its ``distance`` from that cluster's mean profile."""
+    clustered = materialize(shapes, "daily-shapes")
+    if len(clustered.select("profile").distinct().take(2)) < 2:
+        clustered = clustered.withColumn("cluster", F.lit(0))
+    else:
+        clustered = _best_k_means(clustered.withColumn("features", array_to_vector("profile")), k, starts)
     mean_profile = F.expr(f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})")
     k_centres = F.broadcast(clustered.groupBy("cluster").agg(mean_profile.alias("centre")))
     squares = "zip_with(profile, centre, (own, mean) -> (own - mean) * (own - mean))"
@@ -51,6 +45,13 @@ def shape_clusters(shapes: DataFrame, k: int = 4, starts: int = 4) -> DataFrame:
     return clustered.join(k_centres, "cluster").selectExpr("site_id", "cluster", distance)
 
 
+def _best_k_means(vectors: DataFrame, k: int, starts: int) -> DataFrame:
+    """One odd site can capture a centre, so the best of several starts is kept."""
+    attempts = (KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster") for seed in range(starts))
+    models = run_together(vectors.sparkSession, *(partial(attempt.fit, vectors) for attempt in attempts))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
+
+
 def diurnal_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group ozone sites into four types by the shape of their daily cycle."""
     return shape_clusters(daily_shapes(Tables(spark, data_dir).concentrations(Period.HOURLY, OZONE, unit=Unit.PPB)))

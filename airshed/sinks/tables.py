@@ -1,6 +1,7 @@
 """Parquet tables that jobs change from run to run: by appending, by key, or by partition.
 
-A change that carries the number of its streaming batch is applied once, however often the batch is replayed.
+A change that carries the number of its streaming batch is applied once, however often the batch is replayed; the
+method says whether it was applied this time.
 """
 
 from collections.abc import Sequence
@@ -20,10 +21,8 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self._commits, self._schema = Commits(spark, folder), schema
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        if batch_id not in self._commits.done():
-            with self._commits.new(batch_id) as folder:
-                rows.write.parquet(folder)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
+        return _commit_once(self._commits, rows, batch_id)
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """All rows, or those of one batch."""
@@ -44,15 +43,12 @@ class KeyedTable:
         self._columns, self._key = schema.names, list(key)
         self._stored = f"{schema.toNullable().toDDL()}, is_deleted boolean"
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None, delete: DataFrame | None = None) -> None:
+    def merge(self, rows: DataFrame, batch_id: int | None = None, delete: DataFrame | None = None) -> bool:
         """Insert or update ``rows``, and take out the keys in ``delete``."""
-        if batch_id in self._changes.done():
-            return
         if delete is not None:
             tombstones = delete.select(*self._key, F.lit(True).alias("is_deleted"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
-        with self._changes.new(batch_id) as folder:
-            rows.write.parquet(folder)
+        return _commit_once(self._changes, rows, batch_id)
 
     def read(self) -> DataFrame:
         snapshots, changes = self._snapshots.done(), self._changes.done()
@@ -96,3 +92,11 @@ class PartitionedTable:
             if name.startswith(f"{self._partition}=")
         }
         return self._commits.read(newest.values(), self._schema).drop("commit")
+
+
+def _commit_once(commits: Commits, rows: DataFrame, number: int | None) -> bool:
+    if number in commits.done():
+        return False
+    with commits.new(number) as folder:
+        rows.write.parquet(folder)
+    return True

@@ -8,7 +8,7 @@ from airshed.periods import Period
 from airshed.scratch import materialize, new_folder
 from airshed.sinks.tables import AppendTable
 from airshed.sources.tables import Tables
-from airshed.streaming.job import Output, StreamJob, appended
+from airshed.streaming.job import Output, StreamJob, appended, batch_writer
 
 
 def distinct_readings_job(readings: DataFrame, objectives: DataFrame, folder: str) -> StreamJob:
@@ -21,11 +21,11 @@ def distinct_readings_job(readings: DataFrame, objectives: DataFrame, folder: st
     objectives = materialize(objectives, "objectives")
     table = AppendTable(spark, f"{folder}/readings", f"{fresh.schema.toDDL()}, monitor_objective string")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        table.append(with_objective(batch, objectives), batch_id)
+    def append(batch: DataFrame, batch_id: int) -> bool:
+        return table.append(with_objective(batch, objectives), batch_id)
 
     outputs = {
-        "readings": Output(fresh.writeStream.foreachBatch(append), table.read),
+        "readings": Output(batch_writer(fresh, append), table.read),
         "quarantine": appended(with_invalid_time(readings), f"{folder}/quarantine"),
     }
     return StreamJob(spark, folder, outputs)

@@ -27,16 +27,27 @@ class Output:
     read: Callable[[], DataFrame]
 
 
+def batch_writer(rows: DataFrame, write: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
+    """Hand each batch and its number to ``write``, which returns false for a replay that it has skipped."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not write(batch, batch_id):
+            # The stream's state moves on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+
+    return rows.writeStream.foreachBatch(handle)
+
+
 def appended(rows: DataFrame, folder: str) -> Output:
     """Append the rows of a stream to a table, each once."""
     table = AppendTable(rows.sparkSession, folder, rows.schema)
-    return Output(rows.writeStream.foreachBatch(table.append), table.read)
+    return Output(batch_writer(rows, table.append), table.read)
 
 
 def upserted(aggregate: DataFrame, folder: str, key: Sequence[str]) -> Output:
     """Keep a streaming aggregate in a table, writing only the rows that a batch has changed."""
     table = KeyedTable(aggregate.sparkSession, folder, aggregate.schema, key)
-    return Output(aggregate.writeStream.outputMode("update").foreachBatch(table.merge), table.read)
+    return Output(batch_writer(aggregate, table.merge).outputMode("update"), table.read)
 
 
 @dataclass(frozen=True)

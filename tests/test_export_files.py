@@ -8,6 +8,7 @@ import pytest
 from airshed.operators import layouts
 from airshed.operators.objectives import first_objectives
 from airshed.periods import Period
+from airshed.plain_sql import with_common_views
 from airshed.plans.exports import export
 from airshed.plans.exports.network import export_network
 from airshed.plans.exports.requests import run_requests
@@ -16,7 +17,7 @@ from airshed.sources.csv_observations import read_observations
 from airshed.sources.tables import Tables
 from airshed.sources.text_files import read_lines
 from tests.awkward_tables import DAILY_HEADER, HOURLY_HEADER
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 # Made-up readings and metadata.
 HOURLY = f"""{HOURLY_HEADER}
@@ -194,8 +195,10 @@ def test_refused_requests_are_recorded_and_the_rest_run(spark, awkward_dir, tmp_
     tables = Tables(spark, awkward_dir)
     written = run_requests(tables.read("export_requests"), tables.all_readings(), tables.catalog(), str(tmp_path))
     assert_same_rows(written.quarantined("requests").select("request_id"), [(number,) for number in range(7, 15)])
-    particles_in_ppb = written.quarantined().where("request_id = 3").select("reason").distinct()
-    assert_same_rows(particles_in_ppb, [("invalid_time",), ("missing_factor",), ("unknown_unit",)])
+    particles_in_ppb = with_common_views("""
+        SELECT IF(dateon IS NULL, 'invalid_time', IF(basis IS NULL, 'unknown_unit', 'missing_factor')) AS reason
+        FROM factored WHERE time_average = 'daily' AND parameter_code = '88101' AND coalesce(year, 2011) = 2011""")
+    assert_matches_sql(written.quarantined().where("request_id = 3").select("reason"), particles_in_ppb, awkward_dir)
     years = Path(written.folder).glob("amet_values/period=daily/request_id=2/*")
     assert sorted(folder.name for folder in years) == ["year=2010", "year=2011"]
 

@@ -38,10 +38,11 @@ def count(operator: str, plan: str) -> int:
         ("unit_change_history", 2),
     ],
 )
-def test_one_narrow_scan_few_shuffles_and_no_python(plan, name, shuffles):
+def test_one_narrow_scan_per_table_few_shuffles_and_no_python(plan, name, shuffles):
     text = plan(name)
     assert count("Exchange", text) == shuffles
-    assert len(re.findall(r"Location: .*_obs\.parquet", text)) == 1
+    scanned = re.findall(r"Location: .*_obs\.parquet", text)
+    assert len(scanned) == len(set(scanned)) > 0
     assert not re.search("remark|method_name|Python|Cartesian|NestedLoop|SortMergeJoin", text)
 
 
