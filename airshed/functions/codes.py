@@ -19,7 +19,9 @@ def padded(code: Column, width: int) -> Column:
 
 def site_id(state: Column, county: Column, site: Column) -> Column:
     """The site key: the three padded codes in a row, or null if one is missing."""
-    return F.concat(padded(state, STATE_WIDTH), padded(county, COUNTY_WIDTH), padded(site, SITE_WIDTH))
+    key = F.concat_ws("", padded(state, STATE_WIDTH), padded(county, COUNTY_WIDTH), padded(site, SITE_WIDTH))
+    # Spelled this way, the null check that every join adds looks at the codes instead of building the key again.
+    return F.when(state.isNotNull() & county.isNotNull() & site.isNotNull(), key)
 
 
 def parse_fips(codes: Iterable[int | str]) -> list[int]:
@@ -37,13 +39,13 @@ def is_fips(code: Column) -> Column:
     return code.isNotNull() & code.rlike(rf"^{_FIPS}\z")
 
 
-def code_number(code: Column) -> Column:
-    """The number that a code of ASCII digits spells, otherwise null."""
-    return F.when(code.rlike(r"^[0-9]+\z"), code.try_cast("int"))
+def unpadded(code: Column) -> Column:
+    """The code without leading zeros, so that all spellings of a number are equal; null if it is empty."""
+    return F.when(code != "", F.ltrim(code, F.lit("0")))
 
 
 def code_in(code: Column, numbers: list[int]) -> Column:
     """Whether ``code`` spells one of ``numbers``, with any count of leading zeros."""
     # Parquet can evaluate the suffix tests itself and skip row groups without a match.
     ends_alike = reduce(operator.or_, (code.endswith(str(number)) for number in numbers), F.lit(False))
-    return ends_alike & F.ltrim(code, F.lit("0")).isin([str(number).lstrip("0") for number in numbers])
+    return ends_alike & unpadded(code).isin([str(number).lstrip("0") for number in numbers])

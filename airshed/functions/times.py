@@ -26,6 +26,11 @@ def is_valid_start(date: Column, time: Column) -> Column:
     return (date_fits & time_fits & exists).eqNullSafe(True)
 
 
+def stated_year(date: Column) -> Column:
+    """The year of a text that is at least roughly a date, otherwise null."""
+    return F.year(date.try_cast("date"))
+
+
 def interval_end(start: Column, period: Column) -> Column:
     """The last minute that a reading covers: 59 minutes after its start, or 23:59 for a daily one."""
     day, hour = F.expr("INTERVAL '23:59' HOUR TO MINUTE"), F.expr("INTERVAL '0:59' HOUR TO MINUTE")
@@ -39,8 +44,9 @@ def calendar_parts(date: Column) -> dict[str, Column]:
 
 def format_month_first(moment: Column) -> Column:
     """Render ``MM/dd/yyyy HH:mm``. ``date_format`` would shift hours that the session's zone skips."""
-    parts = F.month(moment), F.day(moment), F.year(moment), F.hour(moment), F.minute(moment)
-    return F.when(moment.isNotNull(), F.format_string("%02d/%02d/%04d %02d:%02d", *parts))
+    iso = moment.cast("string")
+    month_first = F.concat_ws("/", iso.substr(6, 2), iso.substr(9, 2), iso.substr(1, 4))
+    return F.concat(month_first, iso.substr(11, 6))
 
 
 def hour_number(date: Column, hour: Column | int) -> Column:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.codes import code_in, parse_fips
-from airshed.operators.joins import broadcast_if_small
-from airshed.scratch import materialize
+from airshed.operators.joins import broadcast_if_small, join_lookup
 
 EXTENDED, STRICT = "extended", "strict"
 GRAPHS = (EXTENDED, STRICT)
@@ -55,8 +54,7 @@ def neighborhood_lists(members: DataFrame) -> DataFrame:
 def filter_neighborhood(readings: DataFrame, members: DataFrame, state: int | str) -> DataFrame:
     """Keep the readings of a state and its neighbours, once for each ``graph_name`` that includes them."""
     region = members.where(code_in(F.col("fips"), parse_fips([state])))
-    region = materialize(region.select("graph_name", F.col("member_fips").alias("state_fips")), "region")
-    return readings.join(broadcast_if_small(region), "state_fips")
+    return join_lookup(readings, region.selectExpr("graph_name", "member_fips AS state_fips"), ["state_fips"])
 
 
 def region_codes(members: DataFrame, state: int | str, graph: str = EXTENDED) -> list[str]:

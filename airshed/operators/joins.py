@@ -30,7 +30,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     share deserves, and only the lookup rows of those keys are copied. The result is the same either way.
     """
     keys = list(keys)
-    if is_small(lookup):
+    # An estimate ignores filters and aggregation, so a lookup that seems large is written out to learn its true size.
+    if is_small(lookup) or is_small(lookup := materialize(lookup, "lookup")):
         return facts.join(F.broadcast(lookup), keys, how)
     hot = F.broadcast(_hot_keys(facts, keys))
     ways = F.coalesce("ways", F.lit(1))

@@ -10,10 +10,6 @@ from airshed.scratch import materialize
 
 ROWS_PER_TASK = 500_000
 
-_SKETCH_ACCURACY = 100_000
-# Several times the sketch's rank error, so that the true middle is sure to lie within.
-_MIDDLE = [0.5 - 4 / _SKETCH_ACCURACY, 0.5 + 4 / _SKETCH_ACCURACY]
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -31,18 +27,6 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], in_one_task: Step, acros
     return in_one_task(join_lookup(rows, large, keys, "left_anti")).unionByName(across_tasks(large_rows))
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str, *others: Column) -> DataFrame:
-    """The exact median of a non-null ``value`` per ``keys``, and any ``others`` aggregates, in two passes.
-
-    Spark's own median holds every distinct value of a group in memory. Here a sketch first brackets the middle.
-    Clamping values to the bracket leaves the median as it is, and about one value in 10,000 distinct.
-    """
-    sketched = rows.groupBy(*keys).agg(F.percentile_approx(value, _MIDDLE, _SKETCH_ACCURACY).alias("middle"))
-    clamped = F.least(F.greatest(value, F.col("middle")[0]), F.col("middle")[1])
-    bracketed = join_lookup(rows, materialize(sketched, "median-brackets"), keys)
-    return bracketed.groupBy(*keys).agg(F.median(clamped).alias(name), *others)
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``row_no``, counting from 1 in ``order`` within ``keys``, and the ``group_size``."""
 
@@ -51,22 +35,32 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
         row_no = F.row_number().over(group.orderBy(*order)).cast("bigint")
         return small.withColumns({"row_no": row_no, "group_size": F.count("*").over(group)})
 
-    def with_offsets(large: DataFrame) -> DataFrame:
-        # A range sort cuts a group into slices, within which ids are consecutive. Only the slices are ranked.
-        ids = {"slice": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
-        sliced = materialize(large.sort(*keys, *order).withColumns(ids), "sorted-rows")
-        group = Window.partitionBy(*keys)
-        slices = (
-            sliced.groupBy(*keys, "slice")
-            .agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
-            .select(
-                *keys,
-                "slice",
-                (F.sum("n").over(group.orderBy("slice")) - F.col("last_id")).alias("offset"),
-                F.sum("n").over(group).alias("group_size"),
-            )
+    return by_group_size(rows, keys, with_window, lambda large: _number_across_tasks(large, keys, order))
+
+
+def medians_across_tasks(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> DataFrame:
+    """The exact median of a non-null ``value`` per ``keys``. Spark's own holds a group's values in one task."""
+    numbered = _number_across_tasks(rows.select(*keys, value.alias(name)), keys, [name])
+    middle = numbered.where("abs(2 * row_no - group_size - 1) <= 1")
+    return middle.groupBy(*keys).agg(F.avg(name).alias(name))
+
+
+def _number_across_tasks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """A range sort cuts each group into slices, within which ids are consecutive. Only the slices are ranked."""
+    # Sorting by origin last lets even a long run of equal rows be cut.
+    in_order = rows.withColumn("origin", F.spark_partition_id()).sort(*keys, *order, "origin")
+    ids = {"slice": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(ids).drop("origin"), "sorted-rows")
+    group = Window.partitionBy(*keys)
+    slices = (
+        sliced.groupBy(*keys, "slice")
+        .agg(F.count("*").alias("n"), F.max("row_id").alias("last_id"))
+        .select(
+            *keys,
+            "slice",
+            (F.sum("n").over(group.orderBy("slice")) - F.col("last_id")).alias("offset"),
+            F.sum("n").over(group).alias("group_size"),
         )
-        numbered = join_lookup(sliced, materialize(slices, "slices"), [*keys, "slice"])
-        return numbered.selectExpr(*large.columns, "row_id + offset AS row_no", "group_size")
-
-    return by_group_size(rows, keys, with_window, with_offsets)
+    )
+    numbered = join_lookup(sliced, slices, [*keys, "slice"])
+    return numbered.selectExpr(*rows.columns, "row_id + offset AS row_no", "group_size")

@@ -18,13 +18,17 @@ from airshed.periods import Period
 
 Builder = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Accepted readings always have these, and testing them would parse the time once more.
+_PARSED_TIMES = ("dateon", "obs_date", "hour")
+
 
 def mean_by(readings: DataFrame, outputs: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Average ``value`` over the readings that share ``keys``, each row weighing the same.
 
     Rows that lack a key are dropped. A group without any value stays, with a null mean.
     """
-    return readings.dropna(subset=list(keys)).groupBy(*outputs, *keys).agg(F.avg("value").alias("value"))
+    has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys if key not in _PARSED_TIMES)
+    return readings.where(has_keys or "true").groupBy(*outputs, *keys).agg(F.avg("value").alias("value"))
 
 
 def ext_means(readings: DataFrame, outputs: Sequence[str]) -> DataFrame:

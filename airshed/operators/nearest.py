@@ -23,46 +23,49 @@ _MAX_BRANCHES = 48
 _SLACK_KM = 2e-6
 
 
-def nearest_points(
-    queries: DataFrame, points: DataFrame, k: int, query_key: Sequence[str], within: Sequence[str], decimals: int = 9
-) -> DataFrame:
-    """Pair each query with the ``k`` nearest points that share its ``within`` columns, or all if fewer.
-
-    Both sides have a position on the globe. Distances that agree to so many ``decimals``, six or more, are a tie,
-    which the lower ``point_id`` wins. The result has the query's columns, the point's other columns,
-    ``distance_km`` and ``neighbor_rank``, which counts from 1.
+class PointIndex:
+    """Points with a ``point_id`` and a position on the globe, prepared for finding the ``k`` nearest.
+
+    A query sees only the points that share its ``within`` columns.
     """
-    query = [*within, *query_key]
-    # Of the points at one position, only the first k can be anybody's neighbour.
-    place = F.row_number().over(Window.partitionBy(*within, *POSITION).orderBy("point_id"))
-    reachable = points.withColumn("place", place).where(F.col("place") <= k)
-    located = materialize(reachable.withColumns(sphere.in_space()).drop("place", *POSITION), "points")
-
-    frontier = (
-        queries.withColumns({f"query_{axis}": value for axis, value in sphere.in_space().items()})
-        .repartition(shuffle_partitions(queries.sparkSession), *query)
-        .withColumn("cell", F.lit(0))
-    )
-    cell = F.lit(0)
-    for edge_km in _levels(located, within):
-        child = sphere.cell_of(edge_km)
-        children = located.groupBy(*within, cell.alias("cell"), child.alias("child")).agg(
-            F.count("*").alias("n_points"), *sphere.bounding_box()
-        )
-        if is_small(children):
-            frontier = _descend(frontier, children, k, query, within)
-        else:
-            frontier = materialize(_descend(frontier, materialize(children, "cells"), k, query, within), "frontier")
-        cell = child
 
-    order = Window.partitionBy(query).orderBy(F.floor(F.col("distance_km") * 10.0**decimals + 0.5), "point_id")
-    return (
-        join_lookup(frontier, located.withColumn("cell", cell), [*within, "cell"])
-        .withColumn("distance_km", sphere.arc_of(sphere.length("{0} - query_{0}")))
-        .drop("cell", *sphere.AXES, *(f"query_{axis}" for axis in sphere.AXES))
-        .withColumn("neighbor_rank", F.row_number().over(order))
-        .where(F.col("neighbor_rank") <= k)
-    )
+    def __init__(self, points: DataFrame, k: int, within: Sequence[str] = ()):
+        self._k, self._within = k, list(within)
+        # Of the points at one position, only the first k can be anybody's neighbour.
+        place = F.row_number().over(Window.partitionBy(*within, *POSITION).orderBy("point_id"))
+        reachable = points.withColumn("place", place).where(F.col("place") <= k)
+        self._points = materialize(reachable.withColumns(sphere.in_space()).drop("place", *POSITION), "points")
+        self._edges_km = _levels(self._points, within)
+
+    def nearest(self, queries: DataFrame, key: Sequence[str], decimals: int = 9) -> DataFrame:
+        """Pair each query, a position that is unique by ``key``, with its k nearest points, or all if fewer.
+
+        Distances that agree to so many ``decimals``, six or more, are a tie, which the lower id wins. The result has
+        the query's columns, the point's other columns, ``distance_km`` and ``neighbor_rank``, which counts from 1.
+        """
+        query, in_cell = [*self._within, *key], [*self._within, "cell"]
+        cell = F.lit("whole globe")
+        origin = {f"query_{axis}": value for axis, value in sphere.in_space().items()}
+        # While cells are broadcast, this one shuffle serves all levels.
+        spread = queries.repartition(shuffle_partitions(queries.sparkSession), *query)
+        frontier = spread.withColumns({**origin, "cell": cell})
+        for child in map(sphere.cell_of, self._edges_km):
+            children = self._points.groupBy(*self._within, cell.alias("cell"), child.alias("child")).agg(
+                F.count("*").alias("n_points"), *sphere.bounding_box()
+            )
+            candidates = join_lookup(frontier, children, in_cell).withColumn("cell", F.col("child"))
+            frontier, cell = _promising(candidates, query, self._k).select(frontier.columns), child
+            if not is_small(children):
+                frontier = materialize(frontier, "frontier")
+
+        order = Window.partitionBy(query).orderBy(F.floor(F.col("distance_km") * 10.0**decimals + 0.5), "point_id")
+        return (
+            join_lookup(frontier, self._points.withColumn("cell", cell), in_cell)
+            .withColumn("distance_km", sphere.arc_of(sphere.length("{0} - query_{0}")))
+            .drop("cell", *sphere.AXES, *origin)
+            .withColumn("neighbor_rank", F.row_number().over(order))
+            .where(F.col("neighbor_rank") <= self._k)
+        )
 
 
 def _levels(points: DataFrame, within: Sequence[str]) -> list[float]:
@@ -76,8 +79,8 @@ def _levels(points: DataFrame, within: Sequence[str]) -> list[float]:
     return [edge for edge in _CELL_EDGES_KM if last <= edge <= max(first, last)] if levels else []
 
 
-def _descend(frontier: DataFrame, children: DataFrame, k: int, query: list[str], within: Sequence[str]) -> DataFrame:
-    """Replace each query's cells by those of their children that come closer than k points are sure to be."""
+def _promising(cells: DataFrame, query: list[str], k: int) -> DataFrame:
+    """Keep those of each query's cells that come closer than k points are sure to be."""
     reach = {
         "near": sphere.length("greatest(min_{0} - query_{0}, query_{0} - max_{0}, 0D)"),
         "far": sphere.length("greatest(query_{0} - min_{0}, max_{0} - query_{0})"),
@@ -87,10 +90,8 @@ def _descend(frontier: DataFrame, children: DataFrame, k: int, query: list[str],
     # Cells before the bound is reached are kept in any case, so it is only needed from there on.
     bound = F.first(F.when(F.col("points_so_far") >= k, F.col("far")), ignorenulls=True).over(so_far)
     return (
-        join_lookup(frontier, children, [*within, "cell"])
-        .withColumns({**reach, "cell": F.col("child")})
+        cells.withColumns(reach)
         .withColumn("points_so_far", F.sum("n_points").over(so_far))
         .withColumn("bound", bound)
         .where(F.isnull("bound") | (F.col("near") <= F.col("bound") + _SLACK_KM))
-        .select(frontier.columns)
     )

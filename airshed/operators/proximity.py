@@ -19,8 +19,8 @@ _ROUNDING_KM = 1e-9
 def nearby_cell_pairs(cells: DataFrame, reach_km: float, within: Sequence[str] = ()) -> DataFrame:
     """Each pair of cells, as structs ``a`` and ``b``, whose points are at most ``reach_km`` apart.
 
-    A cell is a row with a point in space. A pair comes once, and a cell is also paired with itself. The join is
-    on blocks twice as wide as the reach, so that a cell has to look into only eight of them.
+    A row has a unique ``cell`` and a point in space. A pair comes once, and a cell is also paired with itself. The
+    join is on blocks twice as wide as the reach, so that a cell has to look into only eight of them.
     """
     block_km = 2 * reach_km
     blocks = [f"block_{axis}" for axis in sphere.AXES]
@@ -35,7 +35,7 @@ def nearby_cell_pairs(cells: DataFrame, reach_km: float, within: Sequence[str] =
     return (
         join_lookup(looking, at_home, [*within, *blocks])
         .withColumn("chord_km", sphere.length("a.{0} - b.{0}"))
-        .where("a.x < b.x OR a.x = b.x AND (a.y < b.y OR a.y = b.y AND a.z <= b.z)")
+        .where("a.x < b.x OR a.x = b.x AND a.cell <= b.cell")
         .where(F.col("chord_km") <= reach_km)
         .drop(*blocks)
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from airshed.functions.sphere import is_on_globe
 from airshed.operators.joins import join_lookup
 from airshed.operators.readings import POSITION
-from airshed.scratch import materialize
 
 
 def site_locations(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -31,8 +30,7 @@ def chosen_positions(readings: DataFrame, within: Sequence[str] = ()) -> DataFra
 
 def unify_positions(readings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Move all readings of a site to its chosen position, which stays null if it has none."""
-    chosen = materialize(chosen_positions(readings, within), "positions")
-    return join_lookup(readings.drop(*POSITION), chosen, [*within, "site_id"], "left")
+    return join_lookup(readings.drop(*POSITION), chosen_positions(readings, within), [*within, "site_id"], "left")
 
 
 def yearly_site_levels(concentrations: DataFrame) -> DataFrame:

@@ -69,11 +69,15 @@ def export_readings(
     def write_layout(layout: Layout, folder: str) -> CsvOutputs:
         return write_csv(layout.lines(exportable, outputs, legacy), layout, folder, routing)
 
+    def write_quarantine(kind: str, folder: str) -> None:
+        # Nearly every task rejects a few rows, and would leave a tiny file of its own.
+        quarantine[kind].hint("rebalance").write.parquet(f"{folder}/quarantine/{kind}")
+
     with Commits(spark, out_dir).new() as folder:
         written = run_together(
             spark,
             *(partial(write_layout, layout, folder) for layout in layouts),
-            *(partial(rows.write.parquet, f"{folder}/quarantine/{kind}") for kind, rows in quarantine.items()),
+            *(partial(write_quarantine, kind, folder) for kind in quarantine),
         )
     return Export(spark, folder, written[: len(layouts)])
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.catalog import Catalog
-from airshed.functions.codes import code_number, is_fips
+from airshed.functions.codes import is_fips, unpadded
+from airshed.functions.times import stated_year
 from airshed.functions.units import Unit
 from airshed.operators.joins import broadcast_if_small, join_lookup
 from airshed.operators.layouts import AMET_VALUES
@@ -43,13 +44,13 @@ def match_requests(rows: DataFrame, checked: DataFrame) -> DataFrame:
         "request_id",
         *_SOURCE,
         "year_list",
-        *(F.transform(codes, code_number).alias(codes) for codes in ("state_list", "county_list")),
+        *(F.transform(codes, unpadded).alias(codes) for codes in ("state_list", "county_list")),
         F.col("pollutant_label").alias("pollutant"),
         "target_unit",
     )
-    numbered = rows.withColumns({level: code_number(F.col(f"{level}_code")) for level in ("state", "county")})
+    comparable = rows.withColumns({level: unpadded(F.col(f"{level}_code")) for level in ("state", "county")})
     return (
-        join_lookup(numbered, runnable, _SOURCE)
+        join_lookup(comparable, runnable, _SOURCE)
         .where("state_list IS NULL OR array_contains(state_list, state)")
         .where("county_list IS NULL OR array_contains(county_list, county)")
         .where("IF(year IS NULL, size(year_list) > 0, array_contains(year_list, year))")
@@ -60,7 +61,7 @@ def match_requests(rows: DataFrame, checked: DataFrame) -> DataFrame:
 def dry_run(requests: DataFrame, readings: DataFrame, catalog: Catalog) -> DataFrame:
     """Give each request's ``status`` and the ``n_rows`` that it would select, writing nothing."""
     checked = check_requests(requests, catalog)
-    dated = readings.where("valid_time").withColumn("year", F.substring("date_local", 1, 4).cast("int"))
+    dated = readings.where("valid_time").withColumn("year", stated_year(F.col("date_local")))
     counts = dated.groupBy(*_SOURCE, "year", "state_code", "county_code").count()
     selected = match_requests(counts, checked).groupBy("request_id").agg(F.sum("count").alias("n_rows"))
     return checked.join(selected, "request_id", "left").selectExpr(
@@ -73,7 +74,7 @@ def dry_run(requests: DataFrame, readings: DataFrame, catalog: Catalog) -> DataF
 def run_requests(requests: DataFrame, readings: DataFrame, catalog: Catalog, out_dir: str) -> Export:
     """Write AMET value files per request and year. Refused requests are quarantined as ``requests``."""
     checked = check_requests(requests, catalog)
-    year = F.when(F.col("valid_time"), F.substring("date_local", 1, 4).cast("int"))
+    year = stated_year(F.col("date_local"))
     return export_readings(
         match_requests(readings.withColumn("year", year), checked),
         catalog,

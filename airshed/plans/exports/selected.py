@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airshed.catalog import Catalog
 from airshed.datasets import ALL_GROUPS, parse_groups, select_datasets, tag_archives
 from airshed.functions.codes import parse_fips
+from airshed.functions.times import stated_year
 from airshed.functions.units import Unit
 from airshed.operators.layouts import AMET_LOCATIONS, AMET_VALUES, EXT_OBJECTIVE, Layout
 from airshed.operators.objectives import with_objective
@@ -80,8 +81,9 @@ def export_observations(
         .transform(select_pollutants, settings.labels)
     )
     if settings.years is not None and "file_year" not in readings.columns:
-        in_years = F.year(F.col("date_local").try_cast("date")).isin(list(settings.years))
-        readings = readings.where(in_years | ~F.col("valid_time"))
+        # A reading whose year can't be told stays, to be quarantined.
+        in_years = stated_year(F.col("date_local")).isin(list(settings.years))
+        readings = readings.where(~in_years.eqNullSafe(False))
     if EXT_OBJECTIVE in settings.layouts:
         if objectives is None:
             raise ValueError(f"The layout {EXT_OBJECTIVE.name} needs monitor objectives")

@@ -44,9 +44,8 @@ class CurrentReadings:
         return self._quarantine.read().distinct()
 
     def _merge_dated(self, delivery: DataFrame) -> None:
-        arrived = with_times(delivery).withColumns(
-            {"value": F.col("measurement"), "month_start": F.trunc("obs_date", "month")}
-        )
+        month = F.trunc(F.col("date_local").try_cast("date"), "month")
+        arrived = with_times(delivery).withColumns({"value": F.col("measurement"), "month_start": month})
         months = [row.month_start for row in arrived.select("month_start").distinct().collect()]
         stored = self._table.read().where(is_one_of("month_start", months))
         winners = (

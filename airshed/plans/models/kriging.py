@@ -1,11 +1,12 @@
 """Local space-time kriging of daily site series, on a logarithmic scale.
 
-Time is cut into blocks of 32 days, which overlap by the few days that an estimate looks back and ahead. Spark
+Time is cut into blocks of 13 weeks, which overlap by the few days that an estimate looks back and ahead. Spark
 joins each place and block to the series of its nearest sites. Such a neighbourhood has a fixed size, so tasks
 can turn stacks of them into variogram sums or estimates.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,118 +19,120 @@ from airshed.functions.sphere import AXES, in_space, is_on_globe
 from airshed.functions.values import is_finite
 from airshed.operators.joins import join_lookup
 from airshed.operators.layouts import stok_means
-from airshed.operators.nearest import nearest_points
+from airshed.operators.nearest import PointIndex
 from airshed.operators.readings import POSITION
 from airshed.periods import Period
 from airshed.plans.models.covariance import Covariance, ordinary_kriging
 from airshed.plans.models.fitting import as_matrix
 from airshed.scratch import materialize
+from airshed.session import shuffle_partitions
 from airshed.sources.tables import Tables
 
-BLOCK_DAYS = 32
+BLOCK_DAYS = 91
 MAX_LAG_DAYS = 3
 NEAREST_SITES = 8
 READINGS_PER_ESTIMATE = 12
 
 _SLOTS = BLOCK_DAYS + 2 * MAX_LAG_DAYS
-_PLACES_PER_STACK = 128
+_PLACES_PER_STACK = 32
 _NORMAL_95 = 1.959964
 
 
-def site_blocks(concentrations: DataFrame) -> DataFrame:
-    """The STOK series of one parameter by site and ``block``. A ``record`` is x, y, z and a log value per day."""
-    usable = concentrations.where(is_on_globe() & is_finite(F.col("value")))
-    series = stok_means(usable.withColumn("file_year", F.year("obs_date")), ["file_year"])
-    first, last = (f"int(floor((day + {lag}) / {BLOCK_DAYS}))" for lag in (-MAX_LAG_DAYS, MAX_LAG_DAYS))
-    logs = ", ".join(f"max(IF(slot = {slot}, log, NULL))" for slot in range(_SLOTS))
-    blocks = (
-        series.selectExpr("site_id", *POSITION, "unix_date(obs_date) AS day", "log1p(greatest(value, 0)) AS log")
-        .withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
-        .withColumn("slot", F.expr(f"day - block * {BLOCK_DAYS} + {MAX_LAG_DAYS}"))
-        .groupBy("block", "site_id")
-        .agg(*(F.max_by(name, "day").alias(name) for name in POSITION), F.expr(f"array({logs}) AS logs"))
-        .withColumn("record", F.concat(F.array(*in_space().values()), "logs"))
-        .drop("logs")
-    )
-    return materialize(blocks, "site-blocks")
+class SiteSeries:
+    """The STOK series of one parameter, prepared for kriging."""
 
+    def __init__(self, concentrations: DataFrame):
+        self._blocks = materialize(_site_blocks(concentrations), "site-blocks")
+        points = self._blocks.selectExpr("block", "site_id AS point_id", *POSITION)
+        # One more than needed, since a site is its own nearest.
+        self._index = PointIndex(points, NEAREST_SITES + 1, within=["block"])
 
-def fit_covariance(blocks: DataFrame) -> Covariance:
-    """Fit the model to the differences between every site's readings and its own and its nearest sites' others."""
-    pairs = _site_neighborhoods(blocks).mapInArrow(
-        _pair_sums, "km double, days bigint, same_site boolean, squares double, n_pairs bigint"
-    )
-    binned = pairs.groupBy("days", "same_site", F.expr("floor(2 * log2(1 + km))")).agg(
-        F.expr("sum(km * n_pairs) / sum(n_pairs) AS km"),
-        F.expr("sum(squares) / sum(n_pairs) / 2 AS semivariance"),
-        F.sum("n_pairs").alias("n_pairs"),
-    )
-    variogram = sorted(binned.select("km", "days", "same_site", "semivariance", "n_pairs").collect())
-    return Covariance.fit(*np.array(variogram, dtype=float).reshape(-1, 5).T)
-
-
-def grid_places(blocks: DataFrame, degrees: float = 1.0) -> DataFrame:
-    """For each block, the centres of the grid cells in which some site reported."""
-    centres = (((F.floor(F.col(name) / degrees) + 0.5) * degrees).alias(name) for name in POSITION)
-    return blocks.select("block", *centres).distinct().where(is_on_globe())
-
-
-def krige(blocks: DataFrame, places: DataFrame, model: Covariance) -> DataFrame:
-    """Estimate each of the ``places`` (block and position) on every day that has a reading nearby within the lag.
-
-    ``estimate`` is the median in ug/m3, and a new monitor there should read between ``lower_95`` and ``upper_95``
-    on 95% of days. ``log_std`` is the standard error on the scale of log(1 + concentration).
-    """
-    neighborhoods = _neighborhoods(places, _nearest_sites(places, blocks, POSITION, NEAREST_SITES), blocks)
-    return _estimates(neighborhoods, model).selectExpr(
-        *POSITION,
-        "obs_date",
-        "greatest(expm1(log_mean), 0) AS estimate",
-        f"greatest(expm1(log_mean - {_NORMAL_95} * log_std), 0) AS lower_95",
-        f"greatest(expm1(log_mean + {_NORMAL_95} * log_std), 0) AS upper_95",
-        "log_std",
-        "n_readings",
-    )
-
-
-def cross_validate(blocks: DataFrame, model: Covariance) -> DataFrame:
-    """Estimate every site's days from the other sites alone, and sum up the errors on the logarithmic scale."""
-    return (
-        _estimates(_site_neighborhoods(blocks), model)
-        .withColumn("error", F.expr(f"log_mean - record[{len(AXES) + MAX_LAG_DAYS} + day_of_block]"))
-        .where("error IS NOT NULL")
-        .groupBy("site_id")
-        .agg(
-            F.count("*").alias("n_days"),
-            F.avg("error").alias("log_bias"),
-            F.expr("sqrt(avg(error * error)) AS log_rmse"),
-            F.expr(f"avg(int(abs(error) <= {_NORMAL_95} * log_std)) AS share_within_95"),
+    def fit(self) -> Covariance:
+        """Fit the model to how every reading differs from those of the next days, here and at the nearest sites."""
+        pairs = self._around_sites.mapInArrow(
+            _pair_sums, "km double, days bigint, same_site boolean, squares double, n_pairs bigint"
+        )
+        binned = pairs.groupBy("days", "same_site", F.expr("floor(2 * log2(1 + km))")).agg(
+            F.expr("sum(km * n_pairs) / sum(n_pairs) AS km"),
+            F.expr("sum(squares) / sum(n_pairs) / 2 AS semivariance"),
+            F.sum("n_pairs").alias("n_pairs"),
+        )
+        variogram = sorted(binned.select("km", "days", "same_site", "semivariance", "n_pairs").collect())
+        return Covariance.fit(*np.array(variogram, dtype=float).reshape(-1, 5).T)
+
+    def grid_places(self, degrees: float = 1.0) -> DataFrame:
+        """For each block, the centres of the grid cells in which some site reported."""
+        centres = (((F.floor(F.col(name) / degrees) + 0.5) * degrees).alias(name) for name in POSITION)
+        return self._blocks.select("block", *centres).distinct().where(is_on_globe())
+
+    def krige(self, places: DataFrame, model: Covariance) -> DataFrame:
+        """Estimate each of the ``places`` (block and position) on every day that has a nearby reading within the lag.
+
+        ``estimate`` is the median in ug/m3, and a new monitor there should read between ``lower_95`` and ``upper_95``
+        on 95% of days. ``log_std`` is the standard error on the scale of log(1 + concentration).
+        """
+        neighborhoods = self._gather(self._index.nearest(places, POSITION), places.columns)
+        return _estimates(neighborhoods, model).selectExpr(
+            *POSITION,
+            "obs_date",
+            "greatest(expm1(log_mean), 0) AS estimate",
+            f"greatest(expm1(log_mean - {_NORMAL_95} * log_std), 0) AS lower_95",
+            f"greatest(expm1(log_mean + {_NORMAL_95} * log_std), 0) AS upper_95",
+            "log_std",
+            "n_readings",
         )
-    )
-
-
-def _nearest_sites(places: DataFrame, blocks: DataFrame, key: Iterable[str], k: int) -> DataFrame:
-    sites = blocks.selectExpr("block", "site_id AS point_id", *POSITION)
-    return nearest_points(places, sites, k, query_key=list(key), within=["block"])
 
+    def cross_validate(self, model: Covariance) -> DataFrame:
+        """Estimate every site's days from the other sites alone, and sum up the errors on the logarithmic scale."""
+        return (
+            _estimates(self._around_sites, model)
+            .withColumn("error", F.expr(f"log_mean - record[{len(AXES) + MAX_LAG_DAYS} + day_of_block]"))
+            .where("error IS NOT NULL")
+            .groupBy("site_id")
+            .agg(
+                F.count("*").alias("n_days"),
+                F.avg("error").alias("log_bias"),
+                F.expr("sqrt(avg(error * error)) AS log_rmse"),
+                F.expr(f"avg(int(abs(error) <= {_NORMAL_95} * log_std)) AS share_within_95"),
+            )
+        )
 
-def _site_neighborhoods(blocks: DataFrame) -> DataFrame:
-    """Each site's own ``record`` and those of its nearest other sites."""
-    sites = blocks.drop("record")
-    others = _nearest_sites(sites, blocks, ["site_id"], NEAREST_SITES + 1).where("point_id != site_id")
-    return _neighborhoods(sites, others, blocks).join(blocks.drop(*POSITION), ["block", "site_id"])
+    @cached_property
+    def _around_sites(self) -> DataFrame:
+        """The neighbourhood of other sites around each site, and the site's own ``record``."""
+        sites = self._blocks.drop("record")
+        others = materialize(self._index.nearest(sites, ["site_id"]).where("point_id != site_id"), "nearest-sites")
+        return self._gather(others, sites.columns).join(self._blocks, sites.columns)
+
+    def _gather(self, nearest: DataFrame, place: list[str]) -> DataFrame:
+        """Each place with its ``point`` in space and its ``neighbors``: their records in a row, padded with null."""
+        size = NEAREST_SITES * (len(AXES) + _SLOTS)
+        records = self._blocks.selectExpr("block", "site_id AS point_id", "record")
+        in_a_row = "flatten(sort_array(collect_list(struct(neighbor_rank, record))).record)"
+        spread = nearest.repartition(shuffle_partitions(nearest.sparkSession), *place)
+        return (
+            join_lookup(spread, records, ["block", "point_id"])
+            .groupBy(place)
+            .agg(F.expr(f"slice(concat({in_a_row}, array_repeat(double(NULL), {size})), 1, {size}) AS neighbors"))
+            .withColumn("point", F.array(*in_space().values()))
+        )
 
 
-def _neighborhoods(places: DataFrame, nearest: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Add each place's ``point`` in space and its ``neighbors``: their records in a row, padded with null."""
-    size = NEAREST_SITES * (len(AXES) + _SLOTS)
-    records = blocks.selectExpr("block", "site_id AS point_id", "record")
-    in_a_row = "flatten(sort_array(collect_list(struct(neighbor_rank, record))).record)"
+def _site_blocks(concentrations: DataFrame) -> DataFrame:
+    """One row per site and ``block``, at its last position. Its ``record`` is x, y, z and a log value per day."""
+    usable = concentrations.where(is_on_globe() & is_finite(F.col("value")))
+    series = stok_means(usable.withColumn("file_year", F.year("obs_date")), ["file_year"])
+    first, last = (f"int(floor((day + {lag}) / {BLOCK_DAYS}))" for lag in (-MAX_LAG_DAYS, MAX_LAG_DAYS))
+    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "log")))
     return (
-        join_lookup(nearest, records, ["block", "point_id"])
-        .groupBy(places.columns)
-        .agg(F.expr(f"slice(concat({in_a_row}, array_repeat(double(NULL), {size})), 1, {size}) AS neighbors"))
-        .withColumn("point", F.array(*in_space().values()))
+        series.selectExpr("site_id", *POSITION, "unix_date(obs_date) AS day", "log1p(greatest(value, 0)) AS log")
+        .withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
+        .withColumn("slot", F.expr(f"day - block * {BLOCK_DAYS} + {MAX_LAG_DAYS}"))
+        .repartition("block", "site_id")
+        .groupBy("block", "site_id")
+        .agg(*(F.max_by(name, "day").alias(name) for name in POSITION), by_slot.alias("by_slot"))
+        .withColumn("logs", F.expr(f"transform(sequence(0, {_SLOTS - 1}), slot -> try_element_at(by_slot, slot))"))
+        .select("block", "site_id", *POSITION, F.concat(F.array(*in_space().values()), "logs").alias("record"))
     )
 
 
@@ -208,11 +211,11 @@ def _estimate_days(
 
 def space_time_kriging(spark: SparkSession, data_dir: str, parameter: str = PM25_FILTER) -> DataFrame:
     """Estimate daily concentrations, with their uncertainty, at the centres of one-degree cells."""
-    blocks = site_blocks(Tables(spark, data_dir).concentrations(Period.DAILY, parameter))
-    return krige(blocks, grid_places(blocks), fit_covariance(blocks))
+    series = SiteSeries(Tables(spark, data_dir).concentrations(Period.DAILY, parameter))
+    return series.krige(series.grid_places(), series.fit())
 
 
 def kriging_cross_validation(spark: SparkSession, data_dir: str, parameter: str = PM25_FILTER) -> DataFrame:
     """Show how well its neighbours predict each site, which finds both redundant and unusual sites."""
-    blocks = site_blocks(Tables(spark, data_dir).concentrations(Period.DAILY, parameter))
-    return cross_validate(blocks, fit_covariance(blocks))
+    series = SiteSeries(Tables(spark, data_dir).concentrations(Period.DAILY, parameter))
+    return series.cross_validate(series.fit())

@@ -40,7 +40,7 @@ def monitor_features(readings: DataFrame, catalog: Catalog) -> DataFrame:
     cycle = (f"avg(IF(part = {part}, log, NULL)) - avg(log) AS {name}" for part, name in enumerate(_PARTS_OF_DAY))
     summary = logs.groupBy(*MONITOR).agg(*map(F.expr, ("avg(log) AS mean", "stddev_pop(log) AS spread", *cycle)))
     monitors = materialize(summary, "monitor-summaries")
-    typical = materialize(monitors.groupBy("parameter_code").agg(F.avg("mean").alias("typical")), "typical")
+    typical = monitors.groupBy("parameter_code").agg(F.avg("mean").alias("typical"))
     # Ozone is used up near sources, where everything else is plentiful.
     compared = join_lookup(monitors, typical, ["parameter_code"]).withColumns(
         {"level": F.expr("mean - typical"), "is_ozone": (F.col("parameter_code") == OZONE).cast("double")}
@@ -54,14 +54,14 @@ def monitor_features(readings: DataFrame, catalog: Catalog) -> DataFrame:
     sites = compared.groupBy("site_id").agg(*(F.expr(f"{mean} AS {name}") for name, mean in of_site.items()))
     # Single precision hides the order of summing, so that the same readings always give the same model.
     features = ", ".join(f"float(coalesce({name}, 0))" for name in ("typical", "is_ozone", *own, *of_site))
-    described = join_lookup(compared, materialize(sites, "site-summaries"), ["site_id"])
+    described = join_lookup(compared, sites, ["site_id"])
     return described.selectExpr(*MONITOR, f"array({features}) AS features")
 
 
 def propose_objectives(features: DataFrame, objectives: DataFrame, held_out: Column) -> DataFrame:
     """Train a random forest, and predict for the monitors that lack an objective or are ``held_out`` to score it."""
     monitors = with_objective(features, objectives).withColumnRenamed("monitor_objective", "known_objective")
-    monitors = monitors.withColumn("features", array_to_vector("features"))
+    monitors = materialize(monitors, "monitor-features").withColumn("features", array_to_vector("features"))
     is_asked = held_out | F.isnull("known_objective")
     training, asked = monitors.where(~is_asked), monitors.where(is_asked)
     counts = training.groupBy("known_objective").count().orderBy(F.desc("count"), "known_objective")

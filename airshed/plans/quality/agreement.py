@@ -19,7 +19,7 @@ def instrument_agreement(concentrations: DataFrame) -> DataFrame:
         .where("primary_poc < last_poc")
     )
     # Most sites have one instrument. Finding the others first keeps the bulk of the rows out of the shuffle.
-    compared = join_lookup(concentrations, materialize(collocated, "collocated"), SERIES)
+    compared = join_lookup(concentrations, collocated, SERIES)
     means = compared.groupBy(*MONITOR, "primary_poc", "hour_no").agg(F.avg("value").alias("value"))
     hours = materialize(means, "instrument-hours")
     primary = hours.where("poc = primary_poc").selectExpr(*SERIES, "hour_no", "value AS primary_value")

@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from airshed.functions.times import hour_start
 from airshed.functions.values import TOLERANCE
 from airshed.operators.joins import join_lookup
-from airshed.operators.large_groups import by_group_size, exact_medians
+from airshed.operators.large_groups import by_group_size, medians_across_tasks
 from airshed.operators.readings import MONITOR, with_times
 from airshed.periods import Period
-from airshed.scratch import materialize
 from airshed.sources.tables import Tables
 
 # The standard deviation of a normal distribution, in median absolute deviations.
 _MADS_PER_DEVIATION = 1.4826
-_MONITOR_MONTH = (*MONITOR, "month_start")
+_MONITOR_MONTH = [*MONITOR, "month_start"]
 
 
 def constant_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
@@ -48,7 +47,7 @@ def spikes(concentrations: DataFrame, deviations: float = 6.0, min_rows: int = 2
     rows = concentrations.select(*MONITOR, F.trunc("obs_date", "month").alias("month_start"), "dateon", "value")
     limit = deviations * _MADS_PER_DEVIATION * F.col("month_mad")
     return (
-        by_group_size(rows, _MONITOR_MONTH, _levels_by_window, _levels_by_aggregation)
+        by_group_size(rows, _MONITOR_MONTH, _levels_by_window, _levels_by_sorting)
         .where((F.col("n_rows") >= min_rows) & (F.col("month_mad") > TOLERANCE))
         .where(F.expr("abs(value - month_median)") > limit)
         .select(*MONITOR, "dateon", "value", "month_median", "month_mad")
@@ -61,11 +60,12 @@ def _levels_by_window(rows: DataFrame) -> DataFrame:
     return centred.withColumn("month_mad", F.median(F.expr("abs(value - month_median)")).over(month))
 
 
-def _levels_by_aggregation(rows: DataFrame) -> DataFrame:
-    medians = exact_medians(rows, _MONITOR_MONTH, F.col("value"), "month_median", F.count("*").alias("n_rows"))
-    centred = join_lookup(rows, materialize(medians, "medians"), _MONITOR_MONTH)
-    spreads = exact_medians(centred, _MONITOR_MONTH, F.expr("abs(value - month_median)"), "month_mad")
-    return join_lookup(centred, materialize(spreads, "spreads"), _MONITOR_MONTH)
+def _levels_by_sorting(rows: DataFrame) -> DataFrame:
+    sizes = rows.groupBy(_MONITOR_MONTH).agg(F.count("*").alias("n_rows"))
+    medians = medians_across_tasks(rows, _MONITOR_MONTH, F.col("value"), "month_median")
+    centred = join_lookup(rows, medians.join(sizes, _MONITOR_MONTH), _MONITOR_MONTH)
+    spreads = medians_across_tasks(centred, _MONITOR_MONTH, F.expr("abs(value - month_median)"), "month_mad")
+    return join_lookup(centred, spreads, _MONITOR_MONTH)
 
 
 def stuck_instrument_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.catalog import PM25_FILTER
 from airshed.functions.sphere import is_on_globe
-from airshed.operators.nearest import nearest_points
+from airshed.operators.nearest import PointIndex
 from airshed.operators.series import site_days
 from airshed.operators.sites import yearly_site_levels
 from airshed.periods import Period
@@ -45,10 +45,10 @@ def inverse_distance_surface(levels: DataFrame, points_per_degree: int = 4, k: i
         .selectExpr("year", "grid_x", "explode(sequence(min_y, max_y)) AS grid_y")
         .withColumns({"longitude": F.col("grid_x") / points_per_degree, "latitude": F.col("grid_y") / points_per_degree})
     )
-    sites = levels.withColumnRenamed("site_id", "point_id")
+    sites = PointIndex(levels.withColumnRenamed("site_id", "point_id"), k, within=["year"])
     weight = F.expr("1 / pow(greatest(distance_km, 1D), 2)")
     return (
-        nearest_points(grid, sites, k, query_key=["grid_x", "grid_y"], within=["year"])
+        sites.nearest(grid, ["grid_x", "grid_y"])
         .groupBy("year", "grid_x", "grid_y")
         .agg((F.sum(weight * F.col("level")) / F.sum(weight)).alias("value"), F.min("distance_km").alias("nearest_km"))
     )

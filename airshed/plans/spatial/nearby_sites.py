@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airshed.functions.sphere import is_on_globe
 from airshed.operators.graphs import connected_components
 from airshed.operators.joins import join_lookup
-from airshed.operators.nearest import nearest_points
+from airshed.operators.nearest import PointIndex
 from airshed.operators.proximity import proximity_links
 from airshed.operators.sites import chosen_positions, site_locations
 from airshed.periods import Period
@@ -17,8 +17,8 @@ from airshed.sources.tables import Tables
 def nearest_other_sites(readings: DataFrame, k: int = 3) -> DataFrame:
     """Each site's ``k`` nearest sites with the same parameter, however far. Ties go to the lower site key."""
     sites = materialize(chosen_positions(readings.where(is_on_globe()), ["parameter_code"]), "sites")
-    points = sites.withColumnRenamed("site_id", "point_id")
-    with_itself = nearest_points(sites, points, k + 1, query_key=["site_id"], within=["parameter_code"], decimals=6)
+    index = PointIndex(sites.withColumnRenamed("site_id", "point_id"), k + 1, within=["parameter_code"])
+    with_itself = index.nearest(sites, ["site_id"], decimals=6)
     rank = F.row_number().over(Window.partitionBy("parameter_code", "site_id").orderBy("neighbor_rank"))
     return (
         with_itself.where("point_id != site_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airshed.catalog import PM25_FILTER
 from airshed.functions import sphere
+from airshed.operators.joins import join_lookup
 from airshed.operators.proximity import nearby_cell_pairs
 from airshed.operators.sites import yearly_site_levels
 from airshed.periods import Period
@@ -20,48 +21,25 @@ from airshed.sources.tables import Tables
 BIN_KM = 50
 N_BINS = 10
 _CELL_EDGES_KM = [0.001, 0.125, 0.5, 1.0, 2.0, 4.0, 8.0, 12.0]
+_MAX_EXTREME_SITES = 500
 
 
-def semivariances(levels: DataFrame, cells_per_year: int = 5000) -> DataFrame:
+def semivariances(levels: DataFrame, cells_per_year: int = 15_000) -> DataFrame:
     """The pairs of sites and half their mean squared difference in ``level``, per year and distance bin."""
     sites = materialize(levels.withColumns(sphere.in_space()), "site-levels")
     edge_km = _finest_edge(sites, cells_per_year)
-    cells = sites.groupBy("year", sphere.cell_of(edge_km).alias("cell")).agg(
-        F.count("*").cast("double").alias("n"),
-        F.avg("level").alias("mean"),
-        F.var_pop("level").alias("variance"),
-        sum(F.var_pop(axis) for axis in sphere.AXES).alias("scatter"),
-        *(F.avg(axis).alias(axis) for axis in sphere.AXES),
-    )
     reach_km = sphere.chord_of(N_BINS * BIN_KM) + 2 * edge_km
-    pairs = nearby_cell_pairs(materialize(cells.drop("cell"), "cells"), reach_km, ["year"]).select(
+    mean_square = "a.variance + b.variance + (a.mean - b.mean) * (a.mean - b.mean)"
+    pairs = nearby_cell_pairs(_cells(sites, edge_km), reach_km, ["year"]).select(
         "year",
         sphere.arc_of(F.col("chord_km")).alias("km"),
-        F.expr("IF(chord_km = 0, a.n * (a.n - 1) / 2, a.n * b.n) AS n_pairs"),
-        F.expr(
-            """IF(chord_km = 0, 0.5D, 1D) * a.n * b.n
-            * (a.variance + b.variance + (a.mean - b.mean) * (a.mean - b.mean)) AS squares"""
-        ),
+        F.expr("IF(a.cell = b.cell, a.n * (a.n - 1) / 2, a.n * b.n) AS pairs"),
+        F.expr(f"IF(a.cell = b.cell, 0.5D, 1D) * a.n * b.n * ({mean_square}) AS squares"),
         # Half the scatter of two cells lies along the line between them. An even spread this wide matches it.
-        F.expr("IF(chord_km = 0, 0D, sqrt(1.5D * (a.scatter + b.scatter))) AS blur_km"),
-    )
-    # A blur is narrower than a bin, so a pair of cells is shared between two bins at most.
-    shared = (
-        pairs.withColumn("near_bin", F.expr(f"int(greatest(km - blur_km, 0D) / {BIN_KM})"))
-        .withColumn("beyond_km", F.expr(f"km + blur_km - (near_bin + 1) * {BIN_KM}"))
-        .withColumn("far_share", F.expr("IF(beyond_km > 0, beyond_km / (2 * blur_km), 0D)"))
-        .groupBy("year", "near_bin")
-        .agg(
-            *(F.expr(f"sum({total} * (1 - far_share)) AS near_{total}") for total in ("n_pairs", "squares")),
-            *(F.expr(f"sum({total} * far_share) AS far_{total}") for total in ("n_pairs", "squares")),
-        )
+        F.expr("IF(a.cell = b.cell, 0D, sqrt(1.5D * (a.scatter + b.scatter))) AS blur_km"),
     )
     return (
-        shared.selectExpr(
-            "year",
-            """stack(2, near_bin, near_n_pairs, near_squares, near_bin + 1, far_n_pairs, far_squares)
-            AS (distance_bin, pairs, squares)""",
-        )
+        _into_bins(pairs)
         .groupBy("year", "distance_bin")
         .agg(
             F.expr("bigint(round(sum(pairs))) AS n_pairs"),
@@ -71,6 +49,38 @@ def semivariances(levels: DataFrame, cells_per_year: int = 5000) -> DataFrame:
     )
 
 
+def _cells(sites: DataFrame, edge_km: float) -> DataFrame:
+    """Sum up sites in cells. A few extreme ones can make up most of the differences, so they keep their positions."""
+    years = sites.groupBy("year").agg(F.avg("level").alias("usual"), F.expr("count(*) * var_pop(level) AS squares"))
+    is_extreme = F.expr(f"pow(level - usual, 2) > squares / {_MAX_EXTREME_SITES}")
+    cell = F.when(is_extreme, sphere.cell_of(_CELL_EDGES_KM[0])).otherwise(sphere.cell_of(edge_km))
+    sums = (
+        F.count("*").cast("double").alias("n"),
+        F.avg("level").alias("mean"),
+        F.var_pop("level").alias("variance"),
+        sum(F.var_pop(axis) for axis in sphere.AXES).alias("scatter"),
+        *(F.avg(axis).alias(axis) for axis in sphere.AXES),
+    )
+    cells = join_lookup(sites, years, ["year"]).groupBy("year", F.struct(is_extreme, cell).alias("cell")).agg(*sums)
+    return materialize(cells.withColumn("cell", F.monotonically_increasing_id()), "cells")
+
+
+def _into_bins(pairs: DataFrame) -> DataFrame:
+    """Share ``pairs`` and ``squares`` between bins. A blur is narrower than a bin, so it touches two at most."""
+    both_bins = "stack(2, near_bin, near_pairs, near_squares, near_bin + 1, far_pairs, far_squares)"
+    return (
+        pairs.withColumn("near_bin", F.expr(f"int(greatest(km - blur_km, 0D) / {BIN_KM})"))
+        .withColumn("beyond_km", F.expr(f"km + blur_km - (near_bin + 1) * {BIN_KM}"))
+        .withColumn("far_share", F.expr("IF(beyond_km > 0, beyond_km / (2 * blur_km), 0D)"))
+        .groupBy("year", "near_bin")
+        .agg(
+            *(F.expr(f"sum({total} * (1 - far_share)) AS near_{total}") for total in ("pairs", "squares")),
+            *(F.expr(f"sum({total} * far_share) AS far_{total}") for total in ("pairs", "squares")),
+        )
+        .selectExpr("year", f"{both_bins} AS (distance_bin, pairs, squares)")
+    )
+
+
 def _finest_edge(sites: DataFrame, cells_per_year: int) -> float:
     cell = [F.expr(f"floor({axis} / edge)") for axis in sphere.AXES]
     edges = sites.withColumn("edge", F.explode(F.lit(_CELL_EDGES_KM[:-1])))

@@ -13,7 +13,7 @@ from airshed.sources.tables import Tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 # The rank of an estimated quantile is off by at most one value in this many.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
 
 
 def daily_figures(concentrations: DataFrame) -> DataFrame:

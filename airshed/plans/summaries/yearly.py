@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import broadcast_if_small
-from airshed.operators.large_groups import exact_medians
+from airshed.operators.large_groups import by_group_size, medians_across_tasks
 from airshed.operators.readings import MONITOR, SERIES
 from airshed.periods import Period
 from airshed.scratch import materialize
@@ -21,9 +21,17 @@ def levels_by_objective(concentrations: DataFrame, objectives: DataFrame) -> Dat
         .selectExpr("parameter_code", "year", "coalesce(monitor_objective, '') AS monitor_objective", "value")
     )
     keys = ["parameter_code", "year", "monitor_objective"]
-    others = F.count("*").alias("n_monitors"), F.avg("value").alias("mean_value"), F.max("value").alias("max_value")
+    value = F.col("value")
+    figures = F.count("*").alias("n_monitors"), F.avg(value).alias("mean_value"), F.max(value).alias("max_value")
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(keys).agg(*figures, F.median(value).alias("median_value"))
+
+    def across_tasks(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(keys).agg(*figures).join(medians_across_tasks(rows, keys, value, "median_value"), keys)
+
     return (
-        exact_medians(materialize(monitor_years, "monitor-years"), keys, F.col("value"), "median_value", *others)
+        by_group_size(materialize(monitor_years, "monitor-years"), keys, in_one_task, across_tasks)
         .withColumn("monitor_objective", F.nullif("monitor_objective", F.lit("")))
         .select(*keys, "n_monitors", "mean_value", "median_value", "max_value")
     )

@@ -4,14 +4,14 @@ A change that carries the number of its streaming batch is applied once, however
 method says whether it was applied this time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.files import StoragePath
-from airshed.operators.joins import join_lookup
+from airshed.operators.joins import broadcast_if_small
 from airshed.sinks.commits import Commits
 
 
@@ -24,10 +24,9 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         return _commit_once(self._commits, rows, batch_id)
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        done = self._commits.done()
-        paths = done.values() if batch_id is None else [done[batch_id]]
+    def read(self, batch_ids: Container[int] | None = None) -> DataFrame:
+        """All rows, or those of some batches."""
+        paths = [path for number, path in self._commits.done().items() if batch_ids is None or number in batch_ids]
         return self._commits.read(paths, self._schema).drop("commit")
 
 
@@ -61,15 +60,16 @@ class KeyedTable:
         if paths := [path for number, path in changes.items() if number > base_number]:
             later = self._changes.read(paths, self._stored)
             newest = later.groupBy(self._key).agg(F.max("commit").alias("newest"))
-            versions = join_lookup(rows.unionByName(later), newest, self._key, "left")
+            versions = rows.unionByName(later).join(broadcast_if_small(newest), self._key, "left")
             rows = versions.where("newest IS NULL OR newest = `commit`")
         return rows.where("is_deleted IS NULL").select(self._columns)
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, after which reading skips all changes made so far."""
-        last = max(self._changes.done(), default=None)
-        if last is not None and last not in self._snapshots.done():
-            with self._snapshots.new(last) as folder:
+    def compact(self, min_changes: int = 1) -> None:
+        """Write a snapshot, which spares readers all changes so far, once ``min_changes`` have piled up."""
+        covered = max(self._snapshots.done(), default=-1)
+        pending = [number for number in self._changes.done() if number > covered]
+        if len(pending) >= min_changes:
+            with self._snapshots.new(pending[-1]) as folder:
                 self.read().write.parquet(folder)
 
 

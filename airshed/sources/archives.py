@@ -36,7 +36,7 @@ _BLOCKS = pa.schema(
     ]
 )
 # What reading a cut, corrupt, encrypted or unusually compressed archive from memory can raise.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
 
 
 def read_zip_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -140,7 +140,7 @@ def _member_blocks(stream: IO[bytes], block_bytes: int) -> Iterator[dict]:
     line_no, first_line = next(((after, line) for after, line in lines if line), (None, None))
     while first_line is not None:
         block = text.read(block_bytes) + text.readline()
-        yield {"first_line": first_line, "line_no": line_no, "text": block.replace("\r\n", "\n")}
+        yield {"first_line": first_line, "line_no": line_no, "text": block.replace("\r\n", "\n").rstrip("\r")}
         if len(block) < block_bytes:
             return
         line_no += block.count("\n")

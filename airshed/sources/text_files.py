@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from airshed.sources.schemas import STATE_CODES
 
-_BYTE_ORDER_MARK = "﻿"
-
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str], glob: str = "*") -> DataFrame:
     """The lines that aren't blank in the files at or under ``paths``, which Spark splits as it likes.
@@ -21,7 +19,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], glob: str = "*")
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
     )
-    text = F.ltrim(F.rtrim("value", F.lit("\r")), F.lit(_BYTE_ORDER_MARK))
+    text = F.rtrim("value", F.lit("\r"))
     lines = files.select("_metadata.file_path", order.alias("line_no"), text.alias("line_text"))
     return lines.where("line_text != ''")
 

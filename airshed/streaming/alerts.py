@@ -12,7 +12,7 @@ from airshed.periods import Period
 from airshed.scratch import new_folder
 from airshed.sinks.tables import AppendTable, KeyedTable
 from airshed.sources.tables import Tables
-from airshed.streaming.job import Output, StreamJob
+from airshed.streaming.job import BATCHES_PER_SNAPSHOT, Output, StreamJob
 
 _KEY = [*SERIES, "dateon"]
 _SUMS = """
@@ -22,7 +22,8 @@ _SUMS = """
 def disagreements(sums: DataFrame, relative_spread: float) -> DataFrame:
     """The starts at which a site's instrument means span more than a share of the highest."""
     return (
-        sums.groupBy(*_KEY, "poc")
+        sums.repartition(*_KEY)
+        .groupBy(*_KEY, "poc")
         .agg(F.expr("sum(total) / sum(n) AS mean"))
         .groupBy(_KEY)
         .agg(F.count("*").alias("n_instruments"), F.min("mean").alias("low_value"), F.max("mean").alias("high_value"))
@@ -46,13 +47,14 @@ def collocated_alerts_job(
     def judge(batch: DataFrame, batch_id: int) -> None:
         totals = F.sum("value").alias("total"), F.count("*").alias("n")
         sums.append(batch.groupBy("obs_date", *_KEY, "poc").agg(*totals), batch_id)
-        arrived = sums.read(batch_id)
+        arrived = sums.read([batch_id])
         dates = [row.obs_date for row in arrived.select("obs_date").distinct().collect()]
         touched = arrived.select(_KEY).distinct()
-        history = sums.read().where(is_one_of("obs_date", dates)).join(touched, _KEY, "left_semi")
-        raised = disagreements(history, relative_spread)
+        earlier = sums.read(range(batch_id)).where(is_one_of("obs_date", dates)).join(touched, _KEY, "left_semi")
+        raised = disagreements(arrived.unionByName(earlier), relative_spread)
         settled = alerts.read().join(touched, _KEY, "left_semi").join(raised, _KEY, "left_anti")
         alerts.merge(raised, batch_id, delete=settled)
+        alerts.compact(BATCHES_PER_SNAPSHOT)
 
     return StreamJob(spark, folder, {"alerts": Output(rows.writeStream.foreachBatch(judge), alerts.read)})
 

@@ -13,7 +13,7 @@ from airshed.periods import Period
 from airshed.scratch import materialize, new_folder
 from airshed.sinks.tables import KeyedTable
 from airshed.sources.tables import Tables
-from airshed.streaming.job import Output, StreamJob
+from airshed.streaming.job import BATCHES_PER_SNAPSHOT, Output, StreamJob
 
 _KEY = ["site_id", "first_start"]
 
@@ -61,6 +61,7 @@ def ozone_episodes_job(
         episodes = join_pieces(stored.unionByName(arrived), max_gap_hours)
         changed = episodes.join(stored, episodes.columns, "left_anti")
         table.merge(changed, batch_id, delete=stored.join(episodes, _KEY, "left_anti"))
+        table.compact(BATCHES_PER_SNAPSHOT)
 
     return StreamJob(spark, folder, {"episodes": Output(pieces.writeStream.foreachBatch(merge), table.read)})
 

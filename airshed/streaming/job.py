@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airshed.sinks.tables import AppendTable, KeyedTable
 
+# A table that every batch reads is compacted this often.
+BATCHES_PER_SNAPSHOT = 50
+
 # No row is too late to count, so state grows with the data and has to live on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.graphs import connected_components, shortest_paths
 from airshed.operators.joins import join_lookup
-from airshed.operators.large_groups import exact_medians, number_rows
+from airshed.operators.large_groups import medians_across_tasks, number_rows
 from tests.comparison import assert_same_rows, tuples
 from tests.rows import frame
 
@@ -36,13 +36,13 @@ def test_copies_of_one_row_are_spread_over_tasks(unmerged, nothing_is_small):
     assert max(per_task) < 1000
 
 
-def test_medians_are_exact_beyond_the_accuracy_of_the_sketch(spark):
-    large = spark.range(0, 700_001, 1, 8).selectExpr("id % 2 AS key", "exp(randn(1)) AS value")
-    small = spark.range(60).selectExpr("2 + bigint(sqrt(2 * id)) AS key", "double(id * 7 % 5) AS value")
+def test_medians_across_tasks_are_exact(unmerged):
+    large = unmerged.range(0, 9001, 1, 8).selectExpr("id % 2 AS key", "IF(id % 3 = 0, 0.5, exp(randn(1))) AS value")
+    small = unmerged.range(60).selectExpr("2 + bigint(sqrt(2 * id)) AS key", "double(id * 7 % 5) AS value")
     rows = large.union(small)
     keys, values = (column.to_numpy() for column in rows.toArrow().columns)
     expected = [(int(key), float(np.median(values[keys == key]))) for key in np.unique(keys)]
-    assert_same_rows(exact_medians(rows, ["key"], F.col("value"), "median"), expected)
+    assert_same_rows(medians_across_tasks(rows, ["key"], F.col("value"), "median"), expected)
 
 
 def test_rows_are_numbered_across_tasks(unmerged, tiny_tasks):

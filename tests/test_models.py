@@ -164,7 +164,7 @@ def test_sources_account_for_the_measured_mass(spark, medium_dir):
 
 def test_kriging_equals_the_textbook_system(spark, catalog):
     # The last day of one block and the first days of the next.
-    first_day = datetime.date(1970, 1, 1) + datetime.timedelta(470 * kriging.BLOCK_DAYS - 1)
+    first_day = datetime.date(1970, 1, 1) + datetime.timedelta(165 * kriging.BLOCK_DAYS - 1)
     positions = np.array([(-80.0, 32.0), (-80.4, 32.3), (-79.5, 32.6)])
     site, day, values = np.array([(0, 0, 10), (0, 2, 14), (1, 1, 20), (2, 0, 5), (2, 1, 8)]).T
     rows = [
@@ -172,10 +172,10 @@ def test_kriging_equals_the_textbook_system(spark, catalog):
         | dict(zip(("longitude", "latitude"), positions[s], strict=True))
         for s, d, v in zip(site, day, values, strict=True)
     ]
-    blocks = kriging.site_blocks(concentrations(readings(spark, rows, "daily"), catalog))
-    places = frame(spark, [(469, -80.1, 32.2), (470, -80.1, 32.2)], "block int, longitude double, latitude double")
+    series = kriging.SiteSeries(concentrations(readings(spark, rows, "daily"), catalog))
+    places = frame(spark, [(164, -80.1, 32.2), (165, -80.1, 32.2)], "block int, longitude double, latitude double")
     model = Covariance(100, 2, (0.1, 0.05, 0.2, 0.02, 0.03, 0.01))
-    found = {row.obs_date: row for row in kriging.krige(blocks, places, model).collect()}
+    found = {row.obs_date: row for row in series.krige(places, model).collect()}
     assert sorted((date - first_day).days for date in found) == list(range(-3, 6))
 
     system = np.ones((6, 6))

@@ -30,6 +30,8 @@ def test_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
     check(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["clipped_baseline", "coordinate_conflicts", "spike_screening"])
+@pytest.mark.parametrize(
+    "name", ["clipped_baseline", "coordinate_conflicts", "objective_comparison", "spike_screening"]
+)
 def test_with_groups_split_across_tasks(spark, awkward_dir, tiny_tasks, name):
     check(spark, name, awkward_dir)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from airshed.operators.graphs import connected_components
-from airshed.operators.nearest import nearest_points
+from airshed.operators.nearest import PointIndex
 from airshed.operators.proximity import proximity_links
 from airshed.plain_sql import with_common_views
 from airshed.plans.spatial.variogram import semivariances, spatial_variogram
@@ -43,13 +43,8 @@ def test_nearest_points_with_crowds_voids_poles_and_the_date_line(spark):
         ]
     )
     queries = np.vstack([points[::7], points[-6:], chance.uniform((-180, -90), (180, 90), (100, 2))])
-    found = nearest_points(
-        frame(spark, numbered(queries), POINTS.replace("point_id", "query_id")),
-        frame(spark, numbered(points), POINTS),
-        k=5,
-        query_key=["query_id"],
-        within=[],
-    )
+    index = PointIndex(frame(spark, numbered(points), POINTS), k=5)
+    found = index.nearest(frame(spark, numbered(queries), POINTS.replace("point_id", "query_id")), ["query_id"])
     km = haversine(queries, points)
     closest = np.argsort(km.round(9), axis=1, kind="stable")[:, :5].tolist()
     expected = [(q, rank, p, float(km[q, p])) for q, row in enumerate(closest) for rank, p in enumerate(row, 1)]
