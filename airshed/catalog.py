@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OZONE = "44201"
+PM10 = "81102"
 PM25_FILTER = "88101"
 PM25_CONTINUOUS = "88502"
 PM25_RAW = "88501"

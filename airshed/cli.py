@@ -11,16 +11,15 @@ from airshed.functions.units import Unit
 from airshed.jobs import all_jobs, purpose, writes_files
 from airshed.operators.geography import EXTENDED, GRAPHS, neighborhood_members, region_codes
 from airshed.operators.layouts import AMET_LOCATIONS, AMET_VALUES, LAYOUTS
-from airshed.operators.objectives import first_objectives
+from airshed.operators.objectives import declared_fields, first_objectives
 from airshed.periods import Period
-from airshed.plans.exports.selected import ExportSettings, export_archives, export_observations
+from airshed.plans.exports.selected import ExportSettings, export_archives, export_csv_files
 from airshed.session import build_session
 from airshed.sinks.commits import Commits
 from airshed.sinks.extracted_files import ExtractedFiles
 from airshed.sinks.observation_store import ObservationStore
 from airshed.sources import us_defaults
 from airshed.sources.archives import first_member_lines, read_zip_files
-from airshed.sources.csv_observations import read_csv_lines
 from airshed.sources.text_files import read_lines
 
 
@@ -119,10 +118,7 @@ def _export(options: argparse.Namespace) -> None:
     if options.archives:
         export = export_archives(read_zip_files(spark, options.archives), catalog, settings, options.out, objectives)
     else:
-        lines = read_csv_lines(spark, options.csv)
-        reason = F.lit("wrong_field_count").alias("reason")
-        misfits = {"lines": lines.where("NOT fits_header").select("file_path", "line_text", reason)}
-        export = export_observations(lines.where("fits_header"), catalog, settings, options.out, objectives, misfits)
+        export = export_csv_files(spark, options.csv, catalog, settings, options.out, objectives)
     print(export.folder)
 
 
@@ -131,9 +127,8 @@ def _ingest(options: argparse.Namespace) -> None:
     spark = build_session()
     store = ObservationStore(spark, options.out)
     (store.refresh if options.refresh else store.load)(_chosen_archives(spark, options))
-    store.load_report().agg(F.count("*"), F.sum("rows_loaded"), F.sum("lines_rejected")).toDF(
-        "archives", "rows_loaded", "lines_rejected"
-    ).show()
+    totals = (F.sum(count).alias(count) for count in ("rows_loaded", "lines_rejected"))
+    store.load_report().agg(F.count("*").alias("archives"), *totals).show()
 
 
 def _extract(options: argparse.Namespace) -> None:
@@ -150,5 +145,5 @@ def _chosen_archives(spark: SparkSession, options: argparse.Namespace) -> DataFr
 
 
 def _objectives(spark: SparkSession, path: str) -> DataFrame:
-    zipped = path.endswith(".zip")
-    return first_objectives(first_member_lines(read_zip_files(spark, path)) if zipped else read_lines(spark, path))
+    lines = first_member_lines(read_zip_files(spark, path)) if path.endswith(".zip") else read_lines(spark, path)
+    return first_objectives(lines, declared_fields(lines))

@@ -8,7 +8,8 @@ from airshed.operators.joins import join_lookup
 from airshed.operators.readings import MONITOR
 
 OBJECTIVE_RECORD = "ME"
-_FIELDS = ("record_type", "action", "state", "county", "site", "parameter", "poc", "objective")
+# The fields of such a record in their usual order, under their titles in its header line.
+USUAL_FIELDS = ("Type", "Action", "State Code", "County Code", "Site ID", "Parameter", "POC", "Monitor Objective")
 
 
 def filter_record_type(lines: DataFrame, record_type: str, with_header: bool = False) -> DataFrame:
@@ -18,26 +19,33 @@ def filter_record_type(lines: DataFrame, record_type: str, with_header: bool = F
     return lines.where(is_record | text.startswith(f"# {record_type}|") if with_header else is_record)
 
 
-def objective_records(lines: DataFrame) -> DataFrame:
+def declared_fields(lines: DataFrame) -> Sequence[str]:
+    """The order of fields by the file's first objective header; the usual one if no header names them all."""
+    headers = filter_record_type(lines, f"# {OBJECTIVE_RECORD}").agg(F.min_by("line_text", "line_no"))
+    titles = (headers.first()[0] or "").split("|")[: len(USUAL_FIELDS)]
+    return titles if set(titles) >= set(USUAL_FIELDS[2:]) else USUAL_FIELDS
+
+
+def objective_records(lines: DataFrame, titles: Sequence[str] = USUAL_FIELDS) -> DataFrame:
     """Parse every objective record. ``reason`` says why one is unusable, and is null for the others."""
     fields = F.split("line_text", r"\|")
-    field = {name: F.get(fields, index) for index, name in enumerate(_FIELDS)}
-    poc = field["poc"].try_cast("int")
+    field = {title: F.get(fields, index) for index, title in enumerate(titles)}
+    poc = field["POC"].try_cast("int")
     return filter_record_type(lines, OBJECTIVE_RECORD).select(
         "line_no",
         "line_text",
-        site_id(field["state"], field["county"], field["site"]).alias("site_id"),
-        field["parameter"].alias("parameter_code"),
+        site_id(field["State Code"], field["County Code"], field["Site ID"]).alias("site_id"),
+        field["Parameter"].alias("parameter_code"),
         poc.alias("poc"),
-        F.nullif(field["objective"], F.lit("")).alias("monitor_objective"),
-        F.when(F.size(fields) < len(_FIELDS), "too_few_fields").when(poc.isNull(), "bad_poc").alias("reason"),
+        F.nullif(field["Monitor Objective"], F.lit("")).alias("monitor_objective"),
+        F.when(F.size(fields) < len(titles), "too_few_fields").when(poc.isNull(), "bad_poc").alias("reason"),
     )
 
 
-def first_objectives(lines: DataFrame) -> DataFrame:
+def first_objectives(lines: DataFrame, titles: Sequence[str] = USUAL_FIELDS) -> DataFrame:
     """One row per monitor, from its first usable record in file order, even if that objective is empty."""
     return (
-        objective_records(lines)
+        objective_records(lines, titles)
         .where(F.col("reason").isNull())
         .groupBy(*MONITOR)
         .agg(

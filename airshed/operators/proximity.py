@@ -1,7 +1,7 @@
 """Finding what lies close together by pairing cells, whose number geography bounds, instead of points."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,27 +13,27 @@ from airshed.scratch import materialize
 from airshed.session import shuffle_partitions
 
 # A micrometre, which keeps a pair at the very limit from being split for ever.
-_ROUNDING_KM = 1e-9
+_SLACK_KM = 1e-9
+_SPLIT = 4
+_LINK = ["source", "target"]
 
 
 def nearby_cell_pairs(cells: DataFrame, reach_km: float, within: Sequence[str] = ()) -> DataFrame:
-    """Each pair of cells, as structs ``a`` and ``b``, whose points are at most ``reach_km`` apart.
+    """Each pair of cells, as structs ``a`` and ``b``, whose points are at most ``reach_km`` apart (``chord_km``).
 
     A row has a unique ``cell`` and a point in space. A pair comes once, and a cell is also paired with itself. The
     join is on blocks twice as wide as the reach, so that a cell has to look into only eight of them.
     """
     block_km = 2 * reach_km
-    blocks = [f"block_{axis}" for axis in sphere.AXES]
-    whole = F.struct(*(name for name in cells.columns if name not in within))
-    at_home = cells.select(
-        *within, whole.alias("b"), *(F.floor(F.col(axis) / block_km).alias(f"block_{axis}") for axis in sphere.AXES)
-    )
+    whole = F.struct(*cells.drop(*within).columns)
+    blocks = {f"block_{axis}": axis for axis in sphere.AXES}
+    home = (F.floor(F.col(axis) / block_km).alias(block) for block, axis in blocks.items())
     looking = cells.select(*within, whole.alias("a")).repartition(shuffle_partitions(cells.sparkSession), "a")
-    for axis, block in zip(sphere.AXES, blocks, strict=True):
+    for block, axis in blocks.items():
         lower = F.floor(F.col(f"a.{axis}") / block_km - 0.5)
         looking = looking.withColumn(block, F.explode(F.array(lower, lower + 1)))
     return (
-        join_lookup(looking, at_home, [*within, *blocks])
+        join_lookup(looking, cells.select(*within, whole.alias("b"), *home), [*within, *blocks])
         .withColumn("chord_km", sphere.length("a.{0} - b.{0}"))
         .where("a.x < b.x OR a.x = b.x AND a.cell <= b.cell")
         .where(F.col("chord_km") <= reach_km)
@@ -45,34 +45,39 @@ def proximity_links(points: DataFrame, radius_km: float) -> DataFrame:
     """Edges (``source``, ``target``) that connect just those ``point_id``s that chains of short steps connect.
 
     A step is at most ``radius_km``, and an id may have several positions. Cells are so small that all their points
-    are within one step, so each is linked only to its cell's lowest id. Two cells are linked as soon as one pair of
-    points is known to be close enough, and are split into finer cells only while that is in doubt.
+    are within one step, so each is linked only to its cell's lowest id, and those stand for their cells.
     """
     step_km = sphere.chord_of(radius_km)
     edge_km = step_km / math.sqrt(3)
     located = materialize(points.withColumns(sphere.in_space()).select("point_id", *sphere.AXES), "points")
     cells = materialize(_cells(located, edge_km), "cells")
-    in_cells = join_lookup(located.withColumn("cell", sphere.cell_of(edge_km)), cells.select("cell", "anchor"), ["cell"])
-    links = [in_cells.selectExpr("point_id AS source", "anchor AS target")]
+    in_cells = located.withColumn("cell", sphere.cell_of(edge_km))
+    inner = join_lookup(in_cells, cells.select("cell", "anchor"), ["cell"]).select("point_id", "anchor").toDF(*_LINK)
+    outer = _links_between_cells(located, cells, edge_km, step_km)
+    return reduce(DataFrame.union, outer, inner).where("source != target").distinct()
+
 
+def _links_between_cells(points: DataFrame, cells: DataFrame, edge_km: float, step_km: float) -> Iterator[DataFrame]:
+    """Link two cells once one pair of their points is known to be close, and split them while that is in doubt."""
+    gap_km = sphere.length("greatest(a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0}, 0D)")
+    is_linked = (sphere.length("a.{0} - b.{0}") <= step_km + _SLACK_KM).alias("is_linked")
+    sides = [F.col(f"{side}.cell").alias(side) for side in ("a", "b")]
     # A cell is represented by one of its points, which is within one step of all the others.
     pairs = nearby_cell_pairs(cells, 3 * step_km).selectExpr("a.anchor AS source", "b.anchor AS target", "a", "b")
-    gap = sphere.length("greatest(a.min_{0} - b.max_{0}, b.min_{0} - a.max_{0}, 0D)")
-    is_linked = sphere.length("a.{0} - b.{0}") <= step_km + _ROUNDING_KM
     while True:
-        possible = pairs.where("source != target").where(gap <= step_km).withColumn("is_linked", is_linked)
-        judged = materialize(possible.selectExpr("source", "target", "is_linked", "a.cell AS a", "b.cell AS b"), "pairs")
-        linked = judged.where("is_linked").select("source", "target")
-        links.append(linked)
-        in_doubt = judged.where("NOT is_linked").join(linked.distinct(), ["source", "target"], "left_anti")
-        if in_doubt.isEmpty():
-            return reduce(DataFrame.union, links).where("source != target").distinct()
-        finer = _cells(located.withColumn("parent", sphere.cell_of(edge_km)), edge_km / 4, "parent")
+        possible = pairs.where("source != target").where(gap_km <= step_km)
+        judged = materialize(possible.select(*_LINK, is_linked, *sides), "cell-pairs")
+        linked = judged.where("is_linked").select(_LINK).distinct()
+        yield linked
+        pairs = judged.where("NOT is_linked").join(linked, _LINK, "left_anti")
+        if pairs.isEmpty():
+            return
+        finer = _cells(points.withColumn("parent", sphere.cell_of(edge_km)), edge_km / _SPLIT, "parent")
         children = materialize(finer.selectExpr("parent", "struct(*) AS child"), "cells")
-        pairs, edge_km = in_doubt, edge_km / 4
         for side in ("a", "b"):
             split = pairs.withColumnRenamed(side, "parent").join(children, "parent")
             pairs = split.drop("parent").withColumnRenamed("child", side)
+        edge_km /= _SPLIT
 
 
 def _cells(points: DataFrame, edge_km: float, *keep: str) -> DataFrame:

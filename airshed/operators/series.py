@@ -4,7 +4,7 @@ However many instruments and copies a site sends, the calendar bounds what is le
 That is what makes it safe to give one series to one task afterwards.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.operators.readings import SERIES
@@ -28,3 +28,9 @@ def side_by_side(concentrations: DataFrame, keys: list[str], columns: dict[str,
     code = F.col("parameter_code")
     means = (F.avg(F.when(code == wanted, F.col("value"))).alias(name) for name, wanted in columns.items())
     return concentrations.where(code.isin(*columns.values())).groupBy(keys).agg(*means)
+
+
+def three_year_mean(figure: str) -> Column:
+    """The mean of a site's yearly ``figure`` over the row's year and the two before; null unless it has all three."""
+    span = Window.partitionBy("site_id").orderBy("year").rangeBetween(-2, 0)
+    return F.when(F.count(figure).over(span) == 3, F.avg(figure).over(span))

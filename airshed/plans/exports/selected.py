@@ -19,6 +19,7 @@ from airshed.periods import Period
 from airshed.plans.exports.export import Export, export_readings
 from airshed.scratch import new_folder
 from airshed.sinks.observation_store import ObservationStore
+from airshed.sources.csv_observations import WRONG_FIELD_COUNT, read_csv_lines
 from airshed.sources.tables import Tables
 
 # The parameters of a model evaluation study, and the labels that its files use for them.
@@ -101,6 +102,21 @@ def export_observations(
     )
 
 
+def export_csv_files(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    catalog: Catalog,
+    settings: ExportSettings,
+    out_dir: str,
+    objectives: DataFrame | None = None,
+) -> Export:
+    """Go from unpacked CSV files to export files, leaving out any whose name says that it is of the other period."""
+    catalog.require(settings.labels)
+    lines = read_csv_lines(spark, paths).where(~(F.col("time_average") != Period(settings.period)).eqNullSafe(True))
+    misfits = lines.where("NOT fits_header").select("file_path", "line_text", F.lit(WRONG_FIELD_COUNT).alias("reason"))
+    return export_observations(lines.where("fits_header"), catalog, settings, out_dir, objectives, {"lines": misfits})
+
+
 def export_archives(
     archives: DataFrame,
     catalog: Catalog,

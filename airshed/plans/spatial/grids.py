@@ -43,7 +43,8 @@ def inverse_distance_surface(levels: DataFrame, points_per_degree: int = 4, k: i
         .where("min_x <= max_x AND min_y <= max_y")
         .selectExpr("*", "explode(sequence(min_x, max_x)) AS grid_x")
         .selectExpr("year", "grid_x", "explode(sequence(min_y, max_y)) AS grid_y")
-        .withColumns({"longitude": F.col("grid_x") / points_per_degree, "latitude": F.col("grid_y") / points_per_degree})
+        .withColumn("longitude", F.col("grid_x") / points_per_degree)
+        .withColumn("latitude", F.col("grid_y") / points_per_degree)
     )
     sites = PointIndex(levels.withColumnRenamed("site_id", "point_id"), k, within=["year"])
     weight = F.expr("1 / pow(greatest(distance_km, 1D), 2)")

@@ -20,11 +20,11 @@ from airshed.sources.tables import Tables
 
 BIN_KM = 50
 N_BINS = 10
-_CELL_EDGES_KM = [0.001, 0.125, 0.5, 1.0, 2.0, 4.0, 8.0, 12.0]
+_CELL_EDGES_KM = [0.001, 0.125, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0]
 _MAX_EXTREME_SITES = 500
 
 
-def semivariances(levels: DataFrame, cells_per_year: int = 15_000) -> DataFrame:
+def semivariances(levels: DataFrame, cells_per_year: int = 5000) -> DataFrame:
     """The pairs of sites and half their mean squared difference in ``level``, per year and distance bin."""
     sites = materialize(levels.withColumns(sphere.in_space()), "site-levels")
     edge_km = _finest_edge(sites, cells_per_year)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.catalog import OZONE, PM25_CONTINUOUS, PM25_FILTER
+from airshed.catalog import OZONE, PM10, PM25_CONTINUOUS, PM25_FILTER
 from airshed.functions.values import TOLERANCE
 from airshed.operators.series import side_by_side, site_hours
 from airshed.periods import Period
@@ -17,7 +17,7 @@ MAIN_POLLUTANTS = {
     "so2": "42401",
     "pm25_frm": PM25_FILTER,
     "pm25_nonfrm": PM25_CONTINUOUS,
-    "pm10": "81102",
+    "pm10": PM10,
 }
 
 

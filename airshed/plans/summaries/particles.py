@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.catalog import PM25_CONTINUOUS, PM25_FILTER, PM25_RAW
 from airshed.functions.values import TOLERANCE
-from airshed.operators.series import side_by_side, site_days
+from airshed.operators.series import side_by_side, site_days, three_year_mean
 from airshed.periods import Period
 from airshed.sources.tables import Tables
 
@@ -17,10 +17,7 @@ METHODS_BY_PREFERENCE = (PM25_FILTER, PM25_CONTINUOUS, PM25_RAW)
 
 
 def three_year_summary(concentrations: DataFrame, daily_limit: float = DAILY_LIMIT_UG_M3) -> DataFrame:
-    """Each site's yearly mean, 98th percentile and days above the limit, for one parameter.
-
-    The three-year averages end with the row's year, and are null unless the site has all three.
-    """
+    """Each site's yearly mean, 98th percentile and days above the limit, for one parameter."""
     ascending = F.sort_array(F.collect_list("value"))
     years = (
         site_days(concentrations)
@@ -33,10 +30,7 @@ def three_year_summary(concentrations: DataFrame, daily_limit: float = DAILY_LIM
             F.count_if(F.col("value") - daily_limit > TOLERANCE).alias("high_days"),
         )
     )
-    span = Window.partitionBy("site_id").orderBy("year").rangeBetween(-2, 0)
-    has_all = F.count("*").over(span) == 3
-    averages = {"mean_3y": "annual_mean", "p98_3y": "p98"}
-    return years.withColumns({name: F.when(has_all, F.avg(of).over(span)) for name, of in averages.items()})
+    return years.withColumns({"mean_3y": three_year_mean("annual_mean"), "p98_3y": three_year_mean("p98")})
 
 
 def mass_fractions(concentrations: DataFrame) -> DataFrame:

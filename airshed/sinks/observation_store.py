@@ -8,7 +8,7 @@ from airshed.operators.joins import join_lookup
 from airshed.periods import Period
 from airshed.sinks.archive_ledger import ArchiveLedger, Status
 from airshed.sources.archives import COPY, block_lines, text_blocks
-from airshed.sources.csv_observations import FIELDS, parse_lines, with_column_places
+from airshed.sources.csv_observations import FIELDS, WRONG_FIELD_COUNT, parse_lines, with_column_places
 
 _PARTITIONS = ("outcome", "time_average", "pollutant_group", "year")
 _TYPED = ("site_id", *(name for name, _, _ in FIELDS))
@@ -16,7 +16,7 @@ _LINES = f"""
     file_path string, archive_id bigint, member string, line_no bigint, line_text string, site_id string,
     {", ".join(f"{name} {kind}" for name, kind, _ in FIELDS)},
     outcome string, time_average string, pollutant_group string, year int"""
-_LOADED, _REJECTED = "loaded", "wrong_field_count"
+_LOADED = "loaded"
 _BLOCKS_PER_PIECE = 8
 
 
@@ -41,7 +41,7 @@ class ObservationStore:
 
     def rejected_lines(self) -> DataFrame:
         """The quarantined lines, as they were sent."""
-        return self._lines(_REJECTED).selectExpr(*COPY, "member", "line_no", "line_text", "outcome AS reason")
+        return self._lines(WRONG_FIELD_COUNT).selectExpr(*COPY, "member", "line_no", "line_text", "outcome AS reason")
 
     def rejected_archives(self) -> DataFrame:
         """The quarantined archives."""
@@ -74,7 +74,7 @@ def _write_lines(archives: DataFrame, folder: str) -> None:
         *COPY,
         *(F.when(~fits, F.col(name)).alias(name) for name in ("member", "line_no", "line_text")),
         *_TYPED,
-        F.when(fits, _LOADED).otherwise(_REJECTED).alias("outcome"),
+        F.when(fits, _LOADED).otherwise(WRONG_FIELD_COUNT).alias("outcome"),
         *_PARTITIONS[1:],
     )
     lines.write.partitionBy(*_PARTITIONS).parquet(f"{folder}/table=lines")

@@ -36,7 +36,16 @@ _BLOCKS = pa.schema(
     ]
 )
 # What reading a cut, corrupt, encrypted or unusually compressed archive from memory can raise.
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, OverflowError, RuntimeError, ValueError)
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    OSError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
 
 
 def read_zip_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:

@@ -17,6 +17,8 @@ from airshed.operators.joins import join_lookup
 from airshed.scratch import materialize
 from airshed.sources.text_files import read_lines
 
+WRONG_FIELD_COUNT = "wrong_field_count"
+
 # The declared schema: each column, its type, and its title in a header. Other columns are ignored.
 FIELDS = (
     ("state_code", "string", "State Code"),

@@ -8,9 +8,11 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from airshed.plain_sql import with_common_views
 from airshed.sources.schemas import TABLES
 
 
@@ -23,6 +25,19 @@ def duckdb_views(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(data_dir: str | Path, select: str) -> list[tuple]:
+    """The result of a query on the common views."""
+    with duckdb_views(data_dir) as connection:
+        return connection.sql(with_common_views(select)).fetchall()
+
+
+def haversine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Kilometres from each position in ``a`` to each in ``b``."""
+    (east_a, north_a), (east_b, north_b) = np.radians(a).T[:, :, None], np.radians(b).T[:, None, :]
+    across = np.cos(north_a) * np.cos(north_b) * np.sin((east_a - east_b) / 2) ** 2
+    return 2 * 6371 * np.arcsin(np.sqrt(np.minimum(np.sin((north_a - north_b) / 2) ** 2 + across, 1)))
+
+
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))

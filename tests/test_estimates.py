@@ -4,16 +4,11 @@ import math
 from collections import Counter
 
 from airshed.periods import Period
-from airshed.plain_sql import with_common_views
 from airshed.plans.inventory.contents import approx_network_coverage
 from airshed.plans.summaries.hourly import QUANTILES, approx_concentration_quantiles
 from airshed.plans.summaries.regional import stratified_audit_sample, stratified_sample
 from airshed.sources.tables import Tables
-from tests.comparison import assert_same_rows, duckdb_views, tuples
-
-
-def exact(data_dir, select: str) -> list[tuple]:
-    return duckdb_views(data_dir).sql(with_common_views(select)).fetchall()
+from tests.comparison import assert_same_rows, sql_rows, tuples
 
 
 def test_coverage_is_within_five_percent(spark, test_data):
@@ -21,7 +16,7 @@ def test_coverage_is_within_five_percent(spark, test_data):
         SELECT parameter_code, year, count(*), count(DISTINCT site_id), count(DISTINCT (site_id, obs_date))
         FROM readings WHERE dateon IS NOT NULL AND measurement IS NOT NULL
         GROUP BY parameter_code, ROLLUP (year)"""
-    expected = {row[:3]: row[3:] for row in exact(test_data / "sf0.1", counts)}
+    expected = {row[:3]: row[3:] for row in sql_rows(test_data / "sf0.1", counts)}
     found = {row[:3]: row[3:] for row in tuples(approx_network_coverage(spark, str(test_data / "sf0.1")))}
     assert found.keys() == expected.keys()
     for key, estimates in found.items():
@@ -31,7 +26,7 @@ def test_coverage_is_within_five_percent(spark, test_data):
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, test_data):
     lists = "SELECT parameter_code, state_fips, year, count(*), list(ugm3 ORDER BY ugm3) FROM hourly GROUP BY ALL"
-    expected = {row[:4]: row[4] for row in exact(test_data / "sf0.1", lists)}
+    expected = {row[:4]: row[4] for row in sql_rows(test_data / "sf0.1", lists)}
     found = {row[:4]: row[4:] for row in tuples(approx_concentration_quantiles(spark, str(test_data / "sf0.1")))}
     assert found.keys() == expected.keys()
     for key, values in expected.items():
@@ -46,7 +41,7 @@ def test_the_sample_is_full_fair_and_repeatable(spark, medium_dir):
         SELECT site_id, parameter_code, obs_date, state_fips, value,
             count(*) OVER (PARTITION BY state_fips, parameter_code)
         FROM site_days"""
-    population = {row[:3]: row for row in exact(medium_dir, days)}
+    population = {row[:3]: row for row in sql_rows(medium_dir, days)}
     sample = tuples(stratified_audit_sample(spark, medium_dir))
     assert_same_rows(sample, [population[key] for key in {row[:3] for row in sample}])
     quota = {(row[3], row[1]): min(20, row[5]) for row in population.values()}

@@ -40,7 +40,8 @@ def test_only_exact_real_times_are_valid(spark):
     texts += [("2011-11-06", time) for time in near_misses("21:59", alphabet) | {None, ""}]
     date, time = F.col("date"), F.col("time")
     valid = times.is_valid_start(date, time)
-    found = frame(spark, texts, "date string, time string").select("*", valid, F.when(valid, times.start_of(date, time)))
+    rows = frame(spark, texts, "date string, time string")
+    found = rows.select("*", valid, F.when(valid, times.start_of(date, time)))
     assert_same_rows(found, [(*text, strict_start(*text) is not None, strict_start(*text)) for text in texts])
 
 

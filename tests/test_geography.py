@@ -21,7 +21,12 @@ def test_size_of_the_default_graphs(members):
 
 @pytest.mark.parametrize(
     ("state", "graph", "codes"),
-    [(45, STRICT, "45 13 37"), ("045", EXTENDED, "45 01 11 13 21 37 47 51"), (11, STRICT, "11 24 51"), (2, EXTENDED, "02")],
+    [
+        (45, STRICT, "45 13 37"),
+        ("045", EXTENDED, "45 01 11 13 21 37 47 51"),
+        (11, STRICT, "11 24 51"),
+        (2, EXTENDED, "02"),
+    ],
 )
 def test_default_neighborhoods(members, state, graph, codes):
     assert region_codes(members, state, graph) == codes.split()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.catalog import OZONE
 from airshed.functions.units import Unit
+from airshed.operators.conversion import concentrations
 from airshed.periods import Period
 from airshed.plain_sql import with_common_views
 from airshed.plans.models import apportionment, kriging
@@ -17,23 +18,17 @@ from airshed.plans.models.diurnal_types import diurnal_shape_clusters, shape_clu
 from airshed.plans.models.effects import site_and_day_effects
 from airshed.plans.models.forecast import forecasts, ozone_six_hour_forecast
 from airshed.plans.models.objective_proposals import monitor_features, objective_classifier, propose_objectives
-from airshed.operators.conversion import concentrations
 from airshed.sources.tables import Tables
-from tests.comparison import assert_matches_sql, assert_same_rows, duckdb_views, tuples
+from tests.comparison import assert_matches_sql, assert_same_rows, haversine, sql_rows, tuples
 from tests.rows import frame, observation, readings
-from tests.test_spatial import haversine
 
 NEW_YEAR = datetime.date(2012, 1, 1)
 
 
-def exact(data_dir, select: str) -> list[tuple]:
-    return duckdb_views(data_dir).sql(with_common_views(select)).fetchall()
-
-
 @pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
 def test_effects_equal_the_direct_solution(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    rows = exact(data_dir, "SELECT site_id, obs_date, value FROM site_days WHERE parameter_code = '88101'")
+    rows = sql_rows(data_dir, "SELECT site_id, obs_date, value FROM site_days WHERE parameter_code = '88101'")
     (sites, site), (_, day) = (np.unique([row[place] for row in rows], return_inverse=True) for place in (0, 1))
     values = np.array([row[2] for row in rows])
     unknowns = np.stack([site, len(sites) + day])
@@ -53,10 +48,11 @@ def test_shape_clusters_are_tight(spark, test_data, scale):
     means = """
         SELECT site_id, list(mean ORDER BY hour) AS means
         FROM (
-            SELECT site_id, hour(dateon) AS hour, avg(ppb) AS mean FROM hourly WHERE parameter_code = '44201' GROUP BY ALL
+            SELECT site_id, hour(dateon) AS hour, avg(ppb) AS mean
+            FROM hourly WHERE parameter_code = '44201' GROUP BY ALL
         )
         GROUP BY site_id HAVING len(means) = 24 AND avg(mean) > 0"""
-    shapes = {site: np.array(hours) / np.mean(hours) for site, hours in exact(test_data / scale, means)}
+    shapes = {site: np.array(hours) / np.mean(hours) for site, hours in sql_rows(test_data / scale, means)}
     sites, clusters, distances = map(np.array, zip(*tuples(diurnal_shape_clusters(spark, str(test_data / scale)))))
     assert sorted(sites) == sorted(shapes)
     assert set(clusters) == {0, 1, 2, 3}
@@ -109,7 +105,7 @@ def test_proposed_objectives_beat_the_commonest_one(spark, test_data):
         SELECT DISTINCT site_id, parameter_code, poc, monitor_objective
         FROM factored LEFT JOIN objectives USING (site_id, parameter_code, poc)
         WHERE time_average = 'hourly' AND pollutant_name IS NOT NULL"""
-    everyone = exact(test_data / "sf0.1", monitors)
+    everyone = sql_rows(test_data / "sf0.1", monitors)
     asked = {row for row in everyone if row[0][-1] in "01" or row[3] is None}
     taught = Counter(row[3] for row in everyone if row not in asked)
     found = tuples(objective_classifier(spark, str(test_data / "sf0.1")))
@@ -154,9 +150,10 @@ def test_known_sources_are_recovered(spark):
 
 def test_sources_account_for_the_measured_mass(spark, medium_dir):
     codes = tuple(apportionment.SPECIES.values())
-    masses = exact(medium_dir, f"SELECT site_id, obs_date, sum(value) FROM site_days WHERE parameter_code IN {codes} GROUP BY ALL")
-    result = apportionment.source_apportionment(spark, medium_dir)
-    explained = {row[:2]: row[2:] for row in tuples(result.groupBy("site_id", "obs_date").agg(F.sum("contribution"), F.min("contribution")))}
+    sums = f"SELECT site_id, obs_date, sum(value) FROM site_days WHERE parameter_code IN {codes} GROUP BY ALL"
+    masses = sql_rows(medium_dir, sums)
+    samples = apportionment.source_apportionment(spark, medium_dir).groupBy("site_id", "obs_date")
+    explained = {row[:2]: row[2:] for row in tuples(samples.agg(F.sum("contribution"), F.min("contribution")))}
     assert explained.keys() == {row[:2] for row in masses}
     assert min(least for _, least in explained.values()) >= 0
     assert np.median([abs(explained[site, day][0] / mass - 1) for site, day, mass in masses if mass > 0]) < 0.1
@@ -201,7 +198,7 @@ def test_a_covariance_is_recovered_from_its_variogram():
 def test_kriging_predicts_held_out_sites_with_honest_uncertainty(spark, medium_dir):
     n_days, _, rmse, covered = np.array(tuples(kriging.kriging_cross_validation(spark, medium_dir).drop("site_id"))).T
     spread = "SELECT stddev(ln(1 + greatest(value, 0))) FROM site_days WHERE parameter_code = '88101'"
-    assert np.sqrt(np.average(rmse**2, weights=n_days)) < 0.9 * exact(medium_dir, spread)[0][0]
+    assert np.sqrt(np.average(rmse**2, weights=n_days)) < 0.9 * sql_rows(medium_dir, spread)[0][0]
     assert 0.9 < np.average(covered, weights=n_days) < 0.99
 
 

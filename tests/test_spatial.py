@@ -6,21 +6,13 @@ import pytest
 from airshed.operators.graphs import connected_components
 from airshed.operators.nearest import PointIndex
 from airshed.operators.proximity import proximity_links
-from airshed.plain_sql import with_common_views
 from airshed.plans.spatial.variogram import semivariances, spatial_variogram
-from tests.comparison import assert_same_rows, duckdb_views, tuples
+from tests.comparison import assert_same_rows, haversine, sql_rows, tuples
 from tests.rows import frame
 
 POINTS = "point_id int, longitude double, latitude double"
 
 
-def haversine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Kilometres from each position in ``a`` to each in ``b``."""
-    (east_a, north_a), (east_b, north_b) = np.radians(a).T[:, :, None], np.radians(b).T[:, None, :]
-    across = np.cos(north_a) * np.cos(north_b) * np.sin((east_a - east_b) / 2) ** 2
-    return 2 * 6371 * np.arcsin(np.sqrt(np.minimum(np.sin((north_a - north_b) / 2) ** 2 + across, 1)))
-
-
 def numbered(positions: np.ndarray) -> list[tuple]:
     return [(number, *position) for number, position in enumerate(positions.tolist())]
 
@@ -79,7 +71,7 @@ def test_the_variogram_of_a_small_network_is_exact(spark, medium_dir):
     sites = """
         SELECT year, max([longitude, latitude]) FILTER (longitude + latitude IS NOT NULL) AS position, avg(ugm3)
         FROM daily WHERE parameter_code = '88101' GROUP BY year, site_id HAVING position IS NOT NULL"""
-    years, positions, levels = map(np.array, zip(*duckdb_views(medium_dir).sql(with_common_views(sites)).fetchall()))
+    years, positions, levels = map(np.array, zip(*sql_rows(medium_dir, sites), strict=True))
     expected = [
         (int(year), distance_bin, *figures)
         for year in set(years)

@@ -5,7 +5,7 @@ import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.operators.objectives import filter_record_type, first_objectives
+from airshed.operators.objectives import declared_fields, filter_record_type, first_objectives
 from airshed.periods import Period
 from airshed.plain_sql import statements
 from airshed.plans.loading.current_readings import CurrentReadings
@@ -96,6 +96,12 @@ def test_one_record_type_with_its_header(spark):
     assert_same_rows(filter_record_type(lines, "ME", with_header=True), [(0, "# ME|a"), (2, "ME|1")])
 
 
+def test_a_header_can_reorder_the_fields(spark):
+    header = "# ME|Action|Parameter|POC|Monitor Objective|State Code|County Code|Site ID|Area"
+    lines = frame(spark, enumerate([header, "ME|I|42401|2|RURAL|45|19|3|North"]), MONITOR_LINES)
+    assert_same_rows(first_objectives(lines, declared_fields(lines)), [("450190003", "42401", 2, "RURAL", 1, 1)])
+
+
 def test_file_order_survives_any_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
