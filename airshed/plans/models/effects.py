@@ -17,7 +17,7 @@ from airshed.catalog import PM25_FILTER
 from airshed.functions.values import is_finite
 from airshed.operators.series import site_days
 from airshed.periods import Period
-from airshed.plans.models.fitting import sum_over_batches
+from airshed.plans.models.fitting import owners, sum_over_batches
 from airshed.scratch import materialize
 from airshed.sources.tables import Tables
 
@@ -26,46 +26,54 @@ _RELATIVE_RESIDUAL = 1e-12
 
 def adjusted_means(concentrations: DataFrame) -> DataFrame:
     """Each site's ``raw_mean`` of one parameter, and its ``adjusted_mean``: the overall mean plus its effect."""
-    per_site = site_days(concentrations.where(is_finite(F.col("value")))).groupBy("site_id").agg(
+    days = site_days(concentrations.where(is_finite(F.col("value"))))
+    per_site = days.groupBy("site_id").agg(
         F.count("*").alias("n_days"),
         F.avg("value").alias("raw_mean"),
+        F.expr("count(*) / (count(*) + 1) AS shrinkage"),
         F.collect_list(F.struct(F.unix_date("obs_date").alias("day"), "value")).alias("series"),
     )
     sites = materialize(per_site, "site-series")
-    calendar = (
-        sites.selectExpr("raw_mean", "n_days / (n_days + 1) AS shrinkage", "inline(series)")
+    mean, calendar, effects = _fit_day_effects(sites)
+
+    @F.arrow_udf("double")
+    def due_to_dates(dates: pa.Array) -> pa.Array:
+        return pa.array(_mean_day_effect(dates, calendar, effects))
+
+    site_effect = F.col("shrinkage") * (F.col("raw_mean") - mean) - due_to_dates("series.day")
+    return sites.select("site_id", "n_days", "raw_mean", (mean + site_effect).alias("adjusted_mean"))
+
+
+def _fit_day_effects(sites: DataFrame) -> tuple[float, np.ndarray, np.ndarray]:
+    """The overall mean, the dates that have a site-day in ascending order, and their effects."""
+    per_date = (
+        sites.selectExpr("raw_mean", "shrinkage", "inline(series)")
         .groupBy("day")
         .agg(F.count("*"), F.sum("value"), F.sum(F.expr("shrinkage * raw_mean")), F.sum("shrinkage"))
     )
-    days, n_sites, totals, explained, shrinkage = np.array(sorted(calendar.collect())).reshape(-1, 5).T
-    mean = totals.sum() / max(n_sites.sum(), 1)
+    days, n_sites, totals, site_means, shrinkage = np.array(sorted(per_date.collect())).reshape(-1, 5).T
+    mean = float(totals.sum() / max(n_sites.sum(), 1))
+    # What is left on each date if all day effects are taken to be 0.
+    unexplained = (totals - mean * n_sites) - (site_means - mean * shrinkage)
     site_dates = sites.select(F.col("series.day").alias("days"))
 
     def apply_system(effects: np.ndarray) -> np.ndarray:
         through_sites = sum_over_batches(site_dates, partial(_passed_back, days=days, effects=effects), len(days))
         return (n_sites + 1) * effects - through_sites
 
-    day_effects = _conjugate_gradients(apply_system, totals - explained - mean * (n_sites - shrinkage), n_sites + 1)
-
-    @F.arrow_udf("double")
-    def luck(dates: pa.Array) -> pa.Array:
-        return pa.array(_mean_day_effect(dates, days, day_effects))
-
-    site_effect = F.expr("n_days / (n_days + 1)") * (F.col("raw_mean") - float(mean)) - luck("series.day")
-    return sites.select("site_id", "n_days", "raw_mean", (float(mean) + site_effect).alias("adjusted_mean"))
+    return mean, days, _conjugate_gradients(apply_system, unexplained, diagonal=n_sites + 1)
 
 
 def _mean_day_effect(dates: pa.ListArray, days: np.ndarray, effects: np.ndarray) -> np.ndarray:
     """For each site the sum of the effects of its dates, divided by one more than their number."""
     on_date = effects[np.searchsorted(days, dates.flatten().to_numpy())]
-    counts = dates.value_lengths().to_numpy()
-    return np.bincount(np.repeat(np.arange(len(dates)), counts), on_date, len(dates)) / (counts + 1)
+    return np.bincount(owners(dates), on_date, len(dates)) / (dates.value_lengths().to_numpy() + 1)
 
 
 def _passed_back(batch: pa.RecordBatch, days: np.ndarray, effects: np.ndarray) -> np.ndarray:
     """For each date the sum of ``_mean_day_effect`` over its sites."""
     dates = batch["days"]
-    from_sites = np.repeat(_mean_day_effect(dates, days, effects), dates.value_lengths().to_numpy())
+    from_sites = _mean_day_effect(dates, days, effects)[owners(dates)]
     return np.bincount(np.searchsorted(days, dates.flatten().to_numpy()), from_sites, len(days))
 
 

@@ -27,6 +27,11 @@ def as_matrix(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
+def owners(lists: pa.ListArray) -> np.ndarray:
+    """For each element of the flattened lists, the number of the list that it is from."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
 def nonnegative_solve(gram: np.ndarray, moment: np.ndarray, sweeps: int = 50) -> np.ndarray:
     """Minimise ``x'Gx / 2 - m'x`` over ``x >= 0`` for a stack of small problems, by coordinate descent."""
     solution = np.zeros_like(moment)

@@ -1,8 +1,8 @@
 """Local space-time kriging of daily site series, on a logarithmic scale.
 
-Time is cut into blocks of 13 weeks, which overlap by the few days that an estimate looks back and ahead. Spark
-joins each place and block to the series of its nearest sites. Such a neighbourhood has a fixed size, so tasks
-can turn stacks of them into variogram sums or estimates.
+Time is cut into blocks of 13 weeks, which overlap by the few days that an estimate looks back and ahead. Spark joins
+each place and block to the series of its nearest sites. Such a neighbourhood has a bounded size, so tasks can turn
+stacks of them into variogram sums or estimates.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,7 +11,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.catalog import PM25_FILTER
@@ -23,7 +23,7 @@ from airshed.operators.nearest import PointIndex
 from airshed.operators.readings import POSITION
 from airshed.periods import Period
 from airshed.plans.models.covariance import Covariance, ordinary_kriging
-from airshed.plans.models.fitting import as_matrix
+from airshed.plans.models.fitting import as_matrix, owners
 from airshed.scratch import materialize
 from airshed.session import shuffle_partitions
 from airshed.sources.tables import Tables
@@ -33,7 +33,6 @@ MAX_LAG_DAYS = 3
 NEAREST_SITES = 8
 READINGS_PER_ESTIMATE = 12
 
-_SLOTS = BLOCK_DAYS + 2 * MAX_LAG_DAYS
 _PLACES_PER_STACK = 32
 _NORMAL_95 = 1.959964
 
@@ -71,101 +70,115 @@ class SiteSeries:
         ``estimate`` is the median in ug/m3, and a new monitor there should read between ``lower_95`` and ``upper_95``
         on 95% of days. ``log_std`` is the standard error on the scale of log(1 + concentration).
         """
-        neighborhoods = self._gather(self._index.nearest(places, POSITION), places.columns)
-        return _estimates(neighborhoods, model).selectExpr(
-            *POSITION,
-            "obs_date",
-            "greatest(expm1(log_mean), 0) AS estimate",
-            f"greatest(expm1(log_mean - {_NORMAL_95} * log_std), 0) AS lower_95",
-            f"greatest(expm1(log_mean + {_NORMAL_95} * log_std), 0) AS upper_95",
-            "log_std",
-            "n_readings",
+        return (
+            self._gather(self._index.nearest(places, POSITION), places.columns)
+            .select("block", *POSITION, F.posexplode(_daily_estimates(model)).alias("day", "found"))
+            .where("found.n_readings > 0")
+            .selectExpr(
+                *POSITION,
+                f"date_from_unix_date(block * {BLOCK_DAYS} + day) AS obs_date",
+                "greatest(expm1(found.log_mean), 0) AS estimate",
+                f"greatest(expm1(found.log_mean - {_NORMAL_95} * found.log_std), 0) AS lower_95",
+                f"greatest(expm1(found.log_mean + {_NORMAL_95} * found.log_std), 0) AS upper_95",
+                "found.log_std",
+                "found.n_readings",
+            )
         )
 
     def cross_validate(self, model: Covariance) -> DataFrame:
         """Estimate every site's days from the other sites alone, and sum up the errors on the logarithmic scale."""
         return (
-            _estimates(self._around_sites, model)
-            .withColumn("error", F.expr(f"log_mean - record[{len(AXES) + MAX_LAG_DAYS} + day_of_block]"))
-            .where("error IS NOT NULL")
+            self._around_sites.select("site_id", "readings", _daily_estimates(model).alias("estimates"))
+            .selectExpr("site_id", "inline(transform(readings, own -> (own.log, get(estimates, own.day) AS found)))")
+            .where("found.n_readings > 0")
+            .withColumn("error", F.expr("found.log_mean - log"))
             .groupBy("site_id")
             .agg(
                 F.count("*").alias("n_days"),
                 F.avg("error").alias("log_bias"),
                 F.expr("sqrt(avg(error * error)) AS log_rmse"),
-                F.expr(f"avg(int(abs(error) <= {_NORMAL_95} * log_std)) AS share_within_95"),
+                F.expr(f"avg(int(abs(error) <= {_NORMAL_95} * found.log_std)) AS share_within_95"),
             )
         )
 
     @cached_property
     def _around_sites(self) -> DataFrame:
-        """The neighbourhood of other sites around each site, and the site's own ``record``."""
-        sites = self._blocks.drop("record")
+        """The neighbourhood of other sites around each site, and the site's own ``readings``."""
+        sites = self._blocks.drop("readings")
         others = materialize(self._index.nearest(sites, ["site_id"]).where("point_id != site_id"), "nearest-sites")
         return self._gather(others, sites.columns).join(self._blocks, sites.columns)
 
     def _gather(self, nearest: DataFrame, place: list[str]) -> DataFrame:
-        """Each place with its ``point`` in space and its ``neighbors``: their records in a row, padded with null."""
-        size = NEAREST_SITES * (len(AXES) + _SLOTS)
-        records = self._blocks.selectExpr("block", "site_id AS point_id", "record")
-        in_a_row = "flatten(sort_array(collect_list(struct(neighbor_rank, record))).record)"
-        spread = nearest.repartition(shuffle_partitions(nearest.sparkSession), *place)
+        """Each place with its ``point`` in space, and the points and readings of its ``neighbors``."""
+        point = F.array(*in_space().values()).alias("point")
+        series = self._blocks.select("block", F.col("site_id").alias("point_id"), point, "readings")
+        by_distance = F.sort_array(F.collect_list(F.struct("neighbor_rank", "point", "readings")))
         return (
-            join_lookup(spread, records, ["block", "point_id"])
+            join_lookup(nearest, series, ["block", "point_id"])
+            # Neighbourhoods are much work for their bytes, so their partitions must not be merged.
+            .repartition(shuffle_partitions(nearest.sparkSession), *place)
             .groupBy(place)
-            .agg(F.expr(f"slice(concat({in_a_row}, array_repeat(double(NULL), {size})), 1, {size}) AS neighbors"))
-            .withColumn("point", F.array(*in_space().values()))
+            .agg(point, F.slice(by_distance, 1, NEAREST_SITES).alias("neighbors"))
         )
 
 
 def _site_blocks(concentrations: DataFrame) -> DataFrame:
-    """One row per site and ``block``, at its last position. Its ``record`` is x, y, z and a log value per day."""
+    """One row per site and ``block``, at its last position, with ``readings`` by their day of the block."""
     usable = concentrations.where(is_on_globe() & is_finite(F.col("value")))
     series = stok_means(usable.withColumn("file_year", F.year("obs_date")), ["file_year"])
     first, last = (f"int(floor((day + {lag}) / {BLOCK_DAYS}))" for lag in (-MAX_LAG_DAYS, MAX_LAG_DAYS))
-    by_slot = F.map_from_entries(F.collect_list(F.struct("slot", "log")))
+    readings = F.expr(f"collect_list((day - block * {BLOCK_DAYS} AS day, log)) AS readings")
     return (
         series.selectExpr("site_id", *POSITION, "unix_date(obs_date) AS day", "log1p(greatest(value, 0)) AS log")
         .withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
-        .withColumn("slot", F.expr(f"day - block * {BLOCK_DAYS} + {MAX_LAG_DAYS}"))
         .repartition("block", "site_id")
         .groupBy("block", "site_id")
-        .agg(*(F.max_by(name, "day").alias(name) for name in POSITION), by_slot.alias("by_slot"))
-        .withColumn("logs", F.expr(f"transform(sequence(0, {_SLOTS - 1}), slot -> try_element_at(by_slot, slot))"))
-        .select("block", "site_id", *POSITION, F.concat(F.array(*in_space().values()), "logs").alias("record"))
+        .agg(*(F.max_by(name, "day").alias(name) for name in POSITION), readings)
     )
 
 
+def _by_day(readings: pa.ListArray) -> np.ndarray:
+    """One row per list of readings, with a column for each day of the block and of its margins, NaN if missing."""
+    logs = np.full((len(readings), BLOCK_DAYS + 2 * MAX_LAG_DAYS), np.nan)
+    day, log = readings.flatten().flatten()
+    logs[owners(readings), day.to_numpy() + MAX_LAG_DAYS] = log
+    return logs
+
+
 def _unpack(neighbors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The points and the log values of each place's sites."""
-    records = as_matrix(neighbors).reshape(len(neighbors), NEAREST_SITES, -1)
-    return records[..., : len(AXES)], records[..., len(AXES) :]
+    """The points and the daily values of each place's sites, filled up with NaN where it has too few."""
+    sites = neighbors.flatten()
+    found = np.hstack([as_matrix(sites.field("point")), _by_day(sites.field("readings"))])
+    padded = np.full((len(neighbors), NEAREST_SITES, found.shape[1]), np.nan)
+    padded[np.arange(NEAREST_SITES) < neighbors.value_lengths().to_numpy()[:, None]] = found
+    return padded[..., : len(AXES)], padded[..., len(AXES) :]
 
 
 def _pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The squared differences of each site from itself and from each neighbour, summed by lag."""
     for batch in batches:
-        points, logs = _unpack(batch["neighbors"])
-        own = as_matrix(batch["record"])[:, None, len(AXES) :]
-        logs = np.concatenate([own, logs], axis=1)
+        points, others = _unpack(batch["neighbors"])
+        own = _by_day(batch["readings"])[:, None]
+        logs = np.concatenate([own, others], axis=1)
         km = np.pad(np.linalg.norm(points - as_matrix(batch["point"])[:, None], axis=2), ((0, 0), (1, 0)))
         for lag in range(MAX_LAG_DAYS + 1):
             later = logs[..., MAX_LAG_DAYS + lag :][..., :BLOCK_DAYS]
             squares = (later - own[..., MAX_LAG_DAYS:][..., :BLOCK_DAYS]) ** 2
             n_pairs = np.sum(~np.isnan(squares), axis=2)
-            found = np.nonzero(n_pairs)
+            place, site = np.nonzero(n_pairs)
             yield pa.record_batch(
                 {
-                    "km": km[found],
-                    "days": np.full(len(found[0]), lag),
-                    "same_site": found[1] == 0,
-                    "squares": np.nansum(squares, axis=2)[found],
-                    "n_pairs": n_pairs[found],
+                    "km": km[place, site],
+                    "days": np.full(len(place), lag),
+                    "same_site": site == 0,
+                    "squares": np.nansum(squares, axis=2)[place, site],
+                    "n_pairs": n_pairs[place, site],
                 }
             )
 
 
-def _estimates(neighborhoods: DataFrame, model: Covariance) -> DataFrame:
-    """One row per neighbourhood and day that can be estimated, with ``log_mean`` and ``log_std``."""
+def _daily_estimates(model: Covariance) -> Column:
+    """A neighbourhood's estimate for each day of its block, which means nothing where ``n_readings`` is 0."""
 
     @F.arrow_udf("array<struct<log_mean double, log_std double, n_readings bigint>>")
     def estimate(point: pa.Array, neighbors: pa.Array) -> pa.Array:
@@ -175,11 +188,7 @@ def _estimates(neighborhoods: DataFrame, model: Covariance) -> DataFrame:
         days = pa.StructArray.from_arrays(fields, ["log_mean", "log_std", "n_readings"])
         return pa.ListArray.from_arrays(np.arange(len(point) + 1) * BLOCK_DAYS, days)
 
-    return (
-        neighborhoods.select("*", F.posexplode(estimate("point", "neighbors")).alias("day_of_block", "found"))
-        .selectExpr("*", "found.*", f"date_from_unix_date(block * {BLOCK_DAYS} + day_of_block) AS obs_date")
-        .where("n_readings > 0")
-    )
+    return estimate("point", "neighbors")
 
 
 def _estimate_days(

@@ -19,14 +19,19 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For a session on one machine, whose jobs are short and care about throughput rather than pauses.
-LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+# Jobs on one machine are short, and care about throughput rather than pauses.
+LOCAL_SETTINGS = {
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with ``SETTINGS``, overridden by ``settings``. Every job also runs without them."""
-    builder = SparkSession.builder.appName("airshed").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("airshed").config(map=SETTINGS)
+    if master:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

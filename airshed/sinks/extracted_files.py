@@ -1,6 +1,7 @@
 """A folder of the CSV files that archives hold, byte for byte, for tools that can't read archives."""
 
 import io
+import re
 import shutil
 import uuid
 import zipfile
@@ -47,7 +48,7 @@ class ExtractedFiles:
         )
 
     def _write_members(self, archives: DataFrame, commit_folder: str) -> None:
-        uri = self._csv_path.uri()
+        uri = re.sub("^s3a:", "s3:", self._csv_path.uri())
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, root = FileSystem.from_uri(uri)

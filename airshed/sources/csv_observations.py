@@ -52,7 +52,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     An absent column, an empty field and a number that can't be read are null. A line fits its header if it has
     as many fields; the columns of other lines mean nothing.
     """
-    fields = lines.withColumn("fields", split_fields(F.col("line_text"))).withColumns(_declared_columns())
+    # A later filter is copied below a projection, and would split each line again, but it stays above an explode.
+    split_once = F.explode(F.array(split_fields(F.col("line_text"))))
+    fields = lines.withColumn("fields", split_once).withColumns(_declared_columns())
     site = site_id(F.col("state_code"), F.col("county_code"), F.col("site_num"))
     return fields.withColumn("site_id", site).drop("fields", "n_fields", "places")
 

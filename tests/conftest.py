@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from airshed.operators import joins, large_groups
-from airshed.session import LOCAL_JVM_OPTIONS, build_session
+from airshed.session import build_session
 from airshed.sources import us_defaults
 from tests.awkward_tables import write_awkward_tables
 
@@ -13,7 +13,8 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+        # On tiny inputs the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
