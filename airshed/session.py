@@ -16,6 +16,7 @@ SETTINGS = {
     # A reading takes only a few bytes in Parquet, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -23,6 +24,7 @@ SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
     " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
 
 

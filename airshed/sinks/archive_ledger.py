@@ -36,8 +36,7 @@ class ArchiveLedger:
 
     def current(self) -> DataFrame:
         """The copy that stands for each path."""
-        taken = self.entries().where(F.col("status") == Status.TAKEN)
-        return taken.groupBy("file_path").agg(F.max("archive_id").alias("archive_id"))
+        return _current(self.entries())
 
     def replaced(self) -> DataFrame:
         return self.entries().where("replaces IS NOT NULL").selectExpr("file_path", "replaces AS archive_id")

@@ -17,7 +17,8 @@ def distinct_readings_job(readings: DataFrame, objectives: DataFrame, folder: st
     A copy is dropped however late it comes. A correction has another value or unit, and passes.
     """
     spark = readings.sparkSession
-    fresh = with_times(readings).selectExpr(*MONITOR, "dateon", "measurement AS value", "unit_label").distinct()
+    # State keys are compared by their bytes, so adding zero is what makes -0.0 a copy of 0.0.
+    fresh = with_times(readings).selectExpr(*MONITOR, "dateon", "measurement + 0 AS value", "unit_label").distinct()
     objectives = materialize(objectives, "objectives")
     table = AppendTable(spark, f"{folder}/readings", f"{fresh.schema.toDDL()}, monitor_objective string")
 

@@ -64,6 +64,8 @@ def _hourly(chance: random.Random) -> Iterator[dict]:
                         start = datetime.datetime.fromisoformat(first) + datetime.timedelta(minutes=minutes)
                         value = 5.0 if stuck else round(chance.lognormvariate(4, 0.4), 1)
                         yield from _reports(chance, site, start, value, parameter_code=code, poc=poc, unit_label=unit)
+    for zero in (0.0, -0.0):
+        yield observation("2011-06-01 00:00", zero)
 
 
 def _daily(chance: random.Random) -> Iterator[dict]:

@@ -29,7 +29,7 @@ class Archive:
         """Each data line by column title, or None if its field count is wrong."""
         parsed = []
         for member in self.members:
-            fields = [next(csv.reader([line])) for line in member.decode("utf-8-sig").splitlines() if line]
+            fields = [next(csv.reader([line])) for line in re.split("\r?\n", member.decode("utf-8-sig")) if line]
             for values in fields[1:]:
                 fits = len(values) == len(fields[0])
                 parsed.append({k: v or None for k, v in zip(fields[0], values, strict=True)} if fits else None)
