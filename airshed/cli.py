@@ -14,6 +14,7 @@ from airshed.operators.layouts import AMET_LOCATIONS, AMET_VALUES, LAYOUTS
 from airshed.operators.objectives import declared_fields, first_objectives
 from airshed.periods import Period
 from airshed.plans.exports.selected import ExportSettings, export_archives, export_csv_files
+from airshed.plans.loading.input_tables import write_input_tables
 from airshed.session import build_session
 from airshed.sinks.commits import Commits
 from airshed.sinks.extracted_files import ExtractedFiles
@@ -58,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--groups", nargs="+", default=[ALL_GROUPS], help="the pollutant groups to open")
         command.add_argument("--years", nargs="+", type=int)
     ingest.add_argument("--refresh", action="store_true", help="let changed archives replace their earlier rows")
+    ingest.add_argument("--tables", help="also write a folder of tables here, for 'run --data'")
     export.add_argument("--pollutants", nargs="+", required=True, metavar="CODE=LABEL")
     region = export.add_mutually_exclusive_group()
     region.add_argument("--states", nargs="+", metavar="FIPS")
@@ -129,6 +131,8 @@ def _ingest(options: argparse.Namespace) -> None:
     (store.refresh if options.refresh else store.load)(_chosen_archives(spark, options))
     totals = (F.sum(count).alias(count) for count in ("rows_loaded", "lines_rejected"))
     store.load_report().agg(F.count("*").alias("archives"), *totals).show()
+    if options.tables:
+        print(write_input_tables(spark, store, options.tables))
 
 
 def _extract(options: argparse.Namespace) -> None:

@@ -48,9 +48,11 @@ def test_extract_then_export_from_csv(airshed, archives, tmp_path):
     assert joined_parts(Path(folder, "stok/period=hourly/pollutant=SO2/year=2011"), False) == parsed(EXPECTED["stok"])
 
 
-def test_ingest_reports_what_it_loaded(airshed, archives, tmp_path):
-    report = airshed(f"ingest --archives {archives} --out {tmp_path}/store")
-    assert report.splitlines()[3].replace(" ", "") == "|1|14|0|"
+def test_ingest_then_run_a_job_on_what_it_loaded(spark, airshed, archives, tmp_path):
+    printed = airshed(f"ingest --archives {archives} --out {tmp_path}/store --tables {tmp_path}/tables").splitlines()
+    assert printed[3].replace(" ", "") == "|1|14|0|"
+    report = airshed(f"run unknown_units --data {printed[-1]} --out {tmp_path}/report")
+    assert_same_rows(spark.read.parquet(report), [("hourly", "44201", "Furlongs", 1, 1)])
 
 
 def test_run_keeps_a_report(spark, airshed, awkward_dir, tmp_path):

@@ -115,9 +115,16 @@ def test_ingest_loads_each_path_once_wherever_it_stops(spark, awkward_dir, tmp_p
 def test_ingest_watches_a_folder_of_zip_files(spark, tmp_path):
     (tmp_path / "drop").mkdir()
     store = ObservationStore(spark, f"{tmp_path}/store")
-    for year in (2011, 2012):
-        content = f"{DAILY_HEADER}\n1,2,3,88101,1,32,-80,Particles,{year}-01-01,5,ug/m3"
-        (tmp_path / f"drop/daily_88101_{year}.zip").write_bytes(zipped({"a.csv": content}))
-        ingest_job(read_zip_files(spark, f"{tmp_path}/drop", streaming=True), store, str(tmp_path)).catch_up()
+    job = ingest_job(read_zip_files(spark, f"{tmp_path}/drop", streaming=True), store, str(tmp_path))
+    (query,) = job.start(processingTime="1 second")
+    try:
+        for year in (2011, 2012):
+            content = f"{DAILY_HEADER}\n1,2,3,88101,1,32,-80,Particles,{year}-01-01,5,ug/m3"
+            (tmp_path / "download").write_bytes(zipped({"a.csv": content}))
+            (tmp_path / "download").rename(tmp_path / f"drop/daily_88101_{year}.zip")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    job.catch_up()
     loaded = store.observations(Period.DAILY).select("pollutant_group", "year", "site_id", "arithmetic_mean")
     assert_same_rows(loaded, [("PM25_FRM", year, "010020003", 5.0) for year in (2011, 2012)])
