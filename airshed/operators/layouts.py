@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import calendar_parts, interval_end
+from airshed.operators.joins import broadcast_if_small
 from airshed.operators.readings import POSITION
-from airshed.operators.sites import site_locations, unify_positions
+from airshed.operators.sites import chosen_positions, site_locations
 from airshed.periods import Period
+from airshed.scratch import materialize
 
 Builder = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -58,12 +60,14 @@ def stok_means(readings: DataFrame, outputs: Sequence[str], legacy: bool = False
 
     ``legacy`` leaves a site's differing positions apart, as earlier files did.
     """
-    located = readings.dropna(subset=list(POSITION)).select(
-        *outputs, "site_id", *POSITION, "obs_date", "hour", "value"
-    )
-    if not legacy:
-        located = unify_positions(located, within=outputs)
-    means = mean_by(located, outputs, ("site_id", *POSITION, "obs_date", "hour"))
+    located = readings.dropna(subset=list(POSITION))
+    site_hour = ("site_id", "obs_date", "hour")
+    if legacy:
+        means = mean_by(located, outputs, (*site_hour, *POSITION))
+    else:
+        # Joining after averaging needs no salt, since the calendar bounds what is left of a site.
+        chosen = materialize(chosen_positions(located, within=outputs), "positions")
+        means = mean_by(located, outputs, site_hour).join(broadcast_if_small(chosen), [*outputs, "site_id"])
     return means.withColumns(calendar_parts(F.col("obs_date")))
 
 
@@ -83,6 +87,10 @@ class Layout:
     def field_names(self) -> list[str]:
         return [field.split()[0] for field in self.fields.split(",")]
 
+    @property
+    def needs_objectives(self) -> bool:
+        return "monitor_objective" in self.field_names
+
     def lines(self, readings: DataFrame, outputs: Sequence[str], legacy: bool = False) -> DataFrame:
         build = self.legacy_build if legacy and self.legacy_build else self.build
         return build(readings, outputs)

@@ -11,6 +11,7 @@ from airshed.catalog import Catalog
 from airshed.functions.units import Unit
 from airshed.operators.conversion import accepted, convert, rejected
 from airshed.operators.layouts import Layout
+from airshed.operators.objectives import with_objective
 from airshed.session import run_together
 from airshed.sinks.commits import Commits
 from airshed.sinks.csv_outputs import CsvOutputs, write_csv
@@ -41,6 +42,7 @@ def export_readings(
     *,
     unit: Unit | str | Column = Unit.UG_M3,
     by: Sequence[str] = ("parameter_code",),
+    objectives: DataFrame | None = None,
     legacy: bool = False,
     strict: bool = False,
     set_aside: Mapping[str, DataFrame] | None = None,
@@ -49,12 +51,14 @@ def export_readings(
 
     Each run fills a new folder under ``out_dir``, which takes the place of the last as ``current_export`` once
     it is complete. Readings may bring their own ``pollutant`` label and ``file_year``; otherwise these are the
-    catalog's name and the year of the reading.
+    catalog's name and the year of the reading. The layout by objective needs the monitors' ``objectives``.
 
     Readings with an invalid time or an unconvertible unit are quarantined, next to whatever earlier steps have
     ``set_aside``; with ``strict`` they fail the run instead. ``legacy`` reproduces the defects of earlier files,
     for comparison with past studies.
     """
+    if objectives is None and any(layout.needs_objectives for layout in layouts):
+        raise ValueError("The layout by objective needs monitor objectives")
     spark = readings.sparkSession
     converted = convert(readings, catalog, unit, legacy=legacy)
     quarantine = {"readings": rejected(converted, *by), **(set_aside or {})}
@@ -67,7 +71,8 @@ def export_readings(
     outputs = list(dict.fromkeys([*routing, "pollutant", "unit"]))
 
     def write_layout(layout: Layout, folder: str) -> CsvOutputs:
-        return write_csv(layout.lines(exportable, outputs, legacy), layout, folder, routing)
+        rows = with_objective(exportable, objectives) if layout.needs_objectives else exportable
+        return write_csv(layout.lines(rows, outputs, legacy), layout, folder, routing)
 
     def write_quarantine(kind: str, folder: str) -> None:
         # Nearly every task rejects a few rows, and would leave a tiny file of its own.

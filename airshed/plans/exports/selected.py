@@ -11,8 +11,7 @@ from airshed.datasets import ALL_GROUPS, parse_groups, select_datasets, tag_arch
 from airshed.functions.codes import parse_fips
 from airshed.functions.times import stated_year
 from airshed.functions.units import Unit
-from airshed.operators.layouts import AMET_LOCATIONS, AMET_VALUES, EXT_OBJECTIVE, Layout
-from airshed.operators.objectives import with_objective
+from airshed.operators.layouts import AMET_LOCATIONS, AMET_VALUES, Layout
 from airshed.operators.readings import to_readings
 from airshed.operators.selection import check_labels, filter_parameters, filter_region, select_pollutants
 from airshed.periods import Period
@@ -85,10 +84,6 @@ def export_observations(
         # A reading whose year can't be told stays, to be quarantined.
         in_years = stated_year(F.col("date_local")).isin(list(settings.years))
         readings = readings.where(~in_years.eqNullSafe(False))
-    if EXT_OBJECTIVE in settings.layouts:
-        if objectives is None:
-            raise ValueError(f"The layout {EXT_OBJECTIVE.name} needs monitor objectives")
-        readings = with_objective(readings, filter_parameters(objectives, settings.labels))
     return export_readings(
         readings,
         catalog,
@@ -96,6 +91,7 @@ def export_observations(
         f"{out_dir}/{settings.period}",
         unit=settings.unit,
         by=("pollutant",),
+        objectives=None if objectives is None else filter_parameters(objectives, settings.labels),
         legacy=settings.legacy,
         strict=settings.strict,
         set_aside=set_aside,

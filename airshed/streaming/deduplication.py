@@ -8,7 +8,7 @@ from airshed.periods import Period
 from airshed.scratch import materialize, new_folder
 from airshed.sinks.tables import AppendTable
 from airshed.sources.tables import Tables
-from airshed.streaming.job import Output, StreamJob, appended, batch_writer
+from airshed.streaming.job import Output, StreamJob, appended, batch_writer, sightings
 
 
 def distinct_readings_job(readings: DataFrame, objectives: DataFrame, folder: str) -> StreamJob:
@@ -17,8 +17,8 @@ def distinct_readings_job(readings: DataFrame, objectives: DataFrame, folder: st
     A copy is dropped however late it comes. A correction has another value or unit, and passes.
     """
     spark = readings.sparkSession
-    # State keys are compared by their bytes, so adding zero is what makes -0.0 a copy of 0.0.
-    fresh = with_times(readings).selectExpr(*MONITOR, "dateon", "measurement + 0 AS value", "unit_label").distinct()
+    rows = with_times(readings).selectExpr(*MONITOR, "dateon", "measurement AS value", "unit_label")
+    fresh = sightings(rows, rows.columns).where("is_new").drop("is_new")
     objectives = materialize(objectives, "objectives")
     table = AppendTable(spark, f"{folder}/readings", f"{fresh.schema.toDDL()}, monitor_objective string")
 
@@ -26,7 +26,7 @@ def distinct_readings_job(readings: DataFrame, objectives: DataFrame, folder: st
         return table.append(with_objective(batch, objectives), batch_id)
 
     outputs = {
-        "readings": Output(batch_writer(fresh, append), table.read),
+        "readings": Output(batch_writer(fresh, append).outputMode("update"), table.read),
         "quarantine": appended(with_invalid_time(readings), f"{folder}/quarantine"),
     }
     return StreamJob(spark, folder, outputs)

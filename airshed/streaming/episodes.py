@@ -13,7 +13,7 @@ from airshed.periods import Period
 from airshed.scratch import materialize, new_folder
 from airshed.sinks.tables import KeyedTable
 from airshed.sources.tables import Tables
-from airshed.streaming.job import BATCHES_PER_SNAPSHOT, Output, StreamJob
+from airshed.streaming.job import BATCHES_PER_SNAPSHOT, Output, StreamJob, sightings
 
 _KEY = ["site_id", "first_start"]
 
@@ -48,11 +48,11 @@ def ozone_episodes_job(
     """
     spark = readings.sparkSession
     ozone = concentrations(filter_parameters(readings, [OZONE]), catalog, Unit.PPB)
-    high = ozone.where(F.col("value") - above_ppb > TOLERANCE).selectExpr(
-        "site_id", "dateon AS first_start", "dateon AS last_start", "0L AS n_hours", "value AS peak_ppb"
-    )
+    high = ozone.where(F.col("value") - above_ppb > TOLERANCE).select("site_id", "dateon", "value")
     # Every high row may raise a peak, but only the first one of a start adds an hour.
-    pieces = high.unionByName(high.dropDuplicates(_KEY).withColumn("n_hours", F.lit(1)))
+    pieces = sightings(high, ["site_id", "dateon"], F.max("value").alias("peak_ppb")).selectExpr(
+        "site_id", "dateon AS first_start", "dateon AS last_start", "bigint(is_new) AS n_hours", "peak_ppb"
+    )
     table = KeyedTable(spark, f"{folder}/episodes", pieces.schema, _KEY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +63,8 @@ def ozone_episodes_job(
         table.merge(changed, batch_id, delete=stored.join(episodes, _KEY, "left_anti"))
         table.compact(BATCHES_PER_SNAPSHOT)
 
-    return StreamJob(spark, folder, {"episodes": Output(pieces.writeStream.foreachBatch(merge), table.read)})
+    writer = pieces.writeStream.outputMode("update").foreachBatch(merge)
+    return StreamJob(spark, folder, {"episodes": Output(writer, table.read)})
 
 
 def stream_ozone_episodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

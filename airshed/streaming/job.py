@@ -4,7 +4,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airshed.sinks.tables import AppendTable, KeyedTable
@@ -30,6 +31,16 @@ class Output:
     read: Callable[[], DataFrame]
 
 
+def sightings(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate a stream for update mode, adding whether a key ``is_new`` in this batch.
+
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregate merges them beforehand.
+    """
+    # In a stream this is the time of the batch, which stays the same if the batch is replayed.
+    stamped = rows.withColumn("batch_time", F.current_timestamp())
+    return stamped.groupBy(*key).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"), *aggregates)
+
+
 def batch_writer(rows: DataFrame, write: Callable[[DataFrame, int], bool]) -> DataStreamWriter:
     """Hand each batch and its number to ``write``, which returns false for a replay that it has skipped."""
 
