@@ -67,7 +67,8 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--neighbors", choices=GRAPHS, default=EXTENDED)
     export.add_argument("--counties", nargs="+", metavar="FIPS")
     export.add_argument("--unit", choices=list(Unit), default=Unit.UG_M3)
-    export.add_argument("--layouts", nargs="+", choices=LAYOUTS, default=[AMET_VALUES.name, AMET_LOCATIONS.name])
+    amet = [AMET_VALUES.name, AMET_LOCATIONS.name]
+    export.add_argument("--layouts", nargs="+", choices=LAYOUTS, default=amet, metavar="LAYOUT", help="%(choices)s")
     export.add_argument("--monitors", help="the metadata file with monitor objectives, as text or zipped")
     export.add_argument("--strict", action="store_true", help="fail on a bad unit or time instead of setting it aside")
     export.add_argument("--legacy", action="store_true", help="reproduce the defects of earlier files")

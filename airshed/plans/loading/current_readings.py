@@ -33,7 +33,7 @@ class CurrentReadings:
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert new readings and update corrected ones. Merging a delivery again changes nothing."""
-        undated = with_invalid_time(delivery)
+        undated = with_invalid_time(delivery).hint("rebalance")
         run_together(self._spark, lambda: self._merge_dated(delivery), lambda: self._quarantine.append(undated))
 
     def read(self) -> DataFrame:

@@ -52,8 +52,8 @@ def monitor_features(readings: DataFrame, catalog: Catalog) -> DataFrame:
         for name in own
     }
     sites = compared.groupBy("site_id").agg(*(F.expr(f"{mean} AS {name}") for name, mean in of_site.items()))
-    # Single precision hides the order of summing, so that the same readings always give the same model.
-    features = ", ".join(f"float(coalesce({name}, 0))" for name in ("typical", "is_ozone", *own, *of_site))
+    # Six decimals hide the order of summing, so that the same readings always give the same model.
+    features = ", ".join(f"round(coalesce({name}, 0), 6)" for name in ("typical", "is_ozone", *own, *of_site))
     described = join_lookup(compared, sites, ["site_id"])
     return described.selectExpr(*MONITOR, f"array({features}) AS features")
 
