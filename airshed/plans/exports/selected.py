@@ -82,8 +82,8 @@ def export_observations(
     )
     if settings.years is not None and "file_year" not in readings.columns:
         # A reading whose year can't be told stays, to be quarantined.
-        in_years = stated_year(F.col("date_local")).isin(list(settings.years))
-        readings = readings.where(~in_years.eqNullSafe(False))
+        year = stated_year(F.col("date_local"))
+        readings = readings.where(year.isNull() | year.isin(list(settings.years)))
     return export_readings(
         readings,
         catalog,
@@ -108,7 +108,8 @@ def export_csv_files(
 ) -> Export:
     """Go from unpacked CSV files to export files, leaving out any whose name says that it is of the other period."""
     catalog.require(settings.labels)
-    lines = read_csv_lines(spark, paths).where(~(F.col("time_average") != Period(settings.period)).eqNullSafe(True))
+    named_period = F.col("time_average")
+    lines = read_csv_lines(spark, paths).where(named_period.isNull() | (named_period == Period(settings.period)))
     misfits = lines.where("NOT fits_header").select("file_path", "line_text", F.lit(WRONG_FIELD_COUNT).alias("reason"))
     return export_observations(lines.where("fits_header"), catalog, settings, out_dir, objectives, {"lines": misfits})
 

@@ -1,6 +1,7 @@
 """Forecasting a site's ozone some hours ahead from its own recent past."""
 
 import datetime
+import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
@@ -29,7 +30,7 @@ def with_history(hours: DataFrame, ahead: int) -> DataFrame:
         return F.avg(value).over(Window.partitionBy("site_id").orderBy("hour_no").rangeBetween(-first, -last))
 
     value = F.col("value")
-    last_known_day = -(-ahead // 24) * 24
+    last_known_day = 24 * math.ceil(ahead / 24)
     return hours.select(
         "site_id",
         "hour_no",

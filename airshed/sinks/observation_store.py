@@ -10,18 +10,17 @@ from airshed.sinks.archive_ledger import ArchiveLedger, Status
 from airshed.sources.archives import COPY, block_lines, text_blocks
 from airshed.sources.csv_observations import FIELDS, WRONG_FIELD_COUNT, parse_lines, with_column_places
 
-_PARTITIONS = ("outcome", "time_average", "pollutant_group", "year")
+_DATASET = ("time_average", "pollutant_group", "year")
 _TYPED = ("site_id", *(name for name, _, _ in FIELDS))
 _LINES = f"""
     file_path string, archive_id bigint, member string, line_no bigint, line_text string, site_id string,
     {", ".join(f"{name} {kind}" for name, kind, _ in FIELDS)},
     outcome string, time_average string, pollutant_group string, year int"""
 _LOADED = "loaded"
-_BLOCKS_PER_PIECE = 8
 
 
 class ObservationStore:
-    """Loading is safe to repeat: archives seen before aren't opened, and a stopped load leaves no trace."""
+    """Loading is safe to repeat: archives seen before aren't opened, and a stopped load changes nothing."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.ledger = ArchiveLedger(spark, folder)
@@ -37,7 +36,7 @@ class ObservationStore:
     def observations(self, period: Period | str | None = None) -> DataFrame:
         """The rows of one period or of both. Filters on ``pollutant_group`` and ``year`` skip whole files."""
         loaded = select_datasets(self._lines(_LOADED), period)
-        return loaded.select(*COPY, *_PARTITIONS[1:], *_TYPED)
+        return loaded.select(*COPY, *_DATASET, *_TYPED)
 
     def rejected_lines(self) -> DataFrame:
         """The quarantined lines, as they were sent."""
@@ -51,9 +50,7 @@ class ObservationStore:
     def load_report(self) -> DataFrame:
         """For each path, the copy that is loaded and what the tables hold of it."""
         per_site = self.observations().groupBy(*COPY, "site_id").count()
-        loaded = per_site.groupBy(*COPY).agg(
-            F.sum("count").alias("rows_loaded"), F.count("site_id").alias("n_sites")
-        )
+        loaded = per_site.groupBy(*COPY).agg(F.sum("count").alias("rows_loaded"), F.count("site_id").alias("n_sites"))
         rejected = self.rejected_lines().groupBy(*COPY).agg(F.count("*").alias("lines_rejected"))
         report = self.ledger.current().join(loaded, list(COPY), "left").join(rejected, list(COPY), "left")
         return report.select(*COPY, "rows_loaded", "lines_rejected", "n_sites").fillna(0)
@@ -65,16 +62,16 @@ class ObservationStore:
 
 
 def _write_lines(archives: DataFrame, folder: str) -> None:
-    # Inflating an archive takes one task, but parsing is most of the work. The shuffle spreads the pieces of a
-    # large archive over many tasks, and gathers small archives so that they don't each leave a small file.
-    blocks = tag_archives(text_blocks(archives)).withColumn("piece", F.expr(f"block_no DIV {_BLOCKS_PER_PIECE}"))
-    spread = blocks.hint("rebalance", *_PARTITIONS[1:], "piece")
+    # Inflating an archive takes one task, but parsing is most of the work. The shuffle gathers the small archives of a
+    # dataset and spreads large ones in pieces, which grow with the archive so that few small files come of them.
+    blocks = tag_archives(text_blocks(archives)).withColumn("piece", F.floor(F.sqrt("block_no")))
+    spread = blocks.hint("rebalance", *_DATASET, "piece")
     fits = F.col("fits_header")
     lines = parse_lines(block_lines(with_column_places(spread))).select(
         *COPY,
         *(F.when(~fits, F.col(name)).alias(name) for name in ("member", "line_no", "line_text")),
         *_TYPED,
         F.when(fits, _LOADED).otherwise(WRONG_FIELD_COUNT).alias("outcome"),
-        *_PARTITIONS[1:],
+        *_DATASET,
     )
-    lines.write.partitionBy(*_PARTITIONS).parquet(f"{folder}/table=lines")
+    lines.write.partitionBy("outcome", *_DATASET).parquet(f"{folder}/table=lines")
