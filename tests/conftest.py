@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         # On tiny inputs the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
