@@ -191,6 +191,14 @@ def test_a_run_replaces_the_last_only_once_it_is_complete(spark, hourly, catalog
     assert_same_rows(second.lines(), first.lines())
 
 
+def test_periods_and_legacy_runs_dont_replace_each_other(spark, awkward_dir, tmp_path):
+    runs = [
+        export_network(Tables(spark, awkward_dir), period, layouts.AMET_LOCATIONS, str(tmp_path), legacy=legacy)
+        for period, legacy in ((Period.HOURLY, False), (Period.DAILY, False), (Period.DAILY, True))
+    ]
+    assert {export.current_export(spark, str(folder)) for folder in tmp_path.iterdir()} == {run.folder for run in runs}
+
+
 def test_refused_requests_are_recorded_and_the_rest_run(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     written = run_requests(tables.read("export_requests"), tables.all_readings(), tables.catalog(), str(tmp_path))

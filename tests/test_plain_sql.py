@@ -24,7 +24,16 @@ def test_on_a_network(spark, small_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["attach_monitor_objective", "export_request_dry_run", "nearest_sites", "stok_daily_export"]
+    "name",
+    [
+        "attach_monitor_objective",
+        "export_request_dry_run",
+        "ext_objective_export",
+        "nearby_site_clusters",
+        "nearest_sites",
+        "stok_daily_export",
+        "stream_deduplicate",
+    ],
 )
 def test_without_broadcasts(spark, awkward_dir, nothing_is_small, name):
     check(spark, name, awkward_dir)

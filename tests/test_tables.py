@@ -1,10 +1,12 @@
 """Tables that are kept from run to run."""
 
 import datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.files import StoragePath
 from airshed.operators.objectives import declared_fields, filter_record_type, first_objectives
 from airshed.periods import Period
 from airshed.plain_sql import statements
@@ -29,6 +31,12 @@ def test_working_folders_lie_in_the_shared_folder(spark):
     assert new_folder(spark, "a") != new_folder(spark, "a")
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(SimpleNamespace(sparkContext=context, conf={}), "a")
+
+
 def test_only_complete_commits_count(spark, tmp_path):
     commits = Commits(spark, str(tmp_path))
     with pytest.raises(InterruptedError), commits.new() as folder:
@@ -79,6 +87,21 @@ def test_a_correction_rewrites_only_its_month(spark, tmp_path):
     assert [path.name for path in tmp_path.glob("readings/commit=00000001*/month*")] == ["month_start=2011-02-01"]
 
 
+def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    def stop(marker):
+        raise InterruptedError
+
+    table = CurrentReadings(spark, str(tmp_path))
+    table.merge(readings(spark, [observation(value=1)]))
+    correction = readings(spark, [observation(value=2)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoragePath, "touch", stop)
+        table.merge(correction)
+    assert_same_rows(table.read().select("value"), [(1.0,)])
+    table.merge(correction)
+    assert_same_rows(table.read().select("value"), [(2.0,)])
+
+
 def test_the_objective_table_is_reused_until_reloaded(spark, tmp_path):
     def objectives(*lines, **options):
         table = load_objectives(frame(spark, enumerate(lines), MONITOR_LINES), str(tmp_path), **options)
