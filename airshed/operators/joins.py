@@ -13,9 +13,14 @@ BROADCAST_BYTES = 8 * 2**20
 HOT_KEY_SAMPLE = 0.01
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size, which is huge if it is unknown."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within ``BROADCAST_BYTES``. An unknown size is not."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= BROADCAST_BYTES
+    """Whether the size estimate is within ``BROADCAST_BYTES``."""
+    return estimated_bytes(rows) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

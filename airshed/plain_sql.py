@@ -16,5 +16,5 @@ def with_common_views(select: str) -> str:
 
 def statements() -> dict[str, str]:
     """The complete statement of each job that has one, by the job's name."""
-    paths = sorted(path for path in _PACKAGE.rglob("*.sql") if path != _COMMON_VIEWS)
+    paths = sorted(path for jobs in ("plans", "streaming") for path in (_PACKAGE / jobs).rglob("*.sql"))
     return {path.stem: with_common_views(path.read_text()) for path in paths}
