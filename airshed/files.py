@@ -1,7 +1,16 @@
 """The few file operations that jobs need, on any storage that Spark can reach. None of them deletes."""
 
+import io
+import re
+import string
+from typing import BinaryIO
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_BUFFER_BYTES = 2**20
+
 
 class StoragePath:
     """A path or URI, resolved with the session's Hadoop configuration."""
@@ -26,6 +35,23 @@ class StoragePath:
     def make_folder(self) -> None:
         self._storage.mkdirs(self._path)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file in this folder a name that isn't taken."""
+        old, new = self._path.suffix(f"/{name}"), self._path.suffix(f"/{new_name}")
+        if self._storage.exists(new) or not self._storage.rename(old, new):
+            raise OSError(f"Can't rename {name} to {new_name} in {self.uri()}")
+
     def touch(self) -> None:
         """Create an empty file, failing if it is already there."""
         self._storage.create(self._path, False).close()
+
+
+def arrow_storage(uri: str) -> tuple[FileSystem, str]:
+    """How a task reaches a URI: one of Arrow's file systems (local, HDFS, S3, GCS, Azure) and the path within it."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=string.punctuation)))
+
+
+def open_in_task(uri: str) -> BinaryIO:
+    """A file of any size as a seekable stream."""
+    storage, path = arrow_storage(uri)
+    return io.BufferedReader(storage.open_input_file(path), _BUFFER_BYTES)
