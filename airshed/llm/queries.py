@@ -5,10 +5,33 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import decontamination, mixing
+from airshed.llm import decontamination, mixing, simhash, warc
 from airshed.llm.tables import read_table, spread
+from airshed.llm.token_counts import TokenCounter
+from airshed.scratch import new_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
+SEGMENT_BYTES = 8192
+# A sentence or line with the marks and white space that end it. Together these make up the whole text.
+SENTENCE = r"[^.!?\n]++[.!?\s]*+|[.!?\s]++"
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near copies."""
+    return simhash.near_duplicate_groups(_documents(spark, data_dir))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages to WARC files, each payload once, and list what reading those files gives back."""
+    folder = out_dir or new_folder(spark, "warc")
+    warc.write_warc(spread(read_table(spark, data_dir, "pages")), folder, SEGMENT_BYTES)
+    return warc.page_index(warc.read_warc(spark, folder))
+
+
+def sentence_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """The tokens of each document, and how they fall to its sentences."""
+    counts = TokenCounter.from_file(vocabulary).by_field(F.regexp_extract_all("text", F.lit(SENTENCE), 0))
+    return _documents(spark, data_dir).select("doc_id", counts.alias("counts")).select("doc_id", "counts.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

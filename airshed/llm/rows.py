@@ -1,4 +1,7 @@
-"""Adding results to the rows that they were computed from."""
+"""Bringing results back to the rows that they were computed from.
+
+Whatever a row's own columns are called, they travel through a join in one struct and can't clash with any other.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +15,15 @@ def document_key() -> Column:
 
 
 def attach(rows: DataFrame, key: Column, lookup: DataFrame) -> DataFrame:
-    """Add the other columns of the ``lookup`` row with this ``key``, or nulls, in place of columns so named.
-
-    Whatever the rows' own columns are called, they travel in one struct and can't clash with those of the join.
-    """
+    """Add the other columns of the ``lookup`` row with this ``key``, or nulls, in place of columns so named."""
     added = [name for name in lookup.columns if name != "key"]
-    packed = rows.drop(*added).select(F.struct("*").alias("row"), key.alias("key"))
-    return join_lookup(packed, lookup, ["key"], "left").select("row.*", *added)
+    return join_lookup(_packed(rows.drop(*added), key), lookup, ["key"], "left").select("row.*", *added)
+
+
+def keep_where(rows: DataFrame, key: Column, lookup: DataFrame, how: str) -> DataFrame:
+    """The rows whose ``key`` is in the ``lookup`` (``left_semi``) or isn't (``left_anti``)."""
+    return join_lookup(_packed(rows, key), lookup.select("key"), ["key"], how).select("row.*")
+
+
+def _packed(rows: DataFrame, key: Column) -> DataFrame:
+    return rows.select(F.struct("*").alias("row"), key.alias("key"))
