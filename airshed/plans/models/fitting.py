@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 
 def sum_over_batches(rows: DataFrame, statistics: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
     """Add up the vectors of ``size`` numbers that ``statistics`` gives for each Arrow batch of ``rows``."""
+    return sum_over_tasks(rows, lambda batches: sum(map(statistics, batches), np.zeros(size)), size)
+
+
+def sum_over_tasks(
+    rows: DataFrame, statistics: Callable[[Iterable[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up the vectors of ``size`` numbers that ``statistics`` gives for the Arrow batches of each task."""
 
     def task_total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(map(statistics, batches), np.zeros(size))
-        yield pa.record_batch({"place": np.arange(size), "part": total})
+        yield pa.record_batch({"place": np.arange(size), "part": statistics(batches).astype(np.float64)})
 
     parts = rows.mapInArrow(task_total, "place bigint, part double")
     totals = np.zeros(size)
