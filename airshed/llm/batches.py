@@ -57,6 +57,16 @@ def to_tokens(lists: pa.ListArray) -> Tokens:
     return Tokens(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
+def raw_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings laid end to end, and the bounds of each within them."""
+    if not len(strings):
+        return np.zeros(0, np.uint8), np.zeros(1, np.int64)
+    large = strings.cast(pa.large_binary())
+    _, offsets, content = large.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[large.offset :][: len(large) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths start when laid end to end, and where the last one stops."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

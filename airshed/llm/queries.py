@@ -2,20 +2,48 @@
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import decontamination, mixing, simhash, warc
+from airshed.llm import decontamination, language_model, mixing, quality, simhash, toxicity, warc
 from airshed.llm.tables import read_table, spread
 from airshed.llm.token_counts import TokenCounter
 from airshed.scratch import new_folder
 
+# Grades of quality: junk, prose that is toxic, and prose that isn't.
+JUNK, PROSE, CLEAN_PROSE = range(3)
 SOURCE_WEIGHTS = (1, 2, 3)
 SEGMENT_BYTES = 8192
 # A sentence or line with the marks and white space that end it. Together these make up the whole text.
 SENTENCE = r"[^.!?\n]++[.!?\s]*+|[.!?\s]++"
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is under a model learnt from six sevenths of them."""
+    return language_model.score_documents(_documents(spark, data_dir), ~_held_out(folds=7))
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, the probabilities that it is at least prose and that it is fit to train on."""
+    grading = quality_model(spark, data_dir).grade(F.col("text")).alias("grading")
+    return _documents(spark, data_dir).select("doc_id", _held_out(folds=4).alias("held_out"), grading).selectExpr(
+        "doc_id",
+        "held_out",
+        "grading.expected_grade",
+        f"grading.at_least[{PROSE}] AS p_prose",
+        f"grading.at_least[{CLEAN_PROSE}] AS p_clean_prose",
+        "p_prose >= 0.5 AS selected",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and where its offending words are."""
+    verdict = toxicity_model(spark, data_dir).assess(F.col("text")).alias("verdict")
+    scored = _documents(spark, data_dir).select("doc_id", _held_out(folds=4).alias("held_out"), verdict)
+    predicted = (F.col("verdict.score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "verdict.score", predicted, "verdict.toxic_words", "verdict.spans")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
     return simhash.near_duplicate_groups(_documents(spark, data_dir))
@@ -55,6 +83,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """A model of three grades, which the two marks in ``labels`` give. A quarter of the labels is held out."""
+    prose = F.when(F.col("toxic") == 0, CLEAN_PROSE).when(F.col("toxic") == 1, PROSE)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, prose)
+    ratings = _training_labels(spark, data_dir).withColumn("grade", grade)
+    return quality.fit_quality(read_table(spark, data_dir, "documents"), ratings, n_grades=CLEAN_PROSE + 1)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of what ``labels`` marks as toxic. A quarter of the labels is held out."""
+    return toxicity.fit_on_documents(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+
+
 def statement(name: str) -> str:
     """DuckDB SQL that restates a result, or the part of it that SQL can express, from ``<name>.sql``."""
     return Path(__file__).with_name(f"{name}.sql").read_text()
@@ -62,3 +103,12 @@ def statement(name: str) -> str:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~_held_out(folds=4))
+
+
+def _held_out(folds: int) -> Column:
+    """One of so many folds of the documents, which depends on nothing but their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
