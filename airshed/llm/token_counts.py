@@ -24,8 +24,9 @@ from airshed.llm.batches import bounds_of
 from airshed.llm.text import or_empty
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies of the GPT-2 kind cut a text before merging.
-SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level BPE vocabularies of the GPT-2 kind cut a text before merging. Taking white space 64 characters at a
+# time changes no match, but keeps a run of millions from overflowing the stack of the regular expression engine.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{64})*\s+(?!\S)|\s+"
 
 _SECTION_FIELDS = ("start", "stop", "n_tokens", "n_crossing")
 _SECTION = pa.struct([(name, pa.int64()) for name in _SECTION_FIELDS])
@@ -104,9 +105,10 @@ class _Encoder:
 
     def __init__(self, counter: TokenCounter):
         self._rule = counter.rule
-        self._encoding = tiktoken.Encoding("", pat_str=counter.pattern, mergeable_ranks=counter.ranks, special_tokens={})
+        ranks = counter.ranks
+        self._encoding = tiktoken.Encoding("counter", pat_str=counter.pattern, mergeable_ranks=ranks, special_tokens={})
         self._token_bytes = np.zeros(self._encoding.n_vocab, np.int64)
-        self._token_bytes[list(counter.ranks.values())] = list(map(len, counter.ranks))
+        self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def count_all(self, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
         """The counts of each text ``i``, whose sections are those from ``rows[i]`` to ``rows[i + 1]``."""
