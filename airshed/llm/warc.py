@@ -94,9 +94,9 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = 2**28) -
     segments = _flat_map(files, lambda file: filter(_is_segment, _stored_records(**file)), _STORED)
     rejoined = _reassemble(materialize(segments, "warc-segments"), max_record_bytes)
     restored = _flat_map(rejoined, lambda record: [_decoded(record)], _DECODED)
-    names = {"record_id": "warc-record-id", "record_type": "warc-type", "url": "warc-target-uri"}
     records = _flat_map(files, whole_records, _DECODED).unionByName(restored)
-    return records.select(*(_header(field).alias(name) for name, field in names.items()), "*")
+    named = _origin().alias("record_id"), _header("warc-type").alias("record_type")
+    return records.select(*named, _header("warc-target-uri").alias("url"), "*")
 
 
 def page_index(records: DataFrame) -> DataFrame:
@@ -198,7 +198,7 @@ def _reassemble(stored: DataFrame, max_record_bytes: int) -> DataFrame:
     """One row per origin, with the file and headers of its first segment, and its whole block or its problem."""
     segments = stored.withColumns(
         {
-            "origin": F.coalesce(_header("warc-segment-origin-id"), _header("warc-record-id"), F.lit("")),
+            "origin": F.coalesce(_origin(), F.lit("")),
             "number": F.coalesce(_header("warc-segment-number").try_cast("bigint"), F.lit(0)),
             "total": _header("warc-segment-total-length").try_cast("bigint"),
         }
@@ -244,6 +244,11 @@ def _header(name: str) -> Column:
     return F.col("headers")[name]
 
 
+def _origin() -> Column:
+    """The id of the record that a stored one is, or is a segment of."""
+    return F.coalesce(_header("warc-segment-origin-id"), _header("warc-record-id"))
+
+
 def _flat_map(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: pa.Schema) -> DataFrame:
     """Turn each row into any number of others, holding only a few megabytes of them at a time."""
 
