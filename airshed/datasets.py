@@ -1,11 +1,11 @@
 """How deliveries are named: one archive ``<period>_<token>_<year>.zip`` per pollutant group and year."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.values import mapped
+from airshed.functions.values import any_of, mapped
 from airshed.periods import Period
 
 ALL_GROUPS = "ALL"
@@ -76,6 +76,23 @@ def select_datasets(
     return tagged.where(keep)
 
 
+def select_archives(
+    archives: DataFrame,
+    period: Period | str | None = None,
+    groups: Sequence[str] | str | None = None,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
+    """Tag the archives and keep those of ``select_datasets``, by tests that a scan can also apply to the path."""
+    path = F.col("file_path")
+    named = path.endswith(".zip") if years is None else any_of(path.endswith(f"_{int(year):04}.zip") for year in years)
+    if groups is not None:
+        prefix = "" if period is None else Period(period)
+        named &= any_of(path.contains(f"{prefix}_{GROUP_TOKENS[group]}_") for group in parse_groups(groups))
+    elif period is not None:
+        named &= path.contains(f"{Period(period)}_")
+    return select_datasets(tag_archives(archives.where(named)), period, groups, years)
+
+
 def _tagged(files: DataFrame, pattern: str) -> DataFrame:
     name = F.substring_index("file_path", "/", -1)
     period, token, year = (F.nullif(F.regexp_extract(name, pattern, part), F.lit("")) for part in (1, 2, 3))

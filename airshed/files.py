@@ -2,10 +2,10 @@
 
 import io
 import re
-import string
 from typing import BinaryIO
 from urllib.parse import quote
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -21,7 +21,7 @@ class StoragePath:
 
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
-        return self._storage.makeQualified(self._path).toUri().toString()
+        return self._storage.makeQualified(self._path).toString()
 
     def exists(self) -> bool:
         return self._storage.exists(self._path)
@@ -32,6 +32,10 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._storage.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._storage.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         self._storage.mkdirs(self._path)
 
@@ -48,10 +52,40 @@ class StoragePath:
 
 def arrow_storage(uri: str) -> tuple[FileSystem, str]:
     """How a task reaches a URI: one of Arrow's file systems (local, HDFS, S3, GCS, Azure) and the path within it."""
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe=string.punctuation)))
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(uri, safe="/:@")))
 
 
 def open_in_task(uri: str) -> BinaryIO:
     """A file of any size as a seekable stream."""
     storage, path = arrow_storage(uri)
-    return io.BufferedReader(storage.open_input_file(path), _BUFFER_BYTES)
+    return io.BufferedReader(_StoredFile(storage.open_input_file(path)), _BUFFER_BYTES)
+
+
+class StorageError(Exception):
+    """Storage failed to deliver. That says nothing about the file, so the task must fail and be tried again."""
+
+
+class _StoredFile(io.RawIOBase):
+    """Decoders report corrupt content as ``OSError``, so errors of the storage are given a type of their own."""
+
+    def __init__(self, file: NativeFile):
+        self._file = file
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer) -> int:
+        try:
+            return self._file.readinto(buffer)
+        except OSError as error:
+            raise StorageError(str(error)) from error
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()

@@ -1,13 +1,13 @@
 """State, county and site codes, which senders write with or without leading zeros."""
 
-import operator
 import re
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from airshed.functions.values import any_of
+
 STATE_WIDTH, COUNTY_WIDTH, SITE_WIDTH = 2, 3, 4
 _FIPS = "[0-9]{1,3}"
 
@@ -44,8 +44,14 @@ def unpadded(code: Column) -> Column:
     return F.when(code != "", F.ltrim(code, F.lit("0")))
 
 
+def may_spell(code: Column, others: Iterable[int | str]) -> Column:
+    """A test that ``code`` passes if it equals one of the ``others`` but for leading zeros, as may a few more.
+
+    Parquet can evaluate it itself and skip row groups without a match.
+    """
+    return any_of(code.endswith(ending) for ending in sorted({str(other).lstrip("0") for other in others}))
+
+
 def code_in(code: Column, numbers: list[int]) -> Column:
     """Whether ``code`` spells one of ``numbers``, with any count of leading zeros."""
-    # Parquet can evaluate the suffix tests itself and skip row groups without a match.
-    ends_alike = reduce(operator.or_, (code.endswith(str(number)) for number in numbers), F.lit(False))
-    return ends_alike & unpadded(code).isin([str(number).lstrip("0") for number in numbers])
+    return may_spell(code, numbers) & unpadded(code).isin([str(number).lstrip("0") for number in numbers])

@@ -1,6 +1,8 @@
 """Small expressions on numbers and labels."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +23,8 @@ def is_finite(number: Column) -> Column:
 def mapped(key: Column, mapping: Mapping[str, str]) -> Column:
     """Look ``key`` up in a short literal mapping; null if it isn't there."""
     return F.try_element_at(F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair)), key)
+
+
+def any_of(tests: Iterable[Column]) -> Column:
+    """Whether at least one test holds; false if there are none."""
+    return reduce(operator.or_, tests, F.lit(False))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.datasets import ALL_GROUPS, select_datasets, tag_archives
+from airshed.datasets import ALL_GROUPS, select_archives, select_datasets
 from airshed.operators.readings import MONITOR
 from airshed.periods import Period
 from airshed.scratch import new_folder
@@ -26,7 +26,7 @@ def ingest(
     years: Sequence[int] | None = None,
 ) -> DataFrame:
     """Load the archives of a period, groups and years, opening no others, and return their rows."""
-    store.load(select_datasets(tag_archives(archives), period, groups, years))
+    store.load(select_archives(archives, period, groups, years))
     start = ("date_local", "time_local") if period is Period.HOURLY else ("date_local",)
     return select_datasets(store.observations(), period, groups, years).select(
         "pollutant_group",
@@ -59,7 +59,7 @@ def daily_archive_ingest_by_group(
 
 def reissued_archive_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the first copy of each hourly file, then let each reissue replace all rows of its earlier copy."""
-    archives = select_datasets(tag_archives(_archives(spark, data_dir)), Period.HOURLY)
+    archives = select_archives(_archives(spark, data_dir), Period.HOURLY)
     store = _store(spark, out_dir)
     store.load(archives)
     store.refresh(archives)
@@ -72,7 +72,7 @@ def archive_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Unpack the archives of all pollutant groups into CSV files, once each, and report on every archive."""
     archives = _archives(spark, data_dir)
     files = ExtractedFiles(spark, out_dir or new_folder(spark, "extracted"))
-    files.extract(select_datasets(tag_archives(archives), groups=ALL_GROUPS))
+    files.extract(select_archives(archives, groups=ALL_GROUPS))
     return files.report(archives)
 
 

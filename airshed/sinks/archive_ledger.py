@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.operators.joins import broadcast_if_small
-from airshed.scratch import materialize
 from airshed.sinks.commits import Commits
-from airshed.sources.archives import COPY, inspect_archives
+from airshed.sources.archives import COPY, inspect_archives, only_copies
 
 _ENTRIES = """
     file_path string, archive_id bigint, status string, csv_members int, csv_bytes bigint, replaces bigint"""
@@ -45,23 +44,26 @@ class ArchiveLedger:
         """Enter the unseen archives, and call ``process`` with those to take and the folder of the commit.
 
         A path's first complete copy is taken; with ``reissues`` its last, even if an earlier one was taken.
-        The entries and whatever ``process`` writes to the folder come into force together.
+        The entries and whatever ``process`` writes to the folder come into force together. Which archives are
+        unseen is settled from their paths and ids alone.
         """
         seen = self.entries()
-        unseen = archives.join(broadcast_if_small(seen.select(*COPY)), list(COPY), "left_anti")
-        findings = materialize(inspect_archives(unseen), "archive-findings")
-        candidates = findings.where("is_complete").select(*_FACTS)
-        if reissues:
-            candidates = candidates.union(seen.where(F.col("status") == Status.ALREADY_PRESENT).select(*_FACTS))
-        winners = _winners(candidates, _current(seen), reissues)
-        if findings.isEmpty() and winners.isEmpty():
+        new_copies = archives.select(*COPY).join(broadcast_if_small(seen.select(*COPY)), list(COPY), "left_anti")
+        unseen = only_copies(archives, new_copies)
+        passed_over = seen.where(F.lit(reissues) & (F.col("status") == Status.ALREADY_PRESENT)).select(*_FACTS)
+        if unseen is None and _winners(passed_over, _current(seen), reissues).isEmpty():
             return
-        status = F.when(F.col("is_complete"), Status.ALREADY_PRESENT.value).otherwise(Status.UNREADABLE.value)
-        others = findings.join(winners, list(COPY), "left_anti").select(*_FACTS, status.alias("status"))
         with self.commits.new() as folder:
+            findings = inspect_archives(archives.limit(0) if unseen is None else unseen)
+            findings.write.parquet(f"{folder}/table=findings")
+            findings = self.commits.read([f"{folder}/table=findings"], findings.schema)
+            candidates = findings.where("is_complete").select(*_FACTS).union(passed_over)
+            winners = _winners(candidates, _current(seen), reissues)
+            status = F.when(F.col("is_complete"), Status.ALREADY_PRESENT.value).otherwise(Status.UNREADABLE.value)
+            others = findings.join(winners, list(COPY), "left_anti").select(*_FACTS, status.alias("status"))
             winners.unionByName(others, allowMissingColumns=True).write.parquet(f"{folder}/table=archives")
-            taken = self._read(folder).where(F.col("status") == Status.TAKEN).select(*COPY)
-            process(archives.join(broadcast_if_small(taken), list(COPY), "left_semi"), folder)
+            taken = only_copies(archives, self._read(folder).where(F.col("status") == Status.TAKEN))
+            process(archives.limit(0) if taken is None else taken, folder)
 
     def _read(self, *folders: str) -> DataFrame:
         return self.commits.read([f"{folder}/table=archives" for folder in folders], _ENTRIES).drop("commit")

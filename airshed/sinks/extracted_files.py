@@ -1,11 +1,10 @@
 """A folder of the CSV files that archives hold, byte for byte, for tools that can't read archives."""
 
-import io
-import re
 import shutil
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
+from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,10 +12,10 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.datasets import csv_name, select_datasets, tag_archives
-from airshed.files import StoragePath
+from airshed.datasets import csv_name, select_archives, tag_archives
+from airshed.files import StoragePath, arrow_storage
 from airshed.sinks.archive_ledger import ArchiveLedger, Status
-from airshed.sources.archives import BLOCK_BYTES, COPY, archive_rows, members
+from airshed.sources.archives import BLOCK_BYTES, COPY, archive_rows, members, with_content
 
 
 class ExtractedFiles:
@@ -34,7 +33,7 @@ class ExtractedFiles:
     def extract(self, archives: DataFrame) -> None:
         """Unpack the first complete copy of each path, skipping what earlier runs have unpacked."""
         self._csv_path.make_folder()
-        self._ledger.take(select_datasets(tag_archives(archives)), self._write_members, reissues=False)
+        self._ledger.take(select_archives(archives), self._write_members, reissues=False)
 
     def report(self, archives: DataFrame) -> DataFrame:
         """What became of each archive. One that was never considered has the status ``bad_name``."""
@@ -48,21 +47,24 @@ class ExtractedFiles:
         )
 
     def _write_members(self, archives: DataFrame, commit_folder: str) -> None:
-        uri = re.sub("^s3a:", "s3:", self._csv_path.uri())
+        uri = self._csv_path.uri()
 
         def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage, root = FileSystem.from_uri(uri)
+            storage, root = arrow_storage(uri)
             for batch in batches:
-                rows = archive_rows(batch)
-                paths = [path for row, content in rows for path in _unpack(content, storage, root, **row)]
+                paths = [
+                    path
+                    for row, file in archive_rows(batch)
+                    for path in _unpack(file, storage, root, row["file_path"], row["name"])
+                ]
                 yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
-        named = archives.select("file_path", csv_name().alias("name"), "zip_bytes")
+        named = with_content(archives, csv_name().alias("name"))
         named.mapInArrow(write, "path string").write.parquet(f"{commit_folder}/table=files")
 
 
-def _unpack(content: bytes, storage: FileSystem, root: str, file_path: str, name: str) -> Iterator[str]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _unpack(file: IO[bytes], storage: FileSystem, root: str, file_path: str, name: str) -> Iterator[str]:
+    with zipfile.ZipFile(file) as archive:
         for number, member in enumerate(members(archive), start=1):
             levels = (root, _sender_folder(file_path), f"member={number}" if number > 1 else "")
             folder = "/".join(filter(None, levels))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.datasets import select_datasets, tag_archives
+from airshed.datasets import select_archives, select_datasets, tag_archives
 from airshed.operators.joins import join_lookup
 from airshed.periods import Period
 from airshed.sinks.archive_ledger import ArchiveLedger, Status
@@ -11,10 +11,10 @@ from airshed.sources.archives import COPY, block_lines, text_blocks
 from airshed.sources.csv_observations import FIELDS, WRONG_FIELD_COUNT, parse_lines, with_column_places
 
 _DATASET = ("time_average", "pollutant_group", "year")
-_TYPED = ("site_id", *(name for name, _, _ in FIELDS))
+_TYPED = ("site_id", *(name for name, _, _ in FIELDS), "received_at")
 _LINES = f"""
     file_path string, archive_id bigint, member string, line_no bigint, line_text string, site_id string,
-    {", ".join(f"{name} {kind}" for name, kind, _ in FIELDS)},
+    {", ".join(f"{name} {kind}" for name, kind, _ in FIELDS)}, received_at timestamp_ntz,
     outcome string, time_average string, pollutant_group string, year int"""
 _LOADED = "loaded"
 
@@ -27,11 +27,11 @@ class ObservationStore:
 
     def load(self, archives: DataFrame) -> None:
         """Load the first complete copy of each conventionally named path that isn't loaded yet."""
-        self.ledger.take(select_datasets(tag_archives(archives)), _write_lines, reissues=False)
+        self.ledger.take(select_archives(archives), _write_lines, reissues=False)
 
     def refresh(self, archives: DataFrame) -> None:
         """Load the last complete copy of each path, in place of all rows of an earlier one."""
-        self.ledger.take(select_datasets(tag_archives(archives)), _write_lines, reissues=True)
+        self.ledger.take(select_archives(archives), _write_lines, reissues=True)
 
     def observations(self, period: Period | str | None = None) -> DataFrame:
         """The rows of one period or of both. Filters on ``pollutant_group`` and ``year`` skip whole files."""
@@ -61,13 +61,18 @@ class ObservationStore:
         return join_lookup(lines.where(F.col("outcome") == outcome), self.ledger.replaced(), COPY, "left_anti")
 
 
-def _write_lines(archives: DataFrame, folder: str) -> None:
+def archive_lines(archives: DataFrame) -> DataFrame:
+    """The parsed data lines of complete archives, tagged by name and ``received_at`` when the archive was fetched."""
     # Inflating an archive takes one task, but parsing is most of the work. The shuffle gathers the small archives of a
     # dataset and spreads large ones in pieces, which grow with the archive so that few small files come of them.
     blocks = tag_archives(text_blocks(archives)).withColumn("piece", F.floor(F.sqrt("block_no")))
-    spread = blocks.hint("rebalance", *_DATASET, "piece")
+    spread = blocks.hint("rebalance", *_DATASET, "piece").withColumnRenamed("fetched_at", "received_at")
+    return parse_lines(block_lines(with_column_places(spread)))
+
+
+def _write_lines(archives: DataFrame, folder: str) -> None:
     fits = F.col("fits_header")
-    lines = parse_lines(block_lines(with_column_places(spread))).select(
+    lines = archive_lines(archives).select(
         *COPY,
         *(F.when(~fits, F.col(name)).alias(name) for name in ("member", "line_no", "line_text")),
         *_TYPED,

@@ -1,6 +1,8 @@
-"""Zip archives, held as rows with ``file_path``, ``archive_id`` and ``zip_bytes``.
+"""Zip archives, as rows with ``file_path``, ``archive_id`` and ``fetched_at``.
 
-Spark can't inflate a zip, so that much happens in Python, as a stream: no member is ever held whole.
+A table of fetched archives holds their ``zip_bytes`` too. Without that column the path names a file in storage, which
+is opened only by the task that needs it. Spark can't inflate a zip, so that much happens in Python, as a stream: no
+member is ever held whole.
 """
 
 import io
@@ -11,10 +13,13 @@ from collections.abc import Iterable, Iterator
 from typing import IO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from airshed.files import open_in_task
+from airshed.operators.joins import broadcast_if_small
+
 # A path can be fetched many times; of two copies the later has the greater id.
 COPY = ("file_path", "archive_id")
 BLOCK_BYTES = 2**20
@@ -27,6 +32,7 @@ _FINDINGS = pa.schema(
 _BLOCKS = pa.schema(
     [
         *_COPY_FIELDS,
+        ("fetched_at", pa.timestamp("us")),
         ("member", pa.string()),
         ("member_no", pa.int32()),
         ("block_no", pa.int32()),
@@ -35,7 +41,7 @@ _BLOCKS = pa.schema(
         ("text", pa.string()),
     ]
 )
-# What reading a cut, corrupt, encrypted or unusually compressed archive from memory can raise.
+# What reading a cut, corrupt, encrypted or unusually compressed archive can raise.
 _UNREADABLE = (
     zipfile.BadZipFile,
     zlib.error,
@@ -49,16 +55,31 @@ _UNREADABLE = (
 
 
 def read_zip_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The zip files under a folder, of up to 2 GB each. A file that has changed is a later copy of its path."""
+    """List the zip files under a folder, of any size, opening none. One that has changed is a later copy of its path.
+
+    ``fetched_at`` is the time of its last change, in UTC.
+    """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(schema)
-    return reader.load(folder, pathGlobFilter="*.zip", recursiveFileLookup=True).select(
-        F.unix_millis("modificationTime").alias("archive_id"),
-        F.col("path").alias("file_path"),
-        F.col("content").alias("zip_bytes"),
+    return reader.load(folder, pathGlobFilter="*.zip", recursiveFileLookup=True).selectExpr(
+        "unix_millis(modificationTime) AS archive_id",
+        "path AS file_path",
+        "TIMESTAMP_NTZ '1970-01-01' + make_dt_interval(0, 0, 0, unix_seconds(modificationTime)) AS fetched_at",
     )
 
 
+def only_copies(archives: DataFrame, copies: DataFrame) -> DataFrame | None:
+    """The archives that ``copies`` lists, or ``None`` if it lists none.
+
+    A join acts only once the bytes are read, so the range of their ids is also given to the scan.
+    """
+    first, last = copies.select(F.min("archive_id"), F.max("archive_id")).first()
+    if first is None:
+        return None
+    in_range = archives.where(F.col("archive_id").between(first, last))
+    return in_range.join(broadcast_if_small(copies.select(*COPY)), list(COPY), "left_semi")
+
+
 def inspect_archives(archives: DataFrame) -> DataFrame:
     """Say whether each archive ``is_complete``, and if so count its ``csv_members`` and their ``csv_bytes``.
 
@@ -67,10 +88,10 @@ def inspect_archives(archives: DataFrame) -> DataFrame:
 
     def inspect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            findings = [copy | _findings(content) for copy, content in archive_rows(batch)]
+            findings = [copy | _findings(file) for copy, file in archive_rows(batch)]
             yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
 
-    return archives.select(*COPY, "zip_bytes").mapInArrow(inspect, from_arrow_schema(_FINDINGS))
+    return with_content(archives).mapInArrow(inspect, from_arrow_schema(_FINDINGS))
 
 
 def text_blocks(archives: DataFrame, suffix: str = ".csv", block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -82,8 +103,8 @@ def text_blocks(archives: DataFrame, suffix: str = ".csv", block_bytes: int = BL
 
     def inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for copy, content in (row for batch in batches for row in archive_rows(batch)):
-            for block_no, block in enumerate(_archive_blocks(content, suffix, block_bytes)):
+        for copy, file in (row for batch in batches for row in archive_rows(batch)):
+            for block_no, block in enumerate(_archive_blocks(file, suffix, block_bytes)):
                 pending.append(copy | block | {"block_no": block_no})
                 size += len(block["text"]) + len(block["first_line"])
                 if size >= _BYTES_PER_BATCH:
@@ -91,7 +112,7 @@ def text_blocks(archives: DataFrame, suffix: str = ".csv", block_bytes: int = BL
                     pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, _BLOCKS)
 
-    return archives.select(*COPY, "zip_bytes").mapInArrow(inflate, from_arrow_schema(_BLOCKS))
+    return with_content(archives, "fetched_at").mapInArrow(inflate, from_arrow_schema(_BLOCKS))
 
 
 def block_lines(blocks: DataFrame) -> DataFrame:
@@ -112,19 +133,29 @@ def first_member_lines(archives: DataFrame, suffix: str = ".txt") -> DataFrame:
     return block_lines(blocks.withColumns(from_the_top)).select(*COPY, "line_no", "line_text")
 
 
-def archive_rows(batch: pa.RecordBatch) -> Iterator[tuple[dict, bytes | None]]:
-    """Each row's other columns and its ``zip_bytes``, copying one archive at a time."""
-    for row, content in zip(batch.drop_columns("zip_bytes").to_pylist(), batch["zip_bytes"], strict=True):
-        yield row, content.as_py()
+def with_content(archives: DataFrame, *columns: str | Column) -> DataFrame:
+    """What ``archive_rows`` needs of each archive, and further ``columns`` for it to pass on."""
+    return archives.select(*COPY, *columns, *({"zip_bytes"} & set(archives.columns)))
+
+
+def archive_rows(batch: pa.RecordBatch) -> Iterator[tuple[dict, IO[bytes]]]:
+    """Each row's other columns and its content, which stays open until the next row is asked for."""
+    if "zip_bytes" in batch.column_names:
+        for row, content in zip(batch.drop_columns("zip_bytes").to_pylist(), batch["zip_bytes"], strict=True):
+            yield row, io.BytesIO(content.as_py() or b"")
+    else:
+        for row in batch.to_pylist():
+            with open_in_task(row["file_path"]) as file:
+                yield row, file
 
 
 def members(archive: zipfile.ZipFile, suffix: str = ".csv") -> list[zipfile.ZipInfo]:
     return [member for member in archive.infolist() if member.filename.endswith(suffix)]
 
 
-def _findings(content: bytes | None) -> dict:
+def _findings(file: IO[bytes]) -> dict:
     try:
-        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+        with zipfile.ZipFile(file) as archive:
             for member in archive.infolist():
                 with archive.open(member) as stream:
                     while stream.read(BLOCK_BYTES):
@@ -135,8 +166,8 @@ def _findings(content: bytes | None) -> dict:
     return {"is_complete": True, "csv_members": len(sizes), "csv_bytes": sum(sizes)}
 
 
-def _archive_blocks(content: bytes, suffix: str, block_bytes: int) -> Iterator[dict]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def _archive_blocks(file: IO[bytes], suffix: str, block_bytes: int) -> Iterator[dict]:
+    with zipfile.ZipFile(file) as archive:
         for member_no, member in enumerate(members(archive, suffix)):
             with archive.open(member) as stream:
                 for block in _member_blocks(stream, block_bytes):
