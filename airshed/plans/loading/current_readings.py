@@ -59,9 +59,12 @@ class CurrentReadings:
 def reading_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, first_load: str = "2011-07-15"
 ) -> DataFrame:
-    """Build the table from what had arrived before the date ``first_load``, then merge in the rest."""
+    """Build the table from what had arrived before the date ``first_load``, then merge in the rest.
+
+    A row whose time of arrival is unknown belongs to the rest, and yields to any other for its monitor and start.
+    """
     readings = Tables(spark, data_dir).readings(Period.HOURLY)
-    is_early = F.col("received_at") < F.lit(first_load).cast("timestamp_ntz")
+    is_early = (F.col("received_at") < F.lit(first_load).cast("timestamp_ntz")).eqNullSafe(True)
     table = CurrentReadings(spark, out_dir or new_folder(spark, "current-readings"))
     table.merge(readings.where(is_early))
     table.merge(readings.where(~is_early))

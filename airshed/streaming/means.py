@@ -36,13 +36,13 @@ def site_means_job(readings: DataFrame, catalog: Catalog, folder: str) -> Stream
 def state_days_job(readings: DataFrame, catalog: Catalog, folder: str, closes_after_hours: int = 48) -> StreamJob:
     """Daily state ``figures`` that close so many hours after the date begins, and the ``late_rows``.
 
-    Lateness is judged by each row's own ``received_at``. A watermark would judge by how rows fall into batches,
-    so that a replay could publish other figures.
+    Lateness is judged by each row's own ``received_at``, and a row without one is on time. A watermark would judge by
+    how rows fall into batches, so that a replay could publish other figures.
     """
     closing = F.col("obs_date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.lit(closes_after_hours))
     is_late = F.col("is_late")
     rows = concentrations(readings, catalog).withColumns(
-        {"state_code": F.col("state_fips"), "is_late": F.col("received_at") > closing}
+        {"state_code": F.col("state_fips"), "is_late": (F.col("received_at") > closing).eqNullSafe(True)}
     )
     key = ("state_code", "parameter_code", "obs_date")
     on_time = F.when(~is_late, F.col("value"))

@@ -4,5 +4,5 @@ SELECT
     count(*) FILTER (NOT on_time) AS n_late,
     avg(ugm3) FILTER (on_time) AS mean_value,
     max(ugm3) FILTER (on_time) AS max_value
-FROM (SELECT *, received_at <= obs_date + INTERVAL 48 HOUR AS on_time FROM hourly)
+FROM (SELECT *, coalesce(received_at <= obs_date + INTERVAL 48 HOUR, true) AS on_time FROM hourly)
 GROUP BY ALL
