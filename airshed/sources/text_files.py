@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.large_groups import number_rows
 from airshed.sources.schemas import STATE_CODES
 
 
@@ -24,6 +25,12 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], glob: str = "*")
     return lines.where("line_text != ''")
 
 
+def counted_lines(lines: DataFrame, *first_by: str) -> DataFrame:
+    """Replace ``line_no`` by a count from 1, in the order of the columns ``first_by`` and then of the lines."""
+    numbered = number_rows(lines.withColumn("all", F.lit(0)), ["all"], [*first_by, "line_no"])
+    return numbered.withColumn("line_no", F.col("row_no")).select(lines.columns)
+
+
 def read_states(spark: SparkSession, path: str) -> DataFrame:
     """A headerless CSV file of abbreviation, FIPS code and name."""
     return spark.read.csv(path, STATE_CODES)

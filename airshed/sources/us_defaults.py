@@ -1,7 +1,6 @@
 """Lookup tables for United States data, for callers who bring none of their own."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -59,31 +58,144 @@ LONG_LABELS = {
     "Nanograms/cubic meter (25 C)": "ng/m3",
 }
 
-# FIPS code, abbreviation and name of the states and territories.
-STATES = """
-    01 AL Alabama; 02 AK Alaska; 04 AZ Arizona; 05 AR Arkansas; 06 CA California; 08 CO Colorado; 09 CT Connecticut;
-    10 DE Delaware; 11 DC District of Columbia; 12 FL Florida; 13 GA Georgia; 15 HI Hawaii; 16 ID Idaho;
-    17 IL Illinois; 18 IN Indiana; 19 IA Iowa; 20 KS Kansas; 21 KY Kentucky; 22 LA Louisiana; 23 ME Maine;
-    24 MD Maryland; 25 MA Massachusetts; 26 MI Michigan; 27 MN Minnesota; 28 MS Mississippi; 29 MO Missouri;
-    30 MT Montana; 31 NE Nebraska; 32 NV Nevada; 33 NH New Hampshire; 34 NJ New Jersey; 35 NM New Mexico;
-    36 NY New York; 37 NC North Carolina; 38 ND North Dakota; 39 OH Ohio; 40 OK Oklahoma; 41 OR Oregon;
-    42 PA Pennsylvania; 44 RI Rhode Island; 45 SC South Carolina; 46 SD South Dakota; 47 TN Tennessee; 48 TX Texas;
-    49 UT Utah; 50 VT Vermont; 51 VA Virginia; 53 WA Washington; 54 WV West Virginia; 55 WI Wisconsin;
-    56 WY Wyoming; 60 AS American Samoa; 66 GU Guam; 72 PR Puerto Rico; 78 VI Virgin Islands"""
-
-# Shared borders. Each is listed once and holds both ways.
-BORDERS = """
-    AL: FL GA MS TN; AR: LA MO MS OK TN TX; AZ: CA CO NM NV UT; CA: NV OR; CO: KS NE NM OK UT WY; CT: MA NY RI;
-    DC: MD VA; DE: MD NJ PA; FL: GA; GA: NC SC TN; IA: IL MN MO NE SD WI; ID: MT NV OR UT WA WY; IL: IN KY MO WI;
-    IN: KY MI OH; KS: MO NE OK; KY: MO OH TN VA WV; LA: MS TX; MA: NH NY RI VT; MD: PA VA WV; ME: NH; MI: OH WI;
-    MN: ND SD WI; MO: NE OK TN; MS: TN; MT: ND SD WY; NC: SC TN VA; ND: SD; NE: SD WY; NH: VT; NJ: NY PA;
-    NM: OK TX UT; NV: OR UT; NY: PA VT; OH: PA WV; OK: TX; OR: WA; PA: WV; SD: WY; TN: VA; UT: WY; VA: WV"""
+# Abbreviation, FIPS code and name of the states and territories.
+STATES = [
+    ("AL", "01", "ALABAMA"),
+    ("AK", "02", "ALASKA"),
+    ("AZ", "04", "ARIZONA"),
+    ("AR", "05", "ARKANSAS"),
+    ("CA", "06", "CALIFORNIA"),
+    ("CO", "08", "COLORADO"),
+    ("CT", "09", "CONNECTICUT"),
+    ("DE", "10", "DELAWARE"),
+    ("DC", "11", "DISTRICT OF COLUMBIA"),
+    ("FL", "12", "FLORIDA"),
+    ("GA", "13", "GEORGIA"),
+    ("HI", "15", "HAWAII"),
+    ("ID", "16", "IDAHO"),
+    ("IL", "17", "ILLINOIS"),
+    ("IN", "18", "INDIANA"),
+    ("IA", "19", "IOWA"),
+    ("KS", "20", "KANSAS"),
+    ("KY", "21", "KENTUCKY"),
+    ("LA", "22", "LOUISIANA"),
+    ("ME", "23", "MAINE"),
+    ("MD", "24", "MARYLAND"),
+    ("MA", "25", "MASSACHUSETTS"),
+    ("MI", "26", "MICHIGAN"),
+    ("MN", "27", "MINNESOTA"),
+    ("MS", "28", "MISSISSIPPI"),
+    ("MO", "29", "MISSOURI"),
+    ("MT", "30", "MONTANA"),
+    ("NE", "31", "NEBRASKA"),
+    ("NV", "32", "NEVADA"),
+    ("NH", "33", "NEW HAMPSHIRE"),
+    ("NJ", "34", "NEW JERSEY"),
+    ("NM", "35", "NEW MEXICO"),
+    ("NY", "36", "NEW YORK"),
+    ("NC", "37", "NORTH CAROLINA"),
+    ("ND", "38", "NORTH DAKOTA"),
+    ("OH", "39", "OHIO"),
+    ("OK", "40", "OKLAHOMA"),
+    ("OR", "41", "OREGON"),
+    ("PA", "42", "PENNSYLVANIA"),
+    ("RI", "44", "RHODE ISLAND"),
+    ("SC", "45", "SOUTH CAROLINA"),
+    ("SD", "46", "SOUTH DAKOTA"),
+    ("TN", "47", "TENNESSEE"),
+    ("TX", "48", "TEXAS"),
+    ("UT", "49", "UTAH"),
+    ("VT", "50", "VERMONT"),
+    ("VA", "51", "VIRGINIA"),
+    ("WA", "53", "WASHINGTON"),
+    ("WV", "54", "WEST VIRGINIA"),
+    ("WI", "55", "WISCONSIN"),
+    ("WY", "56", "WYOMING"),
+    ("AS", "60", "AMERICAN SAMOA"),
+    ("GU", "66", "GUAM"),
+    ("PR", "72", "PUERTO RICO"),
+    ("VI", "78", "VIRGIN ISLANDS"),
+]
+
+# The states with which each shares a border.
+BORDERS = {
+    "AL": ["FL", "GA", "MS", "TN"],
+    "AR": ["LA", "MO", "MS", "OK", "TN", "TX"],
+    "AZ": ["CA", "CO", "NM", "NV", "UT"],
+    "CA": ["AZ", "NV", "OR"],
+    "CO": ["AZ", "KS", "NE", "NM", "OK", "UT", "WY"],
+    "CT": ["MA", "NY", "RI"],
+    "DC": ["MD", "VA"],
+    "DE": ["MD", "NJ", "PA"],
+    "FL": ["AL", "GA"],
+    "GA": ["AL", "FL", "NC", "SC", "TN"],
+    "IA": ["IL", "MN", "MO", "NE", "SD", "WI"],
+    "ID": ["MT", "NV", "OR", "UT", "WA", "WY"],
+    "IL": ["IA", "IN", "KY", "MO", "WI"],
+    "IN": ["IL", "KY", "MI", "OH"],
+    "KS": ["CO", "MO", "NE", "OK"],
+    "KY": ["IL", "IN", "MO", "OH", "TN", "VA", "WV"],
+    "LA": ["AR", "MS", "TX"],
+    "MA": ["CT", "NH", "NY", "RI", "VT"],
+    "MD": ["DC", "DE", "PA", "VA", "WV"],
+    "ME": ["NH"],
+    "MI": ["IN", "OH", "WI"],
+    "MN": ["IA", "ND", "SD", "WI"],
+    "MO": ["AR", "IA", "IL", "KS", "KY", "NE", "OK", "TN"],
+    "MS": ["AL", "AR", "LA", "TN"],
+    "MT": ["ID", "ND", "SD", "WY"],
+    "NC": ["GA", "SC", "TN", "VA"],
+    "ND": ["MN", "MT", "SD"],
+    "NE": ["CO", "IA", "KS", "MO", "SD", "WY"],
+    "NH": ["MA", "ME", "VT"],
+    "NJ": ["DE", "NY", "PA"],
+    "NM": ["AZ", "CO", "OK", "TX", "UT"],
+    "NV": ["AZ", "CA", "ID", "OR", "UT"],
+    "NY": ["CT", "MA", "NJ", "PA", "VT"],
+    "OH": ["IN", "KY", "MI", "PA", "WV"],
+    "OK": ["AR", "CO", "KS", "MO", "NM", "TX"],
+    "OR": ["CA", "ID", "NV", "WA"],
+    "PA": ["DE", "MD", "NJ", "NY", "OH", "WV"],
+    "RI": ["CT", "MA"],
+    "SC": ["GA", "NC"],
+    "SD": ["IA", "MN", "MT", "ND", "NE", "WY"],
+    "TN": ["AL", "AR", "GA", "KY", "MO", "MS", "NC", "VA"],
+    "TX": ["AR", "LA", "NM", "OK"],
+    "UT": ["AZ", "CO", "ID", "NM", "NV", "WY"],
+    "VA": ["DC", "KY", "MD", "NC", "TN", "WV"],
+    "VT": ["MA", "NH", "NY"],
+    "WA": ["ID", "OR"],
+    "WI": ["IA", "IL", "MI", "MN"],
+    "WV": ["KY", "MD", "OH", "PA", "VA"],
+    "WY": ["CO", "ID", "MT", "NE", "SD", "UT"],
+}
 
 # The nearby states that a state's extended neighbourhood adds to its borders. These hold one way only.
-NEARBY = """
-    CA: ID UT; CT: ME NH VT; DC: KY NC TN WV; DE: DC VA; FL: MS SC; KY: DC; LA: AL OK; ME: CT MA NY RI VT; MI: IL PA;
-    MN: IL NE; NC: DC; ND: IA NE WY; NH: CT NY RI; NJ: CT DC VA; OR: MT; RI: ME NH NY VT; SC: AL DC KY TN VA; TN: DC;
-    TX: CO KS MO; VT: CT ME RI; WA: CA MT NV; WI: IN; WV: DC"""
+NEARBY = {
+    "CA": ["ID", "UT"],
+    "CT": ["ME", "NH", "VT"],
+    "DC": ["KY", "NC", "TN", "WV"],
+    "DE": ["DC", "VA"],
+    "FL": ["MS", "SC"],
+    "KY": ["DC"],
+    "LA": ["AL", "OK"],
+    "ME": ["CT", "MA", "NY", "RI", "VT"],
+    "MI": ["IL", "PA"],
+    "MN": ["IL", "NE"],
+    "NC": ["DC"],
+    "ND": ["IA", "NE", "WY"],
+    "NH": ["CT", "NY", "RI"],
+    "NJ": ["CT", "DC", "VA"],
+    "OR": ["MT"],
+    "RI": ["ME", "NH", "NY", "VT"],
+    "SC": ["AL", "DC", "KY", "TN", "VA"],
+    "TN": ["DC"],
+    "TX": ["CO", "KS", "MO"],
+    "VT": ["CT", "ME", "RI"],
+    "WA": ["CA", "MT", "NV"],
+    "WI": ["IN"],
+    "WV": ["DC"],
+}
 
 
 def catalog(spark: SparkSession) -> Catalog:
@@ -94,27 +206,20 @@ def catalog(spark: SparkSession) -> Catalog:
 
 
 def states(spark: SparkSession) -> DataFrame:
-    entries = (entry.split(maxsplit=2) for entry in STATES.split(";"))
-    return _table(spark, [(abbr, fips, name.upper()) for fips, abbr, name in entries], schemas.STATE_CODES)
+    return _table(spark, STATES, schemas.STATE_CODES)
 
 
 def adjacency_lines(spark: SparkSession) -> DataFrame:
     """Both neighbour lists, with each state's neighbours in alphabetical order."""
-    borders = {edge for pair in _edges(BORDERS) for edge in (pair, pair[::-1])}
-    neighbors = defaultdict(list)
-    for graph, edges in ((STRICT, borders), (EXTENDED, borders | set(_edges(NEARBY)))):
-        for state, neighbor in sorted(edges):
-            neighbors[graph, state].append(neighbor)
-    lines = [(graph, ",".join([state, *listed])) for (graph, state), listed in neighbors.items()]
+    extended = {state: sorted([*borders, *NEARBY.get(state, [])]) for state, borders in BORDERS.items()}
+    lines = [
+        (graph, ",".join([state, *neighbors]))
+        for graph, lists in ((STRICT, BORDERS), (EXTENDED, extended))
+        for state, neighbors in lists.items()
+    ]
     return _table(spark, [(number, *line) for number, line in enumerate(lines)], schemas.ADJACENCY_LINES)
 
 
-def _edges(listing: str) -> Iterator[tuple[str, str]]:
-    for entry in listing.split(";"):
-        state, neighbors = entry.split(":")
-        yield from ((state.strip(), neighbor) for neighbor in neighbors.split())
-
-
 def _table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
     """Going through Arrow gives a table whose size the planner knows, so that it can be broadcast."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
