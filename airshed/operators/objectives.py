@@ -28,6 +28,17 @@ def declared_fields(lines: DataFrame) -> Sequence[str]:
     return titles if set(titles) >= set(USUAL_FIELDS[2:]) else USUAL_FIELDS
 
 
+def in_usual_order(lines: DataFrame, titles: Sequence[str]) -> DataFrame:
+    """Rewrite the objective records and headers of a file whose fields are ``titles``, so that all files read alike."""
+    if tuple(titles[2:]) == USUAL_FIELDS[2:]:
+        return lines
+    text, fields = F.col("line_text"), F.split("line_text", r"\|")
+    moved = [fields[0], fields[1], *(fields[titles.index(title)] for title in USUAL_FIELDS[2:])]
+    rewritten = F.concat_ws("|", *moved, F.slice(fields, len(titles) + 1, F.size(fields)))
+    is_record = fields[0].isin(OBJECTIVE_RECORD, f"# {OBJECTIVE_RECORD}") & (F.size(fields) >= len(titles))
+    return lines.withColumn("line_text", F.when(is_record, rewritten).otherwise(text))
+
+
 def objective_records(lines: DataFrame, titles: Sequence[str] = USUAL_FIELDS) -> DataFrame:
     """Parse every objective record. ``reason`` says why one is unusable, and is null for the others."""
     fields = F.split("line_text", r"\|")

@@ -1,30 +1,45 @@
-"""Turning loaded archives into the folder of tables that the ready-made jobs read."""
+"""Turning fetched archives into the folder of tables that the ready-made jobs read."""
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.datasets import ALL_GROUPS, select_archives
+from airshed.operators.objectives import with_objective
+from airshed.operators.readings import MONITOR
 from airshed.periods import Period
-from airshed.session import run_together
+from airshed.scratch import new_folder
+from airshed.session import no_rows, run_together
 from airshed.sinks.commits import Commits
 from airshed.sinks.observation_store import ObservationStore
 from airshed.sources import us_defaults
-from airshed.sources.schemas import TABLES
+from airshed.sources.lookup_files import LookupFiles
+from airshed.sources.schemas import MONITOR_LINES, TABLES
+from airshed.sources.tables import Tables
 
 
-def write_input_tables(spark: SparkSession, store: ObservationStore, out_dir: str) -> str:
-    """Write the store's observations and the default lookups to a new folder under ``out_dir``, and return it.
+def write_input_tables(
+    spark: SparkSession,
+    store: ObservationStore,
+    out_dir: str,
+    monitor_lines: DataFrame | None = None,
+    lookups: LookupFiles = LookupFiles(),
+) -> str:
+    """Write the store's observations, the metadata and the lookups to a new folder under ``out_dir``, and return it.
 
-    Columns that the store doesn't keep, such as ``received_at``, are null.
+    A reading was ``received_at`` the time its archive was fetched. Free text that no job uses, such as remarks, is
+    null. Without metadata ``monitor_lines`` is empty, so that no monitor has an objective.
     """
     catalog = us_defaults.catalog(spark)
     tables = {
         **{f"{period}_obs": store.observations(period) for period in Period},
+        "monitor_lines": no_rows(spark, MONITOR_LINES) if monitor_lines is None else monitor_lines,
         "pollutants": catalog.pollutants,
         "unit_labels": catalog.units,
-        "state_codes": us_defaults.states(spark),
-        "adjacency_lines": us_defaults.adjacency_lines(spark),
+        "state_codes": lookups.states(spark),
+        "adjacency_lines": lookups.adjacency_lines(spark),
     }
 
     def write(name: str, folder: str) -> None:
@@ -33,3 +48,29 @@ def write_input_tables(spark: SparkSession, store: ObservationStore, out_dir: st
     with Commits(spark, out_dir).new() as folder:
         run_together(spark, *(partial(write, name, folder) for name in tables))
     return folder
+
+
+def loaded_monitors(tables: Tables) -> DataFrame:
+    """For each period and monitor: how many rows the tables hold, when they arrived, and the monitor's objective."""
+    monitors = tables.all_readings().groupBy("time_average", *MONITOR)
+    counts = monitors.agg(
+        F.count("*").alias("n_rows"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    return with_objective(counts, tables.objectives()).select(*counts.columns, "monitor_objective")
+
+
+def archives_to_input_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, lookups: LookupFiles = LookupFiles()
+) -> DataFrame:
+    """Turn fetched archives and the metadata file into a folder of input tables, and account for every monitor.
+
+    Archives are loaded once into ``<out_dir>/store``, which also holds what was quarantined. Each run publishes the
+    tables anew under ``<out_dir>/tables``.
+    """
+    fetched, out_dir = Tables(spark, data_dir), out_dir or new_folder(spark, "input-tables")
+    store = ObservationStore(spark, f"{out_dir}/store")
+    store.load(select_archives(fetched.read("source_archives"), groups=ALL_GROUPS))
+    folder = write_input_tables(spark, store, f"{out_dir}/tables", fetched.read("monitor_lines"), lookups)
+    return loaded_monitors(Tables(spark, folder))
