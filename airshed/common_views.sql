@@ -53,6 +53,16 @@ site_days AS (
     FROM daily
     GROUP BY ALL
 ),
+observed_cells AS (
+    SELECT
+        site_id, parameter_code, obs_date, avg(ugm3) AS observed,
+        floor(2 * max([longitude, latitude])[1])::INT AS cell_x, floor(2 * max([longitude, latitude])[2])::INT AS cell_y
+    FROM daily WHERE abs(longitude) <= 180 AND abs(latitude) <= 90 GROUP BY site_id, parameter_code, obs_date
+),
+model_cells AS (
+    SELECT parameter_code, obs_date, cell_x, cell_y, avg(value) AS model_value
+    FROM model_output SEMI JOIN pollutants USING (parameter_code) WHERE isfinite(value) AND value >= 0 GROUP BY ALL
+),
 objective_records AS (
     SELECT
         line_no,

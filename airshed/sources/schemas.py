@@ -16,6 +16,7 @@ ADJACENCY_LINES = "line_no bigint, graph_name string, line_text string"
 EXPORT_REQUESTS = """
     request_id bigint, time_average string, year_list array<int>, state_list array<string>,
     county_list array<string>, parameter_code string, pollutant_label string, target_unit string"""
+MODEL_OUTPUT = "run_id bigint, parameter_code string, obs_date date, cell_x int, cell_y int, value double"
 
 TABLES = {
     "hourly_obs": HOURLY_OBS,
@@ -27,4 +28,6 @@ TABLES = {
     "state_codes": STATE_CODES,
     "adjacency_lines": ADJACENCY_LINES,
     "export_requests": EXPORT_REQUESTS,
+    "speciation_obs": DAILY_OBS,
+    "model_output": MODEL_OUTPUT,
 }

@@ -50,6 +50,16 @@ def write_awkward_tables(spark: SparkSession, folder: Path) -> None:
     deliver(folder, "monitor_lines", list(enumerate(_MONITOR_LINES))[::-1])
     deliver(folder, "export_requests", [(number, *request) for number, request in enumerate(_REQUESTS)])
     deliver(folder, "source_archives", archive_rows(_archives())[::-1])
+    deliver(folder, "speciation_obs", [])
+    deliver(folder, "model_output", list(_model_output(chance)))
+
+
+def _model_output(chance: random.Random) -> Iterator[tuple]:
+    for _ in range(9000):
+        day = datetime.date(chance.choice((2010, 2011, 2012)), 1, 1) + datetime.timedelta(chance.randrange(58, 70))
+        cell = chance.choice((-164, -163, -160, -160, -159, -158)), chance.choice((61, 65, 65, 66, 67, 68))
+        value = chance.choice((None, math.nan, math.inf, -999.0, 0.0, *(chance.uniform(0, 60) for _ in range(9))))
+        yield chance.randrange(3), chance.choice(("88101", "42401", "43218", "99999")), day, *cell, value
 
 
 def _hourly(chance: random.Random) -> Iterator[dict]:
