@@ -25,6 +25,10 @@ class Catalog:
         """Only the pollutants that can be stated by volume."""
         return replace(self, pollutants=self.pollutants.where(F.col("k_factor").isNotNull()))
 
+    def parameters(self) -> list[str]:
+        """The catalogued parameter codes, for filters that a scan can apply."""
+        return sorted(row.parameter_code for row in self.pollutants.select("parameter_code").collect())
+
     def require(self, parameters: Iterable[str]) -> None:
         """Refuse parameter codes that aren't catalogued, whether or not any reading has them."""
         wanted = set(parameters)

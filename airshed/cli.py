@@ -1,27 +1,30 @@
 """The ``airshed`` command. Under ``spark-submit`` it takes the cluster's settings from there."""
 
 import argparse
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.datasets import ALL_GROUPS, select_datasets, tag_archives
+from airshed.datasets import ALL_GROUPS, select_archives
 from airshed.functions.units import Unit
 from airshed.jobs import all_jobs, purpose, writes_files
 from airshed.operators.geography import EXTENDED, GRAPHS, neighborhood_members, region_codes
 from airshed.operators.layouts import AMET_LOCATIONS, AMET_VALUES, LAYOUTS
-from airshed.operators.objectives import declared_fields, first_objectives
+from airshed.operators.objectives import declared_fields, first_objectives, in_usual_order
 from airshed.periods import Period
 from airshed.plans.exports.selected import ExportSettings, export_archives, export_csv_files
 from airshed.plans.loading.input_tables import write_input_tables
 from airshed.session import build_session
 from airshed.sinks.commits import Commits
 from airshed.sinks.extracted_files import ExtractedFiles
+from airshed.sinks.manifest import current_manifest, output_files
 from airshed.sinks.observation_store import ObservationStore
 from airshed.sources import us_defaults
 from airshed.sources.archives import first_member_lines, read_zip_files
-from airshed.sources.text_files import read_lines
+from airshed.sources.lookup_files import LookupFiles
+from airshed.sources.text_files import counted_lines, read_lines
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -47,6 +50,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--out", help="where to keep the job's files or its result; without it a sample is shown")
+    outputs = add("outputs", _outputs)
+    outputs.add_argument("--out", required=True, help="the folder that was exported to")
+    outputs.add_argument("name", nargs="?", help="an output's name, to print the paths of its files")
 
     export, ingest, extract = add("export", _export), add("ingest", _ingest), add("extract", _extract)
     source = export.add_mutually_exclusive_group(required=True)
@@ -69,7 +75,16 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--unit", choices=list(Unit), default=Unit.UG_M3)
     amet = [AMET_VALUES.name, AMET_LOCATIONS.name]
     export.add_argument("--layouts", nargs="+", choices=LAYOUTS, default=amet, metavar="LAYOUT", help="%(choices)s")
-    export.add_argument("--monitors", help="the metadata file with monitor objectives, as text or zipped")
+    for command in (export, ingest):
+        command.add_argument("--monitors", help="the metadata file with monitor objectives, as text or zipped")
+        command.add_argument("--state-file", help="your own states: CSV lines of abbreviation, FIPS code and name")
+        command.add_argument(
+            "--neighbor-files",
+            nargs="+",
+            default=[],
+            metavar="LIST=FILE",
+            help="your own extended or strict neighbour lists: lines of a state and its neighbours, with commas",
+        )
     export.add_argument("--strict", action="store_true", help="fail on a bad unit or time instead of setting it aside")
     export.add_argument("--legacy", action="store_true", help="reproduce the defects of earlier files")
     return parser
@@ -102,10 +117,11 @@ def _export(options: argparse.Namespace) -> None:
     spark = build_session()
     states = options.states
     if options.around is not None:
-        members = neighborhood_members(us_defaults.states(spark), us_defaults.adjacency_lines(spark))
+        lookups = _lookups(options)
+        members = neighborhood_members(lookups.states(spark), lookups.adjacency_lines(spark))
         states = region_codes(members, options.around, options.neighbors)
     settings = ExportSettings(
-        labels=dict(pollutant.partition("=")[::2] for pollutant in options.pollutants),
+        labels=_pairs(options.pollutants),
         period=options.period,
         groups=options.groups,
         years=options.years,
@@ -117,23 +133,41 @@ def _export(options: argparse.Namespace) -> None:
         strict=options.strict,
     )
     catalog = us_defaults.catalog(spark)
-    objectives = _objectives(spark, options.monitors) if options.monitors else None
+    objectives = first_objectives(_monitor_lines(spark, options.monitors)) if options.monitors else None
     if options.archives:
         export = export_archives(read_zip_files(spark, options.archives), catalog, settings, options.out, objectives)
     else:
         export = export_csv_files(spark, options.csv, catalog, settings, options.out, objectives)
+    for empty in sorted(export.manifest().where("n_rows = 0").select("label", "layout", "year").collect()):
+        print(f"No readings for {empty.layout} of {empty.label} in {empty.year or 'any year'}", file=sys.stderr)
     print(export.folder)
 
 
+def _outputs(options: argparse.Namespace) -> None:
+    """List the outputs of the current export run with their numbers of lines, or the files of one output."""
+    spark = build_session()
+    if options.name:
+        lines = output_files(spark, options.out, options.name)
+    else:
+        names = F.coalesce("output_name", F.format_string("%s/%s (%s)", "time_average", "label", "layout"))
+        outputs = current_manifest(spark, options.out).select(names, "n_rows").collect()
+        lines = [f"{name}\t{n_rows}" for name, n_rows in sorted(outputs)]
+    for line in lines:
+        print(line)
+
+
 def _ingest(options: argparse.Namespace) -> None:
     """Load new zip archives into typed tables."""
-    spark = build_session()
+    if not options.tables and (options.monitors or options.state_file or options.neighbor_files):
+        raise ValueError("Metadata and lookup files go into a folder of tables, so give --tables too")
+    spark, lookups = build_session(), _lookups(options)
     store = ObservationStore(spark, options.out)
     (store.refresh if options.refresh else store.load)(_chosen_archives(spark, options))
     totals = (F.sum(count).alias(count) for count in ("rows_loaded", "lines_rejected"))
     store.load_report().agg(F.count("*").alias("archives"), *totals).show()
     if options.tables:
-        print(write_input_tables(spark, store, options.tables))
+        lines = counted_lines(_monitor_lines(spark, options.monitors), "file_path") if options.monitors else None
+        print(write_input_tables(spark, store, options.tables, lines, lookups))
 
 
 def _extract(options: argparse.Namespace) -> None:
@@ -145,10 +179,17 @@ def _extract(options: argparse.Namespace) -> None:
 
 
 def _chosen_archives(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    archives = tag_archives(read_zip_files(spark, options.archives))
-    return select_datasets(archives, options.period, options.groups, options.years)
+    return select_archives(read_zip_files(spark, options.archives), options.period, options.groups, options.years)
 
 
-def _objectives(spark: SparkSession, path: str) -> DataFrame:
+def _monitor_lines(spark: SparkSession, path: str) -> DataFrame:
     lines = first_member_lines(read_zip_files(spark, path)) if path.endswith(".zip") else read_lines(spark, path)
-    return first_objectives(lines, declared_fields(lines))
+    return in_usual_order(lines, declared_fields(lines))
+
+
+def _lookups(options: argparse.Namespace) -> LookupFiles:
+    return LookupFiles(options.state_file, _pairs(options.neighbor_files))
+
+
+def _pairs(arguments: Sequence[str]) -> dict[str, str]:
+    return dict(argument.partition("=")[::2] for argument in arguments)

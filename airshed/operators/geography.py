@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.codes import code_in, parse_fips
+from airshed.functions.codes import code_in, may_spell, parse_fips
 from airshed.operators.joins import broadcast_if_small, join_lookup
 
 EXTENDED, STRICT = "extended", "strict"
@@ -54,7 +54,9 @@ def neighborhood_lists(members: DataFrame) -> DataFrame:
 def filter_neighborhood(readings: DataFrame, members: DataFrame, state: int | str) -> DataFrame:
     """Keep the readings of a state and its neighbours, once for each ``graph_name`` that includes them."""
     region = members.where(code_in(F.col("fips"), parse_fips([state])))
-    return join_lookup(readings, region.selectExpr("graph_name", "member_fips AS state_fips"), ["state_fips"])
+    codes = [member.member_fips for member in region.select("member_fips").collect()]
+    candidates = readings.where(may_spell(F.col("state_code"), codes))
+    return join_lookup(candidates, region.selectExpr("graph_name", "member_fips AS state_fips"), ["state_fips"])
 
 
 def region_codes(members: DataFrame, state: int | str, graph: str = EXTENDED) -> list[str]:

@@ -73,9 +73,13 @@ def stok_means(readings: DataFrame, outputs: Sequence[str], legacy: bool = False
 
 @dataclass(frozen=True)
 class Layout:
-    """A file format. ``header`` titles all fields but the last, which is named after the pollutant."""
+    """A file format. ``header`` titles all fields but the last, which is named after the pollutant.
+
+    ``file_name`` is a format for an output's label, year and period.
+    """
 
     name: str
+    file_name: str
     build: Builder
     fields: str
     order: tuple[str, ...]
@@ -102,6 +106,7 @@ _BY_INSTRUMENT = ("site_id", *POSITION, "dateon", "poc")
 
 EXT = Layout(
     "ext",
+    "%1$s_%2$d_%3$s.csv",
     ext_means,
     fields="site_id string, dateon timestamp_ntz, dateoff timestamp_ntz, value double",
     order=("site_id", "dateon"),
@@ -109,6 +114,7 @@ EXT = Layout(
 )
 EXT_OBJECTIVE = Layout(
     "ext_objective",
+    "%1$s_%2$d_%3$s_objective.csv",
     partial(mean_by, keys=_BY_OBJECTIVE),
     fields=f"{_LOCATION}, dateon timestamp_ntz, monitor_objective string, value double",
     order=_BY_OBJECTIVE,
@@ -116,6 +122,7 @@ EXT_OBJECTIVE = Layout(
 )
 EXT_INSTRUMENT = Layout(
     "ext_instrument",
+    "%1$s_%2$d_%3$s_instrument.csv",
     partial(mean_by, keys=_BY_INSTRUMENT),
     fields=f"{_LOCATION}, dateon timestamp_ntz, poc int, value double",
     order=_BY_INSTRUMENT,
@@ -123,6 +130,7 @@ EXT_INSTRUMENT = Layout(
 )
 AMET_VALUES = Layout(
     "amet_values",
+    "%1$s_%2$d_%3$s_vals.csv",
     amet_values,
     fields="longitude double, latitude double, dateon string, dateoff string, "
     "poll string, units string, value double, qa string",
@@ -130,9 +138,12 @@ AMET_VALUES = Layout(
     time_format="MM/dd/yyyy HH:mm",
     legacy_build=partial(amet_values, legacy=True),
 )
-AMET_LOCATIONS = Layout("amet_locations", site_locations, fields=_LOCATION, order=("site_id", *POSITION))
+AMET_LOCATIONS = Layout(
+    "amet_locations", "%1$s_%2$d_locs.csv", site_locations, fields=_LOCATION, order=("site_id", *POSITION)
+)
 STOK = Layout(
     "stok",
+    "%1$s_%2$d.csv",
     stok_means,
     fields=f"{_LOCATION}, year int, month int, day int, hour int, value double",
     order=("site_id", *POSITION, "year", "month", "day", "hour"),

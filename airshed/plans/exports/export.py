@@ -12,14 +12,16 @@ from airshed.functions.units import Unit
 from airshed.operators.conversion import accepted, convert, rejected
 from airshed.operators.layouts import Layout
 from airshed.operators.objectives import with_objective
+from airshed.periods import Period
 from airshed.session import run_together
 from airshed.sinks.commits import Commits
 from airshed.sinks.csv_outputs import CsvOutputs, write_csv
+from airshed.sinks.manifest import read_manifest, write_manifest
 
 
 @dataclass(frozen=True)
 class Export:
-    """One complete run of an export: ``<folder>/<layout>/...`` and ``<folder>/quarantine/<kind>``."""
+    """One complete run of an export: ``<folder>/<layout>/...``, its ``manifest`` and ``quarantine/<kind>``."""
 
     spark: SparkSession
     folder: str
@@ -27,7 +29,11 @@ class Export:
 
     def lines(self, layout: Layout | None = None) -> DataFrame:
         """The lines read back from the files of a layout, by default the run's first."""
-        return next(each for each in self.outputs if layout in (None, each.layout)).read(self.spark)
+        return next(each for each in self.outputs if layout in (None, each.layout)).read()
+
+    def manifest(self) -> DataFrame:
+        """Each output's name, files and number of lines."""
+        return read_manifest(self.spark, self.folder)
 
     def quarantined(self, kind: str = "readings") -> DataFrame:
         """What was set aside, each row with its ``reason``."""
@@ -46,6 +52,7 @@ def export_readings(
     legacy: bool = False,
     strict: bool = False,
     set_aside: Mapping[str, DataFrame] | None = None,
+    expected: DataFrame | None = None,
 ) -> Export:
     """Write the readings in each layout, with one output per period, value of ``by`` and year.
 
@@ -56,6 +63,9 @@ def export_readings(
     Readings with an invalid time or an unconvertible unit are quarantined, next to whatever earlier steps have
     ``set_aside``; with ``strict`` they fail the run instead. ``legacy`` reproduces the defects of earlier files,
     for comparison with past studies.
+
+    The manifest lists all outputs, and as empty those ``expected`` ones (``time_average``, ``by``, ``file_year``)
+    that got no lines.
     """
     if objectives is None and any(layout.needs_objectives for layout in layouts):
         raise ValueError("The layout by objective needs monitor objectives")
@@ -84,9 +94,16 @@ def export_readings(
             *(partial(write_layout, layout, folder) for layout in layouts),
             *(partial(write_quarantine, kind, folder) for kind in quarantine),
         )
+        write_manifest(folder, written[: len(layouts)], expected)
     return Export(spark, folder, written[: len(layouts)])
 
 
+def asked_for(labels: DataFrame, periods: Sequence[Period | str], years: Sequence[int] | None = None) -> DataFrame:
+    """The outputs to expect for each row of ``labels``; without ``years``, one for whichever years have data."""
+    by_period = labels.withColumn("time_average", F.explode(F.lit([str(period) for period in periods])))
+    return by_period.withColumn("file_year", F.explode_outer(F.lit(list(years or [])).cast("array<int>")))
+
+
 def current_export(spark: SparkSession, out_dir: str) -> str | None:
     """The folder of the last complete run, which is the one to pass on; ``None`` if there is none."""
     return Commits(spark, out_dir).latest()

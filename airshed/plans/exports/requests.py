@@ -1,12 +1,13 @@
 """Export requests: a table of settings as users typed them, checked and then run together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.catalog import Catalog
-from airshed.functions.codes import is_fips, unpadded
+from airshed.functions.codes import is_fips, may_spell, unpadded
 from airshed.functions.times import stated_year
 from airshed.functions.units import Unit
+from airshed.functions.values import any_of
 from airshed.operators.joins import broadcast_if_small, join_lookup
 from airshed.operators.layouts import AMET_VALUES
 from airshed.periods import Period
@@ -34,6 +35,23 @@ def check_requests(requests: DataFrame, catalog: Catalog) -> DataFrame:
     return checked.select(*requests.columns, reason.alias("reason"))
 
 
+def may_be_requested(checked: DataFrame) -> Column:
+    """A filter of literal periods, parameters and states that every requested row passes, for the scan to apply.
+
+    However many requests there are, the catalog and the thousand possible codes bound its size.
+    """
+    states = checked.where("reason IS NULL").select(*_SOURCE, F.explode_outer("state_list").alias("state"))
+    sources = states.groupBy("time_average").agg(
+        F.collect_set("parameter_code"), F.when(F.bool_and(F.isnotnull("state")), F.collect_set("state"))
+    )
+    return any_of(
+        (F.col("time_average") == period)
+        & F.col("parameter_code").isin(sorted(parameters))
+        & (F.lit(True) if codes is None else may_spell(F.col("state_code"), codes))
+        for period, parameters, codes in sources.collect()
+    )
+
+
 def match_requests(rows: DataFrame, checked: DataFrame) -> DataFrame:
     """Repeat each row for every runnable request that selects it, so that all share one scan.
 
@@ -61,7 +79,8 @@ def match_requests(rows: DataFrame, checked: DataFrame) -> DataFrame:
 def dry_run(requests: DataFrame, readings: DataFrame, catalog: Catalog) -> DataFrame:
     """Give each request's ``status`` and the ``n_rows`` that it would select, writing nothing."""
     checked = check_requests(requests, catalog)
-    dated = readings.where("valid_time").withColumn("year", stated_year(F.col("date_local")))
+    wanted = readings.where(may_be_requested(checked))
+    dated = wanted.where("valid_time").withColumn("year", stated_year(F.col("date_local")))
     counts = dated.groupBy(*_SOURCE, "year", "state_code", "county_code").count()
     selected = match_requests(counts, checked).groupBy("request_id").agg(F.sum("count").alias("n_rows"))
     return checked.join(selected, "request_id", "left").selectExpr(
@@ -74,15 +93,17 @@ def dry_run(requests: DataFrame, readings: DataFrame, catalog: Catalog) -> DataF
 def run_requests(requests: DataFrame, readings: DataFrame, catalog: Catalog, out_dir: str) -> Export:
     """Write AMET value files per request and year. Refused requests are quarantined as ``requests``."""
     checked = check_requests(requests, catalog)
-    year = stated_year(F.col("date_local"))
+    wanted = readings.where(may_be_requested(checked)).withColumn("year", stated_year(F.col("date_local")))
+    years = F.explode_outer("year_list").alias("file_year")
     return export_readings(
-        match_requests(readings.withColumn("year", year), checked),
+        match_requests(wanted, checked),
         catalog,
         [AMET_VALUES],
         out_dir,
         unit=F.col("target_unit"),
         by=("request_id",),
         set_aside={"requests": checked.where("reason IS NOT NULL")},
+        expected=checked.where("reason IS NULL").select("time_average", "request_id", years),
     )
 
 

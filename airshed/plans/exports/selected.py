@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.catalog import Catalog
-from airshed.datasets import ALL_GROUPS, parse_groups, select_datasets, tag_archives
+from airshed.datasets import ALL_GROUPS, parse_groups, select_archives, select_datasets, tag_archives
 from airshed.functions.codes import parse_fips
 from airshed.functions.times import stated_year
 from airshed.functions.units import Unit
@@ -15,7 +15,7 @@ from airshed.operators.layouts import AMET_LOCATIONS, AMET_VALUES, Layout
 from airshed.operators.readings import to_readings
 from airshed.operators.selection import check_labels, filter_parameters, filter_region, select_pollutants
 from airshed.periods import Period
-from airshed.plans.exports.export import Export, export_readings
+from airshed.plans.exports.export import Export, asked_for, export_readings
 from airshed.scratch import new_folder
 from airshed.sinks.observation_store import ObservationStore
 from airshed.sources.csv_observations import WRONG_FIELD_COUNT, read_csv_lines
@@ -84,6 +84,7 @@ def export_observations(
         # A reading whose year can't be told stays, to be quarantined.
         year = stated_year(F.col("date_local"))
         readings = readings.where(year.isNull() | year.isin(list(settings.years)))
+    labels = select_pollutants(catalog.pollutants, settings.labels).select("pollutant")
     return export_readings(
         readings,
         catalog,
@@ -95,6 +96,7 @@ def export_observations(
         legacy=settings.legacy,
         strict=settings.strict,
         set_aside=set_aside,
+        expected=asked_for(labels, [settings.period], settings.years),
     )
 
 
@@ -131,7 +133,7 @@ def export_archives(
         return select_datasets(files, settings.period, settings.groups, settings.years)
 
     store = ObservationStore(archives.sparkSession, f"{out_dir}/store")
-    store.load(chosen(tag_archives(archives)))
+    store.load(select_archives(archives, settings.period, settings.groups, settings.years))
     observations = chosen(store.observations()).withColumnRenamed("year", "file_year")
     unusable = {"archives": store.rejected_archives(), "lines": store.rejected_lines()}
     set_aside = {kind: chosen(tag_archives(rows)).select(rows.columns) for kind, rows in unusable.items()}

@@ -1,10 +1,14 @@
 """The command line, end to end on files."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from airshed.cli import main
+from airshed.jobs import all_jobs
+from airshed.plans.loading.current_readings import CurrentReadings
+from airshed.sources.tables import Tables
 from tests.comparison import assert_same_rows
 from tests.rows import zipped
 from tests.test_export_files import EXPECTED, HOURLY, MONITORS, joined_parts, parsed
@@ -55,6 +59,38 @@ def test_ingest_then_run_a_job_on_what_it_loaded(spark, airshed, archives, tmp_p
     assert_same_rows(spark.read.parquet(report), [("hourly", "44201", "Furlongs", 1, 1)])
 
 
+def test_jobs_account_for_every_ingested_row(spark, airshed, archives, tmp_path):
+    # This file names the instrument before the parameter.
+    (tmp_path / "monitors.txt").write_text(re.sub(r"(Parameter|\d{5})\|(POC|\d)", r"\2|\1", MONITORS))
+    tables = airshed(
+        f"ingest --archives {archives} --out {tmp_path}/store --tables {tmp_path}/tables"
+        f" --monitors {tmp_path}/monitors.txt"
+    ).splitlines()[-1]
+    jobs = all_jobs()
+    # Of 14 lines, two have an invalid time and one an unknown unit.
+    assert jobs["reading_upsert"](spark, tables, f"{tmp_path}/current").where("received_at IS NOT NULL").count() == 12
+    assert CurrentReadings(spark, f"{tmp_path}/current").quarantined().count() == 2
+    # One more has no measurement.
+    assert jobs["stream_daily_windows_late_rows"](spark, tables).selectExpr("sum(n_on_time + n_late)").first()[0] == 10
+    by_objective = jobs["ext_objective_export"](spark, tables).groupBy("monitor_objective").count()
+    assert_same_rows(by_objective, [("POPULATION EXPOSURE", 2), ("SOURCE, ORIENTED", 1)])
+
+
+def test_own_states_and_neighbours_and_the_list_of_outputs(spark, airshed, archives, tmp_path, capsys):
+    (tmp_path / "states.csv").write_text("AA,01,ALPHA\nBB,02,BETA\nCC,45,GAMMA\n")
+    (tmp_path / "near.txt").write_text("BB,CC\nBB,AA\n")
+    lookups = f"--state-file {tmp_path}/states.csv --neighbor-files extended={tmp_path}/near.txt"
+    export = f"export --archives {archives} --out {tmp_path}/out --period hourly --years 2011 --layouts stok {lookups}"
+    main(f"{export} --around 2 --pollutants 42401=SO2 44201=O3".split())
+    assert "No readings for stok of O3 in 2011" in capsys.readouterr().err
+    assert airshed(f"outputs --out {tmp_path}/out") == "hourly/O3_2011.csv\t0\nhourly/SO2_2011.csv\t1"
+    assert Path(airshed(f"outputs --out {tmp_path}/out hourly/SO2_2011.csv")).read_text().startswith("010190001,")
+
+    ingest = f"ingest --archives {archives} --out {tmp_path}/out/store --tables {tmp_path}/tables {lookups}"
+    members = Tables(spark, airshed(ingest).splitlines()[-1]).neighborhoods(["extended"]).where("abbr = 'BB'")
+    assert_same_rows(members.select("member_name"), [("BETA",), ("ALPHA",)])
+
+
 def test_run_keeps_a_report(spark, airshed, awkward_dir, tmp_path):
     assert "distinct_sites" in airshed("jobs")
     folder = airshed(f"run distinct_sites --data {awkward_dir} --out {tmp_path}")

@@ -7,7 +7,7 @@ from airshed.jobs import all_jobs
 from airshed.sources.schemas import TABLES
 from tests.rows import deliver
 
-GROWING = ("hourly_obs", "daily_obs", "source_archives", "monitor_lines")
+GROWING = ("hourly_obs", "daily_obs", "source_archives", "monitor_lines", "speciation_obs", "model_output")
 THEMES = ("loading", "spatial", "models", "selected", "screening", "alerts", "episodes")
 JOBS = {name: job for name, job in all_jobs().items() if set(job.__module__.split(".")) & set(THEMES)}
 
@@ -20,7 +20,7 @@ def empty_dir(spark, small_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", [*JOBS, "ext_hourly_export"])
+@pytest.mark.parametrize("name", [*JOBS, "ext_hourly_export", "export_run_manifest"])
 def test_no_rows_give_no_result(spark, empty_dir, name):
     rows = all_jobs()[name](spark, empty_dir).collect()
     assert bool(rows) == name.startswith("state_")

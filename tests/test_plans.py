@@ -4,7 +4,11 @@ import re
 
 import pytest
 
+from airshed.datasets import select_archives
 from airshed.jobs import all_jobs
+from airshed.plans.exports import network, requests
+from airshed.sources.archives import only_copies
+from airshed.sources.tables import Tables
 from tests.comparison import plan_of
 
 JOBS = all_jobs()
@@ -62,3 +66,35 @@ def test_filters_reach_the_files(plan, name, pushed):
 @pytest.mark.parametrize("name", ["top_sites_per_state", "stratified_audit_sample"])
 def test_rankings_are_cut_before_their_shuffle(plan, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(name))
+
+
+@pytest.fixture
+def pushed_filters(spark):
+    """Gives the filters that reach each scan of a table."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    yield lambda rows, table: re.findall(rf"{table}\.parquet\]\nPushedFilters: (.*)", plan_of(rows))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_the_choice_of_archives_reaches_their_scan(spark, small_dir, pushed_filters):
+    chosen = select_archives(Tables(spark, small_dir).read("source_archives"), "hourly", ["SO2"], [2011])
+    pushed = pushed_filters(only_copies(chosen, chosen), "source_archives")[0]
+    assert "StringContains(file_path,hourly_42401_)" in pushed and "StringEndsWith(file_path,_2011.zip)" in pushed
+    assert "GreaterThanOrEqual(archive_id" in pushed
+
+
+def test_a_neighbourhood_and_its_gases_reach_the_scan(spark, awkward_dir, pushed_filters, monkeypatch):
+    monkeypatch.setattr(network, "export_readings", lambda readings, *_, **__: readings)
+    (pushed,) = pushed_filters(network.export_neighborhood(Tables(spark, awkward_dir), "hourly", 45, ""), "hourly_obs")
+    assert "StringEndsWith(state_code,45)" in pushed and "StringEndsWith(state_code,37)" in pushed
+    assert re.search(r"In\(parameter_code, \[[^]]*44201", pushed) and "88101" not in pushed
+
+
+def test_requested_parameters_and_states_reach_the_scan(spark, small_dir, pushed_filters, monkeypatch):
+    monkeypatch.setattr(requests, "export_readings", lambda readings, *_, **__: readings)
+    tables = Tables(spark, small_dir)
+    regional = tables.read("export_requests").where("size(state_list) > 0")
+    matched = requests.run_requests(regional, tables.all_readings(), tables.catalog(), "")
+    for table in ("hourly_obs", "daily_obs"):
+        (pushed,) = pushed_filters(matched, table)
+        assert re.search(r"(In|EqualTo)\(parameter_code", pushed) and "StringEndsWith(state_code" in pushed
