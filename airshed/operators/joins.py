@@ -47,6 +47,18 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return spread.drop("ways").join(copied.drop("ways"), [*keys, "salt"], how).drop("salt")
 
 
+def join_spread(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, ways: int = 16) -> DataFrame:
+    """Like ``join_lookup``, but in one pass and without working folders, as a streaming batch needs it.
+
+    Unless the lookup is small, the facts of every key are spread over so many ``ways`` by their content.
+    """
+    if is_small(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    spread = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(ways)))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    return spread.join(copied, [*keys, "salt"], how).drop("salt")
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that would fill several (``ways``) shuffle partitions; there are fewer of them than partitions."""
     counts = facts.select(keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(keys).count()

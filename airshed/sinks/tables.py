@@ -4,7 +4,7 @@ A change that carries the number of its streaming batch is applied once, however
 method says whether it was applied this time.
 """
 
-from collections.abc import Container, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,10 @@ from airshed.files import StoragePath
 from airshed.operators.joins import broadcast_if_small
 from airshed.sinks.commits import Commits
 
+# Opening a commit costs a reader about as much as scanning so many bytes.
+_OPENING_BYTES = 2**20
+CHANGES_PER_SNAPSHOT = 8
+
 
 class AppendTable:
     """A table that only grows."""
@@ -24,10 +28,8 @@ class AppendTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> bool:
         return _commit_once(self._commits, rows, batch_id)
 
-    def read(self, batch_ids: Container[int] | None = None) -> DataFrame:
-        """All rows, or those of some batches."""
-        paths = [path for number, path in self._commits.done().items() if batch_ids is None or number in batch_ids]
-        return self._commits.read(paths, self._schema).drop("commit")
+    def read(self) -> DataFrame:
+        return self._commits.read(self._commits.done().values(), self._schema).drop("commit")
 
 
 class KeyedTable:
@@ -43,12 +45,16 @@ class KeyedTable:
         self._stored = f"{schema.toNullable().toDDL()}, is_deleted boolean"
 
     def merge(self, rows: DataFrame, batch_id: int | None = None, delete: DataFrame | None = None) -> bool:
-        """Insert or update ``rows``, and take out the keys in ``delete``."""
+        """Insert or update ``rows``, and take out the keys in ``delete`` and of rows whose ``is_deleted`` is true."""
         if delete is not None:
             tombstones = delete.select(*self._key, F.lit(True).alias("is_deleted"))
             rows = rows.unionByName(tombstones, allowMissingColumns=True)
         return _commit_once(self._changes, rows, batch_id)
 
+    def change(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has inserted or updated."""
+        return self._present(self._changes.read([self._changes.done()[batch_id]], self._stored))
+
     def read(self) -> DataFrame:
         snapshots, changes = self._snapshots.done(), self._changes.done()
         if snapshots:
@@ -62,15 +68,34 @@ class KeyedTable:
             newest = later.groupBy(self._key).agg(F.max("commit").alias("newest"))
             versions = rows.unionByName(later).join(broadcast_if_small(newest), self._key, "left")
             rows = versions.where("newest IS NULL OR newest = `commit`")
-        return rows.where("is_deleted IS NULL").select(self._columns)
-
-    def compact(self, min_changes: int = 1) -> None:
-        """Write a snapshot, which spares readers all changes so far, once ``min_changes`` have piled up."""
+        return self._present(rows)
+
+    def compact(self) -> None:
+        """Write a snapshot in the order of the key, which spares readers all changes so far."""
+        if pending := self._pending():
+            with self._snapshots.new(max(pending)) as folder:
+                self.read().sort(self._key).write.parquet(folder)
+
+    def compact_if_due(self) -> None:
+        """Compact once several changes have piled up that together cost more to read than the last snapshot.
+
+        So reading costs at most about twice the table, and snapshots no more than the changes that they replace,
+        however many batches there have been.
+        """
+        pending, snapshot = self._pending(), self._snapshots.latest()
+        if len(pending) >= CHANGES_PER_SNAPSHOT:
+            if snapshot is None or sum(map(self._reading_cost, pending.values())) >= self._reading_cost(snapshot):
+                self.compact()
+
+    def _pending(self) -> dict[int, str]:
         covered = max(self._snapshots.done(), default=-1)
-        pending = [number for number in self._changes.done() if number > covered]
-        if len(pending) >= min_changes:
-            with self._snapshots.new(pending[-1]) as folder:
-                self.read().write.parquet(folder)
+        return {number: path for number, path in self._changes.done().items() if number > covered}
+
+    def _reading_cost(self, path: str) -> int:
+        return StoragePath(self._changes.spark, path).size() + _OPENING_BYTES
+
+    def _present(self, versions: DataFrame) -> DataFrame:
+        return versions.where("is_deleted IS NOT TRUE").select(self._columns)
 
 
 class PartitionedTable:

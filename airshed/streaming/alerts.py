@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed.catalog import Catalog
 from airshed.functions.times import is_one_of
@@ -10,24 +11,26 @@ from airshed.operators.conversion import concentrations
 from airshed.operators.readings import SERIES
 from airshed.periods import Period
 from airshed.scratch import new_folder
-from airshed.sinks.tables import AppendTable, KeyedTable
+from airshed.sinks.tables import KeyedTable
 from airshed.sources.tables import Tables
-from airshed.streaming.job import BATCHES_PER_SNAPSHOT, Output, StreamJob
+from airshed.streaming.job import Output, StreamJob
 
 _KEY = [*SERIES, "dateon"]
-_SUMS = """
-    obs_date date, site_id string, parameter_code string, dateon timestamp_ntz, poc int, total double, n bigint"""
+# Files are sorted by date first, so that a batch skips those of other dates.
+_INSTRUMENT = ["obs_date", *_KEY, "poc"]
+_START = "site_id string, parameter_code string, dateon timestamp_ntz"
+_SUMS = f"obs_date date, {_START}, poc int, total double, n bigint"
+_ALERTS = f"{_START}, n_instruments bigint, low_value double, high_value double"
 
 
-def disagreements(sums: DataFrame, relative_spread: float) -> DataFrame:
-    """The starts at which a site's instrument means span more than a share of the highest."""
+def compare_instruments(sums: DataFrame, relative_spread: float) -> DataFrame:
+    """The starts with several instruments, and whether their means ``disagree`` by over a share of the highest."""
+    mean = F.expr("total / n")
     return (
-        sums.repartition(*_KEY)
-        .groupBy(*_KEY, "poc")
-        .agg(F.expr("sum(total) / sum(n) AS mean"))
-        .groupBy(_KEY)
-        .agg(F.count("*").alias("n_instruments"), F.min("mean").alias("low_value"), F.max("mean").alias("high_value"))
-        .where(F.expr("high_value - low_value") > relative_spread * F.abs("high_value") + TOLERANCE)
+        sums.groupBy(_KEY)
+        .agg(F.count("*").alias("n_instruments"), F.min(mean).alias("low_value"), F.max(mean).alias("high_value"))
+        .withColumn("disagree", F.expr("high_value - low_value") > relative_spread * F.abs("high_value") + TOLERANCE)
+        .where("n_instruments > 1")
     )
 
 
@@ -36,25 +39,26 @@ def collocated_alerts_job(
 ) -> StreamJob:
     """A table of ``alerts``, judged anew for each site, parameter and start that a batch touches.
 
-    A stream can't revise one aggregate on top of another, so each batch appends its sums per instrument to a
-    table. Looking up the dates of a batch skips most of that table, since its files follow the order of arrival.
+    A stream can't revise one aggregate on top of another, so the running sum and count of each instrument and start
+    are kept in a second table. A batch looks up only its own dates there, and never reads earlier batches' rows.
     """
     spark = readings.sparkSession
-    rows = concentrations(readings, catalog).select("obs_date", *_KEY, "poc", "value")
-    sums = AppendTable(spark, f"{folder}/instrument_sums", _SUMS)
-    alerts = KeyedTable(spark, f"{folder}/alerts", disagreements(sums.read(), relative_spread).schema, _KEY)
+    rows = concentrations(readings, catalog).selectExpr(*_INSTRUMENT, "value AS total", "1L AS n")
+    sums = KeyedTable(spark, f"{folder}/instrument_sums", StructType.fromDDL(_SUMS), _INSTRUMENT)
+    alerts = KeyedTable(spark, f"{folder}/alerts", StructType.fromDDL(_ALERTS), _KEY)
 
     def judge(batch: DataFrame, batch_id: int) -> None:
-        totals = F.sum("value").alias("total"), F.count("*").alias("n")
-        sums.append(batch.groupBy("obs_date", *_KEY, "poc").agg(*totals), batch_id)
-        arrived = sums.read([batch_id])
-        dates = [row.obs_date for row in arrived.select("obs_date").distinct().collect()]
-        touched = arrived.select(_KEY).distinct()
-        earlier = sums.read(range(batch_id)).where(is_one_of("obs_date", dates)).join(touched, _KEY, "left_semi")
-        raised = disagreements(arrived.unionByName(earlier), relative_spread)
-        settled = alerts.read().join(touched, _KEY, "left_semi").join(raised, _KEY, "left_anti")
-        alerts.merge(raised, batch_id, delete=settled)
-        alerts.compact(BATCHES_PER_SNAPSHOT)
+        if batch_id > 0:
+            (dates,) = batch.select(F.collect_set("obs_date")).first()
+            touched = batch.select(_KEY).distinct()
+            batch = batch.unionByName(sums.read().where(is_one_of("obs_date", dates)).join(touched, _KEY, "left_semi"))
+        totals = batch.groupBy(_INSTRUMENT).agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+        sums.merge(totals.sortWithinPartitions("obs_date"), batch_id)
+        # The change holds all instruments of the touched starts, and is the same if the batch is replayed.
+        judged = compare_instruments(sums.change(batch_id), relative_spread)
+        alerts.merge(judged.withColumn("is_deleted", ~F.col("disagree")).drop("disagree"), batch_id)
+        for table in (sums, alerts):
+            table.compact_if_due()
 
     return StreamJob(spark, folder, {"alerts": Output(rows.writeStream.foreachBatch(judge), alerts.read)})
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators.objectives import with_objective
+from airshed.operators.joins import join_spread
 from airshed.operators.readings import MONITOR, with_invalid_time, with_times
 from airshed.periods import Period
 from airshed.scratch import materialize, new_folder
@@ -19,11 +19,11 @@ def distinct_readings_job(readings: DataFrame, objectives: DataFrame, folder: st
     spark = readings.sparkSession
     rows = with_times(readings).selectExpr(*MONITOR, "dateon", "measurement AS value", "unit_label")
     fresh = sightings(rows, rows.columns).where("is_new").drop("is_new")
-    objectives = materialize(objectives, "objectives")
+    objectives = materialize(objectives.select(*MONITOR, "monitor_objective"), "objectives")
     table = AppendTable(spark, f"{folder}/readings", f"{fresh.schema.toDDL()}, monitor_objective string")
 
     def append(batch: DataFrame, batch_id: int) -> bool:
-        return table.append(with_objective(batch, objectives), batch_id)
+        return table.append(join_spread(batch, objectives, MONITOR, "left"), batch_id)
 
     outputs = {
         "readings": Output(batch_writer(fresh, append).outputMode("update"), table.read),

@@ -10,10 +10,10 @@ from airshed.operators.conversion import concentrations
 from airshed.operators.joins import broadcast_if_small
 from airshed.operators.selection import filter_parameters
 from airshed.periods import Period
-from airshed.scratch import materialize, new_folder
+from airshed.scratch import new_folder
 from airshed.sinks.tables import KeyedTable
 from airshed.sources.tables import Tables
-from airshed.streaming.job import BATCHES_PER_SNAPSHOT, Output, StreamJob, sightings
+from airshed.streaming.job import Output, StreamJob, sightings
 
 _KEY = ["site_id", "first_start"]
 
@@ -56,12 +56,15 @@ def ozone_episodes_job(
     table = KeyedTable(spark, f"{folder}/episodes", pieces.schema, _KEY)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch, "episode-pieces")
+        # Counting moves the stream's state on even in a replay, and tells the joins how small the batch is.
+        arrived = batch.persist()
+        arrived.count()
         stored = table.read().join(broadcast_if_small(arrived.select("site_id").distinct()), "site_id", "left_semi")
         episodes = join_pieces(stored.unionByName(arrived), max_gap_hours)
         changed = episodes.join(stored, episodes.columns, "left_anti")
         table.merge(changed, batch_id, delete=stored.join(episodes, _KEY, "left_anti"))
-        table.compact(BATCHES_PER_SNAPSHOT)
+        arrived.unpersist()
+        table.compact_if_due()
 
     writer = pieces.writeStream.outputMode("update").foreachBatch(merge)
     return StreamJob(spark, folder, {"episodes": Output(writer, table.read)})

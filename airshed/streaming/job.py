@@ -10,9 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airshed.sinks.tables import AppendTable, KeyedTable
 
-# A table that every batch reads is compacted this often.
-BATCHES_PER_SNAPSHOT = 50
-
 # No row is too late to count, so state grows with the data and has to live on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,7 +58,13 @@ def appended(rows: DataFrame, folder: str) -> Output:
 def upserted(aggregate: DataFrame, folder: str, key: Sequence[str]) -> Output:
     """Keep a streaming aggregate in a table, writing only the rows that a batch has changed."""
     table = KeyedTable(aggregate.sparkSession, folder, aggregate.schema, key)
-    return Output(batch_writer(aggregate, table.merge).outputMode("update"), table.read)
+
+    def merge(batch: DataFrame, batch_id: int) -> bool:
+        applied = table.merge(batch, batch_id)
+        table.compact_if_due()
+        return applied
+
+    return Output(batch_writer(aggregate, merge).outputMode("update"), table.read)
 
 
 @dataclass(frozen=True)

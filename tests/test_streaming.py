@@ -3,11 +3,16 @@
 import pyarrow.parquet as pq
 import pytest
 
+from airshed.files import StoragePath
 from airshed.jobs import all_jobs
 from airshed.periods import Period
 from airshed.plain_sql import statements, with_common_views
+from airshed.scratch import new_folder
+from airshed.sinks import tables as sink_tables
+from airshed.sinks.commits import Commits
 from airshed.sinks.observation_store import ObservationStore
 from airshed.sources.archives import read_zip_files
+from airshed.sources.schemas import TABLES
 from airshed.sources.tables import Tables
 from airshed.streaming.alerts import collocated_alerts_job
 from airshed.streaming.deduplication import distinct_readings_job
@@ -44,6 +49,27 @@ def test_batches_and_crashes_change_nothing(spark, awkward_dir, tmp_path, name):
     assert_matches_sql(result, statements()[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["stream_latest_reading", "stream_collocated_alerts", "stream_ozone_episodes"])
+def test_many_batches_leave_few_commits_to_read_and_no_working_folders(spark, awkward_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(sink_tables, "CHANGES_PER_SNAPSHOT", 2)
+    opened, read = [], Commits.read
+    monkeypatch.setattr(Commits, "read", lambda self, paths, schema: opened.append(paths) or read(self, paths, schema))
+    working = StoragePath(spark, new_folder(spark, "any").rpartition("/")[0])
+    before, feed = working.names(), tmp_path / "feed"
+    for table in TABLES:
+        deliver(feed, table, [] if table == "hourly_obs" else pq.read_table(f"{awkward_dir}/{table}.parquet"))
+    for batch in range(6):
+        ozone = {"parameter_code": "44201", "poc": batch % 2}
+        deliver(feed, "hourly_obs", [observation(f"2011-01-01 0{batch // 2}:00", 80 + 30 * batch, **ozone)])
+        result = STREAMS[name](spark, str(feed), f"{tmp_path}/out")
+        if batch == 3:
+            crash_before_last_commit(tmp_path / "out")
+    assert max(map(len, opened)) <= 2
+    assert len({file.rpartition("/")[0] for file in result.inputFiles()}) == 1
+    assert sorted(working.names()) == sorted(before)
+    assert_matches_sql(result, statements()[name], feed)
+
+
 def test_rows_that_are_set_aside(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     arriving = tables.arriving_readings(Period.HOURLY)
