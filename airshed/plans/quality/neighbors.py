@@ -8,14 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.catalog import PM25_FILTER
+from airshed.functions.sphere import is_on_globe
 from airshed.functions.values import TOLERANCE
 from airshed.operators.joins import join_lookup
-from airshed.operators.readings import SERIES
-from airshed.operators.series import site_days
+from airshed.operators.readings import POSITION, SERIES
 from airshed.periods import Period
 from airshed.plans.spatial.nearby_sites import nearest_other_sites
+from airshed.scratch import materialize
 from airshed.sources.tables import Tables
 
+_DAY = [*SERIES, "obs_date"]
+
+
+def neighbor_days(days: DataFrame, k: int) -> DataFrame:
+    """Each site-day once for each of the site's ``k`` nearest that reported on that date, with its ``neighbor_value``.
+
+    A day fans out to its own k neighbours and then looks each one up. The other way round, the few sites that are the
+    nearest of a whole crowd would fan out to all of it.
+    """
+    neighbors = nearest_other_sites(days, k).select(*SERIES, "neighbor_id")
+    theirs = days.selectExpr("site_id AS neighbor_id", "parameter_code", "obs_date", "value AS neighbor_value")
+    asked = join_lookup(days.select(*_DAY, "value"), neighbors, SERIES)
+    return join_lookup(asked, theirs, ["neighbor_id", "parameter_code", "obs_date"])
+
 
 def unlike_neighbors(
     concentrations: DataFrame, k: int = 5, min_neighbors: int = 2, factor: float = 5.0
@@ -24,23 +39,24 @@ def unlike_neighbors(
 
     At least ``min_neighbors`` of those must have reported on that date.
     """
-    days = site_days(concentrations)
-    asking = nearest_other_sites(concentrations, k).selectExpr(
-        "neighbor_id AS site_id", "parameter_code", "site_id AS checked_id"
-    )
-    around = (
-        join_lookup(days, asking, SERIES)
-        .groupBy(F.col("checked_id").alias("site_id"), "parameter_code", "obs_date")
-        .agg(F.count("*").alias("n_neighbors"), F.median("value").alias("neighbor_median"))
-        .where((F.col("n_neighbors") >= min_neighbors) & (F.col("neighbor_median") > TOLERANCE))
-    )
     return (
-        days.join(around, [*SERIES, "obs_date"])
+        neighbor_days(materialize(_located_days(concentrations), "site-days"), k)
+        .groupBy(*_DAY, "value")
+        .agg(F.count("*").alias("n_neighbors"), F.median("neighbor_value").alias("neighbor_median"))
+        .where((F.col("n_neighbors") >= min_neighbors) & (F.col("neighbor_median") > TOLERANCE))
         .withColumn("ratio", F.try_divide("value", "neighbor_median"))
         .where(~F.col("ratio").between(1 / factor - TOLERANCE, factor + TOLERANCE))
     )
 
 
+def _located_days(concentrations: DataFrame) -> DataFrame:
+    """The mean ``value`` of each site-day, and its greatest position on the globe, if any."""
+    sums = concentrations.groupBy(*_DAY, *POSITION).agg(F.sum("value").alias("total"), F.count("*").alias("n_rows"))
+    position = F.max(F.when(is_on_globe(), F.struct(*POSITION))).alias("position")
+    days = sums.groupBy(_DAY).agg(F.expr("sum(total) / sum(n_rows) AS value"), position)
+    return days.select(*_DAY, "value", "position.*")
+
+
 def neighbor_consistency_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag daily fine-particle values that are far out of line with the nearest sites on the same date."""
     return unlike_neighbors(Tables(spark, data_dir).concentrations(Period.DAILY, PM25_FILTER))

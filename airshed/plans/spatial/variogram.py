@@ -1,94 +1,117 @@
 """How differences between sites grow with their distance.
 
-Pairs of sites grow with the square of the network, so sites are first summed up in cells. The count, mean and
-variance of two cells give the squared differences of all their pairs exactly; only the distances are blurred.
-Cells are as small as a budget allows: a metre for a few thousand sites, at which the result is exact, and never
-more than ``_CELL_EDGES_KM[-1]``, at which the area of the land bounds their number.
+Pairs of sites grow with the square of the network, so sites are summed up in nested cells. The count, mean and
+variance of two cells give the squared differences of all their pairs exactly. If the cells' least and greatest
+distance share a bin, all those pairs are settled at once. Other cell pairs are split into those of their children,
+but only for as long as they could still move a bin by more than the tolerance, or create one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from collections.abc import Iterable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.catalog import PM25_FILTER
 from airshed.functions import sphere
 from airshed.operators.joins import join_lookup
-from airshed.operators.proximity import nearby_cell_pairs
 from airshed.operators.sites import yearly_site_levels
 from airshed.periods import Period
 from airshed.scratch import materialize
+from airshed.session import shuffle_partitions
 from airshed.sources.tables import Tables
 
 BIN_KM = 50
 N_BINS = 10
-_CELL_EDGES_KM = [0.001, 0.125, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0]
-_MAX_EXTREME_SITES = 500
+# After the last edge, a cell is a single position.
+_CELL_EDGES_KM = [1024.0, 256.0, 64.0, 16.0, 4.0, 2.0, 1.0, 0.5, 2.0**-3, 2.0**-6, 2.0**-9]
+_REACH = ("year", "first_bin", "last_bin")
+_RESULT = pa.schema(
+    {"year": pa.int32(), "distance_bin": pa.int32(), "n_pairs": pa.int64(), "semivariance": pa.float64()}
+)
+
+# The number of site pairs and the sum of their squared differences, by year and bin.
+Totals = dict[tuple[int, int], np.ndarray]
 
 
-def semivariances(levels: DataFrame, cells_per_year: int = 5000) -> DataFrame:
-    """The pairs of sites and half their mean squared difference in ``level``, per year and distance bin."""
+def semivariances(levels: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """The pairs of sites and half their mean squared difference in ``level``, per year and distance bin.
+
+    Both are certain to be within a share ``tolerance`` of the exact figures, and exactly the bins with a pair appear.
+    Half of what is unsettled in the end counts for each bin that it may be in.
+    """
     sites = materialize(levels.withColumns(sphere.in_space()), "site-levels")
-    edge_km = _finest_edge(sites, cells_per_year)
-    reach_km = sphere.chord_of(N_BINS * BIN_KM) + 2 * edge_km
-    mean_square = "a.variance + b.variance + (a.mean - b.mean) * (a.mean - b.mean)"
-    pairs = nearby_cell_pairs(_cells(sites, edge_km), reach_km, ["year"]).select(
-        "year",
-        sphere.arc_of(F.col("chord_km")).alias("km"),
-        F.expr("IF(a.cell = b.cell, a.n * (a.n - 1) / 2, a.n * b.n) AS pairs"),
-        F.expr(f"IF(a.cell = b.cell, 0.5D, 1D) * a.n * b.n * ({mean_square}) AS squares"),
-        # Half the scatter of two cells lies along the line between them. An even spread this wide matches it.
-        F.expr("IF(a.cell = b.cell, 0D, sqrt(1.5D * (a.scatter + b.scatter))) AS blur_km"),
-    )
-    return (
-        _into_bins(pairs)
-        .groupBy("year", "distance_bin")
-        .agg(
-            F.expr("bigint(round(sum(pairs))) AS n_pairs"),
-            F.expr("try_divide(sum(squares), 2 * sum(pairs)) AS semivariance"),
-        )
-        .where((F.col("distance_bin") < N_BINS) & (F.col("n_pairs") > 0))
-    )
+    cell = F.lit("whole globe")
+    to_split = sites.select("year", cell.alias("a"), cell.alias("b")).distinct()
+    closed: list[Row] = []
+    for child in [*map(sphere.cell_of, _CELL_EDGES_KM), F.struct(*sphere.AXES)]:
+        pairs, cell = materialize(_child_pairs(to_split, _cells(sites, cell, child)), "cell-pairs"), child
+        # The calendar and the number of bins bound these sums.
+        reaches = pairs.groupBy(*_REACH).agg(F.sum("pairs").alias("pairs"), F.sum("squares").alias("squares")).collect()
+        settled, unsettled = _totals([*closed, *reaches])
+        in_doubt = {place for place, rest in unsettled.items() if (rest > tolerance * settled[place]).any()}
+        doubtful = [each for each in reaches if each.first_bin < each.last_bin and in_doubt.intersection(_bins(each))]
+        closed += [each for each in reaches if each not in doubtful]
+        if not doubtful:
+            break
+        to_split = pairs.where(F.concat_ws(" ", *_REACH).isin(["{} {} {}".format(*each) for each in doubtful]))
+    rows = []
+    for (year, distance_bin), certain in settled.items():
+        n_pairs, squares = certain + unsettled[year, distance_bin] / 2
+        rows.append(dict(zip(_RESULT.names, (year, distance_bin, round(n_pairs), squares / n_pairs / 2), strict=True)))
+    return levels.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
 
 
-def _cells(sites: DataFrame, edge_km: float) -> DataFrame:
-    """Sum up sites in cells. A few extreme ones can make up most of the differences, so they keep their positions."""
-    years = sites.groupBy("year").agg(F.avg("level").alias("usual"), F.expr("count(*) * var_pop(level) AS squares"))
-    is_extreme = F.expr(f"pow(level - usual, 2) > squares / {_MAX_EXTREME_SITES}")
-    cell = F.when(is_extreme, sphere.cell_of(_CELL_EDGES_KM[0])).otherwise(sphere.cell_of(edge_km))
-    sums = (
-        F.count("*").cast("double").alias("n"),
-        F.avg("level").alias("mean"),
-        F.var_pop("level").alias("variance"),
-        sum(F.var_pop(axis) for axis in sphere.AXES).alias("scatter"),
-        *(F.avg(axis).alias(axis) for axis in sphere.AXES),
-    )
-    cells = join_lookup(sites, years, ["year"]).groupBy("year", F.struct(is_extreme, cell).alias("cell")).agg(*sums)
-    return materialize(cells.withColumn("cell", F.monotonically_increasing_id()), "cells")
+def _cells(sites: DataFrame, parent: Column, cell: Column) -> DataFrame:
+    """The ``summary`` of each occupied cell, by year and ``parent`` cell."""
+    sums = F.count("*").cast("double").alias("n"), F.avg("level").alias("mean"), F.var_pop("level").alias("variance")
+    cells = sites.groupBy("year", parent.alias("parent"), cell.alias("cell")).agg(*sums, *sphere.bounding_box())
+    return cells.select("year", "parent", F.struct(*cells.columns[2:]).alias("summary"))
 
 
-def _into_bins(pairs: DataFrame) -> DataFrame:
-    """Share ``pairs`` and ``squares`` between bins. A blur is narrower than a bin, so it touches two at most."""
-    both_bins = "stack(2, near_bin, near_pairs, near_squares, near_bin + 1, far_pairs, far_squares)"
+def _child_pairs(pairs: DataFrame, children: DataFrame) -> DataFrame:
+    """Split the cell pairs (``a``, ``b``). Settled ones are added up at once and lose their cells."""
+    split = pairs.select("year", "a", "b").repartition(shuffle_partitions(pairs.sparkSession), "year", "a", "b")
+    for parent, child in (("a", "one"), ("b", "other")):
+        split = join_lookup(split, children.toDF("year", parent, child), ["year", parent])
+    least = sphere.length("greatest(one.min_{0} - other.max_{0}, other.min_{0} - one.max_{0}, 0D)")
+    greatest = sphere.length("greatest(one.max_{0} - other.min_{0}, other.max_{0} - one.min_{0})")
+    n_pairs = "IF(one.cell = other.cell, one.n * (one.n - 1) / 2, one.n * other.n)"
+    mean_square = "one.variance + other.variance + (one.mean - other.mean) * (one.mean - other.mean)"
     return (
-        pairs.withColumn("near_bin", F.expr(f"int(greatest(km - blur_km, 0D) / {BIN_KM})"))
-        .withColumn("beyond_km", F.expr(f"km + blur_km - (near_bin + 1) * {BIN_KM}"))
-        .withColumn("far_share", F.expr("IF(beyond_km > 0, beyond_km / (2 * blur_km), 0D)"))
-        .groupBy("year", "near_bin")
+        split.where(f"(a != b OR one.cell <= other.cell) AND {n_pairs} > 0")
+        .withColumns({"first_bin": _bin_of(least), "last_bin": _bin_of(greatest)})
+        .where(F.col("first_bin") < N_BINS)
+        .withColumn("cells", F.expr("IF(first_bin < last_bin, (one.cell AS a, other.cell AS b), NULL)"))
+        .groupBy(*_REACH, "cells.a", "cells.b")
         .agg(
-            *(F.expr(f"sum({total} * (1 - far_share)) AS near_{total}") for total in ("pairs", "squares")),
-            *(F.expr(f"sum({total} * far_share) AS far_{total}") for total in ("pairs", "squares")),
+            F.expr(f"sum({n_pairs}) AS pairs"),
+            F.expr(f"sum(IF(one.cell = other.cell, 0.5D, 1D) * one.n * other.n * ({mean_square})) AS squares"),
         )
-        .selectExpr("year", f"{both_bins} AS (distance_bin, pairs, squares)")
     )
 
 
-def _finest_edge(sites: DataFrame, cells_per_year: int) -> float:
-    cell = [F.expr(f"floor({axis} / edge)") for axis in sphere.AXES]
-    edges = sites.withColumn("edge", F.explode(F.lit(_CELL_EDGES_KM[:-1])))
-    counts = edges.groupBy("edge", "year").agg(F.approx_count_distinct(F.xxhash64(*cell)).alias("cells"))
-    (too_fine,) = counts.where(F.col("cells") > cells_per_year).agg(F.max("edge")).first()
-    return next(edge for edge in _CELL_EDGES_KM if edge > (too_fine or 0))
+def _bin_of(chord_km: Column) -> Column:
+    """All distances beyond the last bin count as one more."""
+    return F.least(F.floor(sphere.arc_of(chord_km) / BIN_KM), F.lit(N_BINS))
+
+
+def _bins(reach: Row) -> list[tuple[int, int]]:
+    return [(reach.year, each) for each in range(reach.first_bin, min(reach.last_bin + 1, N_BINS))]
+
+
+def _totals(reaches: Iterable[Row]) -> tuple[Totals, Totals]:
+    """What is certain to be in each bin, and what else may be."""
+    settled, unsettled = defaultdict(lambda: np.zeros(2)), defaultdict(lambda: np.zeros(2))
+    for reach in reaches:
+        for place in _bins(reach):
+            (settled if reach.first_bin == reach.last_bin else unsettled)[place] += reach.pairs, reach.squares
+    return settled, unsettled
 
 
-def spatial_variogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def spatial_variogram(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
     """Estimate how differences in yearly fine-particle levels grow with distance, up to 500 km."""
-    return semivariances(yearly_site_levels(Tables(spark, data_dir).concentrations(Period.DAILY, PM25_FILTER)))
+    particles = Tables(spark, data_dir).concentrations(Period.DAILY, PM25_FILTER)
+    return semivariances(yearly_site_levels(particles), tolerance)

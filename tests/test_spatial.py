@@ -1,11 +1,15 @@
 """Spatial searches against brute force."""
 
+import datetime
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.operators.graphs import connected_components
 from airshed.operators.nearest import PointIndex
 from airshed.operators.proximity import proximity_links
+from airshed.plans.quality.neighbors import neighbor_days
 from airshed.plans.spatial.variogram import semivariances, spatial_variogram
 from tests.comparison import assert_same_rows, haversine, sql_rows, tuples
 from tests.rows import frame
@@ -67,7 +71,7 @@ def test_links_connect_exactly_the_chains_of_short_steps(spark):
     assert dict(tuples(connected_components(links))) == {n: low for n, low in enumerate(lowest) if n != low}
 
 
-def test_the_variogram_of_a_small_network_is_exact(spark, medium_dir):
+def test_the_variogram_without_tolerance_is_exact(spark, medium_dir):
     sites = """
         SELECT year, max([longitude, latitude]) FILTER (longitude + latitude IS NOT NULL) AS position, avg(ugm3)
         FROM daily WHERE parameter_code = '88101' GROUP BY year, site_id HAVING position IS NOT NULL"""
@@ -77,23 +81,37 @@ def test_the_variogram_of_a_small_network_is_exact(spark, medium_dir):
         for year in set(years)
         for distance_bin, figures in exact_variogram(positions[years == year], levels[years == year]).items()
     ]
-    assert_same_rows(spatial_variogram(spark, medium_dir), expected)
+    assert_same_rows(spatial_variogram(spark, medium_dir, tolerance=0), expected)
 
 
-@pytest.mark.parametrize("cells_per_year", [1, 2000])
-def test_the_variogram_from_coarse_cells_is_close(spark, cells_per_year):
+def test_the_variogram_keeps_its_tolerance_in_a_large_year_and_in_a_thin_bin_beside_it(spark):
     chance = np.random.default_rng(4)
     towns = chance.uniform((-83, 31), (-77, 36), (25, 2))
     positions = np.vstack(
         [
             chance.normal(towns[0], 0.03, (1200, 2)),
-            chance.normal(towns[chance.integers(25, size=1800)], 0.08),
+            chance.normal(towns[chance.integers(25, size=3400)], 0.08),
             chance.uniform((-83, 31), (-77, 36), (600, 2)),
         ]
     )
-    levels = 12 + 3 * np.sin(positions).sum(axis=1) + chance.standard_t(4, len(positions))
-    rows = [(2011, *row, level) for row, level in zip(numbered(positions), levels.tolist(), strict=True)]
+    # Three tight towns on one meridian, and a lone site whose few pairs are all that some bins hold.
+    centres = np.repeat([(-80, 30), (-80, 30.45), (-80, 33.6), (-80, 33.5), (-80, 34.6)], [700, 790, 5, 5, 1], axis=0)
+    rows, expected = [], {}
+    for year, own in ((2010, chance.normal(centres, 0.01)), (2011, positions)):
+        levels = 12 + 3 * np.sin(own).sum(axis=1) + chance.standard_t(4, len(own))
+        rows += [(year, *row, level) for row, level in zip(numbered(own), levels.tolist(), strict=True)]
+        expected |= {(year, distance_bin): figures for distance_bin, figures in exact_variogram(own, levels).items()}
+    assert expected[2010, 2][0] == 10
     sites = frame(spark, rows, f"year int, {POINTS}, level double")
-    found = {row[1]: row[2:] for row in tuples(semivariances(sites, cells_per_year))}
-    expected = exact_variogram(positions, levels)
-    assert found == {distance_bin: pytest.approx(figures, rel=0.03) for distance_bin, figures in expected.items()}
+    found = {row[:2]: row[2:] for row in tuples(semivariances(sites, tolerance=0.03))}
+    assert found == {place: pytest.approx(figures, rel=0.03) for place, figures in expected.items()}
+
+
+def test_a_crowd_at_one_position_is_compared_with_its_neighbours_in_even_tasks(spark):
+    positions = np.vstack([np.tile((-80.0, 33.0), (300, 1)), np.random.default_rng(6).uniform(-60, 60, (600, 2))])
+    rows = [("88101", datetime.date(2011, 1, 1), 1.0, f"{n:04}", *position) for n, *position in numbered(positions)]
+    columns = "parameter_code string, obs_date date, value double, site_id string, longitude double, latitude double"
+    pairs = neighbor_days(frame(spark, rows, columns).repartition(12, "site_id"), k=5)
+    per_task = [n_rows for _, n_rows in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5 * 900
+    assert max(per_task) < 1.3 * 5 * 900 / 12
