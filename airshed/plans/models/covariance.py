@@ -45,19 +45,18 @@ class Covariance:
         return cls(*ranges[best], (*structured, max(noise, _LEAST_NOISE)))
 
 
-def ordinary_kriging(
-    between: np.ndarray, to_target: np.ndarray, values: np.ndarray, sill: float
+def kriging_weights(
+    between: np.ndarray, to_target: np.ndarray, known: np.ndarray, sill: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The estimate and its variance for a stack of targets, each with at least one value that isn't NaN."""
-    known = ~np.isnan(values)
-    system = np.where(known[:, :, None] & known[:, None, :], between, np.eye(values.shape[1]))
+    """The weights of the ``known`` values and the variance for a stack of targets, each of which has at least one."""
+    system = np.where(known[:, :, None] & known[:, None, :], between, np.eye(known.shape[1]))
     solved = np.linalg.solve(system, np.stack([np.where(known, to_target, 0), known], axis=2))
     simple, even = solved[..., 0], solved[..., 1]
     # Weight that simple kriging would give to a known mean goes to the local mean instead.
     shortfall = (1 - simple.sum(axis=1)) / even.sum(axis=1)
     weights = simple + shortfall[:, None] * even
     variance = sill - np.nansum(weights * to_target, axis=1) + shortfall
-    return np.nansum(weights * values, axis=1), np.maximum(variance, 0)
+    return weights, np.maximum(variance, 0)
 
 
 def _parts(distance: np.ndarray, lag: np.ndarray, same_site: np.ndarray | bool) -> list[np.ndarray]:

@@ -1,80 +1,188 @@
-"""Local space-time kriging of daily site series, on a logarithmic scale.
+"""Local space-time kriging of daily site series, on a logarithmic scale, with one model per parameter.
 
 Time is cut into blocks of 13 weeks, which overlap by the few days that an estimate looks back and ahead. Spark joins
 each place and block to the series of its nearest sites. Such a neighbourhood has a bounded size, so tasks can turn
-stacks of them into variogram sums or estimates.
+stacks of them into estimates.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import cached_property
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.catalog import PM25_FILTER
-from airshed.functions.sphere import AXES, in_space, is_on_globe
+from airshed.functions.sphere import AXES, in_space, is_on_globe, length
 from airshed.functions.values import is_finite
 from airshed.operators.joins import join_lookup
+from airshed.operators.large_groups import number_rows
 from airshed.operators.layouts import stok_means
 from airshed.operators.nearest import PointIndex
 from airshed.operators.readings import POSITION
 from airshed.periods import Period
-from airshed.plans.models.covariance import Covariance, ordinary_kriging
+from airshed.plans.models.covariance import Covariance, kriging_weights
 from airshed.plans.models.fitting import as_matrix, owners
 from airshed.scratch import materialize
 from airshed.session import shuffle_partitions
 from airshed.sources.tables import Tables
 
 BLOCK_DAYS = 91
-MAX_LAG_DAYS = 3
-NEAREST_SITES = 8
-READINGS_PER_ESTIMATE = 12
 
+_BLOCK = ["parameter_code", "block"]
+# Sites are paired within cells of each of these sizes, so pairs span all distances however dense the network is.
+_PAIRING_EDGES_KM = [16.0, 64.0, 256.0, 1024.0, 4096.0]
 _PLACES_PER_STACK = 32
 _NORMAL_95 = 1.959964
 
 
+class Model(NamedTuple):
+    """A parameter's mean and covariance on the scale of log(1 + concentration)."""
+
+    mean: float
+    covariance: Covariance
+
+
+@dataclass(frozen=True)
+class Neighborhood:
+    """An estimate uses the most telling ``n_readings`` of the ``n_sites`` nearest within ``max_lag_days``."""
+
+    n_sites: int = 8
+    max_lag_days: int = 3
+    n_readings: int = 12
+
+    def estimates(self, models: Mapping[str, Model]) -> Column:
+        """For each day of a place's block, its estimate from the place's ``neighbors``."""
+
+        @F.arrow_udf("array<struct<log_mean double, log_std double, n_readings bigint>>")
+        def estimate(parameters: pa.Array, points: pa.Array, neighbors: pa.Array) -> pa.Array:
+            found = np.zeros((3, len(points), BLOCK_DAYS))
+            for parameter in parameters.unique():
+                rows = np.flatnonzero(pc.equal(parameters, parameter))
+                for stack in np.split(rows, range(_PLACES_PER_STACK, len(rows), _PLACES_PER_STACK)):
+                    places = as_matrix(points.take(stack))
+                    found[:, stack] = self._estimate_days(models[parameter.as_py()], places, neighbors.take(stack))
+            mean, variance, n_readings = found.reshape(3, -1)
+            fields = {"log_mean": mean, "log_std": np.sqrt(variance), "n_readings": n_readings.astype(np.int64)}
+            days = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+            return pa.ListArray.from_arrays(np.arange(len(points) + 1) * BLOCK_DAYS, days)
+
+        return estimate("parameter_code", F.array(*in_space().values()), F.coalesce("neighbors", F.array()))
+
+    def pair_sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The squared differences between each row's ``readings`` and its ``others``, summed by lag."""
+        for batch in batches:
+            own, others = (self._by_day(batch[name])[:, self.max_lag_days :] for name in ("readings", "others"))
+            for lag in range(self.max_lag_days + 1):
+                squares = (others[:, lag : lag + BLOCK_DAYS] - own[:, :BLOCK_DAYS]) ** 2
+                sums = {name: batch[name] for name in ("parameter_code", "km", "same_site")} | {
+                    "days": np.full(len(batch), lag),
+                    "squares": np.nansum(squares, axis=1),
+                    "n_pairs": np.sum(~np.isnan(squares), axis=1),
+                }
+                yield pa.record_batch(sums).filter(sums["n_pairs"] > 0)
+
+    def _estimate_days(self, model: Model, places: np.ndarray, neighbors: pa.ListArray) -> np.ndarray:
+        """The mean, variance and number of readings used, by place and day. Without readings it is the prior."""
+        points, logs = self._unpack(neighbors)
+        covariance, sill = model.covariance, sum(model.covariance.sills)
+        # A candidate is a site at a lag. Its covariances, and so its rank for a place, are the same on every day.
+        site, lag = (part.ravel() for part in np.mgrid[: self.n_sites, -self.max_lag_days : self.max_lag_days + 1])
+        to_place = covariance(np.linalg.norm(points - places[:, None], axis=2)[:, site], np.abs(lag), False)
+        ranked = np.argsort(-to_place, axis=1, kind="stable")
+        windows = sliding_window_view(logs, BLOCK_DAYS, axis=2).reshape(len(places), len(site), BLOCK_DAYS)
+        values = windows[np.arange(len(places))[:, None], ranked].transpose(0, 2, 1)
+        is_used = ~np.isnan(values)
+        is_used &= is_used.cumsum(axis=2) <= self.n_readings
+        n_readings = is_used.sum(axis=2)
+
+        # Samplers keep to schedules, so many days of a place use the same candidates and share their weights.
+        place, day = np.nonzero(n_readings)
+        patterns = np.column_stack([place.astype(np.uint8), np.packbits(is_used[place, day], axis=1)])
+        _, first, same_as = np.unique(patterns.view(f"V{patterns.shape[1]}").ravel(), True, True)
+        own, flags = place[first, None], is_used[place[first], day[first]]
+        used = np.argsort(~flags, axis=1, kind="stable")[:, : self.n_readings]
+        sites, lags = site[ranked[own, used]], lag[ranked[own, used]]
+        apart = np.linalg.norm(points[:, :, None] - points[:, None], axis=3, keepdims=True)
+        by_lag = covariance(apart, np.arange(2 * self.max_lag_days + 1), np.eye(self.n_sites)[..., None])
+        between = by_lag[own[..., None], sites[..., None], sites[:, None], np.abs(lags[..., None] - lags[:, None])]
+        known = np.take_along_axis(flags, used, axis=1)
+        weights, variances = kriging_weights(between, to_place[own, ranked[own, used]], known, sill)
+
+        result = np.stack([np.full(n_readings.shape, model.mean), np.full(n_readings.shape, sill), n_readings])
+        means = np.nansum(weights[same_as] * values[place[:, None], day[:, None], used[same_as]], axis=1)
+        result[:2, place, day] = means, variances[same_as]
+        return result
+
+    def _by_day(self, readings: pa.ListArray) -> np.ndarray:
+        """One row per list of readings, with a column for each day of the block and of its margins, NaN if missing."""
+        logs = np.full((len(readings), BLOCK_DAYS + 2 * self.max_lag_days), np.nan)
+        day, log = readings.flatten().flatten()
+        logs[owners(readings), day.to_numpy() + self.max_lag_days] = log
+        return logs
+
+    def _unpack(self, neighbors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The points and the daily values of each place's sites, filled up with NaN where it has too few."""
+        sites = neighbors.flatten()
+        points = sites.field("point").flatten().to_numpy().reshape(-1, len(AXES))
+        found = np.hstack([points, self._by_day(sites.field("readings"))])
+        padded = np.full((len(neighbors), self.n_sites, found.shape[1]), np.nan)
+        padded[np.arange(self.n_sites) < neighbors.value_lengths().to_numpy()[:, None]] = found
+        return padded[..., : len(AXES)], padded[..., len(AXES) :]
+
+
 class SiteSeries:
-    """The STOK series of one parameter, prepared for kriging."""
+    """The STOK series of any number of parameters, prepared for kriging."""
 
-    def __init__(self, concentrations: DataFrame):
-        self._blocks = materialize(_site_blocks(concentrations), "site-blocks")
-        points = self._blocks.selectExpr("block", "site_id AS point_id", *POSITION)
+    def __init__(self, concentrations: DataFrame, neighborhood: Neighborhood = Neighborhood()):
+        self._neighborhood = neighborhood
+        self._blocks = materialize(_site_blocks(concentrations, neighborhood.max_lag_days), "site-blocks")
+        points = self._blocks.selectExpr(*_BLOCK, "site_id AS point_id", *POSITION)
         # One more than needed, since a site is its own nearest.
-        self._index = PointIndex(points, NEAREST_SITES + 1, within=["block"])
+        self._index = PointIndex(points, neighborhood.n_sites + 1, within=_BLOCK)
 
-    def fit(self) -> Covariance:
-        """Fit the model to how every reading differs from those of the next days, here and at the nearest sites."""
-        pairs = self._around_sites.mapInArrow(
-            _pair_sums, "km double, days bigint, same_site boolean, squares double, n_pairs bigint"
+    def fit(self) -> dict[str, Model]:
+        """Fit each parameter's model to how readings differ over the next days, at one site and between two."""
+        pairs = self._site_pairs().mapInArrow(
+            self._neighborhood.pair_sums,
+            "parameter_code string, km double, same_site boolean, days bigint, squares double, n_pairs bigint",
         )
-        binned = pairs.groupBy("days", "same_site", F.expr("floor(2 * log2(1 + km))")).agg(
+        binned = pairs.groupBy("parameter_code", "days", "same_site", F.expr("floor(2 * log2(1 + km))")).agg(
             F.expr("sum(km * n_pairs) / sum(n_pairs) AS km"),
             F.expr("sum(squares) / sum(n_pairs) / 2 AS semivariance"),
             F.sum("n_pairs").alias("n_pairs"),
         )
-        variogram = sorted(binned.select("km", "days", "same_site", "semivariance", "n_pairs").collect())
-        return Covariance.fit(*np.array(variogram, dtype=float).reshape(-1, 5).T)
-
-    def grid_places(self, degrees: float = 1.0) -> DataFrame:
-        """For each block, the centres of the grid cells in which some site reported."""
-        centres = (((F.floor(F.col(name) / degrees) + 0.5) * degrees).alias(name) for name in POSITION)
-        return self._blocks.select("block", *centres).distinct().where(is_on_globe())
-
-    def krige(self, places: DataFrame, model: Covariance) -> DataFrame:
-        """Estimate each of the ``places`` (block and position) on every day that has a nearby reading within the lag.
+        variograms = defaultdict(list)
+        for row in sorted(binned.collect()):
+            variograms[row.parameter_code].append((row.km, row.days, row.same_site, row.semivariance, row.n_pairs))
+        means = self._own_days().groupBy("parameter_code").avg("log").collect()
+        return {code: Model(mean, Covariance.fit(*np.array(variograms[code], dtype=float).T)) for code, mean in means}
+
+    def grid_places(self, degrees: float) -> DataFrame:
+        """The centres of all grid cells in the box around a parameter's sites, in each block of its time span."""
+        cells = {name: F.floor(F.col(name) / degrees) for name in POSITION} | {"block": F.col("block")}
+        places = self._own_days().groupBy("parameter_code")
+        places = places.agg(*(F.sequence(F.min(cell), F.max(cell)).alias(name) for name, cell in cells.items()))
+        for name in cells:
+            places = places.withColumn(name, F.explode(name))
+        return places.withColumns({name: (F.col(name) + 0.5) * degrees for name in POSITION}).where(is_on_globe())
+
+    def krige(self, places: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+        """Estimate each of the ``places`` (parameter, block and position) on every day of its block.
 
         ``estimate`` is the median in ug/m3, and a new monitor there should read between ``lower_95`` and ``upper_95``
-        on 95% of days. ``log_std`` is the standard error on the scale of log(1 + concentration).
+        on 95% of days. ``log_std`` is the standard error on the scale of log(1 + concentration). Where ``n_readings``
+        is 0, they are the parameter's overall level and spread.
         """
         return (
-            self._gather(self._index.nearest(places, POSITION), places.columns)
-            .select("block", *POSITION, F.posexplode(_daily_estimates(model)).alias("day", "found"))
-            .where("found.n_readings > 0")
+            self._with_neighbors(places, self._index.nearest(places, POSITION), [*_BLOCK, *POSITION])
+            .select(*_BLOCK, *POSITION, F.posexplode(self._neighborhood.estimates(models)).alias("day", "found"))
             .selectExpr(
+                "parameter_code",
                 *POSITION,
                 f"date_from_unix_date(block * {BLOCK_DAYS} + day) AS obs_date",
                 "greatest(expm1(found.log_mean), 0) AS estimate",
@@ -85,146 +193,92 @@ class SiteSeries:
             )
         )
 
-    def cross_validate(self, model: Covariance) -> DataFrame:
-        """Estimate every site's days from the other sites alone, and sum up the errors on the logarithmic scale."""
+    def cross_validate(self, models: Mapping[str, Model]) -> DataFrame:
+        """Estimate all days of every site from the other sites alone, and sum up the errors on the logarithmic scale.
+
+        ``n_kriged`` counts the days for which a neighbour had a reading; the rest get the parameter's overall level.
+        """
+        sites = self._blocks.drop("readings")
+        others = self._index.nearest(sites, ["site_id"]).where("point_id != site_id")
         return (
-            self._around_sites.select("site_id", "readings", _daily_estimates(model).alias("estimates"))
-            .selectExpr("site_id", "inline(transform(readings, own -> (own.log, get(estimates, own.day) AS found)))")
-            .where("found.n_readings > 0")
+            self._with_neighbors(self._blocks, others, [*_BLOCK, "site_id"])
+            .withColumn("estimates", self._neighborhood.estimates(models))
+            .selectExpr("*", "inline(transform(readings, own -> (own.log, get(estimates, own.day) AS found)))")
+            .where("found IS NOT NULL")
             .withColumn("error", F.expr("found.log_mean - log"))
-            .groupBy("site_id")
+            .groupBy("parameter_code", "site_id")
             .agg(
                 F.count("*").alias("n_days"),
+                F.expr("count_if(found.n_readings > 0) AS n_kriged"),
                 F.avg("error").alias("log_bias"),
                 F.expr("sqrt(avg(error * error)) AS log_rmse"),
                 F.expr(f"avg(int(abs(error) <= {_NORMAL_95} * found.log_std)) AS share_within_95"),
             )
         )
 
-    @cached_property
-    def _around_sites(self) -> DataFrame:
-        """The neighbourhood of other sites around each site, and the site's own ``readings``."""
-        sites = self._blocks.drop("readings")
-        others = materialize(self._index.nearest(sites, ["site_id"]).where("point_id != site_id"), "nearest-sites")
-        return self._gather(others, sites.columns).join(self._blocks, sites.columns)
+    def _own_days(self) -> DataFrame:
+        """Each reading once, without the margins of the blocks."""
+        return self._blocks.select("*", F.inline("readings")).where(F.col("day").between(0, BLOCK_DAYS - 1))
+
+    def _site_pairs(self) -> DataFrame:
+        """Each series beside itself and, for each size of cell, beside the next one of its cell in a drawn order."""
+        site = [*_BLOCK, "site_id"]
+        located = self._blocks.withColumns(in_space())
+        cell = F.struct("edge", *(F.floor(F.col(axis) / F.col("edge")).alias(axis) for axis in AXES))
+        placed = located.withColumn("edge", F.explode(F.lit(_PAIRING_EDGES_KM)))
+        drawn = placed.select(*site, cell.alias("cell"), F.xxhash64(*site, "edge").alias("draw"))
+        chains = number_rows(drawn, [*_BLOCK, "cell"], ["draw"])
+        successors = chains.selectExpr(*_BLOCK, "cell", "row_no - 1 AS row_no", "site_id AS other_id")
+        links = chains.join(successors, [*_BLOCK, "cell", "row_no"]).select(*site, "other_id")
+        links = links.union(located.select(*site, "site_id")).distinct()
+        others = located.selectExpr(*_BLOCK, "site_id AS other_id", "readings AS others", "(x, y, z) AS there")
+        return (
+            links.join(located, site)
+            .join(others, [*_BLOCK, "other_id"])
+            .withColumn("km", length("{0} - there.{0}"))
+            .selectExpr("parameter_code", "km", "site_id = other_id AS same_site", "readings", "others")
+        )
 
-    def _gather(self, nearest: DataFrame, place: list[str]) -> DataFrame:
-        """Each place with its ``point`` in space, and the points and readings of its ``neighbors``."""
+    def _with_neighbors(self, places: DataFrame, nearest: DataFrame, key: list[str]) -> DataFrame:
+        """Add the points and readings of each place's ``neighbors``; null if its block has no sites."""
         point = F.array(*in_space().values()).alias("point")
-        series = self._blocks.select("block", F.col("site_id").alias("point_id"), point, "readings")
+        series = self._blocks.select(*_BLOCK, F.col("site_id").alias("point_id"), point, "readings")
         by_distance = F.sort_array(F.collect_list(F.struct("neighbor_rank", "point", "readings")))
-        return (
-            join_lookup(nearest, series, ["block", "point_id"])
-            # Neighbourhoods are much work for their bytes, so their partitions must not be merged.
-            .repartition(shuffle_partitions(nearest.sparkSession), *place)
-            .groupBy(place)
-            .agg(point, F.slice(by_distance, 1, NEAREST_SITES).alias("neighbors"))
+        # Neighbourhoods are much work for their bytes, so their partitions must not be merged.
+        tasks = shuffle_partitions(places.sparkSession)
+        gathered = (
+            join_lookup(nearest, series, [*_BLOCK, "point_id"])
+            .repartition(tasks, *key)
+            .groupBy(key)
+            .agg(F.slice(by_distance, 1, self._neighborhood.n_sites).alias("neighbors"))
         )
+        return places.repartition(tasks, *key).join(gathered.hint("merge"), key, "left")
 
 
-def _site_blocks(concentrations: DataFrame) -> DataFrame:
-    """One row per site and ``block``, at its last position, with ``readings`` by their day of the block."""
+def _site_blocks(concentrations: DataFrame, max_lag_days: int) -> DataFrame:
+    """One row per parameter, site and ``block``, at its last position, with ``readings`` by their day of the block."""
     usable = concentrations.where(is_on_globe() & is_finite(F.col("value")))
-    series = stok_means(usable.withColumn("file_year", F.year("obs_date")), ["file_year"])
-    first, last = (f"int(floor((day + {lag}) / {BLOCK_DAYS}))" for lag in (-MAX_LAG_DAYS, MAX_LAG_DAYS))
+    series = stok_means(usable.withColumn("file_year", F.year("obs_date")), ["parameter_code", "file_year"])
+    first, last = (f"int(floor((day + {lag}) / {BLOCK_DAYS}))" for lag in (-max_lag_days, max_lag_days))
     readings = F.expr(f"collect_list((day - block * {BLOCK_DAYS} AS day, log)) AS readings")
     return (
-        series.selectExpr("site_id", *POSITION, "unix_date(obs_date) AS day", "log1p(greatest(value, 0)) AS log")
+        series.withColumns({"day": F.unix_date("obs_date"), "log": F.expr("log1p(greatest(value, 0))")})
         .withColumn("block", F.expr(f"explode(sequence({first}, {last}))"))
-        .repartition("block", "site_id")
-        .groupBy("block", "site_id")
+        .repartition(*_BLOCK, "site_id")
+        .groupBy(*_BLOCK, "site_id")
         .agg(*(F.max_by(name, "day").alias(name) for name in POSITION), readings)
     )
 
 
-def _by_day(readings: pa.ListArray) -> np.ndarray:
-    """One row per list of readings, with a column for each day of the block and of its margins, NaN if missing."""
-    logs = np.full((len(readings), BLOCK_DAYS + 2 * MAX_LAG_DAYS), np.nan)
-    day, log = readings.flatten().flatten()
-    logs[owners(readings), day.to_numpy() + MAX_LAG_DAYS] = log
-    return logs
-
-
-def _unpack(neighbors: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The points and the daily values of each place's sites, filled up with NaN where it has too few."""
-    sites = neighbors.flatten()
-    found = np.hstack([as_matrix(sites.field("point")), _by_day(sites.field("readings"))])
-    padded = np.full((len(neighbors), NEAREST_SITES, found.shape[1]), np.nan)
-    padded[np.arange(NEAREST_SITES) < neighbors.value_lengths().to_numpy()[:, None]] = found
-    return padded[..., : len(AXES)], padded[..., len(AXES) :]
-
-
-def _pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The squared differences of each site from itself and from each neighbour, summed by lag."""
-    for batch in batches:
-        points, others = _unpack(batch["neighbors"])
-        own = _by_day(batch["readings"])[:, None]
-        logs = np.concatenate([own, others], axis=1)
-        km = np.pad(np.linalg.norm(points - as_matrix(batch["point"])[:, None], axis=2), ((0, 0), (1, 0)))
-        for lag in range(MAX_LAG_DAYS + 1):
-            later = logs[..., MAX_LAG_DAYS + lag :][..., :BLOCK_DAYS]
-            squares = (later - own[..., MAX_LAG_DAYS:][..., :BLOCK_DAYS]) ** 2
-            n_pairs = np.sum(~np.isnan(squares), axis=2)
-            place, site = np.nonzero(n_pairs)
-            yield pa.record_batch(
-                {
-                    "km": km[place, site],
-                    "days": np.full(len(place), lag),
-                    "same_site": site == 0,
-                    "squares": np.nansum(squares, axis=2)[place, site],
-                    "n_pairs": n_pairs[place, site],
-                }
-            )
-
-
-def _daily_estimates(model: Covariance) -> Column:
-    """A neighbourhood's estimate for each day of its block, which means nothing where ``n_readings`` is 0."""
-
-    @F.arrow_udf("array<struct<log_mean double, log_std double, n_readings bigint>>")
-    def estimate(point: pa.Array, neighbors: pa.Array) -> pa.Array:
-        stacks = (slice(start, start + _PLACES_PER_STACK) for start in range(0, len(point), _PLACES_PER_STACK))
-        parts = [_estimate_days(model, as_matrix(point[each]), *_unpack(neighbors[each])) for each in stacks]
-        fields = [np.concatenate(field).ravel() for field in zip(*parts, strict=True)]
-        days = pa.StructArray.from_arrays(fields, ["log_mean", "log_std", "n_readings"])
-        return pa.ListArray.from_arrays(np.arange(len(point) + 1) * BLOCK_DAYS, days)
-
-    return estimate("point", "neighbors")
-
-
-def _estimate_days(
-    model: Covariance, places: np.ndarray, points: np.ndarray, logs: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The mean, standard error and number of readings used, by place and day of the block."""
-    # A candidate is a site at a lag. Covariances between candidates are the same on every day.
-    site, lag = (part.ravel() for part in np.mgrid[:NEAREST_SITES, -MAX_LAG_DAYS : MAX_LAG_DAYS + 1])
-    apart = np.linalg.norm(points[:, :, None] - points[:, None], axis=3)[:, site[:, None], site]
-    between = model(apart, np.abs(lag[:, None] - lag), site[:, None] == site)
-    to_place = model(np.linalg.norm(points - places[:, None], axis=2)[:, site], np.abs(lag), False)
-
-    windows = sliding_window_view(logs, 2 * MAX_LAG_DAYS + 1, axis=2)
-    candidates = windows.transpose(0, 2, 1, 3).reshape(len(places), BLOCK_DAYS, -1)
-    n_readings = np.minimum(np.sum(~np.isnan(candidates), axis=2), READINGS_PER_ESTIMATE)
-    place, day = np.nonzero(n_readings)
-    closeness = np.where(np.isnan(candidates[place, day]), -np.inf, to_place[place])
-    used = np.argsort(-closeness, axis=1, kind="stable")[:, :READINGS_PER_ESTIMATE]
-
-    mean, variance = np.zeros((2, *n_readings.shape))
-    mean[place, day], variance[place, day] = ordinary_kriging(
-        between[place[:, None, None], used[:, :, None], used[:, None, :]],
-        to_place[place[:, None], used],
-        candidates[place[:, None], day[:, None], used],
-        sum(model.sills),
-    )
-    return mean, np.sqrt(variance), n_readings
-
-
-def space_time_kriging(spark: SparkSession, data_dir: str, parameter: str = PM25_FILTER) -> DataFrame:
-    """Estimate daily concentrations, with their uncertainty, at the centres of one-degree cells."""
-    series = SiteSeries(Tables(spark, data_dir).concentrations(Period.DAILY, parameter))
-    return series.krige(series.grid_places(), series.fit())
+def space_time_kriging(
+    spark: SparkSession, data_dir: str, parameters: Sequence[str] = (), degrees: float = 2.5
+) -> DataFrame:
+    """Estimate every parameter's daily concentration, with its uncertainty, on a grid across the whole network."""
+    series = SiteSeries(Tables(spark, data_dir).concentrations(Period.DAILY, *parameters))
+    return series.krige(materialize(series.grid_places(degrees), "grid"), series.fit())
 
 
-def kriging_cross_validation(spark: SparkSession, data_dir: str, parameter: str = PM25_FILTER) -> DataFrame:
-    """Show how well its neighbours predict each site, which finds both redundant and unusual sites."""
-    series = SiteSeries(Tables(spark, data_dir).concentrations(Period.DAILY, parameter))
+def kriging_cross_validation(spark: SparkSession, data_dir: str, parameters: Sequence[str] = ()) -> DataFrame:
+    """Show for each parameter how well its neighbours predict each site, which finds redundant and unusual sites."""
+    series = SiteSeries(Tables(spark, data_dir).concentrations(Period.DAILY, *parameters))
     return series.cross_validate(series.fit())

@@ -4,6 +4,8 @@ A monitor beside a source reads higher and peaks at other hours than one in the
 monitors of its site tell the same story.
 """
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,7 @@ from airshed.catalog import OZONE, Catalog
 from airshed.functions.values import is_finite
 from airshed.operators.conversion import convert
 from airshed.operators.joins import join_lookup
+from airshed.operators.large_groups import number_rows
 from airshed.operators.objectives import with_objective
 from airshed.operators.readings import MONITOR
 from airshed.periods import Period
@@ -20,8 +23,6 @@ from airshed.scratch import materialize
 from airshed.session import shuffle_partitions
 from airshed.sources.tables import Tables
 
-# Objectives are free text. Spellings beyond the commonest are too rare to be learnt or worth proposing.
-_MAX_CLASSES = 32
 _PARTS_OF_DAY = [f"hours_from_{hour}" for hour in range(0, 24, 3)]
 
 
@@ -59,27 +60,31 @@ def monitor_features(readings: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def propose_objectives(features: DataFrame, objectives: DataFrame, held_out: Column) -> DataFrame:
-    """Train a random forest, and predict for the monitors that lack an objective or are ``held_out`` to score it."""
+    """Train a random forest, and predict for the monitors that lack an objective or are ``held_out`` to score it.
+
+    Every objective of the training monitors is a class, and the trees are deep enough to have leaves for all.
+    """
     monitors = with_objective(features, objectives).withColumnRenamed("monitor_objective", "known_objective")
     monitors = materialize(monitors, "monitor-features").withColumn("features", array_to_vector("features"))
     is_asked = held_out | F.isnull("known_objective")
     training, asked = monitors.where(~is_asked), monitors.where(is_asked)
-    counts = training.groupBy("known_objective").count().orderBy(F.desc("count"), "known_objective")
-    classes = [row.known_objective for row in counts.take(_MAX_CLASSES)]
-    names = F.lit(classes).cast("array<string>")
-    if len(classes) > 1:
+    spellings = training.select(F.lit(0).alias("all"), "known_objective").distinct()
+    numbered = number_rows(spellings, ["all"], ["known_objective"])
+    classes = materialize(numbered.selectExpr("known_objective", "double(row_no - 1) AS label"), "objective-classes")
+    if (n_classes := classes.count()) > 1:
         labelled = (
-            training.withColumn("label", F.array_position(names, F.col("known_objective")) - 1)
-            .where("label >= 0")
+            join_lookup(training, classes, ["known_objective"])
+            .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
             .repartition(shuffle_partitions(features.sparkSession), *MONITOR)
             .sortWithinPartitions(*MONITOR)
         )
-        forest = RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=0)
+        depth = max(7, math.ceil(math.log2(n_classes)) + 3)
+        forest = RandomForestClassifier(numTrees=30, maxDepth=depth, impurity="entropy", minInstancesPerNode=2, seed=0)
         asked = forest.fit(labelled).transform(asked)
     else:
-        asked = asked.withColumn("prediction", F.lit(0))
-    proposal = F.get(names, F.col("prediction").cast("int"))
-    return asked.select(*MONITOR, "known_objective", proposal.alias("predicted_objective"))
+        asked = asked.withColumn("prediction", F.lit(0.0))
+    named = join_lookup(asked, classes.toDF("predicted_objective", "prediction"), ["prediction"], "left")
+    return named.select(*MONITOR, "known_objective", "predicted_objective")
 
 
 def objective_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

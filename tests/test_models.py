@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from airshed.catalog import OZONE
 from airshed.functions.units import Unit
 from airshed.operators.conversion import concentrations
+from airshed.operators.readings import to_readings
 from airshed.periods import Period
 from airshed.plain_sql import with_common_views
 from airshed.plans.models import apportionment, kriging
@@ -20,7 +21,7 @@ from airshed.plans.models.forecast import forecasts, ozone_six_hour_forecast
 from airshed.plans.models.objective_proposals import monitor_features, objective_classifier, propose_objectives
 from airshed.sources.tables import Tables
 from tests.comparison import assert_matches_sql, assert_same_rows, haversine, sql_rows, tuples
-from tests.rows import frame, observation, readings
+from tests.rows import deliver, frame, observation, readings
 
 NEW_YEAR = datetime.date(2012, 1, 1)
 
@@ -129,6 +130,16 @@ def test_held_out_objectives_dont_affect_proposals(spark, medium_dir):
     assert tuples(untaught.select("predicted_objective").distinct()) == [(None,)]
 
 
+def test_every_one_of_forty_objectives_is_learnt(spark):
+    chance = np.random.default_rng(8)
+    centres = chance.normal(size=(40, 6))
+    monitors = [(str(n), OZONE, 1, chance.normal(centres[n % 40], 0.02).tolist(), f"aim {n % 40}") for n in range(480)]
+    columns = "site_id string, parameter_code string, poc int, features array<double>, monitor_objective string"
+    rows = frame(spark, monitors, columns)
+    proposed = propose_objectives(rows.drop("monitor_objective"), rows, held_out=F.col("site_id").cast("int") < 40)
+    assert_same_rows(proposed.select("site_id", "predicted_objective"), [(str(n), f"aim {n}") for n in range(40)])
+
+
 def test_known_sources_are_recovered(spark):
     chance = np.random.default_rng(5)
     profiles = np.array([[5, 0, 1, 0, 2, 0], [0, 1, 0, 4, 2, 0], [0, 0, 3, 1, 0, 2]], dtype=float)
@@ -159,6 +170,20 @@ def test_sources_account_for_the_measured_mass(spark, medium_dir):
     assert np.median([abs(explained[site, day][0] / mass - 1) for site, day, mass in masses if mass > 0]) < 0.1
 
 
+def test_sources_predict_a_species_that_is_hidden_from_them(spark, medium_dir):
+    tables = Tables(spark, medium_dir)
+    speciated = concentrations(to_readings(tables.read("speciation_obs"), Period.DAILY), tables.catalog())
+    samples, is_held_out = apportionment.speciated_samples(speciated), F.dayofmonth("obs_date") <= 7
+    model = apportionment.fit_sources(samples.where(~is_held_out))
+    amounts = np.array(tuples(samples.where(is_held_out).select(model.species)), dtype=float)
+    errors, naive_errors = [], []
+    for species, measured in enumerate((amounts / model.medians).T):
+        strengths, _, _ = model.solve(np.where(np.arange(len(model.species)) == species, np.nan, amounts))
+        errors.append(np.nanmedian(abs(strengths @ model.profiles[:, species] - measured)))
+        naive_errors.append(np.nanmedian(abs(1 - measured)))
+    assert np.mean(errors) < 0.8 * np.mean(naive_errors)
+
+
 def test_kriging_equals_the_textbook_system(spark, catalog):
     # The last day of one block and the first days of the next.
     first_day = datetime.date(1970, 1, 1) + datetime.timedelta(165 * kriging.BLOCK_DAYS - 1)
@@ -170,10 +195,14 @@ def test_kriging_equals_the_textbook_system(spark, catalog):
         for s, d, v in zip(site, day, values, strict=True)
     ]
     series = kriging.SiteSeries(concentrations(readings(spark, rows, "daily"), catalog))
-    places = frame(spark, [(164, -80.1, 32.2), (165, -80.1, 32.2)], "block int, longitude double, latitude double")
+    columns = "parameter_code string, block int, longitude double, latitude double"
+    places = frame(spark, [("42401", block, -80.1, 32.2) for block in (164, 165, 166)], columns)
     model = Covariance(100, 2, (0.1, 0.05, 0.2, 0.02, 0.03, 0.01))
-    found = {row.obs_date: row for row in series.krige(places, model).collect()}
-    assert sorted((date - first_day).days for date in found) == list(range(-3, 6))
+    found = {row.obs_date: row for row in series.krige(places, {"42401": kriging.Model(2.0, model)}).collect()}
+    assert len(found) == 3 * kriging.BLOCK_DAYS
+    assert sorted((date - first_day).days for date, row in found.items() if row.n_readings) == list(range(-3, 6))
+    for row in (row for row in found.values() if not row.n_readings):
+        assert (row.estimate, row.log_std**2) == pytest.approx((np.expm1(2), sum(model.sills)))
 
     system = np.ones((6, 6))
     system[5, 5] = 0
@@ -195,14 +224,48 @@ def test_a_covariance_is_recovered_from_its_variogram():
     assert fitted.sills == pytest.approx(true.sills, abs=0.01)
 
 
-def test_kriging_predicts_held_out_sites_with_honest_uncertainty(spark, medium_dir):
-    n_days, _, rmse, covered = np.array(tuples(kriging.kriging_cross_validation(spark, medium_dir).drop("site_id"))).T
+def test_a_long_range_is_found_although_every_site_has_close_neighbours(spark, catalog):
+    chance = np.random.default_rng(9)
+    positions = chance.normal(np.repeat(chance.uniform((-100, 25), (-70, 48), (25, 2)), 12, axis=0), 0.01)
+    field = 0.3 * np.exp(-haversine(positions, positions) / 400) + 0.02 * np.eye(len(positions))
+    rows = [
+        observation(f"{NEW_YEAR + datetime.timedelta(7 * week)}", float(np.expm1(4 + log)), f"1-1-{site}")
+        | {"unit_label": "ug/m3", "longitude": positions[site, 0], "latitude": positions[site, 1]}
+        for week in range(52)
+        for site, log in enumerate(np.linalg.cholesky(field) @ chance.normal(size=len(positions)))
+    ]
+    model = kriging.SiteSeries(concentrations(readings(spark, rows, "daily"), catalog)).fit()["42401"]
+    assert model.covariance.range_km == 400
+    assert (model.mean, sum(model.covariance.sills)) == pytest.approx((4, 0.32), abs=0.06)
+
+
+def test_kriging_predicts_every_held_out_site_with_honest_uncertainty(spark, medium_dir):
+    rows = kriging.kriging_cross_validation(spark, medium_dir).collect()
+    located = "FROM daily WHERE abs(longitude) <= 180 AND abs(latitude) <= 90 GROUP BY ALL"
+    expected = sql_rows(medium_dir, f"SELECT parameter_code, site_id, count(DISTINCT obs_date) {located}")
+    assert_same_rows([row[:3] for row in rows], expected)
+    n_days, n_kriged, _, rmse, covered = np.array([row[2:] for row in rows if row.parameter_code == "88101"]).T
     spread = "SELECT stddev(ln(1 + greatest(value, 0))) FROM site_days WHERE parameter_code = '88101'"
-    assert np.sqrt(np.average(rmse**2, weights=n_days)) < 0.9 * sql_rows(medium_dir, spread)[0][0]
+    assert np.sqrt(np.average(rmse**2, weights=n_kriged)) < 0.9 * sql_rows(medium_dir, spread)[0][0]
     assert 0.9 < np.average(covered, weights=n_days) < 0.99
 
 
+def test_the_kriged_grid_covers_cells_without_monitors_and_days_without_readings(spark, catalog, tmp_path):
+    reports = [("2011-01-01", -80.0, 32.5), ("2011-09-01", -74.0, 36.0)]
+    rows = [
+        observation(day, east + 90, f"1-1-{north}", parameter_code=code, longitude=east, latitude=north)
+        for day, east, north in reports
+        for code in ("42401", OZONE)
+    ]
+    for name, table in (("pollutants", catalog.pollutants.toArrow()), ("unit_labels", catalog.units.toArrow())):
+        deliver(tmp_path, name, table)
+    deliver(tmp_path, "daily_obs", rows)
+    grid = kriging.space_time_kriging(spark, str(tmp_path)).collect()
+    assert len({row[:4] for row in grid}) == len(grid) == 2 * 6 * 4 * kriging.BLOCK_DAYS
+    assert len({row[:3] for row in grid if row.n_readings}) == 2 * 6
+
+
 def test_the_kriged_grid_is_well_formed(spark, awkward_dir):
-    rows = kriging.space_time_kriging(spark, awkward_dir).collect()
-    assert len({row[:3] for row in rows}) == len(rows) > 0
+    rows = kriging.space_time_kriging(spark, awkward_dir, ["88101", "42401"], degrees=60).collect()
+    assert len({row[:4] for row in rows}) == len(rows) > 0
     assert all(0 <= row.lower_95 <= row.estimate <= row.upper_95 < np.inf for row in rows)
