@@ -31,13 +31,20 @@ BREAKPOINTS = {
 }
 
 
-def fourth_highest_days(daily_maxima: DataFrame) -> DataFrame:
-    """Each site's fourth highest ``max_mean`` of a year, and as ``design_value`` its mean over three years."""
+def fourth_highest_days(daily_maxima: DataFrame, season_days: int = 214) -> DataFrame:
+    """Each site's fourth highest ``max_mean`` of a year, and as ``design_value`` its mean over three years.
+
+    Few days make these figures too low. So a design value ``is_valid`` only if each year has maxima for 75% as many
+    days as the ozone season lasts, by default April to October, and the three together for 90%.
+    """
     descending = F.sort_array(F.collect_list("max_mean"), asc=False)
     return (
         daily_maxima.groupBy("site_id", F.year("obs_date").alias("year"))
         .agg(F.count("*").alias("n_days"), F.get(descending, 3).alias("fourth_highest"))
         .withColumn("design_value", three_year_mean("fourth_highest"))
+        .withColumn("capture", F.when(F.col("n_days") >= 0.75 * season_days, F.col("n_days") / season_days))
+        .withColumn("is_valid", F.coalesce(three_year_mean("capture") >= 0.9 - TOLERANCE, F.lit(False)))
+        .drop("capture")
     )
 
 
@@ -73,7 +80,7 @@ def _ozone_maxima(tables: Tables) -> DataFrame:
 
 
 def ozone_design_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each site's fourth highest eight-hour ozone day in ppb, and the three-year mean that the limit is set on."""
+    """Give each site's fourth highest eight-hour ozone day in ppb, its three-year mean, and whether that is valid."""
     return fourth_highest_days(_ozone_maxima(Tables(spark, data_dir)))
 
 

@@ -8,7 +8,12 @@ import pytest
 
 from airshed.catalog import OZONE, PM10, PM25_FILTER
 from airshed.plain_sql import statements
-from airshed.plans.summaries.standards import air_quality_index, daily_air_quality_index, ozone_design_values
+from airshed.plans.summaries.standards import (
+    air_quality_index,
+    daily_air_quality_index,
+    fourth_highest_days,
+    ozone_design_values,
+)
 from tests.comparison import assert_same_rows, duckdb_views, sql_rows
 from tests.rows import frame
 
@@ -56,4 +61,16 @@ def test_design_values(spark, request, tables):
     for (site, year), days in years.items():
         three = [fourth.get((site, year - back)) for back in range(3)]
         expected.append((site, year, len(days), three[0], None if None in three else fmean(three)))
-    assert_same_rows(ozone_design_values(spark, data_dir), expected)
+    assert_same_rows(ozone_design_values(spark, data_dir), [(*row, False) for row in expected])
+
+
+def test_a_design_value_is_valid_with_75_percent_of_each_season_and_90_of_all(spark):
+    counts = {"valid": (75, 95, 100), "thin year": (74, 100, 100), "thin overall": (75, 94, 100), "new": (0, 100, 100)}
+    days = [
+        (site, datetime.date(year, 4, 1) + datetime.timedelta(day), 50.0)
+        for site, own in counts.items()
+        for year, n_days in enumerate(own, 2010)
+        for day in range(n_days)
+    ]
+    values = fourth_highest_days(frame(spark, days, "site_id string, obs_date date, max_mean double"), season_days=100)
+    assert_same_rows(values.where("is_valid").select("site_id", "year"), [("valid", 2012)])
