@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # On tiny inputs the optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+        " -Xmn256m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
@@ -31,7 +31,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
