@@ -202,17 +202,19 @@ def _fit_tagger(
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text: a constant, the amount of toxic words, and the length that it has to be seen against.
+    """Per text: a constant, the amount of toxic words, that amount beyond one, and the length to see them against.
 
-    Marginals are squared, so that the faint doubts about each word of a long text don't add up to a finding.
+    Marginals are squared, so that the faint doubts about each word of a long text don't add up to a finding. Whether
+    one word alone makes a text toxic is for the labels to say.
     """
     amount, length = run_sums(np.square(marginals), bounds), np.diff(bounds)
-    return np.column_stack([np.ones(len(length)), np.log1p(10 * amount), np.log1p(length / 200)])
+    figures = np.log1p([10 * amount, 10 * np.maximum(amount - 1, 0), length / 200])
+    return np.column_stack([np.ones(len(length)), *figures])
 
 
 def _fit_link(tagger: Tagger, texts: pa.Array, is_toxic: np.ndarray, penalty: float = 0.3) -> np.ndarray:
-    parts = (_Words(texts[rows]) for rows in slices(texts, _SLICE_BYTES))
-    evidence = np.vstack([np.empty((0, 3)), *(_evidence(tagger.marginals(words), words.bounds) for words in parts)])
+    parts = (_Words(texts[rows]) for rows in (slice(0), *slices(texts, _SLICE_BYTES)))
+    evidence = np.vstack([_evidence(tagger.marginals(words), words.bounds) for words in parts])
 
     def objective(link: np.ndarray) -> tuple[float, np.ndarray]:
         logits = _DOCUMENT_PRIOR + evidence @ link
