@@ -30,7 +30,7 @@ class QualityModel:
     def grade(self, text: Column) -> Column:
         """A struct of the ``expected_grade`` and of ``at_least``, whose element ``g`` is ``P(grade >= g)``.
 
-        The whole text counts. One without words, or null, has score 0 and is graded by the thresholds alone.
+        The whole text counts. One without words, or null, is certain to have the lowest grade.
         """
         return text_function(self._grades, _GRADING)(text)
 
@@ -39,7 +39,9 @@ class QualityModel:
         return documents.where(self.grade(F.col("text")).at_least[min_grade] >= min_probability)
 
     def _grades(self, texts: pa.Array) -> pa.Array:
-        tails = sigmoid(_Features(texts).scores(self.weights)[:, None] - np.append(-np.inf, self.thresholds))
+        features = _Features(texts)
+        tails = sigmoid(features.scores(self.weights)[:, None] - np.append(-np.inf, self.thresholds))
+        tails[features.is_blank, 1:] = 0
         lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * tails.shape[1], tails.ravel())
         return pa.StructArray.from_arrays([tails[:, 1:].sum(axis=1), lists], fields=list(_GRADING))
 
@@ -100,6 +102,7 @@ class _Features:
 
     def __init__(self, texts: pa.Array):
         self._tokens = to_tokens(pc.ascii_split_whitespace(texts))
+        self.is_blank = np.diff(self._tokens.bounds) == 0
         self._n_words = np.maximum(np.diff(self._tokens.bounds), 1)
         words = self._tokens.vocabulary
         kinds = (hash_strings(words), hash_strings(pc.utf8_slice_codeunits(words, -2)), _shapes(words))

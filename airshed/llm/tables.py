@@ -1,23 +1,22 @@
-"""The Parquet tables of a corpus."""
+"""The Parquet tables of a corpus. They may have further columns than these.
+
+- ``documents``: ``doc_id``, ``text``, ``source``
+- ``labels``: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1, for some of the documents
+- ``benchmark``: ``item_id``, ``text``
+- ``pages``: ``page_id``, ``url``, ``html``
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators.joins import estimated_bytes
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
 _WORTH_A_TASK = 2**18
 _SPLITS_BY_ITSELF = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table ``name`` is ``<data_dir>/<name>.parquet``, either one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -4,11 +4,17 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from airshed.llm.tables import SCHEMAS, read_table
+from airshed.llm.tables import read_table
 from airshed.scratch import materialize
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.rows import arrow_table, deliver
 
+SCHEMAS = {
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+}
+
 
 def write_corpus(folder, **tables) -> str:
     for name, rows in tables.items():
@@ -47,7 +53,9 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert abs(words.total() - total) <= 30_000 / 2
 
 
-def test_a_corpus_without_words_or_labels_gives_an_empty_mix(spark, tmp_path):
-    documents = [(1, None, None, None, None), (2, "", "en", "a", 0)]
+def test_blank_documents_in_each_stage_and_a_corpus_of_nothing_else(spark, tmp_path):
+    documents = [(1, None, None, None, None), (2, "", "en", "a", 0), (None, " ", None, "a", 1)]
     data_dir = write_corpus(tmp_path, documents=documents, labels=[], benchmark=[])
+    blank = read_table(spark, data_dir, "documents")
+    assert [stage(spark, blank, data_dir).count() for _, stage in corpus_pipeline.STAGES] == [0, 3, 1, 3, 0]
     assert corpus_pipeline.run(spark, data_dir).collect() == []

@@ -44,7 +44,7 @@ def test_four_grades_are_learnt_and_odd_texts_are_graded(spark):
     gradings = graded(model, rows)
     assert np.mean([round(gradings[n].expected_grade) == n % 4 for n in range(300, 400)]) > 0.95
     assert gradings[400].expected_grade > 2.5
-    assert gradings[401] == gradings[402] == gradings[403]
+    assert gradings[401] == gradings[402] == gradings[403] == (0, [1, 0, 0, 0])
     for expected_grade, at_least in gradings:
         assert at_least[0] == 1 and at_least == sorted(at_least, reverse=True)
         assert expected_grade == pytest.approx(sum(at_least[1:]))
