@@ -16,7 +16,7 @@ from airshed.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are more likely junk than prose. Equal texts share their fate."""
+    """Drop documents that are more likely junk than prose. Equal texts share their fate, and empty ones go."""
     return queries.quality_model(spark, sf_dir).select(docs, min_grade=queries.PROSE)
 
 
