@@ -6,11 +6,13 @@ The kept k-grams are joined, and each hit is extended both ways by comparing the
 of that length is missed, and no collision of hashes is taken for one.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.rows import attach, document_key
-from airshed.llm.text import TERM, count_words, indexes, let, lower_words
+from airshed.llm.text import TERM, count_words, let, lower_words
 from airshed.operators.joins import join_lookup
 from airshed.scratch import materialize
 
@@ -35,9 +37,12 @@ def mark_contamination(
     """
     if window < 1:
         raise ValueError("A window has at least one word")
-    passages = materialize(_item_passages(benchmark, window), "benchmark-passages")
+    needed = F.least(count_words(F.col("text"), TERM), F.lit(window))
+    items = benchmark.select("item_id", "text", needed.alias("needed"), _guarantee(needed, window).alias("guarantee"))
+    guarantees = sorted(items.select(F.collect_set("guarantee")).first()[0])
+    passages = materialize(_item_passages(items, guarantees, window), "benchmark-passages")
     keyed = documents.select(document_key().alias("key"), "text")
-    seeds = materialize(_seeds(keyed, passages), "shared-fingerprints")
+    seeds = materialize(_seeds(keyed, passages, guarantees), "shared-fingerprints")
     matches = _extend(_document_passages(keyed, seeds, window), passages)
     found = matches.groupBy("key").agg(
         _merged(F.array_sort(F.collect_set(F.struct("start", "stop")))).alias("spans"),
@@ -56,30 +61,34 @@ def mark_contamination(
     return marked.withColumn("contaminated", (hit > 0) & (hit * 100 >= F.col("n_words") * percent))
 
 
-def winnow(words: Column, guarantee: Column) -> Column:
+def winnow(words: Column, guarantee: int) -> Column:
     """The ``position`` and ``fingerprint`` of kept k-grams, of which any ``guarantee`` consecutive words hold one.
 
-    ``k`` is about half of that span, but not so few words that they match everywhere. Of equal hashes the first wins.
+    ``k`` is the greatest power of two that fits. Of equal hashes in a window the first is kept.
     """
-    k = F.least(guarantee, F.greatest(F.shiftright(guarantee + 1, 1), F.lit(3)))
-    return let(words, lambda bound: let(k, lambda size: _kept_grams(bound, size, guarantee - size + 1)))
+    k = 1 << guarantee.bit_length() - 1
+
+    def kept(hashes: Column) -> Column:
+        # A rank holds the hash above the position, so that a minimum names both.
+        ranks = F.transform(hashes, lambda value, at: value.bitwiseAND(~_POSITION_MASK).bitwiseOR(at))
+        least = F.array_distinct(_sliding(ranks, guarantee - k + 1, F.least))
+        positions = F.transform(least, lambda rank: rank.bitwiseAND(_POSITION_MASK).cast("int"))
+        return F.transform(positions, lambda at: F.struct(at.alias("position"), hashes[at].alias("fingerprint")))
 
+    return let(_sliding(words, k, F.xxhash64) if k > 1 else F.transform(words, lambda word: F.xxhash64(word)), kept)
 
-def _kept_grams(words: Column, k: Column, width: Column) -> Column:
-    def gram_hash(position: Column) -> Column:
-        return F.xxhash64(F.slice(words, position + 1, k))
 
-    def least_of_each_window(ranks: Column) -> Column:
-        starts = indexes(F.size(ranks) - width + 1)
-        return F.array_distinct(F.transform(starts, lambda at: F.array_min(F.slice(ranks, at + 1, width))))
+def _sliding(values: Column, width: int, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine every ``width`` consecutive values. Each pass joins two runs, and so up to doubles their length."""
+    if width == 1:
+        return values
+    shift = width // 2
 
-    def kept(rank: Column) -> Column:
-        position = rank.bitwiseAND(_POSITION_MASK).cast("int")
-        return F.struct(position.alias("position"), gram_hash(position).alias("fingerprint"))
+    def joined(runs: Column) -> Column:
+        count = F.greatest(F.size(runs) - shift, F.lit(0))
+        return F.zip_with(F.slice(runs, 1, count), F.slice(runs, shift + 1, count), lambda a, b: combine(a, b))
 
-    # A rank holds the hash above the position, so that a minimum names both.
-    ranked = F.transform(indexes(F.size(words) - k + 1), lambda at: gram_hash(at).bitwiseAND(~_POSITION_MASK) + at)
-    return F.transform(let(ranked, least_of_each_window), kept)
+    return let(_sliding(values, width - shift, combine), joined)
 
 
 def _passages(words: Column, grams: Column, window: int) -> Column:
@@ -97,24 +106,33 @@ def _terms() -> Column:
     return lower_words(F.col("text"), TERM)
 
 
-def _item_passages(benchmark: DataFrame, window: int) -> DataFrame:
+def _guarantee(needed: Column, window: int) -> Column:
+    """The span to winnow an item for. Short items fall into a few classes, as documents are winnowed for each."""
+    power_of_two = F.pow(F.lit(2), F.length(F.bin(needed)) - 1)
+    return F.when(needed == window, needed).when(needed > 0, power_of_two).cast("int")
+
+
+def _winnow_for(words: Column, guarantees: Sequence[int], applies: Callable[[int], Column]) -> Column:
+    none = F.array().cast("array<struct<position: int, fingerprint: bigint>>")
+    return F.concat(none, *(F.when(applies(span), winnow(words, span)).otherwise(none) for span in guarantees))
+
+
+def _item_passages(items: DataFrame, guarantees: Sequence[int], window: int) -> DataFrame:
     """The items' fingerprints with their surroundings. Items with the same wording there share a row."""
-    needed = F.least(count_words(F.col("text"), TERM), F.lit(window)).cast("int")
-    # Short items fall into a few classes of length, since documents are winnowed once for each class.
-    guarantee = F.when(needed == window, needed).otherwise(F.pow(F.lit(2), F.length(F.bin(needed)) - 1)).cast("int")
-    items = benchmark.select("item_id", "text", needed.alias("needed"), guarantee.alias("guarantee"))
-    passages = let(_terms(), lambda words: _passages(words, winnow(words, F.col("guarantee")), window))
+
+    def passages(words: Column) -> Column:
+        return _passages(words, _winnow_for(words, guarantees, F.col("guarantee").eqNullSafe), window)
+
     return (
-        items.select("item_id", "needed", "guarantee", F.inline(passages))
-        .groupBy("fingerprint", "guarantee", "needed", F.struct("behind", "ahead").alias("item"))
+        items.select("item_id", "needed", F.inline(let(_terms(), passages)))
+        .groupBy("fingerprint", "needed", F.struct("behind", "ahead").alias("item"))
         .agg(F.collect_set("item_id").alias("item_ids"))
     )
 
 
-def _seeds(documents: DataFrame, passages: DataFrame) -> DataFrame:
+def _seeds(documents: DataFrame, passages: DataFrame, guarantees: Sequence[int]) -> DataFrame:
     """The documents that share a fingerprint with some item, each with the array of such ``seeds``."""
-    guarantees = F.lit(sorted(passages.select(F.collect_set("guarantee")).first()[0])).cast("array<int>")
-    grams = let(_terms(), lambda words: F.flatten(F.transform(guarantees, lambda span: winnow(words, span))))
+    grams = let(_terms(), lambda words: _winnow_for(words, guarantees, lambda _: F.lit(True)))
     fingerprints = documents.select("key", F.inline(grams))
     shared = join_lookup(fingerprints, passages.select("fingerprint"), ["fingerprint"], "left_semi")
     return shared.groupBy("key").agg(F.collect_set(F.struct("position", "fingerprint")).alias("seeds"))

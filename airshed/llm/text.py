@@ -30,11 +30,6 @@ def count_words(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_count(or_empty(text), F.lit(pattern)).cast("bigint")
 
 
-def indexes(count: Column) -> Column:
-    """The array 0, 1, ... of ``count`` numbers; empty unless that is positive."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
