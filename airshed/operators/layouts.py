@@ -27,10 +27,12 @@ _PARSED_TIMES = ("dateon", "obs_date", "hour")
 def mean_by(readings: DataFrame, outputs: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Average ``value`` over the readings that share ``keys``, each row weighing the same.
 
-    Rows that lack a key are dropped. A group without any value stays, with a null mean.
+    Rows that lack a key are dropped. A group without any value stays, with a null mean. Rows that are means already
+    weigh as much as their ``n_averaged`` values.
     """
     has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys if key not in _PARSED_TIMES)
-    return readings.where(has_keys or "true").groupBy(*outputs, *keys).agg(F.avg("value").alias("value"))
+    mean = "try_divide(sum(value * n_averaged), sum(n_averaged))" if "n_averaged" in readings.columns else "avg(value)"
+    return readings.where(has_keys or "true").groupBy(*outputs, *keys).agg(F.expr(mean).alias("value"))
 
 
 def ext_means(readings: DataFrame, outputs: Sequence[str]) -> DataFrame:

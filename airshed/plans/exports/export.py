@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from airshed.catalog import Catalog
 from airshed.functions.units import Unit
 from airshed.operators.conversion import accepted, convert, rejected
+from airshed.operators.joins import is_small, join_spread
 from airshed.operators.layouts import Layout
-from airshed.operators.objectives import with_objective
+from airshed.operators.readings import MONITOR, POSITION
 from airshed.periods import Period
+from airshed.scratch import materialize
 from airshed.session import run_together
 from airshed.sinks.commits import Commits
 from airshed.sinks.csv_outputs import CsvOutputs, write_csv
@@ -81,7 +83,7 @@ def export_readings(
     outputs = list(dict.fromkeys([*routing, "pollutant", "unit"]))
 
     def write_layout(layout: Layout, folder: str) -> CsvOutputs:
-        rows = with_objective(exportable, objectives) if layout.needs_objectives else exportable
+        rows = _with_objectives(exportable, objectives, outputs) if layout.needs_objectives else exportable
         return write_csv(layout.lines(rows, outputs, legacy), layout, folder, routing)
 
     def write_quarantine(kind: str, folder: str) -> None:
@@ -107,3 +109,16 @@ def asked_for(labels: DataFrame, periods: Sequence[Period | str], years: Sequenc
 def current_export(spark: SparkSession, out_dir: str) -> str | None:
     """The folder of the last complete run, which is the one to pass on; ``None`` if there is none."""
     return Commits(spark, out_dir).latest()
+
+
+def _with_objectives(readings: DataFrame, objectives: DataFrame, outputs: Sequence[str]) -> DataFrame:
+    """The readings of monitors that have an objective, with it.
+
+    If the objectives are too many to broadcast, only each monitor's means per position and start are shuffled.
+    """
+    objectives = objectives.select(*MONITOR, "monitor_objective")
+    if is_small(objectives) or is_small(objectives := materialize(objectives, "objectives")):
+        return readings.join(F.broadcast(objectives), list(MONITOR))
+    starts = readings.groupBy(*dict.fromkeys([*outputs, *MONITOR, *POSITION, "dateon"]))
+    means = starts.agg(F.avg("value").alias("value"), F.count("value").alias("n_averaged"))
+    return join_spread(means, objectives, MONITOR, "inner")
