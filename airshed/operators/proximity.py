@@ -1,7 +1,7 @@
 """Finding what lies close together by pairing cells, whose number geography bounds, instead of points."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,22 +18,22 @@ _SPLIT = 4
 _LINK = ["source", "target"]
 
 
-def nearby_cell_pairs(cells: DataFrame, reach_km: float, within: Sequence[str] = ()) -> DataFrame:
+def nearby_cell_pairs(cells: DataFrame, reach_km: float) -> DataFrame:
     """Each pair of cells, as structs ``a`` and ``b``, whose points are at most ``reach_km`` apart (``chord_km``).
 
     A row has a unique ``cell`` and a point in space. A pair comes once, and a cell is also paired with itself. The
     join is on blocks twice as wide as the reach, so that a cell has to look into only eight of them.
     """
     block_km = 2 * reach_km
-    whole = F.struct(*cells.drop(*within).columns)
+    whole = F.struct(*cells.columns)
     blocks = {f"block_{axis}": axis for axis in sphere.AXES}
     home = (F.floor(F.col(axis) / block_km).alias(block) for block, axis in blocks.items())
-    looking = cells.select(*within, whole.alias("a")).repartition(shuffle_partitions(cells.sparkSession), "a")
+    looking = cells.select(whole.alias("a")).repartition(shuffle_partitions(cells.sparkSession), "a")
     for block, axis in blocks.items():
         lower = F.floor(F.col(f"a.{axis}") / block_km - 0.5)
         looking = looking.withColumn(block, F.explode(F.array(lower, lower + 1)))
     return (
-        join_lookup(looking, cells.select(*within, whole.alias("b"), *home), [*within, *blocks])
+        join_lookup(looking, cells.select(whole.alias("b"), *home), list(blocks))
         .withColumn("chord_km", sphere.length("a.{0} - b.{0}"))
         .where("a.x < b.x OR a.x = b.x AND a.cell <= b.cell")
         .where(F.col("chord_km") <= reach_km)

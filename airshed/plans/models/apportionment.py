@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.values import is_finite
+from airshed.operators import conversion
+from airshed.operators.readings import to_readings
 from airshed.operators.series import side_by_side
 from airshed.periods import Period
 from airshed.plans.models.fitting import as_matrix, nonnegative_solve, sum_over_batches
@@ -124,7 +126,12 @@ def _profile_sums(model: SourceModel, batch: pa.RecordBatch) -> np.ndarray:
     return np.append(np.concatenate([gram, moment[..., None]], axis=2), misfit)
 
 
-def source_apportionment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split particle components and toxic gases into source profiles and their daily contributions at each site."""
-    samples = speciated_samples(Tables(spark, data_dir).concentrations(Period.DAILY))
+def source_apportionment(spark: SparkSession, data_dir: str, table: str = "daily_obs") -> DataFrame:
+    """Split particle components and toxic gases into source profiles and their daily contributions at each site.
+
+    Sources are told apart best in a ``table`` such as ``speciation_obs``, where most species are sampled together.
+    """
+    tables = Tables(spark, data_dir)
+    readings = to_readings(tables.read(table), Period.DAILY)
+    samples = speciated_samples(conversion.concentrations(readings, tables.catalog()))
     return source_contributions(samples, fit_sources(samples))
