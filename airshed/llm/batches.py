@@ -11,8 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from airshed.llm.text import or_empty
-
 SLICE_BYTES = 4 * 2**20
 
 
@@ -33,11 +31,27 @@ def text_function(
     """Make a column function of one that maps an array of texts to an array of results. Null counts as empty."""
 
     @F.arrow_udf(from_arrow_type(result))
-    def by_slices(texts: pa.Array) -> pa.Array:
-        results = [compute(texts[rows]).cast(result) for rows in slices(texts, slice_bytes)]
-        return pa.chunked_array(results, result).combine_chunks()
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return by_slices(compute, valid_texts(texts), result, slice_bytes)
+
+    return of_texts
+
+
+def by_slices(
+    compute: Callable[[pa.Array], pa.Array], texts: pa.Array, result: pa.DataType, slice_bytes: int = SLICE_BYTES
+) -> pa.Array:
+    results = [compute(texts[rows]).cast(result) for rows in slices(texts, slice_bytes)]
+    return pa.chunked_array(results, result).combine_chunks()
+
 
-    return lambda text: by_slices(F.make_valid_utf8(or_empty(text)))
+def valid_texts(texts: pa.Array) -> pa.Array:
+    """The texts with null made empty, and with bytes that aren't UTF-8, which Spark lets through, replaced."""
+    texts = texts.fill_null("")
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()], texts.type)
+    return texts
 
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

@@ -20,13 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import raw_bytes, run_sums, slices, text_function, to_tokens
+from airshed.llm.batches import raw_bytes, run_sums, slices, text_function, to_tokens, valid_texts
 from airshed.llm.context_mixing import LEAD, train_mixer
-from airshed.llm.text import or_empty
 from airshed.scratch import materialize
 
 # White space is in no word, so the end token can't be mistaken for one.
-_END, _SPACE = b"\n", ord(" ")
+_END = b"\n"
 _HEAD = 2
 _PIECES_HELD = 750_000
 _COUNTED = "piece binary, is_word boolean, occurrences bigint, weight bigint"
@@ -49,8 +48,7 @@ def score_documents(
     the model needs 8 bits per byte. ``table_bits`` sizes the predictors and should rise with the corpus. The
     ``frequent_pieces`` are broadcast and all others joined, which changes no result.
     """
-    training = F.coalesce(is_training, F.lit(False)).alias("is_training")
-    texts = documents.select("doc_id", F.make_valid_utf8(or_empty(F.col("text"))).alias("text"), training)
+    texts = documents.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("is_training"))
     counts = materialize(_count_pieces(texts), "piece-counts")
     trained = counts.where("weight > 0")
     model = train_mixer(trained, table_bits)
@@ -109,7 +107,8 @@ def _count_pieces(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        mended = (batch.set_column(0, "text", valid_texts(batch["text"])) for batch in batches)
+        for rows in (batch[part] for batch in mended for part in slices(batch["text"])):
             held.append(_slice_counts(rows))
             if sum(map(len, held)) > _PIECES_HELD:
                 yield from _added(held)
