@@ -17,7 +17,6 @@ from airshed.operators.joins import join_lookup
 from airshed.scratch import materialize
 
 _POSITION_MASK = 2**31 - 1
-_SPANS = "array<struct<start: int, stop: int>>"
 
 
 def mark_contamination(
@@ -45,7 +44,7 @@ def mark_contamination(
     seeds = materialize(_seeds(keyed, passages, guarantees), "shared-fingerprints")
     matches = _extend(_document_passages(keyed, seeds, window), passages)
     found = matches.groupBy("key").agg(
-        _merged(F.array_sort(F.collect_set(F.struct("start", "stop")))).alias("spans"),
+        _merged(F.collect_set(F.struct("start", "stop"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start)
@@ -158,12 +157,15 @@ def _common_prefix(words: Column, others: Column) -> Column:
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
+    """The spans in order, with those that overlap or touch made one.
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = F.struct(last.start.alias("start"), F.greatest(last.stop, span.stop).alias("stop"))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.start <= last.stop, extended).otherwise(F.array_append(merged, span))
+    With starts and stops sorted apart, there is a gap wherever a start lies beyond the stop before it.
+    """
+
+    def between_gaps(ends: Column) -> Column:
+        starts = F.filter(ends.starts, lambda start, at: ~(start <= F.get(ends.stops, at - 1)).eqNullSafe(True))
+        stops = F.filter(ends.stops, lambda stop, at: ~(F.get(ends.starts, at + 1) <= stop).eqNullSafe(True))
+        return F.zip_with(starts, stops, lambda start, stop: F.struct(start.alias("start"), stop.alias("stop")))
 
-    return F.aggregate(spans, F.array().cast(_SPANS), add)
+    in_order = F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["stop"]).alias("stops"))
+    return let(in_order, between_gaps)

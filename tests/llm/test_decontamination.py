@@ -60,7 +60,8 @@ def test_texts_of_two_words_are_full_of_ties(spark, nothing_is_small, window):
 def test_odd_texts_and_items(spark):
     long = prose(random.Random(2), 40_000)
     items = [(1, None), (2, "?!"), (3, "école"), (4, "École"), (4, "one"), (None, "naïve 日本語"), (5, long[-200:])]
-    assert_as_plain_search(spark, [*ODD_TEXTS, long, "one" + " x" * 19, "one" + " x" * 20], items * 2)
+    borderline = ["one" + " x" * 19, "one" + " x" * 20]
+    assert_as_plain_search(spark, [*ODD_TEXTS, long, "one x " * 30_000, *borderline], items * 2)
 
 
 def test_repeated_and_missing_ids_and_empty_tables(spark):
