@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import bounds_of, hash_strings, scramble, text_function, to_tokens
+from airshed.llm.batches import bounds_of, by_slices, hash_strings, scramble, to_tokens, valid_texts
 from airshed.llm.text import let
 
 _GREATEST_HASH = 2**63 - 1
@@ -39,7 +39,19 @@ class BottomK:
 
         A text with too few words is one shingle; one with none, or null, has the empty sketch.
         """
-        return text_function(self._sketches, pa.list_(pa.int64()))(text)
+        return self.sketch_all(text)[0]
+
+    def sketch_all(self, *texts: Column) -> Column:
+        """The array of the sketches of several texts. One that recurs in a batch of rows is sketched only once."""
+        n_texts = len(texts)
+
+        @F.arrow_udf("array<array<bigint>>")
+        def sketches(lists: pa.Array) -> pa.Array:
+            distinct = valid_texts(lists.flatten()).dictionary_encode()
+            results = by_slices(self._sketches, distinct.dictionary, pa.list_(pa.int64())).take(distinct.indices)
+            return pa.ListArray.from_arrays(np.arange(len(lists) + 1) * n_texts, results)
+
+        return sketches(F.array(*texts))
 
     def merge(self, sketch: Column, other: Column) -> Column:
         """The sketch of the shingles of both. Parts that overlap by ``shingle_words - 1`` words give the whole's."""
@@ -58,9 +70,12 @@ class BottomK:
 
     def resemblance(self, sketch: Column, other: Column) -> Column:
         """The share of their shingles that two texts have in common; 1 if both are empty."""
-        sample = self.merge(sketch, other)
-        shared = F.array_intersect(F.array_intersect(sketch, other), sample)
-        return F.coalesce(F.try_divide(F.size(shared), F.size(sample)), F.lit(1.0))
+        both = F.sort_array(F.concat(sketch, other))
+        distinct = F.array_distinct(both)
+        # Of the k least hashes, a shared one is listed twice among those of both, and any other once.
+        n_listed = F.coalesce(F.array_position(both, F.get(distinct, self.k)) - 1, F.size(both))
+        n_sampled = F.least(F.size(distinct), F.lit(self.k))
+        return F.when(n_sampled > 0, (n_listed - n_sampled) / n_sampled).otherwise(1.0)
 
     def containment(self, sketch: Column, other: Column) -> Column:
         """The share of the first text's shingles that the other has too; 1 if the first is empty.
@@ -93,5 +108,5 @@ class BottomK:
 
 
 def to_hex(sketch: Column) -> Column:
-    """A sketch as text, with 16 digits per hash."""
-    return F.array_join(F.transform(sketch, lambda value: F.lpad(F.hex(value), 16, "0")), "")
+    """A sketch as text: its hashes in hexadecimal, with commas between them."""
+    return F.array_join(F.transform(sketch, F.hex), ",")
