@@ -56,7 +56,7 @@ class Neighborhood:
     n_readings: int = 12
 
     def estimates(self, models: Mapping[str, Model]) -> Column:
-        """For each day of a place's block, its estimate from the place's ``neighbors``."""
+        """For each day of a place's block, the estimate at its ``point`` from its ``neighbors``."""
 
         @F.arrow_udf("array<struct<log_mean double, log_std double, n_readings bigint>>")
         def estimate(parameters: pa.Array, points: pa.Array, neighbors: pa.Array) -> pa.Array:
@@ -71,7 +71,7 @@ class Neighborhood:
             days = pa.StructArray.from_arrays(list(fields.values()), list(fields))
             return pa.ListArray.from_arrays(np.arange(len(points) + 1) * BLOCK_DAYS, days)
 
-        return estimate("parameter_code", F.array(*in_space().values()), F.coalesce("neighbors", F.array()))
+        return estimate("parameter_code", "point", F.coalesce("neighbors", F.array()))
 
     def pair_sums(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The squared differences between each row's ``readings`` and its ``others``, summed by lag."""
@@ -240,7 +240,7 @@ class SiteSeries:
         )
 
     def _with_neighbors(self, places: DataFrame, nearest: DataFrame, key: list[str]) -> DataFrame:
-        """Add the points and readings of each place's ``neighbors``; null if its block has no sites."""
+        """Add each place's ``point`` in space, and the points and readings of its ``neighbors``, if it has any."""
         point = F.array(*in_space().values()).alias("point")
         series = self._blocks.select(*_BLOCK, F.col("site_id").alias("point_id"), point, "readings")
         by_distance = F.sort_array(F.collect_list(F.struct("neighbor_rank", "point", "readings")))
@@ -252,7 +252,7 @@ class SiteSeries:
             .groupBy(key)
             .agg(F.slice(by_distance, 1, self._neighborhood.n_sites).alias("neighbors"))
         )
-        return places.repartition(tasks, *key).join(gathered.hint("merge"), key, "left")
+        return places.repartition(tasks, *key).join(gathered.hint("merge"), key, "left").select("*", point)
 
 
 def _site_blocks(concentrations: DataFrame, max_lag_days: int) -> DataFrame:

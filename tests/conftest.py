@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         # On tiny inputs the optimizing compiler costs more than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
         " -Xmn256m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages",
+        # Tasks must not find the package in the working folder, as they won't on a cluster.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         "spark.sql.shuffle.partitions": "4",
         # A zone with daylight saving time, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
