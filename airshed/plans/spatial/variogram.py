@@ -36,7 +36,7 @@ _RESULT = pa.schema(
 Totals = dict[tuple[int, int], np.ndarray]
 
 
-def semivariances(levels: DataFrame, tolerance: float = 0.05) -> DataFrame:
+def semivariances(levels: DataFrame, tolerance: float = 0.09) -> DataFrame:
     """The pairs of sites and half their mean squared difference in ``level``, per year and distance bin.
 
     Both are certain to be within a share ``tolerance`` of the exact figures, and exactly the bins with a pair appear.
@@ -111,7 +111,7 @@ def _totals(reaches: Iterable[Row]) -> tuple[Totals, Totals]:
     return settled, unsettled
 
 
-def spatial_variogram(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
+def spatial_variogram(spark: SparkSession, data_dir: str, tolerance: float = 0.09) -> DataFrame:
     """Estimate how differences in yearly fine-particle levels grow with distance, up to 500 km."""
     particles = Tables(spark, data_dir).concentrations(Period.DAILY, PM25_FILTER)
     return semivariances(yearly_site_levels(particles), tolerance)
