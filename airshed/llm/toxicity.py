@@ -148,19 +148,19 @@ def _cue_words(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
     uses = np.sort(owners(words.bounds) * n_spellings + words.ids)
     texts, spellings = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(n_spellings, 1))
     is_original = _is_original(words)
-    toxic, clean = (
-        np.bincount(words.features.ravel(), np.tile(n_texts, len(words.features)), 2**_HASH_BITS)
-        for kind in (is_toxic, ~is_toxic)
-        for n_texts in [np.bincount(spellings[(kind & is_original)[texts]], minlength=n_spellings)]
-    )
+
+    def uses_by_feature(is_counted: np.ndarray) -> np.ndarray:
+        by_spelling = np.bincount(spellings[is_counted[texts]], minlength=n_spellings)
+        return np.bincount(words.features.ravel(), np.tile(by_spelling, len(words.features)), 2**_HASH_BITS)
+
+    toxic, clean = uses_by_feature(is_original & is_toxic), uses_by_feature(is_original & ~is_toxic)
     share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
     n_tested = np.count_nonzero(toxic + clean > 3)
-    is_cue = toxic > max(_MIN_CUE_PRECISION, share) * (toxic + clean)
-    toxic, clean = toxic[is_cue], clean[is_cue]
+    candidates = np.flatnonzero(toxic > max(_MIN_CUE_PRECISION, share) * (toxic + clean))
+    toxic, clean = toxic[candidates], clean[candidates]
     precision = toxic / (toxic + clean)
     surprise = toxic * np.log(precision / share) + clean * np.log(np.maximum(1 - precision, 1e-12) / (1 - share))
-    is_cue[is_cue.copy()] = surprise > np.log1p(n_tested)
-    return is_cue[words.features].any(axis=0)
+    return np.isin(words.features, candidates[surprise > np.log1p(n_tested)]).any(axis=0)
 
 
 def _is_original(words: _Words) -> np.ndarray:
