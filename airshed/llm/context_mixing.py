@@ -64,7 +64,7 @@ class ContextMixer:
 
 
 def train_mixer(pieces: DataFrame, table_bits: int = 21) -> ContextMixer:
-    """Learn from all rows in two passes. The driver and each task hold tables of ``2 ** (table_bits + 5)`` bytes."""
+    """Learn from all rows in two passes. Each task holds a table of ``2 ** (table_bits + 5)`` bytes."""
     context = pieces.sparkSession.sparkContext
     # Every task sends a whole table, so it should have enough to count.
     tasks = max(context.defaultParallelism, estimated_bytes(pieces) // _INPUT_BYTES_PER_TASK)

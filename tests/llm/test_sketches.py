@@ -55,6 +55,13 @@ def test_the_sketches_of_overlapping_parts_merge_into_that_of_the_whole(spark):
     assert sketcher.merge_groups(rows.limit(0), ["hash"]).collect() == []
 
 
+def test_two_sketches_merge_like_their_texts(spark):
+    words, sketcher = prose(random.Random(3), 200).split(), BottomK(k=16)
+    rows = frame(spark, [tuple(map(" ".join, (words[:54], words[50:], words)))], "a string, b string, whole string")
+    a, b, whole = (sketcher.sketch(F.col(name)) for name in rows.columns)
+    assert rows.select(sketcher.merge(a, b) == whole).first()[0]
+
+
 def test_sketches_as_text(spark):
     rows = documents(spark, [None, "a b c d e f"]).withColumn("sketch", BottomK().sketch(F.col("text")))
     for sketch, text in rows.select("sketch", to_hex(F.col("sketch"))).collect():
