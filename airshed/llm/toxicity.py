@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm import crf
-from airshed.llm.batches import buckets, hash_strings, owners, raw_bytes, run_sums, scramble, slices, text_function
+from airshed.llm.batches import buckets, hash_strings, raw_bytes, run_sums, slices, text_function
 from airshed.llm.training import Sample, minimize, sigmoid
 
 THRESHOLD = 0.3
@@ -26,6 +26,7 @@ _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„–—… "
 _PASSAGE_WORDS = 16
 _PLAIN_PASSAGES = 8000
 _MIN_CUE_PRECISION = 0.6
+_MULTIPLIER = np.uint32(0x9E3779B1)
 # What is believed before any training: the log odds that a word is toxic, and that a document is.
 _WORD_PRIOR, _DOCUMENT_PRIOR = -8.0, -3.0
 _SPAN = pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("probability", pa.float64())])
@@ -110,15 +111,16 @@ class _Words:
 
     def __init__(self, texts: pa.Array):
         self._bytes, self._offsets = raw_bytes(pc.binary_join_element_wise(texts, "", " "))
-        edges = np.flatnonzero(np.diff(_IS_WORD_BYTE.take(self._bytes), prepend=False))
+        edges = np.flatnonzero(np.diff(_IS_WORD_BYTE[self._bytes], prepend=False))
         self._starts, self._stops = edges[::2], edges[1::2]
         self.bounds = self._starts.searchsorted(self._offsets)
         self.follows = np.ones(len(self._starts) + 1, bool)
         self.follows[self.bounds] = False
         self.follows = self.follows[:-1]
-        buffers = [None, pa.py_buffer(np.append(edges, len(self._bytes))), pa.py_buffer(self._bytes)]
-        words_and_gaps = pa.Array.from_buffers(pa.large_string(), len(edges), buffers)
-        encoded = words_and_gaps.take(np.arange(0, len(edges), 2)).dictionary_encode()
+        # Every second string between two edges is a word, and the others are gaps.
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self._bytes)]
+        strings = pa.Array.from_buffers(pa.large_string(), max(len(edges) - 1, 0), buffers)
+        encoded = strings.filter(np.tile([True, False], len(self._starts))[:-1]).dictionary_encode()
         self.ids = encoded.indices.to_numpy()
         self.features = _features(pc.utf8_trim(pc.utf8_lower(encoded.dictionary), _OTHER_PUNCTUATION))
 
@@ -144,13 +146,13 @@ def _features(spellings: pa.Array) -> np.ndarray:
 
 def _cue_words(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
     """Whether each spelling has a feature that passes a likelihood-ratio test, strict enough for so many features."""
-    n_spellings = words.features.shape[1]
-    uses = np.sort(owners(words.bounds) * n_spellings + words.ids)
-    texts, spellings = np.divmod(uses[np.diff(uses, prepend=-1) > 0], max(n_spellings, 1))
     is_original = _is_original(words)
 
     def uses_by_feature(is_counted: np.ndarray) -> np.ndarray:
-        by_spelling = np.bincount(spellings[is_counted[texts]], minlength=n_spellings)
+        by_spelling = np.zeros(words.features.shape[1])
+        for text in np.flatnonzero(is_counted):
+            # However often a text repeats a spelling, this adds 1.
+            by_spelling[words.ids[words.bounds[text] : words.bounds[text + 1]]] += 1
         return np.bincount(words.features.ravel(), np.tile(by_spelling, len(words.features)), 2**_HASH_BITS)
 
     toxic, clean = uses_by_feature(is_original & is_toxic), uses_by_feature(is_original & ~is_toxic)
@@ -165,8 +167,10 @@ def _cue_words(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
 
 def _is_original(words: _Words) -> np.ndarray:
     """Whether most of a text's word triples are new. Copies would make every rare word of theirs look like a cue."""
-    ids = words.ids.astype(np.uint64)
-    _, first_uses = np.unique(scramble(ids << 32 | np.roll(ids, 1)) + np.roll(ids, 2), return_index=True)
+    triples = np.zeros(len(words.ids), np.uint32)
+    for back in range(3):
+        triples = (triples + np.roll(words.ids, back).view(np.uint32)) * _MULTIPLIER
+    _, first_uses = np.unique(triples, return_index=True)
     return 2 * np.diff(np.sort(first_uses).searchsorted(words.bounds)) >= np.diff(words.bounds)
 
 
@@ -182,9 +186,8 @@ def _fit_tagger(
     passages = np.append(np.flatnonzero(~follows), len(tags))
     chance = np.where(run_sums(is_telling, passages) > 0, 1, min(1, _PLAIN_PASSAGES / len(passages)))
     is_drawn = np.random.default_rng(seed).random(len(chance)) < chance
-    weights = np.repeat(is_drawn / chance, np.diff(passages)) * np.repeat(is_usable, lengths)
-    used = np.flatnonzero(weights)
-    follows, tags, weights = follows[used], tags[used], weights[used]
+    used = np.flatnonzero(np.repeat(is_drawn, np.diff(passages)) & np.repeat(is_usable, lengths))
+    follows, tags, weights = follows[used], tags[used], 1 / chance[passages.searchsorted(used, "right") - 1]
     spellings, ids = np.unique(words.ids[used], return_inverse=True)
     places, features = np.unique(words.features[:, spellings], return_inverse=True)
 
