@@ -115,10 +115,12 @@ def page_index(records: DataFrame) -> DataFrame:
     )
     captures = materialize(captures.distinct(), "warc-captures")
     payloads = ["payload_bytes", "payload_digest"]
-    responses = captures.where("record_type = 'response'").selectExpr("response_id", "page_id AS response", *payloads)
-    resolved = join_lookup(captures.drop(*payloads), responses, ["response_id"], "left")
-    refers_to = "IF(record_type = 'revisit', response, NULL) AS refers_to"
-    return resolved.selectExpr("page_id", *payloads, "record_type", refers_to, "url")
+    responses, revisits = captures.where("record_type = 'response'"), captures.where("record_type = 'revisit'")
+    revisited = join_lookup(responses, revisits.select("response_id").distinct(), ["response_id"], "left_semi")
+    targets = revisited.selectExpr("response_id", "page_id AS refers_to", *payloads)
+    resolved = join_lookup(revisits.drop(*payloads), targets, ["response_id"], "left")
+    listed = responses.unionByName(resolved, allowMissingColumns=True)
+    return listed.select("page_id", *payloads, "record_type", "refers_to", "url")
 
 
 @dataclass(frozen=True)
