@@ -1,13 +1,13 @@
 """What all streaming jobs share: their checkpoints, their state store and how they are run."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airshed.session import default_settings
 from airshed.sinks.tables import AppendTable, KeyedTable
 
 # No row is too late to count, so state grows with the data and has to live on disk.
@@ -80,7 +80,8 @@ class StreamJob:
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start all queries, for example with ``processingTime="10 minutes"``."""
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        # A query copies the settings when it starts.
+        with default_settings(self.spark, _STATE_SETTINGS):
             return [
                 output.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 for name, output in self.outputs.items()
@@ -99,16 +100,3 @@ class StreamJob:
 
     def read(self, name: str | None = None) -> DataFrame:
         return self.outputs[name or next(iter(self.outputs))].read()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user hasn't made. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
