@@ -26,13 +26,16 @@ from airshed.llm.text import or_empty
 from airshed.llm.warc_format import FormatError, Headers
 from airshed.operators.joins import join_lookup
 from airshed.scratch import materialize
+from airshed.session import default_settings
 
 PAGE_ID = "WARC-Page-ID"
 # Spark hands smaller files to a task whole, from any storage; larger ones the task streams by itself.
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_BYTES_PER_BATCH = 4 * 2**20
+_BYTES_PER_BATCH = 2**20
+# Tasks take their input a few rows at a time, so large batches would only fill buffers on both sides.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "256k"}
 _ROWS_AT_ONCE = 64
 _MEMBERS = pa.schema([("member", pa.binary())])
 _COMMON = [("warc_file", pa.string()), ("headers", pa.map_(pa.string(), pa.string())), ("problem", pa.string())]
@@ -70,7 +73,8 @@ def write_warc(
     )
     encoder = _PageEncoder(segment_bytes, chunk_bytes, f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
     placed = join_lookup(captures, originals, ["content"], "left").select("page", "payload", "original")
-    _write_members(_flat_map(placed, encoder.members, _MEMBERS), folder)
+    with default_settings(pages.sparkSession, _SMALL_BATCHES):
+        _write_members(_flat_map(placed, encoder.members, _MEMBERS), folder)
 
 
 def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = 2**28) -> DataFrame:
@@ -113,7 +117,8 @@ def page_index(records: DataFrame) -> DataFrame:
         F.length("payload").cast("bigint").alias("payload_bytes"),
         "payload_digest",
     )
-    captures = materialize(captures.distinct(), "warc-captures")
+    with default_settings(records.sparkSession, _SMALL_BATCHES):
+        captures = materialize(captures.distinct(), "warc-captures")
     payloads = ["payload_bytes", "payload_digest"]
     responses, revisits = captures.where("record_type = 'response'"), captures.where("record_type = 'revisit'")
     revisited = join_lookup(responses, revisits.select("response_id").distinct(), ["response_id"], "left_semi")
