@@ -1,12 +1,13 @@
 """A model of byte strings that predicts one bit at a time by logistic mixing (Mahoney, "Data Compression Explained").
 
-1. Each predictor hashes the last few bytes, and the bits of this byte so far, to a pair of counts of zeros and ones.
+1. Each predictor has a pair of counts of zeros and ones for the last few bytes and the bits of this byte so far.
 2. A mixer adds up the predictors' log odds. A gate picks its set of weights by how much the longer contexts have seen.
 3. An adaptive probability map refines the sum by a correction for its size and the bit's place in the byte.
 
-Counts from all tasks simply add up. Weights and map are learnt online: each task predicts its stream of bits, adapts
-to its errors as it goes, and the tasks' results are averaged. While learning, a bit is taken out of the counts that
-predict it, as if it came last in the corpus; otherwise the mixer would trust contexts that saw nothing else.
+Every context has counts of its own; see ``context_counts``. Weights and map are learnt online: each task predicts its
+stream of bits, adapts to its errors as it goes, and the tasks' results are averaged. While learning, a bit is taken out
+of the counts that predict it, as if it came last in the corpus; otherwise the mixer would trust contexts that saw
+nothing else.
 
 The strings are ``piece`` values with a ``weight``, their number of occurrences. The first ``LEAD`` bytes of a piece
 are context only.
@@ -18,71 +19,74 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.batches import bounds_of, raw_bytes, scramble
-from airshed.operators.joins import estimated_bytes
+from airshed.llm.context_counts import ORDERS, ContextCounts, asked_bytes, count_contexts, seen_bytes
+from airshed.llm.packets import PACKETS, pack, unpack
 from airshed.plans.models.fitting import sum_over_tasks
-
-LEAD = 4
-ORDERS = (2, 3, 5, 12)
+from airshed.scratch import materialize
 
 _BYTES_PER_STEP = 2048
-_INPUT_BYTES_PER_TASK = 32 * 2**20
-_SHARDS = 64
-_GREATEST_COUNT = 30_000
+_PIECES_PER_BUCKET = 2**16
+_CODED = np.dtype([("piece", np.int64), ("nats", np.float32)])
 _PSEUDO_COUNT = np.float32(0.1)
 _CONFIDENCES, _KNOTS = 8, 16
 _N_GATES = _CONFIDENCES**2
 _N_WEIGHTS, _N_CORRECTIONS = len(ORDERS) * _N_GATES, 8 * _KNOTS
 _LEARNING_RATE = 0.08
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The predictors' ``counts``, ``2 ** table_bits`` pairs for each order, and the weights and map."""
+    """The predictors' ``counts``, and the weights and map."""
 
-    counts: Broadcast
-    table_bits: int
+    counts: ContextCounts
     parameters: np.ndarray
 
-    def code_length(self, piece: Column) -> Column:
-        """The bits that the model needs for a piece, after its lead."""
+    def with_code_lengths(self, pieces: DataFrame) -> DataFrame:
+        """Add the ``bits`` that the model needs for each ``piece``, after its lead."""
+        frequent, parameters = self.counts.frequent, self.parameters
+
+        def code(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for found in asked_bytes(batches, frequent.value):
+                logits = (_predict(pairs, parameters).logits for _, pairs in found.steps(_BYTES_PER_STEP))
+                nats = np.concatenate([np.log1p(np.exp(-each)).sum(axis=0) for each in logits])
+                coded = np.rec.fromarrays([found.tags, nats[found.same_as]], dtype=_CODED)
+                yield pack(coded, found.tags // _PIECES_PER_BUCKET)
 
-        @F.arrow_udf("double")
-        def bits(pieces: pa.Array) -> pa.Array:
-            totals = np.zeros(len(pieces))
-            for rows, cells in _steps(pieces, self.table_bits):
-                logits = _predict(self.counts.value, cells, self.parameters).logits
-                np.add.at(totals, rows, np.log1p(np.exp(-logits)).sum(axis=0, dtype=np.float64))
-            return pa.array(totals / np.log(2))
+        def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for bucket, parts in unpack(batches, _CODED):
+                first = bucket * _PIECES_PER_BUCKET
+                nats = sum(np.bincount(part["piece"] - first, part["nats"], _PIECES_PER_BUCKET) for part in parts)
+                places = np.flatnonzero(nats)
+                yield pa.record_batch({"piece_no": first + places, "bits": nats[places] / np.log(2)})
 
-        return bits(piece)
+        numbered = materialize(pieces.withColumn("piece_no", F.monotonically_increasing_id()), "numbered-pieces")
+        coded = self.counts.beside(numbered.selectExpr("piece", "piece_no AS tag")).mapInArrow(code, PACKETS)
+        bits = coded.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(add, "piece_no bigint, bits double")
+        return numbered.join(bits.hint("merge"), "piece_no", "left").fillna(0, "bits").drop("piece_no")
 
 
 def train_mixer(pieces: DataFrame, table_bits: int = 21) -> ContextMixer:
-    """Learn from all rows in two passes. Each task holds a table of ``2 ** (table_bits + 5)`` bytes."""
-    context = pieces.sparkSession.sparkContext
-    # Every task sends a whole table, so it should have enough to count.
-    tasks = max(context.defaultParallelism, estimated_bytes(pieces) // _INPUT_BYTES_PER_TASK)
-    pieces = pieces.select("piece", "weight").coalesce(min(tasks, 2**20))
-    counts = context.broadcast(_count_bits(pieces, table_bits))
+    """Learn from all rows. ``table_bits`` bounds how many of the counts are broadcast, not how many there are."""
+    counts = count_contexts(pieces, table_bits)
+    frequent = counts.frequent
 
     def learn(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
         parameters, squares = _untrained(), np.zeros(_N_WEIGHTS + _N_CORRECTIONS)
-        for weights, cells in _weighted_steps(batches, table_bits):
-            gradient = _gradient(_predict(counts.value, cells, parameters, leave_out=1), weights)
-            squares += np.square(gradient)
-            parameters += _LEARNING_RATE * gradient / np.sqrt(squares + 1)
+        for found in seen_bytes(batches, frequent.value):
+            weights = np.bincount(found.same_as, found.tags).astype(np.float32)
+            for rows, pairs in found.steps(_BYTES_PER_STEP):
+                gradient = _gradient(_predict(pairs, parameters, leave_out=1), weights[rows])
+                squares += np.square(gradient)
+                parameters += _LEARNING_RATE * gradient / np.sqrt(squares + 1)
         # A task has a say in the parameters that its bits have moved.
         return np.append(parameters * (squares > 0), squares > 0)
 
-    sums, says = np.split(sum_over_tasks(pieces, learn, 2 * (_N_WEIGHTS + _N_CORRECTIONS)), 2)
+    sums, says = np.split(sum_over_tasks(counts.gathered(), learn, 2 * (_N_WEIGHTS + _N_CORRECTIONS)), 2)
     parameters = np.where(says > 0, sums / np.maximum(says, 1), _untrained())
-    return ContextMixer(counts, table_bits, parameters.astype(np.float32))
+    return ContextMixer(counts, parameters.astype(np.float32))
 
 
 class _Prediction(NamedTuple):
@@ -99,12 +103,12 @@ def _untrained() -> np.ndarray:
     return np.append(np.full(_N_WEIGHTS, 1 / len(ORDERS)), np.zeros(_N_CORRECTIONS)).astype(np.float32)
 
 
-def _predict(counts: np.ndarray, cells: np.ndarray, parameters: np.ndarray, leave_out: int = 0) -> _Prediction:
+def _predict(pairs: np.ndarray, parameters: np.ndarray, leave_out: int = 0) -> _Prediction:
     """Every step is odd in the log odds and even in the counts, so a bit and its opposite add up to probability 1."""
-    same = np.maximum(counts.take(cells).astype(np.float32) - leave_out, 0) + _PSEUDO_COUNT
-    opposite = counts.take(cells ^ 1).astype(np.float32) + _PSEUDO_COUNT
+    same = np.maximum(pairs[0] - leave_out, 0) + _PSEUDO_COUNT
+    opposite = pairs[1] + _PSEUDO_COUNT
     inputs = np.log(same / opposite)
-    confidences = (np.log2(same[-2:] + opposite[-2:] + 3) / 2).astype(np.int32)
+    confidences = np.minimum(np.log2(same[-2:] + opposite[-2:] + 3) / 2, _CONFIDENCES - 1).astype(np.int32)
     gates = (confidences[0] * _CONFIDENCES + confidences[1]).astype(np.intp)
     weights = parameters[:_N_WEIGHTS].reshape(len(ORDERS), _N_GATES).take(gates, axis=1)
     mixed = (weights * inputs).sum(axis=0).clip(0.5 - _KNOTS, _KNOTS - 0.5)
@@ -119,63 +123,3 @@ def _gradient(prediction: _Prediction, weights: np.ndarray) -> np.ndarray:
     by_weight = [np.bincount(gates, (values * mixer_error).ravel(), _N_GATES) for values in prediction.inputs]
     by_correction = np.bincount(knots, (np.sign(prediction.mixed) * map_error).ravel(), _N_CORRECTIONS)
     return np.concatenate([*by_weight, by_correction])
-
-
-def _count_bits(pieces: DataFrame, table_bits: int) -> np.ndarray:
-    """Each task counts into a table of its own, and shards of the tables are added up by as many other tasks."""
-    size = len(ORDERS) << table_bits + 1
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(size, np.float32)
-        for weights, cells in _weighted_steps(batches, table_bits):
-            np.add.at(table, cells.ravel(), np.tile(weights, 8 * len(ORDERS)))
-        for number, shard in enumerate(table.reshape(_SHARDS, -1)):
-            if shard.any():
-                yield pa.record_batch({"shard": [number], "counts": [shard.tobytes()]})
-
-    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (np.frombuffer(part.as_buffer(), np.float32) for batch in batches for part in batch["counts"])
-        pairs = sum(parts, np.zeros(size // _SHARDS)).reshape(-1, 2)
-        # Large pairs are scaled to fit 16 bits, which keeps their odds.
-        excess = np.maximum((pairs[:, :1] + pairs[:, 1:]) / _GREATEST_COUNT, 1)
-        yield pa.record_batch({"shard": key, "counts": [np.rint(pairs / excess).astype(np.uint16).tobytes()]})
-
-    schema = "shard bigint, counts binary"
-    totals = np.zeros((_SHARDS, size // _SHARDS), np.uint16)
-    for shard, counts in pieces.mapInArrow(count, schema).groupBy("shard").applyInArrow(add, schema).collect():
-        totals[shard] = np.frombuffer(counts, np.uint16)
-    return totals.ravel()
-
-
-def _weighted_steps(batches: Iterable[pa.RecordBatch], table_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        weights = batch["weight"].to_numpy().astype(np.float32)
-        yield from ((weights[rows], cells) for rows, cells in _steps(batch["piece"], table_bits))
-
-
-def _steps(pieces: pa.Array, table_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """A few thousand coded bytes at a time: the row of each, and by order and bit the cell that counts that bit."""
-    content, bounds = raw_bytes(pieces)
-    coded = bounds_of(np.maximum(np.diff(bounds) - LEAD, 0))
-    for first in range(0, coded[-1], _BYTES_PER_STEP):
-        numbers = np.arange(first, min(first + _BYTES_PER_STEP, coded[-1]))
-        rows = coded.searchsorted(numbers, "right") - 1
-        starts = bounds[rows]
-        positions = starts + LEAD + numbers - coded[rows]
-        # A context that would reach out of the piece repeats its first byte instead.
-        history, contexts = np.zeros(len(rows), np.uint64), []
-        for back in range(1, max(ORDERS) + 1):
-            history = (history + content.take(np.maximum(positions - back, starts))) * _MULTIPLIER
-            if back in ORDERS:
-                contexts.append(history)
-        yield rows, _cells(np.stack(contexts), content.take(positions), table_bits)
-
-
-def _cells(contexts: np.ndarray, values: np.ndarray, table_bits: int) -> np.ndarray:
-    """Each half of a byte is hashed once, and the 15 pairs of its binary tree share a line of the processor's cache."""
-    halves = np.stack([values >> 4, values & 15])
-    hashes = scramble(np.stack([contexts, contexts + halves[0] + 1], axis=1))
-    lines = (hashes >> 63 - table_bits).astype(np.intp) + (np.arange(len(ORDERS)) << table_bits + 1)[:, None, None]
-    # A leading 1 and the half's bits up to this one. The last of them picks the side of the pair.
-    paths = (halves[:, None] | 16) >> np.arange(3, -1, -1)[:, None]
-    return (lines[:, :, None] ^ paths).reshape(len(ORDERS), 8, -1)

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import raw_bytes, run_sums, slices, text_function, to_tokens, valid_texts
-from airshed.llm.context_mixing import LEAD, train_mixer
+from airshed.llm.context_counts import LEAD
+from airshed.llm.context_mixing import train_mixer
 from airshed.scratch import materialize
 
 # White space is in no word, so the end token can't be mistaken for one.
@@ -45,15 +46,15 @@ def score_documents(
     - ``bits_per_byte`` of the model, which is low for predictable text.
 
     A null or empty text is the end token alone. Repeated rows each count and each get a result. Without training rows
-    the model needs 8 bits per byte. ``table_bits`` sizes the predictors and should rise with the corpus. The
-    ``frequent_pieces`` are broadcast and all others joined, which changes no result.
+    the model needs 8 bits per byte. Every context has its own counts; ``table_bits`` only bounds how many of them are
+    broadcast. The ``frequent_pieces`` are broadcast and all others joined, which changes no result.
     """
     texts = documents.select("doc_id", "text", F.coalesce(is_training, F.lit(False)).alias("is_training"))
     counts = materialize(_count_pieces(texts), "piece-counts")
     trained = counts.where("weight > 0")
     model = train_mixer(trained, table_bits)
     train_tokens, n_types = trained.where("is_word").selectExpr("coalesce(sum(weight), 0)", "count(*)").first()
-    pieces = counts.withColumn("bits", model.code_length(F.col("piece"))).selectExpr(
+    pieces = model.with_code_lengths(counts).selectExpr(
         "piece",
         "occurrences",
         "int(is_word) AS n_tokens",
@@ -118,7 +119,7 @@ def _count_pieces(texts: DataFrame) -> DataFrame:
 
     totals = (F.sum(name).alias(name) for name in ("occurrences", "weight"))
     counted = texts.select("text", "is_training").mapInArrow(count, _COUNTED).groupBy("piece", "is_word").agg(*totals)
-    # The mixer learns in this order, which is as good as random and yet the same in every run.
+    # The model reads them in this order, which is as good as random and yet the same in every run.
     return counted.sortWithinPartitions(F.xxhash64("piece"))
 
 

@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm.context_mixing import train_mixer
+from airshed.llm import context_counts
+from airshed.llm.context_counts import LEAD, ORDERS
+from airshed.llm.context_mixing import _predict, train_mixer
 from airshed.llm.language_model import score_documents
 from airshed.llm.queries import language_model_scores
 from tests.comparison import assert_same_rows
@@ -43,11 +45,42 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(spark):
     pieces = frame(spark, [(b"  %b " % word, n) for word, n in words.items()], "piece binary, weight bigint")
     model = train_mixer(pieces, table_bits=14)
     tries = [(lead, lead + bytes([byte])) for lead in (b"  ta", b"  zz") for byte in range(256)]
-    coded = frame(spark, tries, "lead binary, piece binary").withColumn("bits", model.code_length(F.col("piece")))
+    coded = model.with_code_lengths(frame(spark, tries, "lead binary, piece binary"))
     totals = coded.groupBy("lead").agg(F.sum(F.pow(F.lit(2), -F.col("bits")))).collect()
     assert [total for _, total in totals] == pytest.approx([1, 1], abs=1e-4)
 
 
+def test_unseen_contexts_read_no_counts_of_others(spark):
+    # Made-up words that share no context with the training text but their first, where they begin alike.
+    texts = [prose(random.Random(4), 5000), "##0123456789", "##9753186420"]
+    _, one, other = by_id(score_documents(documents(spark, texts), F.col("doc_id") == 0, table_bits=10))
+    assert one.score == pytest.approx(other.score, rel=1e-6)
+
+
+@pytest.mark.parametrize("table_bits", [0, 12])
+def test_code_lengths_follow_from_plain_counts_whatever_is_broadcast(spark, monkeypatch, table_bits):
+    monkeypatch.setattr(context_counts, "_EVENTS_PER_BUCKET", 100)
+    words = [b"  %b " % word for word in prose(random.Random(5), 3000).encode().split()]
+    weights = Counter(words[:200]) + Counter({b"  common ": 10**7, bytes(20): 2})
+
+    def bits_of(piece: bytes) -> list[tuple]:
+        padded, places = piece[:1] * max(ORDERS) + piece, range(max(ORDERS) + LEAD, max(ORDERS) + len(piece))
+        return [(padded[at - n : at], bit, padded[at] >> 7 - bit) for n in ORDERS for bit in range(8) for at in places]
+
+    counts = Counter()
+    for piece, weight in weights.items():
+        for key in bits_of(piece):
+            counts[key] += weight
+    model = train_mixer(frame(spark, list(weights.items()), "piece binary, weight bigint"), table_bits)
+    asked = [(piece,) for piece in [*words, *weights, b"lead"]]
+    rows = model.with_code_lengths(frame(spark, asked, "piece binary")).collect()
+    assert len(rows) == len(asked) and model.counts.n_buckets > 1
+    for piece, bits in set(rows):
+        pairs = [[counts[context, bit, path ^ flip] for context, bit, path in bits_of(piece)] for flip in (0, 1)]
+        logits = _predict(np.float32(pairs).reshape(2, len(ORDERS), 8, -1), model.parameters).logits
+        assert bits == pytest.approx(np.log1p(np.exp(-logits)).sum() / np.log(2), rel=1e-4)
+
+
 def test_order_and_spelling_matter_and_held_out_texts_teach_nothing(spark):
     chance = random.Random(3)
     phrases = ["black cat", "green tree", "warm rain", "open door", "slow music"]
