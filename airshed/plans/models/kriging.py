@@ -271,7 +271,7 @@ def _site_blocks(concentrations: DataFrame, max_lag_days: int) -> DataFrame:
 
 
 def space_time_kriging(
-    spark: SparkSession, data_dir: str, parameters: Sequence[str] = (), degrees: float = 2.5
+    spark: SparkSession, data_dir: str, parameters: Sequence[str] = (), degrees: float = 1.0
 ) -> DataFrame:
     """Estimate every parameter's daily concentration, with its uncertainty, on a grid across the whole network."""
     series = SiteSeries(Tables(spark, data_dir).concentrations(Period.DAILY, *parameters))

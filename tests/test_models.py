@@ -261,8 +261,23 @@ def test_the_kriged_grid_covers_cells_without_monitors_and_days_without_readings
         deliver(tmp_path, name, table)
     deliver(tmp_path, "daily_obs", rows)
     grid = kriging.space_time_kriging(spark, str(tmp_path)).collect()
-    assert len({row[:4] for row in grid}) == len(grid) == 2 * 6 * 4 * kriging.BLOCK_DAYS
-    assert len({row[:3] for row in grid if row.n_readings}) == 2 * 6
+    assert len({row[:4] for row in grid}) == len(grid) == 2 * 35 * 4 * kriging.BLOCK_DAYS
+    assert len({row[:3] for row in grid if row.n_readings}) == 2 * 35
+
+
+def test_a_local_peak_between_towns_shows_on_the_kriged_grid(spark, catalog, tmp_path):
+    towns = [(east + n / 100, north, 10.0) for east in (-81.25, -78.75) for north in (33.75, 36.25) for n in range(9)]
+    rows = [
+        observation(f"2011-02-0{day}", value + day, f"1-1-{number}", longitude=east, latitude=north)
+        for number, (east, north, value) in enumerate([*towns, (-80.4, 34.6, 1000.0)])
+        for day in range(1, 6)
+    ]
+    for name, table in (("pollutants", catalog.pollutants.toArrow()), ("unit_labels", catalog.units.toArrow())):
+        deliver(tmp_path, name, table)
+    deliver(tmp_path, "daily_obs", rows)
+    grid = kriging.space_time_kriging(spark, str(tmp_path)).where("obs_date = '2011-02-03'").sort("estimate").collect()
+    assert grid[-1].estimate > 2 * grid[0].estimate
+    assert (grid[-1].longitude, grid[-1].latitude) == (-80.5, 34.5)
 
 
 def test_the_kriged_grid_is_well_formed(spark, awkward_dir):
