@@ -4,7 +4,7 @@ A message's paragraphs are sorted by their level of ``>`` marks. Each paragraph,
 is reduced to its letters and digits and hashed, so a quotation still matches after it was trimmed or wrapped anew.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.text import ascii_lower, let, or_empty
@@ -25,7 +25,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     Gives those columns, with quotations and their "... wrote:" lines taken out of the text, and further:
 
     - ``parent_id``: the earlier message of the same forum from which it quotes most at the outermost level that
-      matches any, which is ``quote_level``. A passage belongs to whoever wrote it first, and ties go to the latest.
+      matches any, which is ``quote_level``. A passage counts for all who wrote it, and ties go to the latest.
     - ``conversation`` and ``turn``: the start of its chain, and its distance from there. The earliest reply continues
       a chain and later ones start their own, so each turn answers the one before it.
 
@@ -98,12 +98,80 @@ def _passages(text: Column, forum: Column) -> Column:
 
 
 def _parents(passages: DataFrame) -> DataFrame:
-    """Each reply's ``parent``. A passage has one original, so even the commonest gives one row per quotation."""
-    originals = passages.where("level = 0").groupBy("passage").agg(F.min("message").alias("parent"))
-    quotations = join_lookup(passages.where("level > 0"), originals, ["passage"]).where("parent < message")
-    votes = quotations.groupBy("message", "parent", "level").agg(F.sum("length").alias("quoted"))
-    best = F.max(F.struct((-F.col("level")).alias("nearness"), "quoted", "parent")).alias("best")
-    return votes.groupBy("message").agg(best).selectExpr("message", "best.parent", "-best.nearness AS quote_level")
+    """Each reply's ``parent``, as if every earlier writer of each quoted passage had been scored.
+
+    Two likely candidates are scored first. Taken from the rarest on, the passages from one to the last are all that a
+    writer who has none before it can hold. Only where that would beat the two are a passage's writers looked at, so a
+    common signature doesn't pair all who quote it with all who wrote it.
+    """
+    written = passages.where("level = 0").select("passage", F.col("message").alias("parent"))
+    writers = written.groupBy("passage").agg(F.min("parent").alias("first"), F.count("*").alias("n_writers"))
+    matched = join_lookup(passages.where("level > 0"), writers, ["passage"]).where("first < message")
+    reply = Window.partitionBy("message")
+    outermost = matched.withColumn("least", F.min("level").over(reply)).where("level = least").drop("least")
+    reach = F.sum("length").over(reply.orderBy(F.desc("n_writers"), "length", "passage"))
+    quoted = materialize(outermost.withColumn("reach", reach), "quotations")
+
+    shared = quoted.where("n_writers > 1").drop("first")
+    holders = join_lookup(written, shared.select("passage").distinct(), ["passage"], "left_semi")
+    holders = materialize(holders.distinct(), "shared-passages")
+    sole = quoted.where("n_writers = 1").withColumnRenamed("first", "latest")
+    quoted = sole.unionByName(materialize(_with_latest_writer(shared, holders), "shared-quotations"))
+
+    votes = quoted.groupBy("message", "latest").agg(F.sum("length").alias("length"), F.max("reach").alias("reach"))
+    likely = F.array(*(F.max(F.struct(measure, "latest")).latest for measure in ("length", "reach")))
+    proposed = votes.groupBy("message").agg(F.explode(F.array_distinct(likely)).alias("parent"))
+    leaders = materialize(_best(_scores(proposed, quoted, holders)), "likely-parents")
+    unsettled = quoted.join(leaders.drop("level"), "message")
+    unsettled = unsettled.where("reach > quoted OR reach = quoted AND latest > parent")
+    rivals = materialize(_rivals(materialize(unsettled, "unsettled-quotations"), holders), "rival-parents")
+    best = _best(leaders.unionByName(_scores(rivals, quoted, holders)))
+    return best.selectExpr("message", "parent", "level AS quote_level")
+
+
+def _rivals(quoted: DataFrame, holders: DataFrame) -> DataFrame:
+    """The earlier writers of the quoted passages, each as a ``parent`` for the quoting ``message``.
+
+    Writers of the very same shared passages, such as copies, are of one kind, of which only the latest can win by them.
+    """
+    kinds = materialize(holders.groupBy("parent").agg(F.bit_xor("passage").alias("kind")), "writer-kinds")
+    held = holders.join(kinds, "parent").select("passage", "kind").distinct()
+    wanted = join_lookup(quoted.select("message", "passage"), held, ["passage"]).select("message", "kind").distinct()
+    # All the passages of a kind together are looked up like a single one.
+    found = _with_latest_writer(*(rows.withColumnRenamed("kind", "passage") for rows in (wanted, kinds)))
+    named = found.select("message", "latest").union(quoted.select("message", "latest"))
+    return named.where("latest IS NOT NULL").withColumnRenamed("latest", "parent").distinct()
+
+
+def _with_latest_writer(quoted: DataFrame, holders: DataFrame) -> DataFrame:
+    """Add the ``latest`` writer of each quoted passage before the message that quotes it.
+
+    The uses of a common passage are cut into ranges, each of which takes over the last writer of those before it.
+    """
+    uses = quoted.unionByName(holders.withColumn("message", F.col("parent")), allowMissingColumns=True)
+    uses = uses.repartitionByRange("passage", "message").withColumn("part", F.spark_partition_id())
+    uses = materialize(uses, "passage-uses")
+    earlier_parts = Window.partitionBy("passage").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = uses.groupBy("passage", "part").agg(F.max("parent").alias("parent"))
+    carried = lasts.select("passage", "part", F.max("parent").over(earlier_parts).alias("carried"))
+    # A message that both quotes and writes a passage quotes it first, as null sorts first.
+    own_part = Window.partitionBy("passage", "part").orderBy("message", "parent")
+    latest = F.coalesce(F.max("parent").over(own_part.rowsBetween(Window.unboundedPreceding, 0)), "carried")
+    found = uses.join(carried, ["passage", "part"]).withColumn("latest", latest)
+    return found.where("parent IS NULL").select(*quoted.columns, "latest")
+
+
+def _scores(candidates: DataFrame, quoted: DataFrame, holders: DataFrame) -> DataFrame:
+    """How much each candidate ``parent`` itself holds of what the message has ``quoted``."""
+    pairs = candidates.join(quoted, "message")
+    known = pairs.where("parent = latest")
+    others = join_lookup(pairs.where("n_writers > 1 AND parent < latest"), holders, ["passage", "parent"], "left_semi")
+    return known.unionByName(others).groupBy("message", "parent", "level").agg(F.sum("length").alias("quoted"))
+
+
+def _best(scores: DataFrame) -> DataFrame:
+    best = F.max(F.struct("quoted", "parent", "level")).alias("best")
+    return scores.groupBy("message").agg(best).select("message", "best.*")
 
 
 def _chain_positions(parents: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Threading by quotations. All messages are made up."""
 
+import random
+
 from airshed.llm.quotations import format_chats, thread_messages
+from airshed.session import default_settings
 from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpora import with_clashing_columns
 from tests.rows import frame
@@ -36,6 +39,26 @@ def test_replies_find_their_parents_through_wrapping_trimming_and_nesting(spark)
     assert_same_rows(links(spark, messages), expected)
 
 
+def test_a_shared_disclaimer_does_not_lead_to_its_first_writer(spark):
+    disclaimer = "This message is confidential and meant for its addressee alone."
+    texts = {"a": f"Hello.\n\n{disclaimer}", "b": f"Yes.\n\n{disclaimer}", "c": f"> Yes.\n\n> {disclaimer}\nGood."}
+    messages = [(name, "f", sent, "user", text) for sent, (name, text) in enumerate(texts.items())]
+    assert {row[:2] for row in links(spark, messages).collect()} == {("a", None), ("b", None), ("c", "b")}
+
+
+def test_parents_equal_those_from_scoring_every_earlier_message(spark):
+    chance, lines = random.Random(1), ["x" * length for length in range(1, 13)]
+    posts = [(chance.sample(lines, chance.randint(1, 4)), chance.sample(lines, 3)) for _ in range(120)]
+    messages, expected = [], set()
+    for sent, (quoted, own) in enumerate(posts):
+        messages.append((str(sent), "f", sent, "user", "\n\n".join([*(f"> {line}" for line in quoted), *own])))
+        scores = [(sum(map(len, set(quoted) & set(held))), number) for number, (_, held) in enumerate(posts[:sent])]
+        score, parent = max(scores, default=(0, None))
+        expected.add((str(sent), str(parent) if score else None))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert {row[:2] for row in links(spark, messages).collect()} == expected
+
+
 def test_a_long_chain_is_cut_into_parts_and_loses_no_turn(spark):
     messages = [(f"m{n}", None, n, ("user", None)[n % 2], f"> Step {n - 1}\nStep {n}") for n in range(21)]
     chats = format_chats(thread_messages(frame(spark, messages, MESSAGES)), max_turns=8, template="%s: %s|")
