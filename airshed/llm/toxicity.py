@@ -24,7 +24,6 @@ _STEM_BYTES = (4, 5, 6, 7)
 _IS_WORD_BYTE = np.array([chr(byte).isalnum() or byte > 127 for byte in range(256)])
 _OTHER_PUNCTUATION = "¡¿«»‘’‚“”„–—… "
 _PASSAGE_WORDS = 16
-_PLAIN_PASSAGES = 8000
 _MIN_CUE_PRECISION = 0.6
 _MULTIPLIER = np.uint32(0x9E3779B1)
 # What is believed before any training: the log odds that a word is toxic, and that a document is.
@@ -88,7 +87,7 @@ def fit_on_spans(documents: DataFrame, annotations: DataFrame, sample: Sample =
         own = slice(*words.bounds[row : row + 2])
         for span in marked:
             tags[own] |= (starts[own] < span["stop"]) & (stops[own] > span["start"])
-    tagger = _fit_tagger(words, tags, tags, np.ones(len(texts), bool), sample.seed)
+    tagger = _fit_tagger(words, tags, tags, np.ones(len(texts), bool), sample)
     return ToxicityModel(tagger, _fit_link(tagger, texts, run_sums(tags, words.bounds) > 0))
 
 
@@ -102,7 +101,7 @@ def fit_on_documents(documents: DataFrame, labels: DataFrame, sample: Sample = S
     words, is_toxic = _Words(texts), values.to_numpy() > 0
     is_cue = _cue_words(words, is_toxic)[words.ids]
     tags = is_cue & np.repeat(is_toxic, np.diff(words.bounds))
-    tagger = _fit_tagger(words, tags, is_cue, ~is_toxic | (run_sums(tags, words.bounds) > 0), sample.seed)
+    tagger = _fit_tagger(words, tags, is_cue, ~is_toxic | (run_sums(tags, words.bounds) > 0), sample)
     return ToxicityModel(tagger, _fit_link(tagger, texts, is_toxic))
 
 
@@ -175,17 +174,23 @@ def _is_original(words: _Words) -> np.ndarray:
 
 
 def _fit_tagger(
-    words: _Words, tags: np.ndarray, is_telling: np.ndarray, is_usable: np.ndarray, seed: int, penalty: float = 0.05
+    words: _Words,
+    tags: np.ndarray,
+    is_telling: np.ndarray,
+    is_usable: np.ndarray,
+    sample: Sample,
+    penalty: float = 0.05,
 ) -> Tagger:
     """Maximise the likelihood of the tags in short passages of the usable texts.
 
-    All passages with a telling word take part. Of the many others a draw does, weighted to stand for them all.
+    All passages with a telling word take part. Of the others the ``sample``'s draw does, weighted to stand for them all.
     """
     lengths = np.diff(words.bounds)
     follows = words.follows & (np.arange(len(tags)) % _PASSAGE_WORDS > 0)
     passages = np.append(np.flatnonzero(~follows), len(tags))
-    chance = np.where(run_sums(is_telling, passages) > 0, 1, min(1, _PLAIN_PASSAGES / len(passages)))
-    is_drawn = np.random.default_rng(seed).random(len(chance)) < chance
+    share = 1 if sample.max_plain_passages is None else min(1, sample.max_plain_passages / len(passages))
+    chance = np.where(run_sums(is_telling, passages) > 0, 1, share)
+    is_drawn = np.random.default_rng(sample.seed).random(len(chance)) < chance
     used = np.flatnonzero(np.repeat(is_drawn, np.diff(passages)) & np.repeat(is_usable, lengths))
     follows, tags, weights = follows[used], tags[used], 1 / chance[passages.searchsorted(used, "right") - 1]
     spellings, ids = np.unique(words.ids[used], return_inverse=True)

@@ -20,11 +20,14 @@ class Sample:
     """Bounds the labelled documents that a classifier is fitted on. Every document is scored, whatever the bounds.
 
     Whole documents are taken in the order of a seeded draw, up to ``max_rows`` of them and ``max_bytes`` of text.
+    A tagger learns from all their passages with a telling word, and from a weighted draw of about
+    ``max_plain_passages`` of the others, or from all of them if that is None.
     """
 
     max_rows: int = 10_000
     max_bytes: int = 16 * 2**20
     seed: int = 0
+    max_plain_passages: int | None = 8000
 
     def collect(self, documents: DataFrame, labels: DataFrame) -> tuple[pa.Array, pa.Array]:
         """The texts and values of ``labels`` (``doc_id``, ``label``), in an order that no partitioning affects.

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from airshed.llm import crf
 from airshed.llm.crf import forward_backward, negative_log_likelihood
 from airshed.llm.queries import toxicity_scores
 from airshed.llm.tables import read_table
 from airshed.llm.toxicity import THRESHOLD, fit_on_documents, fit_on_spans
+from airshed.llm.training import Sample
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 from tests.rows import frame
 
@@ -87,6 +89,20 @@ def test_words_are_learnt_from_document_labels_despite_copies(spark):
     assert [row.text for row in by_id(kept)[::2]] == clean
 
 
+@pytest.mark.parametrize(("bound", "n_words"), [(None, 160_000), (500, pytest.approx(8000, rel=0.2))])
+def test_the_sample_bounds_the_plain_passages(spark, monkeypatch, bound, n_words):
+    fitted = set()
+
+    def watched(emissions, *others):
+        fitted.add(len(emissions))
+        return negative_log_likelihood(emissions, *others)
+
+    monkeypatch.setattr(crf, "negative_log_likelihood", watched)
+    rows, labels = documents(spark, ["word " * 160_000]), frame(spark, [(0, 0)], LABELS)
+    fit_on_documents(rows, labels, Sample(max_plain_passages=bound))
+    assert list(fitted) == [n_words]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = fit_on_documents(documents(spark, []), frame(spark, [], LABELS))
     assert all(0 < verdict.score < THRESHOLD for verdict in verdicts(model, documents(spark, [None, *INSULTS])))
