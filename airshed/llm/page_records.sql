@@ -8,5 +8,5 @@ SELECT page_id, strlen(payload) AS payload_bytes,
        array_to_string([substr('ABCDEFGHIJKLMNOPQRSTUVWXYZ234567', ('0b' || substr(bits, i, 5))::INT + 1, 1)
                         FOR i IN range(1, 160, 5)], '') AS payload_digest,
        CASE WHEN page_id = response THEN 'response' ELSE 'revisit' END AS record_type,
-       nullif(response, page_id) AS refers_to, url
+       nullif(response, page_id) AS refers_to, url, NULL::VARCHAR AS problem
 FROM payloads

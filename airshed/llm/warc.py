@@ -104,11 +104,14 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = 2**28) -
 
 
 def page_index(records: DataFrame) -> DataFrame:
-    """One row per sound response or revisit of ``read_warc``, with the size and digest of its full payload.
+    """One row per response or revisit of ``read_warc``, with the size and digest of its full payload.
 
     ``refers_to`` is the ``page_id`` of a revisit's response. If that is missing, so are the size and the digest.
+    A page that can't be restored has a ``problem`` in their place, and so have its revisits. Damage that leaves the
+    type of a record unknown is listed too.
     """
-    captures = records.where("problem IS NULL AND record_type IN ('response', 'revisit')").select(
+    is_unknown = F.expr("problem IS NOT NULL AND (record_type IS NULL OR record_type = 'continuation')")
+    captures = records.where(F.col("record_type").isin("response", "revisit") | is_unknown).select(
         _header(PAGE_ID.lower()).try_cast("bigint").alias("page_id"),
         "url",
         "record_id",
@@ -116,16 +119,19 @@ def page_index(records: DataFrame) -> DataFrame:
         F.coalesce(_header("warc-refers-to"), "record_id").alias("response_id"),
         F.length("payload").cast("bigint").alias("payload_bytes"),
         "payload_digest",
+        "problem",
     )
     with default_settings(records.sparkSession, _SMALL_BATCHES):
         captures = materialize(captures.distinct(), "warc-captures")
     payloads = ["payload_bytes", "payload_digest"]
-    responses, revisits = captures.where("record_type = 'response'"), captures.where("record_type = 'revisit'")
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    responses, revisits = captures.where(~is_revisit), captures.where(is_revisit)
     revisited = join_lookup(responses, revisits.select("response_id").distinct(), ["response_id"], "left_semi")
-    targets = revisited.selectExpr("response_id", "page_id AS refers_to", *payloads)
+    targets = revisited.selectExpr("response_id", "page_id AS refers_to", "problem AS inherited", *payloads)
     resolved = join_lookup(revisits.drop(*payloads), targets, ["response_id"], "left")
+    resolved = resolved.withColumn("problem", F.coalesce("problem", "inherited"))
     listed = responses.unionByName(resolved, allowMissingColumns=True)
-    return listed.select("page_id", *payloads, "record_type", "refers_to", "url")
+    return listed.select("page_id", *payloads, "record_type", "refers_to", "url", "problem")
 
 
 @dataclass(frozen=True)

@@ -89,6 +89,16 @@ def test_each_record_is_a_gzip_member_and_small_payloads_are_not_revisited(spark
     assert [member[:31] for member in members if member] == [b"WARC/1.1\r\nWARC-Type: response\r\n"] * 3
 
 
+def test_pages_that_cannot_be_restored_are_listed_with_their_problem(spark, tmp_path):
+    pages = [(1, "u", "x" * 2000), (2, "v", "x" * 2000), (3, "w", "small")]
+    write_warc(frame(spark, pages, PAGES), f"{tmp_path}/out", segment_bytes=500)
+    (tmp_path / "out/damaged.warc").write_bytes(b"".join(segments("headless")[1:]) + b"not a record\r\n")
+    listed = page_index(read_warc(spark, f"{tmp_path}/out", max_record_bytes=1000))
+    expected = [(1, None, 2, Problem.TOO_LARGE), (2, None, None, Problem.TOO_LARGE), (3, 5, None, None)]
+    expected += [(None, None, None, Problem.MISSING_SEGMENTS), (None, None, None, Problem.UNREADABLE_FILE)]
+    assert_same_rows(listed.select("page_id", "payload_bytes", "refers_to", "problem"), expected)
+
+
 def test_no_pages(spark, tmp_path):
     write_warc(frame(spark, [], PAGES), f"{tmp_path}/out")
     assert page_index(read_warc(spark, f"{tmp_path}/out")).collect() == []
