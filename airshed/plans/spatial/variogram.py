@@ -4,10 +4,13 @@ Pairs of sites grow with the square of the network, so sites are summed up in ne
 variance of two cells give the squared differences of all their pairs exactly. If the cells' least and greatest
 distance share a bin, all those pairs are settled at once. Other cell pairs are split into those of their children,
 but only for as long as they could still move a bin by more than the tolerance, or create one.
+
+Only pairs of large cells are stored. Once there are enough of them to share out, they become tiles: the smaller cells
+are sent to the pairs of their tile, and tasks add up the pairs of those cells as they make them.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +19,25 @@ from pyspark.sql import functions as F
 
 from airshed.catalog import PM25_FILTER
 from airshed.functions import sphere
+from airshed.functions.sphere import EARTH_RADIUS_KM
 from airshed.operators.joins import join_lookup
 from airshed.operators.sites import yearly_site_levels
 from airshed.periods import Period
+from airshed.plans.spatial.cell_pairs import child_pairs, chord_range, nested
 from airshed.scratch import materialize
 from airshed.session import shuffle_partitions
 from airshed.sources.tables import Tables
+from airshed.tasks import in_bounded_tasks
 
 BIN_KM = 50
 N_BINS = 10
+# Cell pairs become tiles when there are so many of them, and so many site pairs in them.
+MIN_TILE_PAIRS = 1000
+MIN_SITE_PAIRS = 500_000
 # After the last edge, a cell is a single position.
 _CELL_EDGES_KM = [1024.0, 256.0, 64.0, 16.0, 4.0, 2.0, 1.0, 0.5, 2.0**-3, 2.0**-6, 2.0**-9]
 _REACH = ("year", "first_bin", "last_bin")
+_SUMMARY = ["n", "mean", "variance", *(f"{end}_{axis}" for end in ("min", "max") for axis in sphere.AXES)]
 _RESULT = pa.schema(
     {"year": pa.int32(), "distance_bin": pa.int32(), "n_pairs": pa.int64(), "semivariance": pa.float64()}
 )
@@ -36,6 +46,7 @@ _RESULT = pa.schema(
 Totals = dict[tuple[int, int], np.ndarray]
 
 
+@in_bounded_tasks
 def semivariances(levels: DataFrame, tolerance: float = 0.09) -> DataFrame:
     """The pairs of sites and half their mean squared difference in ``level``, per year and distance bin.
 
@@ -46,8 +57,13 @@ def semivariances(levels: DataFrame, tolerance: float = 0.09) -> DataFrame:
     cell = F.lit("whole globe")
     to_split = sites.select("year", cell.alias("a"), cell.alias("b")).distinct()
     closed: list[Row] = []
-    for child in [*map(sphere.cell_of, _CELL_EDGES_KM), F.struct(*sphere.AXES)]:
-        pairs, cell = materialize(_child_pairs(to_split, _cells(sites, cell, child)), "cell-pairs"), child
+    is_tiled, split_within = False, {}
+    for edge in [*_CELL_EDGES_KM, None]:
+        child = sphere.cell_of(edge) if edge else F.struct(*sphere.AXES)
+        if is_tiled:
+            pairs = _sums_within(to_split, _cells(sites, cell, child), split_within)
+        else:
+            pairs, cell = materialize(_child_pairs(to_split, _cells(sites, cell, child)), "cell-pairs"), child
         # The calendar and the number of bins bound these sums.
         reaches = pairs.groupBy(*_REACH).agg(F.sum("pairs").alias("pairs"), F.sum("squares").alias("squares")).collect()
         settled, unsettled = _totals([*closed, *reaches])
@@ -56,7 +72,11 @@ def semivariances(levels: DataFrame, tolerance: float = 0.09) -> DataFrame:
         closed += [each for each in reaches if each not in doubtful]
         if not doubtful:
             break
-        to_split = pairs.where(F.concat_ws(" ", *_REACH).isin(["{} {} {}".format(*each) for each in doubtful]))
+        if is_tiled:
+            split_within[edge] = [each[: len(_REACH)] for each in doubtful]
+        else:
+            to_split = pairs.where(F.concat_ws(" ", *_REACH).isin(["{} {} {}".format(*each) for each in doubtful]))
+            is_tiled = sum(each.pairs for each in doubtful) >= MIN_SITE_PAIRS and to_split.count() >= MIN_TILE_PAIRS
     rows = []
     for (year, distance_bin), certain in settled.items():
         n_pairs, squares = certain + unsettled[year, distance_bin] / 2
@@ -93,6 +113,67 @@ def _child_pairs(pairs: DataFrame, children: DataFrame) -> DataFrame:
     )
 
 
+def _sums_within(tile_pairs: DataFrame, cells: DataFrame, split: dict[float, Sequence[tuple]]) -> DataFrame:
+    """The sums by reach over the pairs of ``cells`` in each pair of tiles (``a``, ``b``).
+
+    For each edge between that of the tiles and that of the cells, ``split`` has the reaches that were still in doubt.
+    """
+    key, edges, reaches = ["year", "a", "b"], list(split), [np.array(each) for each in split.values()]
+    shape = N_BINS + 1, N_BINS + 1
+
+    def add_up(pair: tuple, *tiles: pa.Table) -> pa.Table:
+        year, is_one_tile = pair[0].as_py(), pair[1] == pair[2]
+        goes_on = np.zeros((len(edges), *shape), bool)
+        for flags, listed in zip(goes_on, reaches, strict=True):
+            flags[*listed[listed[:, 0] == year, 1:].T] = True
+        summaries, levels = [], []
+        for tile in tiles[: 1 if is_one_tile else 2]:
+            summary, low, high = np.split(np.stack([tile[name].to_numpy() for name in _SUMMARY]), 3)
+            order, nesting = nested(low, high, edges)
+            summaries.append(summary[:, order])
+            levels.append(nesting)
+        sums = np.zeros((2, *shape))
+
+        def descend(depth: int, *parents: np.ndarray) -> None:
+            for a, b in child_pairs(levels[0][depth], levels[-1][depth], *parents):
+                a, b = (a[a <= b], b[a <= b]) if is_one_tile else (a, b)
+                chords = chord_range(levels[0][depth + 1], levels[-1][depth + 1], a, b)
+                arcs = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_KM), 1))
+                bins = np.minimum(arcs / BIN_KM, N_BINS).astype(int)
+                reach = bins[0] * shape[1] + bins[1]
+                if depth < len(edges):
+                    in_doubt = goes_on[depth].take(reach)
+                    descend(depth + 1, a[in_doubt], b[in_doubt])
+                    continue
+                figures = _pair_figures(summaries[0].take(a, 1), summaries[-1].take(b, 1), is_one_tile & (a == b))
+                for total, figure in zip(sums, figures, strict=True):
+                    total += np.bincount(reach, figure, total.size).reshape(shape)
+
+        descend(0, np.array([0]), np.array([0]))
+        first, last = np.nonzero(sums[0, :N_BINS])
+        columns = [np.full(len(first), year), first, last, *sums[:, first, last]]
+        return pa.table(columns, names=[*_REACH, "pairs", "squares"])
+
+    cells = materialize(cells.select("year", "parent", *(f"summary.{name}" for name in _SUMMARY)), "cells")
+    tile_pairs = tile_pairs.select(key)
+    copies = (join_lookup(cells.withColumnRenamed("parent", side), tile_pairs, ["year", side]) for side in "ab")
+    # Pairing is much work for its bytes, so its partitions must not be merged.
+    tasks, columns = shuffle_partitions(cells.sparkSession), [*key, *_SUMMARY]
+    one, other = (each.select(columns).toDF(*columns).repartition(tasks, *key).groupBy(key) for each in copies)
+    return one.cogroup(other).applyInArrow(
+        lambda pair, a, b: add_up(pair, a, b),
+        "year bigint, first_bin bigint, last_bin bigint, pairs double, squares double",
+    )
+
+
+def _pair_figures(one: np.ndarray, other: np.ndarray, is_one_cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of site pairs and their squared differences, from the count, mean and variance of two cells."""
+    (n_a, mean_a, variance_a), (n_b, mean_b, variance_b) = one, other
+    n_pairs = np.where(is_one_cell, n_a * (n_a - 1) / 2, n_a * n_b)
+    squares = np.where(is_one_cell, 0.5, 1) * n_a * n_b * (variance_a + variance_b + (mean_a - mean_b) ** 2)
+    return n_pairs, np.where(n_pairs > 0, squares, 0)
+
+
 def _bin_of(chord_km: Column) -> Column:
     """All distances beyond the last bin count as one more."""
     return F.least(F.floor(sphere.arc_of(chord_km) / BIN_KM), F.lit(N_BINS))
