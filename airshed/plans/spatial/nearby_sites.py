@@ -12,8 +12,10 @@ from airshed.operators.sites import chosen_positions, site_locations
 from airshed.periods import Period
 from airshed.scratch import materialize
 from airshed.sources.tables import Tables
+from airshed.tasks import in_bounded_tasks
 
 
+@in_bounded_tasks
 def nearest_other_sites(readings: DataFrame, k: int = 3) -> DataFrame:
     """Each site's ``k`` nearest sites with the same parameter, however far. Ties go to the lower site key."""
     sites = materialize(chosen_positions(readings.where(is_on_globe()), ["parameter_code"]), "sites")
