@@ -10,12 +10,14 @@ from airshed.operators.large_groups import by_group_size, medians_across_tasks
 from airshed.operators.readings import MONITOR, with_times
 from airshed.periods import Period
 from airshed.sources.tables import Tables
+from airshed.tasks import in_bounded_tasks
 
 # The standard deviation of a normal distribution, in median absolute deviations.
 _MADS_PER_DEVIATION = 1.4826
 _MONITOR_MONTH = [*MONITOR, "month_start"]
 
 
+@in_bounded_tasks
 def constant_runs(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     """Each run of consecutive hours in which a monitor's greatest measurement stays exactly the same."""
     hours = (
