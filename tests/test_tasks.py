@@ -77,3 +77,15 @@ def test_many_readings_get_more_tasks_than_the_session_has(spark, data_dir, name
     rows = result.collect()
     assert len(rows) == len(set(rows)) == n_rows
     assert writing_tasks(result.inputFiles()) > shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_rows"),
+    [
+        ("archives_to_input_tables", N_SITES),
+    ],
+)
+def test_the_archives_of_one_dataset_are_parsed_by_many_tasks(spark, data_dir, tmp_path, name, n_rows):
+    rows = JOBS[name](spark, data_dir, str(tmp_path)).collect()
+    assert len(rows) == len(set(rows)) == n_rows
+    assert writing_tasks(tmp_path.glob("**/table=lines/**/part-*")) > shuffle_partitions(spark)
