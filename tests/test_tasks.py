@@ -85,6 +85,7 @@ def test_many_readings_get_more_tasks_than_the_session_has(spark, data_dir, name
         ("archives_to_input_tables", N_SITES),
         ("hourly_archive_ingest", N_READINGS),
         ("regional_amet_job", N_READINGS),
+        ("reissued_archive_refresh", N_READINGS),
     ],
 )
 def test_the_archives_of_one_dataset_are_parsed_by_many_tasks(spark, data_dir, tmp_path, name, n_rows):
