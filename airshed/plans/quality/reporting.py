@@ -9,8 +9,10 @@ from airshed.operators.readings import MONITOR, with_times
 from airshed.operators.series import COMPLETE_DAY_HOURS
 from airshed.periods import Period
 from airshed.sources.tables import Tables
+from airshed.tasks import in_bounded_tasks
 
 
+@in_bounded_tasks
 def repeats(readings: DataFrame) -> DataFrame:
     """Each monitor and start with several rows. They are all copies if ``n_versions`` is 1."""
     return (
