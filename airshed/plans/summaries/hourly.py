@@ -10,6 +10,7 @@ from airshed.operators.readings import SERIES
 from airshed.operators.series import COMPLETE_DAY_HOURS, site_hours
 from airshed.periods import Period
 from airshed.sources.tables import Tables
+from airshed.tasks import in_bounded_tasks
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p98": 0.98}
 # The rank of an estimated quantile is off by at most one value in this many.
@@ -26,6 +27,7 @@ def daily_figures(concentrations: DataFrame) -> DataFrame:
     )
 
 
+@in_bounded_tasks
 def daily_max_running_mean(concentrations: DataFrame, hours: int = 8, min_hours: int = 6) -> DataFrame:
     """The greatest mean over ``hours`` hours that starts on each date, of the ``n_windows`` valid ones.
 

@@ -12,6 +12,7 @@ from airshed.operators.series import site_days, three_year_mean
 from airshed.periods import Period
 from airshed.plans.summaries.hourly import daily_max_running_mean
 from airshed.sources.tables import Tables
+from airshed.tasks import in_bounded_tasks
 
 # The categories of the Air Quality Index, and the index at which each ends.
 CATEGORIES = {
@@ -48,6 +49,7 @@ def fourth_highest_days(daily_maxima: DataFrame, season_days: int = 214) -> Data
     )
 
 
+@in_bounded_tasks
 def air_quality_index(days: DataFrame) -> DataFrame:
     """Each site's index of a date: the worst over its ``n_parameters``, and which ``parameter_code`` that was."""
     code, value = F.col("parameter_code"), F.col("value")

@@ -73,6 +73,8 @@ def test_stricter_settings_stay_and_all_are_put_back(spark, data_dir):
         ("repeated_readings", N_READINGS),
         ("ext_hourly_export", N_READINGS),
         ("ext_instrument_export", N_READINGS),
+        ("ozone_daily_max_8h", N_SITES),
+        ("daily_air_quality_index", N_SITES),
     ],
 )
 def test_many_readings_get_more_tasks_than_the_session_has(spark, data_dir, name, n_rows):
