@@ -10,28 +10,41 @@ from pyspark.sql import functions as F
 from airshed.catalog import PM25_FILTER
 from airshed.functions.sphere import is_on_globe
 from airshed.functions.values import TOLERANCE
-from airshed.operators.joins import join_lookup
+from airshed.operators.joins import broadcast_if_small, join_lookup
 from airshed.operators.readings import POSITION, SERIES
 from airshed.periods import Period
 from airshed.plans.spatial.nearby_sites import nearest_other_sites
 from airshed.scratch import materialize
 from airshed.sources.tables import Tables
+from airshed.tasks import in_bounded_tasks
 
 _DAY = [*SERIES, "obs_date"]
+_QUARTER = [*SERIES, "quarter"]
 
 
 def neighbor_days(days: DataFrame, k: int) -> DataFrame:
     """Each site-day once for each of the site's ``k`` nearest that reported on that date, with its ``neighbor_value``.
 
-    A day fans out to its own k neighbours and then looks each one up. The other way round, the few sites that are the
-    nearest of a whole crowd would fan out to all of it.
+    Days travel by the quarter, which fans out to its own k neighbours and then looks each one up. The other way round,
+    the few sites that are the nearest of a whole crowd would fan out to all of it.
     """
     neighbors = nearest_other_sites(days, k).select(*SERIES, "neighbor_id")
-    theirs = days.selectExpr("site_id AS neighbor_id", "parameter_code", "obs_date", "value AS neighbor_value")
-    asked = join_lookup(days.select(*_DAY, "value"), neighbors, SERIES)
-    return join_lookup(asked, theirs, ["neighbor_id", "parameter_code", "obs_date"])
+    quarters = days.groupBy(*SERIES, F.trunc("obs_date", "quarter").alias("quarter")).agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("obs_date", "value")))).alias("by_date")
+    )
+    stored = materialize(quarters, "site-quarters")
+    theirs = stored.withColumnsRenamed({"site_id": "neighbor_id", "by_date": "theirs"})
+    asked = join_lookup(stored.select(_QUARTER), neighbors, SERIES)
+    answered = join_lookup(asked, theirs, ["neighbor_id", "parameter_code", "quarter"])
+    return (
+        quarters.join(broadcast_if_small(materialize(answered, "neighbor-quarters")), _QUARTER)
+        .select("*", F.explode("theirs").alias("obs_date", "neighbor_value"))
+        .where("map_contains_key(by_date, obs_date)")
+        .selectExpr("neighbor_id", *_DAY, "quarter", "by_date[obs_date] AS value", "neighbor_value")
+    )
 
 
+@in_bounded_tasks
 def unlike_neighbors(
     concentrations: DataFrame, k: int = 5, min_neighbors: int = 2, factor: float = 5.0
 ) -> DataFrame:
@@ -41,8 +54,9 @@ def unlike_neighbors(
     """
     return (
         neighbor_days(materialize(_located_days(concentrations), "site-days"), k)
-        .groupBy(*_DAY, "value")
+        .groupBy(*_DAY, "quarter", "value")
         .agg(F.count("*").alias("n_neighbors"), F.median("neighbor_value").alias("neighbor_median"))
+        .drop("quarter")
         .where((F.col("n_neighbors") >= min_neighbors) & (F.col("neighbor_median") > TOLERANCE))
         .withColumn("ratio", F.try_divide("value", "neighbor_median"))
         .where(~F.col("ratio").between(1 / factor - TOLERANCE, factor + TOLERANCE))
