@@ -7,8 +7,10 @@ import pytest
 
 from airshed import tasks
 from airshed.jobs import all_jobs
+from airshed.plans.exports import export
 from airshed.session import applied_settings, shuffle_partitions
 from airshed.sources.tables import Tables
+from tests.comparison import plan_of
 from tests.rows import archive_rows, deliver, observation, zipped
 
 JOBS = all_jobs()
@@ -97,3 +99,35 @@ def test_the_archives_of_one_dataset_are_parsed_by_many_tasks(spark, data_dir, t
     rows = JOBS[name](spark, data_dir, str(tmp_path)).collect()
     assert len(rows) == len(set(rows)) == n_rows
     assert writing_tasks(tmp_path.glob("**/table=lines/**/part-*")) > shuffle_partitions(spark)
+
+
+def test_only_large_scan_tasks_are_dealt_out_and_a_frequent_key_stays_apart(spark):
+    rows = spark.range(0, 160, numPartitions=16).selectExpr("id DIV 1000 AS key")
+    assert tasks.dealt_out(tasks.Scan(160, 10).mark(rows), ["key"]) is rows
+    dealt = tasks.dealt_out(tasks.Scan(10**9, 10**8).mark(rows), ["key"])
+    sizes = [row["count"] for row in dealt.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 160 and max(sizes) <= 80
+
+
+def assert_dealt_out_before_averaging(spark, data_dir, monkeypatch, name):
+    plans, write_csv = [], export.write_csv
+
+    def recording(lines, *arguments):
+        plans.append(plan_of(lines))
+        return write_csv(lines, *arguments)
+
+    monkeypatch.setattr(export, "write_csv", recording)
+    usual = sorted(JOBS[name](spark, data_dir).collect())
+    monkeypatch.setattr(tasks, "SCAN_ROWS", N_READINGS)
+    assert sorted(JOBS[name](spark, data_dir).collect()) == usual and len(usual) == N_READINGS
+    assert [bool(re.search(r"hashpartitioning\(.*scan_task", plan)) for plan in plans] == [False, True]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "legacy_stok_hourly_export",
+    ],
+)
+def test_a_large_row_group_is_averaged_by_many_tasks(spark, data_dir, monkeypatch, name):
+    assert_dealt_out_before_averaging(spark, data_dir, monkeypatch, name)
