@@ -1,12 +1,13 @@
 """Pairing sites to fit a covariance model. All readings are made up."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from airshed.operators import large_groups
 from airshed.operators.conversion import concentrations
 from airshed.plans.models import kriging
-from tests.rows import observation, readings
+from tests.rows import frame, observation, readings
 
 
 def test_only_crowded_cells_are_numbered_and_joined_and_the_model_is_the_same(spark, catalog, monkeypatch):
@@ -23,3 +24,17 @@ def test_only_crowded_cells_are_numbered_and_joined_and_the_model_is_the_same(sp
     monkeypatch.setattr(large_groups, "ROWS_PER_TASK", 2)
     crowded = series.fit()["42401"]
     assert (usual.mean, *usual.covariance.sills) == pytest.approx((crowded.mean, *crowded.covariance.sills))
+
+
+def test_only_the_series_that_a_place_uses_are_copied(spark, catalog, request):
+    rows = [observation("2011-01-01", 1.0 + site, f"45-019-{site}", longitude=-80 + site / 4) for site in range(30)]
+    series = kriging.SiteSeries(concentrations(readings(spark, rows, "daily"), catalog))
+    columns = "parameter_code string, block int, longitude double, latitude double"
+    place = frame(spark, [("42401", 164, -79.9, 32.0)], columns)
+    models = {"42401": kriging.Model(2.0, kriging.Covariance(100, 2, (0.1,) * 6))}
+    usual = sorted(series.krige(place, models).collect())
+    request.getfixturevalue("nothing_is_small")
+    estimates = series.krige(place, models)
+    assert sorted(estimates.collect()) == usual and max(row.n_readings for row in usual) == 8
+    files = [pq.ParquetFile(file.removeprefix("file:")) for file in estimates.inputFiles()]
+    assert sum(file.metadata.num_rows for file in files if "readings" in file.schema_arrow.names) == 8
