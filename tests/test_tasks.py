@@ -128,7 +128,12 @@ def assert_dealt_out_before_averaging(spark, data_dir, monkeypatch, name):
     [
         "legacy_stok_hourly_export",
         "stok_hourly_export",
+        "ext_objective_export",
     ],
 )
 def test_a_large_row_group_is_averaged_by_many_tasks(spark, data_dir, monkeypatch, name):
     assert_dealt_out_before_averaging(spark, data_dir, monkeypatch, name)
+
+
+def test_a_large_row_group_is_dealt_out_when_objectives_are_many(spark, data_dir, monkeypatch, nothing_is_small):
+    assert_dealt_out_before_averaging(spark, data_dir, monkeypatch, "ext_objective_export")
