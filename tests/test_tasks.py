@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from airshed import tasks
 from airshed.jobs import all_jobs
@@ -137,3 +138,22 @@ def test_a_large_row_group_is_averaged_by_many_tasks(spark, data_dir, monkeypatc
 
 def test_a_large_row_group_is_dealt_out_when_objectives_are_many(spark, data_dir, monkeypatch, nothing_is_small):
     assert_dealt_out_before_averaging(spark, data_dir, monkeypatch, "ext_objective_export")
+
+
+@pytest.mark.parametrize("name", ["hourly_archive_ingest"])
+def test_parsed_lines_go_straight_to_the_files_of_their_folders(spark, tmp_path, monkeypatch, name):
+    open_files, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        if path.endswith("table=lines"):
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        parquet(writer, path)
+
+    # Every other line is made up to have too few fields, so that two folders take turns.
+    lines = [f"45,019,1,42401,1,30,-80,2011-07-14,{hour:02}:00,1,ppb\n45,019" for hour in HOURS]
+    archive = "sender/hourly_42401_2011.zip", zipped({"so2.csv": "\n".join([HEADER, *lines])})
+    deliver(tmp_path, "source_archives", archive_rows([archive, archive]))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    rows = JOBS[name](spark, str(tmp_path)).collect()
+    assert sorted(row.time_local for row in rows) == [f"{hour:02}:00" for hour in HOURS]
+    assert min(open_files) > 2
