@@ -157,3 +157,11 @@ def test_parsed_lines_go_straight_to_the_files_of_their_folders(spark, tmp_path,
     rows = JOBS[name](spark, str(tmp_path)).collect()
     assert sorted(row.time_local for row in rows) == [f"{hour:02}:00" for hour in HOURS]
     assert min(open_files) > 2
+
+
+def test_loaded_readings_get_tasks_by_their_number_however_well_they_compress(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(tasks, "PARTITION_BYTES", 2**30)
+    monkeypatch.setattr(tasks, "PARTITION_ROWS", len(HOURS))
+    result = JOBS["regional_amet_job"](spark, data_dir)
+    assert len(set(result.collect())) == N_READINGS
+    assert writing_tasks(result.inputFiles()) > shuffle_partitions(spark)
