@@ -140,7 +140,7 @@ def test_a_large_row_group_is_dealt_out_when_objectives_are_many(spark, data_dir
     assert_dealt_out_before_averaging(spark, data_dir, monkeypatch, "ext_objective_export")
 
 
-@pytest.mark.parametrize("name", ["hourly_archive_ingest"])
+@pytest.mark.parametrize("name", ["hourly_archive_ingest", "reissued_archive_refresh"])
 def test_parsed_lines_go_straight_to_the_files_of_their_folders(spark, tmp_path, monkeypatch, name):
     open_files, parquet = [], DataFrameWriter.parquet
 
