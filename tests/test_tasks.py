@@ -131,6 +131,7 @@ def assert_dealt_out_before_averaging(spark, data_dir, monkeypatch, name):
         "stok_hourly_export",
         "ext_objective_export",
         "ext_hourly_export",
+        "ext_instrument_export",
     ],
 )
 def test_a_large_row_group_is_averaged_by_many_tasks(spark, data_dir, monkeypatch, name):
