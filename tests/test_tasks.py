@@ -167,3 +167,34 @@ def test_loaded_readings_get_tasks_by_their_number_however_well_they_compress(sp
     result = JOBS["regional_amet_job"](spark, data_dir)
     assert len(set(result.collect())) == N_READINGS
     assert writing_tasks(result.inputFiles()) > shuffle_partitions(spark)
+
+
+def assert_no_task_groups_a_moving_monitor(spark, catalog, folder, monkeypatch, name, n_lines):
+    """One monitor reports several times an hour, always from a new position, and fills one row group."""
+    moving = [
+        observation(f"2011-07-14 {HOURS[step % len(HOURS)]:02}:00", longitude=-80 + step / 1024)
+        for step in range(N_READINGS)
+    ]
+    deliver(folder, "hourly_obs", moving)
+    deliver(folder, "monitor_lines", [(1, "ME|I|45|019|0003|42401|1|OTHER")])
+    deliver(folder, "pollutants", catalog.pollutants.toArrow())
+    deliver(folder, "unit_labels", catalog.units.toArrow())
+    frame_type = type(spark.range(0))
+    groups_per_task, group_by = [], frame_type.groupBy
+
+    def recording(rows, *keys):
+        if "scan_task" in rows.columns:
+            groups = rows.selectExpr("spark_partition_id() AS task", *keys).distinct()
+            groups_per_task.extend(row["count"] for row in group_by(groups, "task").count().collect())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(frame_type, "groupBy", recording)
+    monkeypatch.setattr(tasks, "SCAN_ROWS", N_READINGS // 2)
+    lines = JOBS[name](spark, str(folder)).collect()
+    assert len(lines) == len(set(lines)) == n_lines
+    assert max(line.longitude for line in lines) == moving[-1]["longitude"]
+    assert max(groups_per_task) <= N_READINGS // 4
+
+
+def test_the_positions_in_a_large_row_group_are_compared_by_many_tasks(spark, catalog, tmp_path, monkeypatch):
+    assert_no_task_groups_a_moving_monitor(spark, catalog, tmp_path, monkeypatch, "stok_hourly_export", len(HOURS))
