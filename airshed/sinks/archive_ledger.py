@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from airshed.operators.joins import broadcast_if_small
 from airshed.sinks.commits import Commits
 from airshed.sources.archives import COPY, inspect_archives, only_copies
+from airshed.tasks import bounded_tasks
 
 _ENTRIES = """
     file_path string, archive_id bigint, status string, csv_members int, csv_bytes bigint, replaces bigint"""
@@ -47,6 +48,11 @@ class ArchiveLedger:
         The entries and whatever ``process`` writes to the folder come into force together. Which archives are
         unseen is settled from their paths and ids alone.
         """
+        # If the copies to open are too many to broadcast, the join that picks them sorts the archives with their bytes.
+        with bounded_tasks(archives):
+            self._take(archives, process, reissues)
+
+    def _take(self, archives: DataFrame, process: Callable[[DataFrame, str], None], reissues: bool) -> None:
         seen = self.entries()
         new_copies = archives.select(*COPY).join(broadcast_if_small(seen.select(*COPY)), list(COPY), "left_anti")
         unseen = only_copies(archives, new_copies)

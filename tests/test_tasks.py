@@ -198,3 +198,13 @@ def assert_no_task_groups_a_moving_monitor(spark, catalog, folder, monkeypatch,
 
 def test_the_positions_in_a_large_row_group_are_compared_by_many_tasks(spark, catalog, tmp_path, monkeypatch):
     assert_no_task_groups_a_moving_monitor(spark, catalog, tmp_path, monkeypatch, "stok_hourly_export", len(HOURS))
+
+
+@pytest.mark.parametrize(("name", "n_rows"), [("reissued_archive_refresh", N_READINGS), ("archive_extract", N_SITES)])
+def test_archives_too_many_to_broadcast_are_picked_by_many_tasks(
+    spark, data_dir, tmp_path, nothing_is_small, name, n_rows
+):
+    with applied_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = JOBS[name](spark, data_dir, str(tmp_path)).collect()
+    assert len(rows) == len(set(rows)) == n_rows
+    assert writing_tasks(tmp_path.glob("**/table=findings/part-*")) > shuffle_partitions(spark)
