@@ -208,3 +208,8 @@ def test_archives_too_many_to_broadcast_are_picked_by_many_tasks(
         rows = JOBS[name](spark, data_dir, str(tmp_path)).collect()
     assert len(rows) == len(set(rows)) == n_rows
     assert writing_tasks(tmp_path.glob("**/table=findings/part-*")) > shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize("name", ["ext_instrument_export", "ext_objective_export"])
+def test_a_moving_monitor_is_averaged_by_many_tasks(spark, catalog, tmp_path, monkeypatch, nothing_is_small, name):
+    assert_no_task_groups_a_moving_monitor(spark, catalog, tmp_path, monkeypatch, name, N_READINGS)
