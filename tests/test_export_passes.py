@@ -4,17 +4,21 @@ import csv
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from airshed import tasks
 from airshed.operators import layouts
 from airshed.periods import Period
+from airshed.plans.exports import export
 from airshed.plans.exports.export import export_readings
 from airshed.plans.exports.network import export_network
 from airshed.session import applied_settings
 from airshed.sinks import csv_outputs
 from airshed.sources.tables import Tables
+from tests.comparison import assert_same_rows
 from tests.rows import deliver, observation, readings
 
 SOUND = [
@@ -31,6 +35,7 @@ ODD = [
     observation("2014-01-01 00:00", site_num=None),
     observation("2015-01-01 00:00", site="45-019-1", poc=None),
     observation(parameter_code=None),
+    observation("2011-01-01 25:00", parameter_code="99999"),
     *2 * [observation("2011-01-01 24:00")],
     observation("2016-01-01 00:00", unit_label=None),
 ]
@@ -50,6 +55,20 @@ def tables_of(spark, catalog, tmp_path):
     return tables_of
 
 
+@pytest.fixture
+def scans(monkeypatch) -> list[tasks.Scan]:
+    """Treat every input as large enough to be counted, and record the counts."""
+    found = []
+
+    def recording(*arguments):
+        found.append(tasks.count_scan(*arguments))
+        return found[-1]
+
+    monkeypatch.setattr(tasks, "SCAN_BYTES", 1024)
+    monkeypatch.setattr(export, "count_scan", recording)
+    return found
+
+
 def exported(tables: Tables, layout: layouts.Layout):
     return export_network(tables, Period.HOURLY, layout, f"{tables.folder}/out")
 
@@ -117,7 +136,36 @@ def test_outputs_with_odd_labels_are_counted(spark, catalog, tmp_path, labels):
 
 @pytest.mark.parametrize("name", ["stok", "ext_objective", "ext_instrument"])
 @pytest.mark.parametrize("rows", [[], ODD[-3:]], ids=["no readings", "all rejected"])
-def test_a_run_without_lines_lists_only_empty_outputs(tables_of, name, rows):
+def test_a_run_without_lines_lists_only_empty_outputs(tables_of, scans, name, rows):
     written = exported(tables_of(rows), layouts.LAYOUTS[name])
     assert {(output.status, output.n_rows) for output in written.manifest().collect()} == {("empty", 0)}
     assert written.quarantined().count() == len(rows) and not list(Path(written.folder).glob("**/*.csv"))
+
+
+@pytest.mark.parametrize(("name", "n_scans"), [("stok", 3), ("ext_objective", 2), ("ext_instrument", 2)])
+def test_readings_are_counted_by_the_scan_that_quarantines(spark, tables_of, scans, name, n_scans):
+    tables = tables_of(SOUND)
+    deliver(Path(tables.folder), "hourly_obs", ODD)
+    with applied_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}), executed(spark) as plans:
+        written = exported(tables, layouts.LAYOUTS[name])
+    scanned = [step for plan in plans for step in plan if step.startswith("FileScan") and "hourly_obs" in step]
+    assert len(scanned) == n_scans and not any("remark" in step for step in scanned)
+    assert scans == [tasks.Scan(len(SOUND + ODD), len(SOUND))]
+    monitor = "42401", "hourly", "450190003", 1, -80.0, 32.5
+    late = *monitor, "2011-01-01", "24:00", 1.0, "ppb", "invalid_time"
+    assert_same_rows(written.quarantined(), [late, late, (*monitor, "2016-01-01", "00:00", 1.0, None, "unknown_unit")])
+
+
+def test_readings_are_counted_even_if_none_is_rejected(spark, tables_of, scans):
+    settings = spark.conf.getAll
+    written = exported(tables_of(SOUND), layouts.EXT_OBJECTIVE)
+    assert written.quarantined().isEmpty() and scans == [tasks.Scan(len(SOUND), len(SOUND))]
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("nothing", ["false", "parameter_code = 'none'"])
+def test_an_empty_catalog_exports_nothing(tables_of, scans, tmp_path, nothing):
+    tables = tables_of(SOUND)
+    catalog = replace(tables.catalog(), pollutants=tables.read("pollutants").where(nothing))
+    written = export_readings(tables.readings(Period.HOURLY), catalog, [layouts.EXT], f"{tmp_path}/out")
+    assert written.lines().isEmpty() and written.quarantined().isEmpty()
