ext_instrument_export: find the headers without averaging again

Symptom: The export read the shuffled readings and averaged them an extra time, only to learn which outputs need a header.
Evidence: On 8.1 million readings that stage read 5,954,349 shuffled rows (112 MB) and held up to 118 MB in a task, to find 33 outputs.
Fix: The quarantine scan, now observed for inputs of any size, also lists the outputs that get lines, in the plain EXT layout too. The layout by objective keeps the extra pass, as its outputs depend on a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1731 -> 1753 s, shuffle 3.82 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 7.68 -> 4.02 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 168 -> 151 MB; at 6 GB of input CPU 8057 -> 7398 s, shuffle 26.60 -> 26.59 GB, spill 0.00 -> 0.00 GB, read 46.13 -> 24.15 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 260 -> 260 MB; with hot keys, at 1 GB of input CPU 1242 -> 1322 s, shuffle 3.60 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 3.77 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -66,15 +66,22 @@ def rejected(converted: DataFrame, *extra: str) -> DataFrame:
     return converted.select(*columns, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def screened(readings: DataFrame, catalog: Catalog, to: Unit | str | Column, legacy: bool = False) -> DataFrame:
+def screened(
+    readings: DataFrame, catalog: Catalog, to: Unit | str | Column, legacy: bool = False, **if_accepted: Column
+) -> DataFrame:
     """A row for every reading, catalogued or not, from which ``rejected`` picks the same as from ``convert``.
 
-    The evidence of all other rows is blank, so it is never computed and they are cheap to count on the way.
+    The evidence of all other rows is blank, so they are cheap to count on the way. The columns ``if_accepted`` are
+    added before that, and are null for the readings that ``accepted`` leaves out.
     """
     flagged = replace(catalog, pollutants=catalog.pollutants.withColumn("is_catalogued", F.lit(True)))
     converted = convert(readings, flagged, to, legacy=legacy, keep_all=True)
-    judged = converted.withColumns(_blank_unless(F.col("is_catalogued"), ("valid_time", "unit_problem")))
-    return judged.withColumns(_blank_unless(~F.col("valid_time") | F.isnotnull("unit_problem"), _EVIDENCE))
+    is_accepted = F.col("valid_time") & F.isnull("unit_problem")
+    return (
+        converted.withColumns(_blank_unless(F.col("is_catalogued"), ("valid_time", "unit_problem")))
+        .withColumns({name: F.when(is_accepted, column) for name, column in if_accepted.items()})
+        .withColumns(_blank_unless(~is_accepted, _EVIDENCE))
+    )
 
 
 def concentrations(readings: DataFrame, catalog: Catalog, to: Unit | str = Unit.UG_M3) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import calendar_parts, interval_end
@@ -25,17 +25,21 @@ Builder = Callable[[DataFrame, Sequence[str]], DataFrame]
 _PARSED_TIMES = ("dateon", "obs_date", "hour")
 
 
+def has_keys(keys: Sequence[str]) -> Column:
+    """Whether an accepted reading counts towards a mean by ``keys``."""
+    return F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys if key not in _PARSED_TIMES) or "true")
+
+
 def mean_by(readings: DataFrame, outputs: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Average ``value`` over the readings that share ``keys``, each row weighing the same.
 
     Rows that lack a key are dropped. A group without any value stays, with a null mean. Rows that are means already
     weigh as much as their ``n_averaged`` values.
     """
-    has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys if key not in _PARSED_TIMES)
     mean = "try_divide(sum(value * n_averaged), sum(n_averaged))" if "n_averaged" in readings.columns else "avg(value)"
     # The calendar bounds the means of a monitor at one position, but not those of a monitor that moves.
     series = [*outputs, *MONITOR, *(key for key in keys if key in POSITION)]
-    keyed = dealt_out(readings.where(has_keys or "true"), series)
+    keyed = dealt_out(readings.where(has_keys(keys)), series)
     return keyed.groupBy(*outputs, *keys).agg(F.expr(mean).alias("value"))
 
 

@@ -4,14 +4,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.catalog import Catalog
+from airshed.functions.times import stated_year
 from airshed.functions.units import Unit
 from airshed.operators.conversion import accepted, convert, rejected, screened
 from airshed.operators.joins import is_small, join_spread
-from airshed.operators.layouts import Layout
+from airshed.operators.layouts import EXT, EXT_INSTRUMENT, Layout, has_keys
 from airshed.operators.readings import MONITOR, POSITION
 from airshed.periods import Period
 from airshed.scratch import materialize
@@ -85,9 +86,9 @@ def export_readings(
     routing = ["time_average", *by, "file_year"]
     outputs = list(dict.fromkeys([*routing, "pollutant", "unit"]))
 
-    def write_layout(layout: Layout, exportable: DataFrame, folder: str) -> CsvOutputs:
+    def write_layout(layout: Layout, exportable: DataFrame, folder: str, known: Sequence[Row] | None) -> CsvOutputs:
         rows = _with_objectives(exportable, objectives, outputs) if layout.needs_objectives else exportable
-        return write_csv(layout.lines(rows, outputs, legacy), layout, folder, routing, compressed)
+        return write_csv(layout.lines(rows, outputs, legacy), layout, folder, routing, compressed, known)
 
     def write_quarantine(scanned: DataFrame, folder: str) -> None:
         quarantine = {"readings": rejected(scanned, *by), **(set_aside or {})}
@@ -95,12 +96,15 @@ def export_readings(
         writers = {f"{folder}/quarantine/{kind}": rows.hint("rebalance").write for kind, rows in quarantine.items()}
         run_together(spark, *(partial(writer.parquet, path) for path, writer in writers.items()))
 
+    reached = _outputs_reached(layouts, routing, missing)
+    checked = screened(readings, catalog, unit, legacy, **reached)
+    lists = [F.collect_set(name).alias(name) for name in reached]
     with default_settings(spark, _RELEASE_SHUFFLES), Commits(spark, out_dir).new() as folder:
-        scan = count_scan(screened(readings, catalog, unit, legacy), partial(write_quarantine, folder=folder))
+        scan, known = count_scan(checked, partial(write_quarantine, folder=folder), *lists)
         exportable = scan.mark(accepted(converted).withColumns(missing))
         with bounded_tasks(readings, scan.n_rows):
             # One after the other, so that the disks hold the shuffles of only one layout.
-            written = [write_layout(layout, exportable, folder) for layout in layouts]
+            written = [write_layout(layout, exportable, folder, known.get(layout.name)) for layout in layouts]
             write_manifest(folder, written, expected)
     return Export(spark, folder, written)
 
@@ -116,6 +120,21 @@ def current_export(spark: SparkSession, out_dir: str) -> str | None:
     return Commits(spark, out_dir).latest()
 
 
+def _outputs_reached(
+    layouts: Sequence[Layout], routing: Sequence[str], missing: Mapping[str, Column]
+) -> dict[str, Column]:
+    """By the name of a layout with headers, the output in which an accepted reading gets a line; null if it gets none.
+
+    The layout by objective is left out, since there the reading alone doesn't tell.
+    """
+    columns = {name: missing.get(name, F.col(name)) for name in (*routing, "pollutant")}
+    if "file_year" in missing:
+        # The date isn't parsed yet.
+        columns["file_year"] = stated_year(F.col("date_local"))
+    output = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return {each.name: F.when(has_keys(each.order), output) for each in layouts if each in (EXT, EXT_INSTRUMENT)}
+
+
 def _with_objectives(readings: DataFrame, objectives: DataFrame, outputs: Sequence[str]) -> DataFrame:
     """The readings of monitors that have an objective, with it.
 

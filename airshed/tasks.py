@@ -55,18 +55,15 @@ def row_in_task() -> Column:
     return F.monotonically_increasing_id() % _ROWS_PER_TASK_ID
 
 
-def count_scan(rows: DataFrame, action: Callable[[DataFrame], object]) -> Scan:
-    """Run an ``action`` that reads all ``rows`` once, in bounded tasks, and count the rows as they pass.
+def count_scan(rows: DataFrame, action: Callable[[DataFrame], object], *metrics: Column) -> tuple[Scan, dict]:
+    """Run an ``action`` that reads all ``rows`` once, in bounded tasks, and give their counts and other ``metrics``.
 
-    A Parquet row group can't be split, so it fills one task whatever its size. A small input needs no count, nor does
-    CSV text, which splits anywhere.
+    A Parquet row group can't be split, so it fills one task whatever its size.
     """
+    counts = F.expr("count(*) AS n_rows"), F.expr("coalesce(max(row_no) + 1, 0) AS most_in_a_task")
     with bounded_tasks(rows):
-        if input_bytes(rows) <= SCAN_BYTES or any(file.endswith(".csv") for file in rows.inputFiles()):
-            action(rows)
-            return Scan()
-        metrics = F.expr("count(*) AS n_rows"), F.expr("coalesce(max(row_no) + 1, 0) AS most_in_a_task")
-        return Scan(**run_observed(rows.withColumn("row_no", row_in_task()), action, *metrics))
+        found = run_observed(rows.withColumn("row_no", row_in_task()), action, *counts, *metrics)
+    return Scan(*(found.pop(name, 0) for name in Scan._fields)), found
 
 
 def dealt_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

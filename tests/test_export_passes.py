@@ -57,12 +57,13 @@ def tables_of(spark, catalog, tmp_path):
 
 @pytest.fixture
 def scans(monkeypatch) -> list[tasks.Scan]:
-    """Treat every input as large enough to be counted, and record the counts."""
+    """Give each file a task of its own, and record the counts."""
     found = []
 
     def recording(*arguments):
-        found.append(tasks.count_scan(*arguments))
-        return found[-1]
+        scan, metrics = tasks.count_scan(*arguments)
+        found.append(scan)
+        return scan, metrics
 
     monkeypatch.setattr(tasks, "SCAN_BYTES", 1024)
     monkeypatch.setattr(export, "count_scan", recording)
@@ -143,13 +144,20 @@ def test_a_run_without_lines_lists_only_empty_outputs(tables_of, scans, name, ro
 
 
 @pytest.mark.parametrize(("name", "n_scans"), [("stok", 3), ("ext_objective", 2), ("ext_instrument", 2)])
-def test_readings_are_counted_by_the_scan_that_quarantines(spark, tables_of, scans, name, n_scans):
-    tables = tables_of(SOUND)
-    deliver(Path(tables.folder), "hourly_obs", ODD)
+def test_sizing_the_tasks_takes_no_scan_of_its_own(spark, tables_of, monkeypatch, name, n_scans):
+    monkeypatch.setattr(tasks, "SCAN_BYTES", 1024)
+    tables = tables_of(SOUND + ODD)
     with applied_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}), executed(spark) as plans:
-        written = exported(tables, layouts.LAYOUTS[name])
+        exported(tables, layouts.LAYOUTS[name])
     scanned = [step for plan in plans for step in plan if step.startswith("FileScan") and "hourly_obs" in step]
     assert len(scanned) == n_scans and not any("remark" in step for step in scanned)
+
+
+@pytest.mark.parametrize("name", ["stok", "ext_objective", "ext_instrument"])
+def test_readings_are_counted_by_the_scan_that_quarantines(tables_of, scans, name):
+    tables = tables_of(SOUND)
+    deliver(Path(tables.folder), "hourly_obs", ODD)
+    written = exported(tables, layouts.LAYOUTS[name])
     assert scans == [tasks.Scan(len(SOUND + ODD), len(SOUND))]
     monitor = "42401", "hourly", "450190003", 1, -80.0, 32.5
     late = *monitor, "2011-01-01", "24:00", 1.0, "ppb", "invalid_time"
@@ -169,3 +177,30 @@ def test_an_empty_catalog_exports_nothing(tables_of, scans, tmp_path, nothing):
     catalog = replace(tables.catalog(), pollutants=tables.read("pollutants").where(nothing))
     written = export_readings(tables.readings(Period.HOURLY), catalog, [layouts.EXT], f"{tmp_path}/out")
     assert written.lines().isEmpty() and written.quarantined().isEmpty()
+
+
+@pytest.mark.parametrize("name", ["ext", "ext_instrument"])
+def test_headers_take_no_pass_over_the_means(spark, tables_of, name):
+    tables = tables_of(SOUND)
+    with executed(spark) as plans:
+        exported(tables, layouts.LAYOUTS[name])
+    (write,) = (plan for plan in plans if any("rangepartitioning" in step for step in plan))
+    assert sum(step.startswith("HashAggregate") for step in write) == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "odd_years"), [("ext", [2012, 2013, 2015]), ("ext_instrument", [2012]), ("ext_objective", [2012])]
+)
+def test_exactly_the_outputs_with_lines_get_files_and_each_file_one_header(spark, tables_of, name, odd_years):
+    tables, layout = tables_of(SOUND + ODD), layouts.LAYOUTS[name]
+    titles = dict(tables.read("pollutants").select("parameter_code", "pollutant_name").collect())
+    with applied_settings(spark, MANY_TASKS):
+        written = exported(tables, layout)
+    found = set()
+    for file in Path(written.folder, name).glob("*/*/*/part-*.csv"):
+        parameter, year = (folder.partition("=")[2] for folder in file.parts[-3:-1])
+        header, text = ",".join([*layout.header, titles[parameter]]), file.read_text()
+        assert text.startswith(header) and text.count(header) == 1
+        found.add((parameter, int(year)))
+    usual = {(parameter, year) for parameter in ("42401", "44201") for year in (2010, 2011)}
+    assert found == usual | {("42401", year) for year in odd_years}
